@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import quality
-from tessera.plans import gold, silver, transform
+from tessera.plans import archive, gold, silver, transform
 from tessera.plans.warehouse import Warehouse
 from tessera.session import work_area
-from tessera.sources.tables import BRONZE, read_table, table_path
+from tessera.sources.tables import BRONZE, RECORD_ARCHIVE, read_table, table_path
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +26,9 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, job: str) -> Warehouse:
-    return Warehouse(spark, work_area(spark, job))
+    """A warehouse of its own for one job run: a fresh folder and run-specific namespace names."""
+    root = work_area(spark, job)
+    return Warehouse(spark, root, prefix=f"{job}_{root.rsplit('-', 1)[-1]}_")
 
 
 # silver and gold
@@ -83,3 +85,61 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = quality.null_rows(_bronze(spark, tables_dir), "id")
     return rows.select(rows["_extracted_at"].cast("timestamp_ntz").alias("_extracted_at"), "_source", "title", "artist_title")
+
+
+# the record archive
+
+
+def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, RECORD_ARCHIVE)
+
+
+def bronze_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every archived batch in run order onto a copy of the stored bronze table; the appended rows."""
+    wh = _warehouse(spark, "bronze_incremental_load")
+    wh.adopt_bronze(_bronze(spark, tables_dir))
+    archive.write_quarantine(_archive(spark, tables_dir), f"{wh.root}/quarantine")
+    return archive.load_archive(wh, _archive(spark, tables_dir)).rows()
+
+
+def snapshot_replay_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild bronze from the archive alone, batch by batch in run order; the rebuilt table."""
+    wh = _warehouse(spark, "snapshot_replay_rebuild")
+    archive.write_quarantine(_archive(spark, tables_dir), f"{wh.root}/quarantine")
+    archive.load_archive(wh, _archive(spark, tables_dir))
+    if not wh.bronze_exists():
+        return spark.createDataFrame([], "_extracted_at timestamp_ntz, _source string")
+    return wh.bronze()
+
+
+def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.load_counts(_archive(spark, tables_dir), _bronze(spark, tables_dir))
+
+
+def anti_join_new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.anti_join_new_records(_archive(spark, tables_dir), _bronze(spark, tables_dir))
+
+
+def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.newest_versions(_archive(spark, tables_dir))
+
+
+def discover_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.archive_keys(_archive(spark, tables_dir))
+
+
+def evolve_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add archived keys missing from the stored bronze table as string columns (catalog only)."""
+    wh = _warehouse(spark, "evolve_schema")
+    wh.attach_bronze(table_path(tables_dir, BRONZE))
+    return archive.evolve_columns(wh, _archive(spark, tables_dir))
+
+
+def align_records_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.align_archive(_archive(spark, tables_dir), _bronze(spark, tables_dir).columns)
+
+
+def record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that are not JSON objects, written apart from the valid ones and read back."""
+    wh = _warehouse(spark, "record_quarantine")
+    return archive.write_quarantine(_archive(spark, tables_dir), f"{wh.root}/quarantine")
