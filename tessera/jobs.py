@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import quality
-from tessera.plans import archive, gold, silver, transform
+from tessera.plans import archive, extract, fetch, gold, silver, transform
 from tessera.plans.warehouse import Warehouse
 from tessera.session import work_area
-from tessera.sources.tables import BRONZE, RECORD_ARCHIVE, read_table, table_path
+from tessera.sources.pages import extract_records, newest_run
+from tessera.sources.tables import BRONZE, FETCH_LOG, RECORD_ARCHIVE, read_table, table_path
+
+# Fields a field-limited source request asks for.
+FIELD_SELECTION = ("id", "title", "artist_title", "date_start")
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,3 +147,73 @@ def record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that are not JSON objects, written apart from the valid ones and read back."""
     wh = _warehouse(spark, "record_quarantine")
     return archive.write_quarantine(_archive(spark, tables_dir), f"{wh.root}/quarantine")
+
+
+# the page fetch log and extraction
+
+
+def _fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, FETCH_LOG)
+
+
+def paged_extract(spark: SparkSession, tables_dir: str, run_id: str | None = None, max_pages: int = 0) -> DataFrame:
+    """Records of one run (default the newest) read page by page until the last page."""
+    log = _fetch_log(spark, tables_dir)
+    target = run_id if run_id is not None else newest_run(log)
+    return extract_records(log, target, max_pages)
+
+
+def paged_source_limit(spark: SparkSession, tables_dir: str, max_pages: int = 3) -> DataFrame:
+    """Every run's records, reading at most max_pages answered pages per run."""
+    return extract_records(_fetch_log(spark, tables_dir), None, max_pages)
+
+
+def paged_source_fields(spark: SparkSession, tables_dir: str, fields: tuple[str, ...] = FIELD_SELECTION) -> DataFrame:
+    """The newest run's records reduced to the requested fields."""
+    return fetch.restrict_fields(paged_extract(spark, tables_dir), fields)
+
+
+def paged_source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch.page_outcomes(_fetch_log(spark, tables_dir))
+
+
+def envelope_unnest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch.all_envelope_records(_fetch_log(spark, tables_dir))
+
+
+def extract_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch.resume_points(_fetch_log(spark, tables_dir))
+
+
+def fetch_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch.attempt_summary(_fetch_log(spark, tables_dir))
+
+
+def page_envelope_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch.envelope_violations(_fetch_log(spark, tables_dir))
+
+
+def restart_page_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fetch.refetch_changes(_fetch_log(spark, tables_dir))
+
+
+def raw_snapshot_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the newest run's batch as JSON lines in a folder named by its run id; read it back."""
+    wh = _warehouse(spark, "raw_snapshot_sink")
+    log = _fetch_log(spark, tables_dir)
+    run = extract.newest_run_id(log)
+    return extract.archive_batch(extract_records(log, run), f"{wh.root}/snapshots", run)
+
+
+def extract_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the newest run, archive it and append unseen records to a copy of the stored bronze table."""
+    wh = _warehouse(spark, "extract_and_load")
+    wh.adopt_bronze(_bronze(spark, tables_dir))
+    return extract.extract_and_load(wh, _fetch_log(spark, tables_dir))
+
+
+def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole refresh on a copy of the stored bronze table; row counts of every output."""
+    wh = _warehouse(spark, "medallion_refresh")
+    wh.adopt_bronze(_bronze(spark, tables_dir))
+    return extract.medallion_refresh(wh, _fetch_log(spark, tables_dir))

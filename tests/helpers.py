@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 from collections import Counter
 
@@ -39,13 +40,37 @@ def _norm(value, places: int):
     return value
 
 
-def normalize(rows, places: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, places) for v in row) for row in rows)
+def canonical_json(text):
+    """A JSON text as a comparable value: parsed, keys sorted, every number a float."""
+    if text is None:
+        return None
+
+    def canon(v):
+        if isinstance(v, bool) or v is None or isinstance(v, str):
+            return v
+        if isinstance(v, (int, float)):
+            return float(v)
+        if isinstance(v, list):
+            return ("list", tuple(canon(x) for x in v))
+        return ("obj", tuple(sorted((k, canon(x)) for k, x in v.items())))
+
+    try:
+        return canon(json.loads(text))
+    except ValueError:
+        return ("unparsable", text)
+
+
+def normalize(rows, places: int = 6, json_columns: tuple[int, ...] = ()) -> Counter:
+    out = Counter()
+    for row in rows:
+        out[tuple(canonical_json(v) if i in json_columns else _norm(v, places) for i, v in enumerate(row))] += 1
+    return out
 
 
-def assert_same_rows(actual_rows, expected_rows, places: int = 6) -> None:
-    """Rows equal as multisets, floats compared to `places` decimals."""
-    got, want = normalize(actual_rows, places), normalize(expected_rows, places)
+def assert_same_rows(actual_rows, expected_rows, places: int = 6, json_columns: tuple[int, ...] = ()) -> None:
+    """Rows equal as multisets, floats compared to `places` decimals, JSON columns parsed."""
+    got = normalize(actual_rows, places, json_columns)
+    want = normalize(expected_rows, places, json_columns)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
@@ -54,9 +79,13 @@ def assert_same_rows(actual_rows, expected_rows, places: int = 6) -> None:
     )
 
 
-def assert_matches_sql(df, sql: str, tables_dir: str, places: int = 6) -> list:
+def assert_matches_sql(df, sql: str, tables_dir: str, places: int = 6, json_columns: tuple[str, ...] = ()) -> list:
     """Compare a DataFrame with reference SQL over the same folder; returns the rows."""
     rows = [tuple(r) for r in df.collect()]
-    expected = duck_over(tables_dir).execute(sql).fetchall()
-    assert_same_rows(rows, expected, places)
+    con = duck_over(tables_dir)
+    result = con.execute(sql)
+    names = [d[0] for d in result.description]
+    expected = result.fetchall()
+    assert names == df.columns, f"columns {df.columns} differ from {names}"
+    assert_same_rows(rows, expected, places, tuple(df.columns.index(c) for c in json_columns))
     return rows
