@@ -8,11 +8,13 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import quality
-from tessera.plans import archive, extract, fetch, gold, silver, transform
-from tessera.plans.warehouse import Warehouse
+from tessera.plans import analytics, archive, extract, fetch, gold, profiling, silver, transform
+from tessera.plans.warehouse import BRONZE_TABLE, Warehouse
 from tessera.session import work_area
 from tessera.sources.pages import extract_records, newest_run
 from tessera.sources.tables import BRONZE, FETCH_LOG, RECORD_ARCHIVE, read_table, table_path
@@ -217,3 +219,129 @@ def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, "medallion_refresh")
     wh.adopt_bronze(_bronze(spark, tables_dir))
     return extract.medallion_refresh(wh, _fetch_log(spark, tables_dir))
+
+
+# analyses over silver
+
+# Instant of the as-of views: silver as it stood at the start of 2025.
+AS_OF = datetime(2025, 1, 1)
+
+
+def department_period_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.department_period_matrix(_silver(spark, tables_dir))
+
+
+def top_artists_per_department(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return analytics.top_artists_per_department(_silver(spark, tables_dir), k)
+
+
+def type_share_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.type_share_by_period(_silver(spark, tables_dir))
+
+
+def works_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.works_per_decade(_silver(spark, tables_dir))
+
+
+def term_title_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.term_title_counts(_silver(spark, tables_dir))
+
+
+def cross_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cross_id_duplicates(_silver(spark, tables_dir))
+
+
+def near_duplicate_artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.near_duplicate_artworks(_silver(spark, tables_dir))
+
+
+def approx_distinct_artists_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_distinct_artists_by_department(_silver(spark, tables_dir))
+
+
+def approx_colorfulness_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_colorfulness_quantiles_by_type(_silver(spark, tables_dir))
+
+
+def approx_top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.frequent_artists(_silver(spark, tables_dir))
+
+
+def sampled_gold_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sampled_gold_by_period(_silver(spark, tables_dir))
+
+
+def silver_as_of_run(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return analytics.silver_as_of(_bronze(spark, tables_dir), as_of)
+
+
+def gold_department_delta(spark: SparkSession, tables_dir: str, before: datetime = AS_OF) -> DataFrame:
+    return analytics.department_delta(_bronze(spark, tables_dir), before)
+
+
+# bronze profiles and maintenance
+
+
+def gallery_on_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.gallery_on_view_counts(_bronze(spark, tables_dir))
+
+
+def load_history_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.load_history(_bronze(spark, tables_dir))
+
+
+def stage_loss_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.stage_loss(_bronze(spark, tables_dir))
+
+
+def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.field_fill_rates(_bronze(spark, tables_dir))
+
+
+def unparsable_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.unparsable_values(_bronze(spark, tables_dir))
+
+
+def artist_id_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.artist_id_name_conflicts(_bronze(spark, tables_dir))
+
+
+def sanitize_text(spark: SparkSession, tables_dir: str, max_len: int = 1000) -> DataFrame:
+    return profiling.sanitized_titles(_bronze(spark, tables_dir), max_len)
+
+
+def bronze_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite bronze keeping one copy of each repeated row; the table is repointed only when complete."""
+    wh = _warehouse(spark, "bronze_exact_dedup")
+    wh.attach_bronze(table_path(tables_dir, BRONZE))
+    return wh.replace_table(profiling.exact_dedup(wh.bronze()), "bronze", BRONZE_TABLE)
+
+
+# archive analyses
+
+
+def record_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.record_change_history(_archive(spark, tables_dir))
+
+
+def schema_drift_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.schema_drift(_archive(spark, tables_dir))
+
+
+def in_batch_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.in_batch_duplicates(_archive(spark, tables_dir))
+
+
+def run_snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.run_summary(_archive(spark, tables_dir), _bronze(spark, tables_dir))
+
+
+def approx_distinct_ids_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.approx_distinct_ids_by_run(_archive(spark, tables_dir))
+
+
+def silver_merge_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver over bronze plus every archived version; written as the silver table and read back."""
+    wh = _warehouse(spark, "silver_merge_from_snapshots")
+    candidates = archive.merge_candidates(_bronze(spark, tables_dir), _archive(spark, tables_dir))
+    return wh.replace_table(silver.silver_artworks(candidates), "silver", transform.SILVER_TABLE)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.json import present_id_text
+
 from tessera.operators.dedup import latest_per_key
-from tessera.operators.schema import align_to_columns, discover_keys, new_columns
+from tessera.operators.schema import align_to_columns, discover_keys, key_occurrences, new_columns
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST, BronzeLoad, apply_load, batch_counts, flag_inserted, plan_load
+from tessera.plans.silver import BRONZE_VIEW_COLUMNS
 from tessera.plans.warehouse import Warehouse
-from tessera.sources.records import object_lines, quarantined_lines, with_lookup_id, with_present_id
+from tessera.sources.records import object_lines, parse_lines, quarantined_lines, with_lookup_id, with_present_id
 
 ARCHIVE_COLUMNS = ("run_id", "extracted_at", "pos", "record")
 
@@ -97,3 +100,105 @@ def align_archive(archive: DataFrame, stored_columns: list[str], source_host: st
         "_source": F.lit(source_host),
     }
     return align_to_columns(objects, columns, lineage)
+
+
+def versions_per_run(archive: DataFrame) -> DataFrame:
+    """Each id's version in each run: its line there with the largest position."""
+    lines = with_present_id(archive_objects(archive)).where(F.col("id").isNotNull())
+    return latest_per_key(
+        lines.select("id", "run_id", "extracted_at", "pos", "obj"), ["id", "run_id"], [F.col("pos").desc()], tie_breakers=[]
+    )
+
+
+def record_change_history(archive: DataFrame) -> DataFrame:
+    """Field-level differences between each version of an id and its version in the previous run.
+
+    The previous version comes from a window over one row per (id, run), so a
+    window partition holds at most one row per run.
+    """
+    versions = versions_per_run(archive)
+    previous = Window.partitionBy("id").orderBy("extracted_at", "run_id")
+    paired = versions.withColumn("old", F.lag("obj").over(previous)).where(F.col("old").isNotNull())
+    keys = F.array_distinct(F.concat(F.map_keys("old"), F.map_keys("obj")))
+    per_key = paired.select("id", "run_id", "old", "obj", F.explode(keys).alias("key"))
+    old_value = F.to_json(F.col("old")[F.col("key")])
+    new_value = F.to_json(F.col("obj")[F.col("key")])
+    changed = ~old_value.eqNullSafe(new_value)
+    return per_key.where(changed).select("id", "run_id", "key", old_value.alias("old_value"), new_value.alias("new_value"))
+
+
+def schema_drift(archive: DataFrame) -> DataFrame:
+    """Per top-level key: the first and last run carrying it and how many runs do."""
+    present = (
+        key_occurrences(archive_objects(archive).select("run_id", "extracted_at", "obj"))
+        .select("key", "run_id", "extracted_at")
+        .distinct()
+    )
+    order = F.struct("extracted_at", "run_id")
+    return present.groupBy("key").agg(
+        F.min_by("run_id", order).alias("first_run_id"),
+        F.min("extracted_at").cast("timestamp_ntz").alias("first_extracted_at"),
+        F.max_by("run_id", order).alias("last_run_id"),
+        F.count_distinct("run_id").alias("runs"),
+    )
+
+
+def in_batch_duplicates(archive: DataFrame) -> DataFrame:
+    """Ids sent on more than one line of a run, with how many distinct versions those lines hold."""
+    lines = with_present_id(archive_objects(archive)).where(F.col("id").isNotNull())
+    canonical = F.to_json(F.try_parse_json(F.col("record")))
+    return (
+        lines.groupBy("run_id", "id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(canonical).alias("distinct_versions"))
+        .where(F.col("lines") > 1)
+    )
+
+
+def run_summary(archive: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per run: lines, invalid lines, id forms, distinct ids and ids not yet stored in bronze."""
+    lines = parse_lines(archive.select(*ARCHIVE_COLUMNS))
+    id_value = F.col("obj")["id"]
+    valid = F.col("problem").isNull()
+    lines = lines.withColumn("id", F.when(valid, present_id_text(F.col("obj"))))
+    per_run = lines.groupBy("run_id").agg(
+        F.min("extracted_at").cast("timestamp_ntz").alias("extracted_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~valid).cast("long").alias("bad_lines"),
+        F.count_if(valid & id_value.isNotNull() & F.is_variant_null(id_value)).cast("long").alias("null_ids"),
+        F.count_if(valid & id_value.isNull()).cast("long").alias("absent_ids"),
+        F.count_if(valid & (F.schema_of_variant(id_value) == F.lit("STRING"))).cast("long").alias("string_ids"),
+        F.count_distinct("id").alias("distinct_ids"),
+    )
+    known = stored.select("id").where(F.col("id").isNotNull()).distinct()
+    unseen = (
+        lines.select("run_id", "id")
+        .where(F.col("id").isNotNull())
+        .distinct()
+        .join(known, "id", "left_anti")
+        .groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("unseen_ids"))
+    )
+    return per_run.join(unseen, "run_id", "left").select(
+        "run_id", "extracted_at", "lines", "bad_lines", "null_ids", "absent_ids", "string_ids", "distinct_ids",
+        F.coalesce("unseen_ids", F.lit(0).cast("long")).alias("unseen_ids"),
+    )
+
+
+def approx_distinct_ids_by_run(archive: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Estimated distinct id texts per run (HyperLogLog++), with exact line counts."""
+    lines = with_present_id(archive_objects(archive)).where(F.col("id").isNotNull())
+    return lines.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("id", rsd).cast("double").alias("ids_estimate")
+    )
+
+
+def merge_candidates(bronze: DataFrame, archive: DataFrame, source_host: str = DEFAULT_SOURCE_HOST) -> DataFrame:
+    """Bronze rows plus every archived object line laid out like bronze, in the bronze view columns."""
+    objects = archive_objects(archive)
+    lineage = {
+        "_extracted_at": F.col("extracted_at").cast("timestamp_ntz"),
+        "_source": F.lit(source_host),
+    }
+    archived = align_to_columns(objects, list(BRONZE_VIEW_COLUMNS), lineage)
+    stored = bronze.select(*BRONZE_VIEW_COLUMNS).withColumn("_extracted_at", F.col("_extracted_at").cast("timestamp_ntz"))
+    return stored.unionByName(archived)
