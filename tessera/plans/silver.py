@@ -133,12 +133,13 @@ def _duck_period(year: str) -> str:
 
 _TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in BRONZE_VIEW_COLUMNS if c not in ("id", "_extracted_at"))
 
-# Reference SQL (DuckDB) of silver over the stored bronze table raw_artworks.
-SILVER_ARTWORKS_SQL = f"""
+def silver_sql(source: str = "raw_artworks") -> str:
+    """Reference SQL (DuckDB) of silver over a bronze-shaped relation."""
+    return f"""
 WITH deduped AS (
     SELECT {', '.join(BRONZE_VIEW_COLUMNS)},
            row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, {_TIES}) AS rn
-    FROM raw_artworks
+    FROM {source}
     WHERE id IS NOT NULL
 ), typed AS (
     SELECT *, {_duck_year('date_start')} AS y_start, {_duck_year('date_end')} AS y_end
@@ -159,3 +160,7 @@ SELECT
     _source
 FROM typed
 """
+
+
+# Reference SQL (DuckDB) of silver over the stored bronze table raw_artworks.
+SILVER_ARTWORKS_SQL = silver_sql()
