@@ -13,9 +13,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import quality
-from tessera.plans import analytics, archive, extract, fetch, gold, profiling, silver, transform
+from tessera.plans import analytics, archive, classifier, extract, fetch, gold, profiling, silver, transform
 from tessera.plans.warehouse import BRONZE_TABLE, Warehouse
 from tessera.session import work_area
+from tessera.streaming import continuous
+from tessera.streaming.sources import run_available, stream_table
 from tessera.sources.pages import extract_records, newest_run
 from tessera.sources.tables import BRONZE, FETCH_LOG, RECORD_ARCHIVE, read_table, table_path
 
@@ -345,3 +347,73 @@ def silver_merge_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFra
     wh = _warehouse(spark, "silver_merge_from_snapshots")
     candidates = archive.merge_candidates(_bronze(spark, tables_dir), _archive(spark, tables_dir))
     return wh.replace_table(silver.silver_artworks(candidates), "silver", transform.SILVER_TABLE)
+
+
+def artwork_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted artwork type, with its probability, for silver artworks that have none."""
+    return classifier.predict_missing_types(_silver(spark, tables_dir))
+
+
+# streams over the stored tables, run over everything available
+
+
+def _stream_job(spark: SparkSession, job: str) -> tuple[Warehouse, str]:
+    wh = _warehouse(spark, job)
+    return wh, f"{wh.root}/checkpoints"
+
+
+def stream_page_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of each page's latest successful fetch, maintained from the fetch log as a stream."""
+    wh, checkpoints = _stream_job(spark, "stream_page_extract")
+    out = f"{wh.root}/page_records"
+    run_available(continuous.start_page_records(stream_table(spark, tables_dir, FETCH_LOG), out), f"{checkpoints}/pages")
+    return continuous.page_records(spark, out)
+
+
+def stream_snapshot_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived lines appended to per-run folders by a stream, exactly once, read back."""
+    wh, checkpoints = _stream_job(spark, "stream_snapshot_archive")
+    out = f"{wh.root}/archive"
+    run_available(continuous.start_archive(stream_table(spark, tables_dir, RECORD_ARCHIVE), out), f"{checkpoints}/archive")
+    return continuous.archived_lines(spark, out)
+
+
+def stream_bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive lines staged by a stream, then loaded into (a copy of) bronze in run order."""
+    wh, checkpoints = _stream_job(spark, "stream_bronze_load")
+    wh.adopt_bronze(_bronze(spark, tables_dir))
+    out = f"{wh.root}/staged"
+    run_available(continuous.start_staging(stream_table(spark, tables_dir, RECORD_ARCHIVE), out), f"{checkpoints}/staging")
+    return continuous.load_staged(wh, out)
+
+
+def stream_silver_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver kept current from arriving archive lines: the newest version per id wins."""
+    wh, checkpoints = _stream_job(spark, "stream_silver_latest")
+    run_available(
+        continuous.start_silver_upkeep(stream_table(spark, tables_dir, RECORD_ARCHIVE), wh), f"{checkpoints}/silver"
+    )
+    return continuous.current_silver(wh)
+
+
+def stream_gold_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The by-type summary republished as bronze rows arrive."""
+    wh, checkpoints = _stream_job(spark, "stream_gold_by_type")
+    run_available(continuous.start_gold_by_type_upkeep(stream_table(spark, tables_dir, BRONZE), wh), f"{checkpoints}/gold")
+    return continuous.published_gold_by_type(wh)
+
+
+def stream_run_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-run line, object-line and distinct-id counts from the archive stream."""
+    wh, checkpoints = _stream_job(spark, "stream_run_line_counts")
+    lines = stream_table(spark, tables_dir, RECORD_ARCHIVE)
+    run_available(continuous.start_line_counts(lines, wh), f"{checkpoints}/lines")
+    run_available(continuous.start_distinct_ids(lines, wh), f"{checkpoints}/ids")
+    return continuous.run_line_counts(wh)
+
+
+def stream_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, failures and pages per run in ten-minute windows, from the fetch log stream."""
+    wh, checkpoints = _stream_job(spark, "stream_fetch_health")
+    run_available(continuous.start_fetch_health(stream_table(spark, tables_dir, FETCH_LOG), wh), f"{checkpoints}/health")
+    return continuous.fetch_health(wh)

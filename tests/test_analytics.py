@@ -137,3 +137,17 @@ def test_silver_merge_prefers_newest_versions(spark, sf001):
     newest = {r["id"]: r for r in jobs.latest_per_key(spark, sf001).collect()}
     for i in newest:
         assert i in merged
+
+
+def test_type_classifier(spark, sf001):
+    from tessera.plans import classifier
+
+    silver_rows = jobs.silver_artworks(spark, sf001)
+    accuracy, baseline = classifier.held_out_accuracy(silver_rows)
+    # the test tables draw types independently of the text fields, so the
+    # model can only be expected to match always guessing the commonest type
+    assert accuracy >= baseline - 0.02
+    labels = {r[0] for r in silver_rows.select("artwork_type_title").distinct().collect()}
+    model = classifier.train(silver_rows.where("artwork_type_title IS NOT NULL"))
+    scored = classifier.predict(model, silver_rows.limit(50)).collect()
+    assert all(r["predicted_type"] in labels and 0 < r["confidence"] <= 1 for r in scored)
