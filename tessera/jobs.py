@@ -19,7 +19,7 @@ from tessera.session import work_area
 from tessera.streaming import continuous
 from tessera.streaming.sources import run_available, stream_table
 from tessera.sources.pages import extract_records, newest_run
-from tessera.sources.tables import BRONZE, FETCH_LOG, RECORD_ARCHIVE, read_table, table_path
+from tessera.sources.tables import BRONZE, FETCH_LOG, RECORD_ARCHIVE, read_for_parsing, read_table, table_path
 
 # Fields a field-limited source request asks for.
 FIELD_SELECTION = ("id", "title", "artist_title", "date_start")
@@ -99,7 +99,7 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, RECORD_ARCHIVE)
+    return read_for_parsing(spark, tables_dir, RECORD_ARCHIVE)
 
 
 def bronze_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, FETCH_LOG)
+    return read_for_parsing(spark, tables_dir, FETCH_LOG)
 
 
 def paged_extract(spark: SparkSession, tables_dir: str, run_id: str | None = None, max_pages: int = 0) -> DataFrame:

@@ -33,3 +33,15 @@ def latest_per_key(
 def distinct_with_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
     """One row per distinct row (NULL equal to NULL) with how many rows it stands for."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+
+
+def with_column_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add a column whose (expensive) expression is evaluated exactly once per row.
+
+    Catalyst substitutes a projected expression into every filter and
+    projection that uses it, so a JSON parse referenced by a filter and by
+    several derived columns would run once per reference. A generator's
+    output cannot be substituted, so producing the value through a
+    one-element explode pins it to a single evaluation.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

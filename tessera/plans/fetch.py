@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.json import as_object, parse_json_text, present_id_text
-from tessera.operators.dedup import latest_per_key
+from tessera.operators.dedup import latest_per_key, with_column_once
 from tessera.sources.pages import (
     OK,
     FETCH_LOG_COLUMNS,
     answered_pages,
+    latest_successes,
     extract_records,
     has_next,
     newest_run,
@@ -44,8 +45,7 @@ def resume_points(fetch_log: DataFrame) -> DataFrame:
     log = fetch_log.select(*FETCH_LOG_COLUMNS)
     ok = F.col("status") == OK
     last_ok = (
-        successes(log)
-        .withColumn("envelope", parse_envelope(F.col("body")))
+        with_column_once(successes(log), "envelope", parse_envelope(F.col("body")))
         .select("run_id", "page", (~has_next(F.col("envelope"))).alias("is_last"))
     )
     runs = log.groupBy("run_id").agg(
@@ -94,7 +94,7 @@ def attempt_summary(fetch_log: DataFrame) -> DataFrame:
 
 def all_envelope_records(fetch_log: DataFrame) -> DataFrame:
     """Every record of every status-200 response, repeated fetches and stopped runs included."""
-    pages = successes(fetch_log).withColumn("envelope", parse_envelope(F.col("body")))
+    pages = with_column_once(successes(fetch_log), "envelope", parse_envelope(F.col("body")))
     return unnest_records(pages, keep=("run_id", "page", "requested_at")).withColumn(
         "requested_at", F.col("requested_at").cast("timestamp_ntz")
     ).select("run_id", "page", "requested_at", "pos", "record")
@@ -103,9 +103,9 @@ def all_envelope_records(fetch_log: DataFrame) -> DataFrame:
 def restrict_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Reduce each record object to the named keys (exact names); values are unchanged."""
     wanted = F.array(*[F.lit(f) for f in fields])
-    obj = as_object(parse_json_text(F.col("record")))
-    reduced = F.to_json(F.map_filter(obj, lambda k, v: F.array_contains(wanted, k)))
-    return records.withColumn("record", F.coalesce(reduced, F.col("record")))
+    parsed = with_column_once(records, "__obj", as_object(parse_json_text(F.col("record"))))
+    reduced = F.to_json(F.map_filter(F.col("__obj"), lambda k, v: F.array_contains(wanted, k)))
+    return parsed.withColumn("record", F.coalesce(reduced, F.col("record"))).drop("__obj")
 
 
 # Envelope rules checked on each run's latest successful response per page.
@@ -114,9 +114,8 @@ ENVELOPE_RULES = ("not_json", "no_data", "empty_data", "no_total_pages", "page_m
 
 def envelope_violations(fetch_log: DataFrame) -> DataFrame:
     """One row per (run, page, broken rule) of the latest successful envelopes."""
-    pages = answered_pages(fetch_log).select("run_id", "page", "body")
-    obj = as_object(parse_json_text(F.col("body")))
-    pages = pages.withColumn("obj", obj)
+    pages = latest_successes(fetch_log).select("run_id", "page", "body")
+    pages = with_column_once(pages, "obj", as_object(parse_json_text(F.col("body"))))
     data = F.col("obj")["data"]
     pagination = F.col("obj")["pagination"]
 
@@ -170,7 +169,7 @@ def refetch_changes(fetch_log: DataFrame) -> DataFrame:
         ).alias("side"),
     ).where(F.col("side").isNotNull())
     sides = latest_per_key(sides, ["run_id", "page", "side"], [], tie_breakers=["body"])
-    sides = sides.withColumn("envelope", parse_envelope(F.col("body")))
+    sides = with_column_once(sides, "envelope", parse_envelope(F.col("body")))
     elements = sides.select(
         "run_id", "page", "side", F.posexplode(F.col("envelope")["data"]).alias("pos", "element")
     ).withColumn("obj", F.col("element").try_cast("map<string,variant>"))

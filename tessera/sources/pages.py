@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.dedup import latest_per_key
+from tessera.operators.dedup import latest_per_key, with_column_once
 
 # Fixed schema the envelopes are read with.
 ENVELOPE_SCHEMA = (
@@ -81,7 +81,7 @@ def unnest_records(pages: DataFrame, keep: tuple[str, ...] = ("run_id", "page"))
 
 def answered_pages(fetch_log: DataFrame) -> DataFrame:
     """Latest status-200 response per run and page, with its parsed envelope."""
-    return latest_successes(fetch_log).withColumn("envelope", parse_envelope(F.col("body")))
+    return with_column_once(latest_successes(fetch_log), "envelope", parse_envelope(F.col("body")))
 
 
 def extract_records(fetch_log: DataFrame, run_id: Column | str | None = None, max_pages: int = 0) -> DataFrame:

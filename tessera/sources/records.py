@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.json import as_object, id_text, parse_json_text, present_id_text
+from tessera.operators.dedup import with_column_once
 
 # Reasons a line is set aside.
 NOT_JSON = "not_json"
@@ -14,9 +15,9 @@ NOT_OBJECT = "not_object"
 
 def parse_lines(lines: DataFrame, text: str = "record") -> DataFrame:
     """Add `obj` (the line's object as map<string, variant>) and `problem` (NULL when valid)."""
-    parsed = lines.withColumn("__v", parse_json_text(F.col(text)))
+    parsed = with_column_once(lines, "__v", parse_json_text(F.col(text)))
     return (
-        parsed.withColumn("obj", as_object(F.col("__v")))
+        with_column_once(parsed, "obj", as_object(F.col("__v")))
         .withColumn(
             "problem",
             F.when(F.col("__v").isNull(), F.lit(NOT_JSON)).when(F.col("obj").isNull(), F.lit(NOT_OBJECT)),

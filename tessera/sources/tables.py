@@ -18,3 +18,21 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the session's default parallelism before CPU-heavy work.
+
+    A large table already splits into many scan tasks and is returned as is;
+    a table stored in few row groups would otherwise be parsed by a handful
+    of tasks while the other cores idle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_for_parsing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a table of JSON texts (the fetch log or the record archive) spread for parsing."""
+    return spread(read_table(spark, tables_dir, name))

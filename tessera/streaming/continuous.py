@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tessera.functions.json import present_id_text
-from tessera.operators.dedup import latest_per_key
+from tessera.operators.dedup import latest_per_key, with_column_once
 from tessera.plans.archive import ARCHIVE_COLUMNS, load_archive
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST
 from tessera.plans.gold import gold_by_type
@@ -28,7 +28,7 @@ from tessera.sources.records import object_lines, parse_lines
 
 def start_page_records(fetch_log: DataFrame, out: str) -> DataStreamWriter:
     """Records of every successful response as it arrives, tagged with its request time."""
-    ok = fetch_log.where(F.col("status") == OK).withColumn("envelope", parse_envelope(F.col("body")))
+    ok = with_column_once(fetch_log.where(F.col("status") == OK), "envelope", parse_envelope(F.col("body")))
     records = unnest_records(ok, keep=("run_id", "page", "requested_at"))
     return records.writeStream.format("parquet").option("path", out)
 
