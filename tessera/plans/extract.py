@@ -156,3 +156,28 @@ def medallion_refresh(warehouse: Warehouse, fetch_log: DataFrame, max_pages: int
     counts += [(short[name], df.count()) for name, df in gold.items()]
     counts.append(("quality_report", report.count()))
     return warehouse.spark.createDataFrame(counts, "output string, row_count bigint")
+
+
+def fetch_run(warehouse: Warehouse, url: str, run_id: str, **options) -> DataFrame:
+    """Read the live API once and keep the fetch log of this run; later steps read the kept log.
+
+    Each action on a live source would fetch again and might see other data,
+    so the log is written first and everything downstream reads it.
+    """
+    from tessera.sources.api import read_pages
+
+    location = f"{warehouse.root}/fetch_log/{run_id}"
+    read_pages(warehouse.spark, url, run_id=run_id, **options).write.mode("errorifexists").parquet(location)
+    return warehouse.spark.read.parquet(location)
+
+
+def refresh_from_api(warehouse: Warehouse, url: str, attempts: int = 3, wait_seconds: float = 10.0, **options) -> DataFrame:
+    """The whole refresh against the live API; a failed try starts again from page 1 with a new run instant."""
+    from tessera.functions.runs import run_id_of, utc_now
+
+    def attempt(number: int) -> DataFrame:
+        run_id = run_id_of(utc_now())
+        log = fetch_run(warehouse, url, run_id, **options)
+        return medallion_refresh(warehouse, log, max_pages=int(options.get("max_pages") or 0))
+
+    return with_retries(attempt, attempts, wait_seconds)
