@@ -63,3 +63,16 @@ def align_to_columns(
             text = F.when(~added_after[name], text)
         out.append(text.alias(name))
     return objects.select(*out)
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate batches whose records have different columns; duplicates are kept.
+
+    Columns missing from a batch read NULL in its rows.
+    """
+    if not batches:
+        raise ValueError("at least one batch is needed")
+    out = batches[0]
+    for batch in batches[1:]:
+        out = out.unionByName(batch, allowMissingColumns=True)
+    return out
