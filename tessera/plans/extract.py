@@ -30,16 +30,38 @@ SNAPSHOT_LINE_SCHEMA = "struct<pos: bigint, record: variant>"
 T = TypeVar("T")
 
 
+PAGES_PER_BLOCK = 4096
+
+
+def page_offsets(sizes: DataFrame, block: int = PAGES_PER_BLOCK) -> DataFrame:
+    """Offset of each page in its run: the total size of the run's earlier pages.
+
+    A two-level prefix sum, so no task holds all pages of a run: pages are
+    grouped in blocks of consecutive page numbers, block totals get a running
+    sum over one row per block, and pages a running sum within their block.
+    """
+    blocked = sizes.withColumn("block", F.floor(F.col("page") / block))
+    totals = blocked.groupBy("run_id", "block").agg(F.sum("size").alias("block_size"))
+    before_block = Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    block_starts = totals.select(
+        "run_id", "block", F.coalesce(F.sum("block_size").over(before_block), F.lit(0)).alias("block_start")
+    )
+    before_page = Window.partitionBy("run_id", "block").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    within = blocked.select(
+        "run_id", "block", "page", F.coalesce(F.sum("size").over(before_page), F.lit(0)).alias("within")
+    )
+    return within.join(block_starts, ["run_id", "block"]).select(
+        "run_id", "page", (F.col("block_start") + F.col("within")).alias("offset")
+    )
+
+
 def batch_positions(records: DataFrame) -> DataFrame:
     """Number a run's records 0, 1, ... in page order, then position within the page.
 
-    A page's offset is the running sum of the sizes of earlier pages, computed
-    over one row per page; records are then placed by a join, not a global sort.
+    Records are placed by a join with the page offsets, not by a global sort.
     """
     sizes = records.groupBy("run_id", "page").agg(F.count(F.lit(1)).alias("size"))
-    earlier = Window.partitionBy("run_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("run_id", "page", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
-    return records.join(offsets, ["run_id", "page"]).select(
+    return records.join(page_offsets(sizes), ["run_id", "page"]).select(
         "run_id", (F.col("offset") + F.col("pos")).cast("long").alias("pos"), "record"
     )
 

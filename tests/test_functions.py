@@ -99,3 +99,16 @@ def test_union_batches_keeps_duplicates_and_fills_missing(spark):
     b = spark.createDataFrame([("2", "G1")], "id string, gallery string")
     rows = union_batches(a, b).collect()
     assert len(rows) == 3 and rows[2]["title"] is None and rows[0]["gallery"] is None
+
+
+def test_page_offsets_cross_blocks(spark):
+    from tessera.plans.extract import page_offsets
+
+    sizes = [("r", p, (p * 7) % 5) for p in range(1, 40)] + [("s", 3, 2), ("s", 9, 4)]
+    df = spark.createDataFrame(sizes, "run_id string, page long, size long")
+    got = {(r.run_id, r.page): r.offset for r in page_offsets(df, block=4).collect()}
+    running = {}
+    for run, page, size in sorted(sizes):
+        got_offset = got[(run, page)]
+        assert got_offset == running.get(run, 0)
+        running[run] = running.get(run, 0) + size
