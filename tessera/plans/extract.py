@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.json import parse_json_text
 from tessera.functions.runs import parse_run_id
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST, apply_load, plan_load
 from tessera.plans.transform import build_gold, build_silver, evaluate_checks
@@ -25,8 +27,6 @@ from tessera.sources.records import object_lines
 
 log = logging.getLogger(__name__)
 
-SNAPSHOT_LINE_SCHEMA = "struct<pos: bigint, record: variant>"
-
 T = TypeVar("T")
 
 
@@ -73,12 +73,15 @@ def snapshot_folder(root: str, run_id: str) -> str:
 def write_snapshot(positioned: DataFrame, root: str, run_id: str) -> str:
     """Write one run's batch as UTF-8 JSON lines {"pos": n, "record": {...}}; fails if the run exists.
 
-    An empty batch still creates the run's folder.
+    The record is embedded as it is (a text that is not JSON becomes a JSON
+    string). An empty batch still creates the run's folder.
     """
     folder = snapshot_folder(root, run_id)
+    listed = F.to_json(F.array(F.col("record")))
+    as_string = F.substring(listed, F.lit(2), F.length(listed) - 2)
+    embedded = F.when(parse_json_text(F.col("record")).isNotNull(), F.col("record")).otherwise(as_string)
     lines = positioned.select(
-        F.concat(F.lit('{"pos": '), F.col("pos").cast("string"), F.lit(', "record": '), F.col("record"), F.lit("}"))
-        .alias("value")
+        F.concat(F.lit('{"pos": '), F.col("pos").cast("string"), F.lit(', "record": '), embedded, F.lit("}")).alias("value")
     )
     lines.write.mode("errorifexists").text(folder)
     return folder
@@ -90,9 +93,9 @@ def read_snapshots(spark: SparkSession, root: str, run_id: str | None = None) ->
     raw = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
     parsed = raw.select(
         F.regexp_extract("file", r"/([^/]+)/[^/]+$", 1).alias("run_id"),
-        F.from_json("value", SNAPSHOT_LINE_SCHEMA).alias("line"),
+        F.json_tuple("value", "pos", "record").alias("pos", "record"),
     )
-    return parsed.select("run_id", F.col("line.pos").alias("pos"), F.to_json(F.col("line.record")).alias("record"))
+    return parsed.select("run_id", F.col("pos").cast("long").alias("pos"), "record")
 
 
 def archive_batch(records: DataFrame, root: str, run_id: str) -> DataFrame:
@@ -175,7 +178,9 @@ def medallion_refresh(warehouse: Warehouse, fetch_log: DataFrame, max_pages: int
         "gold_artworks_by_department": "gold_by_department",
         "gold_top_artists": "gold_top_artists",
     }
-    counts += [(short[name], df.count()) for name, df in gold.items()]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        sizes = {name: pool.submit(df.count) for name, df in gold.items()}
+        counts += [(short[name], sizes[name].result()) for name in gold]
     counts.append(("quality_report", report.count()))
     return warehouse.spark.createDataFrame(counts, "output string, row_count bigint")
 

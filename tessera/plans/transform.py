@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from tessera.operators.quality import REPORT_SCHEMA, quality_report, warn_on_failures
@@ -31,9 +33,16 @@ def build_silver(warehouse: Warehouse) -> DataFrame:
     return warehouse.replace_table(silver_artworks(bronze_view(warehouse)), "silver", SILVER_TABLE)
 
 
-def build_gold(warehouse: Warehouse, silver: DataFrame) -> dict[str, DataFrame]:
-    """Replace the four gold tables from the written silver table."""
-    return {name: warehouse.replace_table(model(silver), "gold", name) for name, model in GOLD_MODELS}
+def build_gold(warehouse: Warehouse, silver: DataFrame, threads: int = 4) -> dict[str, DataFrame]:
+    """Replace the four gold tables from the written silver table.
+
+    The tables are independent, so their jobs are submitted concurrently and
+    share the executors; each table is still replaced only when complete.
+    """
+    warehouse.namespace("gold")
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = {name: pool.submit(warehouse.replace_table, model(silver), "gold", name) for name, model in GOLD_MODELS}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def evaluate_checks(warehouse: Warehouse, silver: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The page fetch log: one row per HTTP request (run_id, page, requested_at, status, body).
 
 A 200 response's body is a JSON envelope: the record list in `data` and paging
-details in `pagination` (total_pages, limit, current_page, next_url). Records
-are kept as variants so each comes back as exact JSON text.
+details in `pagination` (total_pages, limit, current_page, next_url). Each
+element of `data` is read as its JSON text, keys in their original order.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from tessera.operators.dedup import latest_per_key, with_column_once
 
 # Fixed schema the envelopes are read with.
 ENVELOPE_SCHEMA = (
-    "struct<data: array<variant>, pagination: struct<total: bigint, limit: bigint, offset: bigint, "
+    "struct<data: array<string>, pagination: struct<total: bigint, limit: bigint, offset: bigint, "
     "total_pages: bigint, current_page: bigint, next_url: string>>"
 )
 FETCH_LOG_COLUMNS = ("run_id", "page", "requested_at", "status", "body")
@@ -73,9 +73,14 @@ def walk_pages(pages: DataFrame, max_pages: int = 0) -> DataFrame:
 
 
 def unnest_records(pages: DataFrame, keep: tuple[str, ...] = ("run_id", "page")) -> DataFrame:
-    """One row per element of each envelope's data: pos (0-based) and record as JSON text."""
+    """One row per element of each envelope's data: pos (0-based) and record as JSON text.
+
+    Objects and arrays keep their text (compact, keys in original order); a
+    JSON null element gives 'null'. A bare string element comes back without
+    its quotes, as the JSON reader hands out string values.
+    """
     return pages.select(*keep, F.posexplode(F.col("envelope")["data"]).alias("pos", "element")).select(
-        *keep, "pos", F.to_json(F.col("element")).alias("record")
+        *keep, "pos", F.coalesce(F.col("element"), F.lit("null")).alias("record")
     )
 
 

@@ -112,3 +112,25 @@ def test_page_offsets_cross_blocks(spark):
         got_offset = got[(run, page)]
         assert got_offset == running.get(run, 0)
         running[run] = running.get(run, 0) + size
+
+
+def test_snapshot_round_trip_keeps_record_text(spark):
+    import tempfile
+
+    from tessera.plans.extract import read_snapshots, write_snapshot
+
+    # made-up batch for the test, with a line that is not JSON
+    records = ['{"id": 1, "t": "óleo", "n": null, "a": [1, {"b": 2}]}', "not json", '{"z": 1, "a": 2}', "null"]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(records)], "pos long, record string")
+    root = tempfile.mkdtemp(prefix="tessera-snapshot-")
+    write_snapshot(df, root, "20240102T030405Z")
+    back = sorted((r.run_id, r.pos, r.record) for r in read_snapshots(spark, root).collect())
+    assert [b[0] for b in back] == ["20240102T030405Z"] * 4
+    assert back[1][2] == "not json"
+    assert back[2][2] == '{"z":1,"a":2}'
+    import json
+
+    assert json.loads(back[0][2]) == json.loads(records[0])
+    empty = spark.createDataFrame([], "pos long, record string")
+    write_snapshot(empty, root, "20240102T030406Z")
+    assert read_snapshots(spark, root, "20240102T030406Z").count() == 0
