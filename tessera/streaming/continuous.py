@@ -61,24 +61,22 @@ def archived_lines(spark: SparkSession, out: str) -> DataFrame:
 # staged lines for the bronze load
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Idempotent per batch: a replayed batch overwrites its own folder."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-
-
 def start_staging(lines: DataFrame, out: str) -> DataStreamWriter:
-    """Stage arriving archive lines: object lines and quarantined lines apart."""
+    """Stage arriving archive lines exactly once: object lines and quarantined lines in separate folders."""
+    parsed = parse_lines(lines.select(*ARCHIVE_COLUMNS)).drop("obj")
+    kind = F.when(F.col("problem").isNull(), F.lit("objects")).otherwise(F.lit("quarantine"))
+    staged = parsed.withColumn("kind", kind).withColumnRenamed("problem", "reason")
+    return staged.writeStream.format("parquet").partitionBy("kind").option("path", out)
 
-    def stage(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch.select(*ARCHIVE_COLUMNS)).drop("obj")
-        _write_batch(parsed.where(F.col("problem").isNull()).drop("problem"), f"{out}/objects", batch_id)
-        _write_batch(parsed.where(F.col("problem").isNotNull()).withColumnRenamed("problem", "reason"), f"{out}/quarantine", batch_id)
 
-    return lines.writeStream.foreachBatch(stage)
+def staged_objects(spark: SparkSession, out: str) -> DataFrame:
+    """Committed object lines of the staging folder."""
+    return spark.read.parquet(out).where(F.col("kind") == "objects").select(*ARCHIVE_COLUMNS)
 
 
-def staged_objects(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/objects").drop("batch")
+def staged_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Committed quarantined lines with their reason."""
+    return spark.read.parquet(out).where(F.col("kind") == "quarantine").select("run_id", "pos", "record", "reason")
 
 
 def load_staged(warehouse: Warehouse, out: str, source_host: str = DEFAULT_SOURCE_HOST) -> DataFrame:
