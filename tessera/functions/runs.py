@@ -32,3 +32,10 @@ def parse_run_id(run_id: str) -> datetime:
 def utc_now() -> datetime:
     """The current instant as zoneless UTC, truncated to the second."""
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def ntz_literal(instant: datetime) -> Column:
+    """A zoneless timestamp literal that does not depend on any time-zone setting."""
+    if instant.tzinfo is not None:
+        instant = instant.astimezone(timezone.utc).replace(tzinfo=None)
+    return F.lit(instant.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

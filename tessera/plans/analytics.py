@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import share_pct
 from tessera.functions.periods import decade
+from tessera.functions.runs import ntz_literal
 from tessera.operators.aggregates import count_rows, count_true, finish_mean, label_null, mean_parts
 from tessera.plans.gold import UNKNOWN_DEPARTMENT
 from tessera.plans.silver import silver_artworks
@@ -194,7 +195,7 @@ def sampled_gold_by_period(silver: DataFrame, fraction: float = 0.1, seed: int |
 
 def silver_as_of(bronze: DataFrame, as_of: datetime) -> DataFrame:
     """Silver as it stood after the last load at or before `as_of` (filter reaches the scan)."""
-    return silver_artworks(bronze.where(F.col("_extracted_at") <= F.lit(as_of).cast("timestamp_ntz")))
+    return silver_artworks(bronze.where(F.col("_extracted_at") <= ntz_literal(as_of)))
 
 
 def department_delta(bronze: DataFrame, before: datetime, after: datetime | None = None) -> DataFrame:
@@ -206,8 +207,8 @@ def department_delta(bronze: DataFrame, before: datetime, after: datetime | None
             count_rows(f"artworks_{suffix}"), count_true("is_on_view", f"on_view_{suffix}")
         )
 
-    after_at = F.lit(after).cast("timestamp_ntz") if after else bronze.select(F.max("_extracted_at")).scalar()
-    b = split(F.lit(before).cast("timestamp_ntz"), "before")
+    after_at = ntz_literal(after) if after else bronze.select(F.max("_extracted_at")).scalar()
+    b = split(ntz_literal(before), "before")
     a = split(after_at, "after")
     both = b.join(a, b["department_title"].eqNullSafe(a["department_title"]), "full_outer")
     zero = F.lit(0).cast("long")

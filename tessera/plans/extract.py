@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.json import parse_json_text
-from tessera.functions.runs import parse_run_id
+from tessera.functions.runs import ntz_literal, parse_run_id
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST, apply_load, plan_load
 from tessera.plans.transform import build_gold, build_silver, evaluate_checks
 from tessera.plans.warehouse import Warehouse
@@ -125,7 +125,7 @@ def extract_and_load(
     records = extract_records(fetch_log, run, max_pages)
     snapshot = archive_batch(records, f"{warehouse.root}/snapshots", run)
     instant = parse_run_id(run)
-    batch = snapshot.withColumn("extracted_at", F.lit(instant).cast("timestamp_ntz"))
+    batch = snapshot.withColumn("extracted_at", ntz_literal(instant))
     stored = warehouse.bronze() if warehouse.bronze_exists() else None
     before = stored.count() if stored is not None else 0
     load = plan_load(
