@@ -206,7 +206,7 @@ def raw_snapshot_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, "raw_snapshot_sink")
     log = _fetch_log(spark, tables_dir)
     run = extract.newest_run_id(log)
-    return extract.archive_batch(extract_records(log, run), f"{wh.root}/snapshots", run)
+    return extract.archive_run(log, f"{wh.root}/snapshots", run)
 
 
 def extract_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from typing import TypeVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from tessera.functions.runs import ntz_literal, parse_run_id
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST, apply_load, plan_load
 from tessera.plans.transform import build_gold, build_silver, evaluate_checks
 from tessera.plans.warehouse import Warehouse
-from tessera.sources.pages import extract_records
+from tessera.sources.pages import answered_pages, unnest_records, walk_pages
 from tessera.sources.records import object_lines
 
 log = logging.getLogger(__name__)
@@ -104,6 +105,23 @@ def archive_batch(records: DataFrame, root: str, run_id: str) -> DataFrame:
     return read_snapshots(records.sparkSession, root, run_id)
 
 
+def archive_run(fetch_log: DataFrame, root: str, run_id: str, max_pages: int = 0) -> DataFrame:
+    """Extract one run from the fetch log and archive it; the archive read back.
+
+    The answered pages and the extracted records each feed two branches (the
+    page walk's stop point and the position numbering), so both are kept for
+    the duration of the write instead of parsing every body again per branch.
+    """
+    pages = answered_pages(fetch_log.where(F.col("run_id") == run_id)).persist(StorageLevel.MEMORY_AND_DISK)
+    records = unnest_records(walk_pages(pages, max_pages)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records.count()
+        return archive_batch(records, root, run_id)
+    finally:
+        records.unpersist()
+        pages.unpersist()
+
+
 def newest_run_id(fetch_log: DataFrame) -> str | None:
     """The newest run id in the fetch log (a single value reaches the driver)."""
     return fetch_log.agg(F.max("run_id")).first()[0]
@@ -122,8 +140,7 @@ def extract_and_load(
     """
     spark = warehouse.spark
     run = run_id or newest_run_id(fetch_log)
-    records = extract_records(fetch_log, run, max_pages)
-    snapshot = archive_batch(records, f"{warehouse.root}/snapshots", run)
+    snapshot = archive_run(fetch_log, f"{warehouse.root}/snapshots", run, max_pages)
     instant = parse_run_id(run)
     batch = snapshot.withColumn("extracted_at", ntz_literal(instant))
     stored = warehouse.bronze() if warehouse.bronze_exists() else None
