@@ -12,7 +12,6 @@ from tessera.operators.dedup import latest_per_key, with_column_once
 from tessera.sources.pages import (
     OK,
     FETCH_LOG_COLUMNS,
-    answered_pages,
     latest_successes,
     extract_records,
     has_next,

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tessera import jobs
-from tessera.plans import analytics_sql, archive_sql, gold, silver
+from tessera.plans import analytics_sql, archive_sql, gold
 
 from tests.helpers import assert_matches_sql, duck_over
 
