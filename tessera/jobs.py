@@ -18,7 +18,7 @@ from tessera.plans.warehouse import BRONZE_TABLE, Warehouse
 from tessera.session import work_area
 from tessera.streaming import continuous
 from tessera.streaming.sources import run_available, stream_table
-from tessera.sources.pages import extract_records, newest_run
+from tessera.sources.pages import extract_records
 from tessera.sources.tables import BRONZE, FETCH_LOG, RECORD_ARCHIVE, read_for_parsing, read_table, table_path
 
 # Fields a field-limited source request asks for.
@@ -163,7 +163,7 @@ def _fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def paged_extract(spark: SparkSession, tables_dir: str, run_id: str | None = None, max_pages: int = 0) -> DataFrame:
     """Records of one run (default the newest) read page by page until the last page."""
     log = _fetch_log(spark, tables_dir)
-    target = run_id if run_id is not None else newest_run(log)
+    target = run_id if run_id is not None else extract.newest_run_id(log)
     return extract_records(log, target, max_pages)
 
 

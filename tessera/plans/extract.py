@@ -123,7 +123,11 @@ def archive_run(fetch_log: DataFrame, root: str, run_id: str, max_pages: int = 0
 
 
 def newest_run_id(fetch_log: DataFrame) -> str | None:
-    """The newest run id in the fetch log (a single value reaches the driver)."""
+    """The newest run id in the fetch log (a single value reaches the driver).
+
+    Used as a literal, the run filter reaches the Parquet scan, where a
+    scalar subquery would not.
+    """
     return fetch_log.agg(F.max("run_id")).first()[0]
 
 

@@ -15,7 +15,6 @@ from tessera.sources.pages import (
     latest_successes,
     extract_records,
     has_next,
-    newest_run,
     parse_envelope,
     successes,
     unnest_records,
@@ -185,8 +184,3 @@ def refetch_changes(fetch_log: DataFrame) -> DataFrame:
         .when(F.col("old") != F.col("new"), F.lit("changed"))
     )
     return both.select("run_id", "page", "id", change.alias("change")).where(F.col("change").isNotNull())
-
-
-def newest_run_records(fetch_log: DataFrame, max_pages: int = 0) -> DataFrame:
-    """Records of the newest run as a paged read yields them."""
-    return extract_records(fetch_log, newest_run(fetch_log), max_pages)

@@ -87,9 +87,11 @@ def stage_loss(bronze: DataFrame) -> DataFrame:
         nulled("colorfulness", parse_measure(F.col("colorfulness"))).alias("colorfulness_nulled"),
         F.count_if(odd_flag("is_public_domain") | odd_flag("is_on_view")).cast("long").alias("flags_defaulted"),
     )
-    totals = bronze.agg(count_rows("bronze_rows"), F.count_if(F.col("id").isNull()).cast("long").alias("null_id_rows"))
-    bronze_rows = totals.select("bronze_rows").scalar()
-    null_id_rows = totals.select("null_id_rows").scalar()
+    totals = bronze.agg(
+        F.struct(count_rows("bronze_rows"), F.count_if(F.col("id").isNull()).cast("long").alias("null_id_rows"))
+    ).scalar()
+    bronze_rows = totals["bronze_rows"]
+    null_id_rows = totals["null_id_rows"]
     return per_kept.select(
         bronze_rows.alias("bronze_rows"),
         null_id_rows.alias("null_id_rows"),

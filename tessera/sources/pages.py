@@ -41,11 +41,6 @@ def latest_successes(fetch_log: DataFrame) -> DataFrame:
     return latest_per_key(successes(fetch_log), ["run_id", "page"], [F.col("requested_at").desc()], tie_breakers=[])
 
 
-def newest_run(fetch_log: DataFrame) -> Column:
-    """The newest run id of the log (run ids sort like their instants), as a scalar subquery."""
-    return fetch_log.select(F.max("run_id")).scalar()
-
-
 def walk_pages(pages: DataFrame, max_pages: int = 0) -> DataFrame:
     """Pages a sequential reader visits: ascending page number, stopping after the first
     page without a next page, or after `max_pages` pages when it is positive.

@@ -71,3 +71,33 @@ def test_page_failing_twice_is_read_once(sf001):
         f.write("429,503,200")
     rows = fetch_page(Settings(url=f"file://{folder}", min_wait=0, max_wait=0, run_id="r"), 1)
     assert [r[3] for r in rows] == [429, 503, 200]
+
+
+def test_live_refresh_counts_match_logged_refresh(spark, sf001):
+    from tessera.plans.extract import refresh_from_api
+    from tessera.plans.warehouse import Warehouse
+    from tessera.sources.tables import read_table
+
+    folder = _page_folder(spark, sf001, failures={3: "500,200"})
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tessera-live-"), prefix="live_")
+    wh.adopt_bronze(read_table(spark, sf001, "raw_artworks"))
+    live = dict(refresh_from_api(wh, f"file://{folder}", attempts=2, wait_seconds=0, min_wait=0, max_wait=0).collect())
+    logged = dict(jobs.medallion_refresh(spark, sf001).collect())
+    assert live == logged
+
+
+def test_failed_try_starts_again_with_a_new_attempt():
+    from tessera.plans.extract import with_retries
+
+    seen = []
+
+    def step(attempt):
+        seen.append(attempt)
+        if attempt == 1:
+            raise FetchError("made-up failure for the test")
+        return "done"
+
+    assert with_retries(step, attempts=3, wait_seconds=0) == "done"
+    assert seen == [1, 2]
+    with pytest.raises(FetchError):
+        with_retries(lambda attempt: (_ for _ in ()).throw(FetchError("made-up failure for the test")), attempts=2, wait_seconds=0)
