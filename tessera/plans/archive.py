@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,15 +35,24 @@ def write_quarantine(archive: DataFrame, location: str) -> DataFrame:
 
 
 def load_archive(warehouse: Warehouse, archive: DataFrame, source_host: str = DEFAULT_SOURCE_HOST) -> BronzeLoad:
-    """Load every archived batch into the warehouse's bronze table in run order, insert-only."""
-    stored = warehouse.bronze() if warehouse.bronze_exists() else None
-    load = plan_load(
-        archive_objects(archive),
-        warehouse.bronze_columns(),
-        stored.select("id") if stored is not None else None,
-        source_host,
-    )
-    return apply_load(warehouse, load)
+    """Load every archived batch into the warehouse's bronze table in run order, insert-only.
+
+    The parsed lines feed both the per-id aggregation and the lines it is
+    joined back to, so they are kept while the load runs: each line is parsed once.
+    """
+    objects = archive_objects(archive).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        objects.count()
+        stored = warehouse.bronze() if warehouse.bronze_exists() else None
+        load = plan_load(
+            objects,
+            warehouse.bronze_columns(),
+            stored.select("id") if stored is not None else None,
+            source_host,
+        )
+        return apply_load(warehouse, load)
+    finally:
+        objects.unpersist()
 
 
 def load_counts(archive: DataFrame, stored: DataFrame) -> DataFrame:

@@ -149,13 +149,18 @@ def extract_and_load(
     batch = snapshot.withColumn("extracted_at", ntz_literal(instant))
     stored = warehouse.bronze() if warehouse.bronze_exists() else None
     before = stored.count() if stored is not None else 0
-    load = plan_load(
-        object_lines(batch),
-        warehouse.bronze_columns(),
-        stored.select("id") if stored is not None else None,
-        source_host,
-    )
-    done = apply_load(warehouse, load)
+    objects = object_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        objects.count()
+        load = plan_load(
+            objects,
+            warehouse.bronze_columns(),
+            stored.select("id") if stored is not None else None,
+            source_host,
+        )
+        done = apply_load(warehouse, load)
+    finally:
+        objects.unpersist()
     received = snapshot.count()
     inserted = done.lines.where("inserted").count()
     columns = len(warehouse.bronze_columns())
