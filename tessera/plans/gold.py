@@ -25,24 +25,46 @@ UNKNOWN_ARTIST = "Desconhecido / Anônimo"
 TOP_ARTISTS = 100
 
 
-def gold_by_type(silver: DataFrame) -> DataFrame:
-    """Rows, share, public-domain count and mean colorfulness per artwork type, largest first."""
-    key = "artwork_type_title"
-    grouped = silver.groupBy(key).agg(
+def by_type_parts(silver: DataFrame, *keys: str) -> DataFrame:
+    """Additive per-type measures (rows, public-domain rows, colorfulness units and count).
+
+    Parts of disjoint sets of artworks add up, so a summary can be kept from
+    parts computed separately, for example per id bucket.
+    """
+    return silver.groupBy(*keys, "artwork_type_title").agg(
         count_rows("total_artworks"),
         count_true("is_public_domain", "total_public_domain"),
         *mean_parts("colorfulness", "c"),
     )
-    shared = with_share_of_total(grouped, "total_artworks", "pct_of_total")
+
+
+def add_type_parts(parts: DataFrame) -> DataFrame:
+    """Sum parts per type, dropping types left without rows."""
+    return (
+        parts.groupBy("artwork_type_title")
+        .agg(*[F.sum(c).alias(c) for c in ("total_artworks", "total_public_domain", "c__units", "c__n")])
+        .where(F.col("total_artworks") > 0)
+    )
+
+
+def finish_by_type(parts: DataFrame) -> DataFrame:
+    """The by-type summary from per-type parts: share, labels, rounded mean, largest first."""
+    key = "artwork_type_title"
+    shared = with_share_of_total(parts, "total_artworks", "pct_of_total")
     return shared.orderBy(*largest_first("total_artworks", key)).select(
         label_null(key, UNCLASSIFIED_TYPE, "artwork_type"),
-        "total_artworks",
+        F.col("total_artworks").cast("long").alias("total_artworks"),
         "pct_of_total",
-        "total_public_domain",
+        F.col("total_public_domain").cast("long").alias("total_public_domain"),
         finish_mean("c", "avg_colorfulness"),
     )
 
 
+def gold_by_type(silver: DataFrame) -> DataFrame:
+    """Rows, share, public-domain count and mean colorfulness per artwork type, largest first."""
+    return finish_by_type(by_type_parts(silver))
+
+
 def gold_by_period(silver: DataFrame) -> DataFrame:
     """Rows, share, year range, public-domain count and mean colorfulness per period.
 

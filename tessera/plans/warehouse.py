@@ -78,6 +78,35 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_sql_string(location)}")
 
+    def create_partitioned(self, layer: str, table: str, schema: T.StructType, column: str) -> None:
+        """Create an empty Parquet table partitioned by one column; partitions are added by point_partitions."""
+        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        location = f"{self.root}/{layer}/{table}/base"
+        self.spark.sql(
+            f"CREATE TABLE {self.name(layer, table)} ({columns}) USING parquet "
+            f"PARTITIONED BY ({quote(column)}) LOCATION {_sql_string(location)}"
+        )
+
+    def new_location(self, layer: str, table: str) -> str:
+        """A fresh folder for a new version of (part of) a table."""
+        return self._new_location(layer, table)
+
+    def point_partitions(self, layer: str, table: str, column: str, values: Sequence[int], location: str) -> None:
+        """Point the given integer partitions at their folders under a completely written version.
+
+        Each partition switches in one catalog operation; untouched partitions keep their files.
+        """
+        name = self.name(layer, table)
+        existing = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for value in values:
+            spec = f"{column}={int(value)}"
+            folder = _sql_string(f"{location}/{spec}")
+            if spec in existing:
+                self.spark.sql(f"ALTER TABLE {name} PARTITION ({quote(column)}={int(value)}) SET LOCATION {folder}")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION ({quote(column)}={int(value)}) LOCATION {folder}")
+        self.spark.sql(f"REFRESH TABLE {name}")
+
     def create_view(self, layer: str, view: str, query_sql: str) -> DataFrame:
         """A named view: a stored query, evaluated on every read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {query_sql}")

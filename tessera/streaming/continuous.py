@@ -8,7 +8,7 @@ collected to the driver except, per micro-batch, the batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,7 +16,7 @@ from tessera.functions.json import present_id_text
 from tessera.operators.dedup import latest_per_key, with_column_once
 from tessera.plans.archive import ARCHIVE_COLUMNS, load_archive
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST
-from tessera.plans.gold import gold_by_type
+from tessera.plans.gold import add_type_parts, by_type_parts, finish_by_type
 from tessera.plans.silver import BRONZE_VIEW_COLUMNS, SILVER_COLUMNS, clean
 from tessera.plans.warehouse import Warehouse
 from tessera.operators.schema import align_to_columns
@@ -98,17 +98,34 @@ def _candidates(lines: DataFrame, source_host: str) -> DataFrame:
     return align_to_columns(objects, list(BRONZE_VIEW_COLUMNS), lineage)
 
 
-def upsert_newest(warehouse: Warehouse, layer: str, table: str, rows: DataFrame) -> DataFrame:
+# Hash buckets of the newest-row table: a micro-batch rewrites only the buckets of its ids.
+ID_BUCKETS = 64
+
+
+def id_bucket(id_column: Column, buckets: int = ID_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(id_column), F.lit(buckets)).cast("int")
+
+
+def upsert_newest(warehouse: Warehouse, layer: str, table: str, rows: DataFrame, buckets: int = ID_BUCKETS) -> DataFrame:
     """Merge bronze-view rows into a table holding the newest row per id; older rows never win.
 
-    The new version is written completely before the table points at it, and
-    replaying the same rows gives the same table, so a repeated batch is harmless.
+    The table is partitioned by a hash bucket of the id. Only the buckets the
+    rows touch are read, merged and written as a new version; those partitions
+    are then repointed, so the cost follows the batch, not the table. Replaying
+    the same rows gives the same table, so a repeated batch is harmless.
     """
-    rows = rows.where(F.col("id").isNotNull()).select(*BRONZE_VIEW_COLUMNS)
-    current = warehouse.table(layer, table) if warehouse.exists(layer, table) else None
-    merged = rows if current is None else current.unionByName(rows)
-    newest = latest_per_key(merged, "id", [F.col("_extracted_at").desc()])
-    return warehouse.replace_table(newest, layer, table)
+    rows = rows.where(F.col("id").isNotNull()).select(*BRONZE_VIEW_COLUMNS).withColumn("bucket", id_bucket(F.col("id"), buckets))
+    if not warehouse.exists(layer, table):
+        warehouse.create_partitioned(layer, table, rows.schema, "bucket")
+    touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
+    if not touched:
+        return warehouse.table(layer, table)
+    current = warehouse.table(layer, table).where(F.col("bucket").isin(touched))
+    merged = latest_per_key(current.unionByName(rows), "id", [F.col("_extracted_at").desc()])
+    location = warehouse.new_location(layer, table)
+    merged.write.partitionBy("bucket").parquet(location)
+    warehouse.point_partitions(layer, table, "bucket", touched, location)
+    return warehouse.table(layer, table), touched
 
 
 def start_silver_upkeep(
@@ -127,12 +144,28 @@ def current_silver(warehouse: Warehouse, table: str = "artworks_newest") -> Data
     return clean(warehouse.table("silver", table)).select(*SILVER_COLUMNS)
 
 
-def start_gold_by_type_upkeep(bronze_rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the newest bronze row per id and republish the by-type summary after each batch."""
+def start_gold_by_type_upkeep(bronze_rows: DataFrame, warehouse: Warehouse, buckets: int = ID_BUCKETS) -> DataStreamWriter:
+    """Keep the newest bronze row per id and republish the by-type summary after each batch.
+
+    Per-type parts are kept per id bucket. A batch recomputes the parts of the
+    buckets it touched from their newest rows (so a replayed batch changes
+    nothing), and the summary is finished from the parts, which hold one row
+    per (bucket, type) rather than one per artwork.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        newest = upsert_newest(warehouse, "silver", "artworks_newest", batch.select(*BRONZE_VIEW_COLUMNS))
-        warehouse.replace_table(gold_by_type(clean(newest)), "gold", "gold_artworks_by_type")
+        newest, touched = upsert_newest(warehouse, "silver", "artworks_newest", batch.select(*BRONZE_VIEW_COLUMNS), buckets)
+        if touched:
+            cleaned = clean(newest.where(F.col("bucket").isin(touched)))
+            parts = by_type_parts(cleaned.withColumn("bucket", id_bucket(F.col("id"), buckets)), "bucket")
+            if not warehouse.exists("gold", "by_type_parts"):
+                warehouse.create_partitioned("gold", "by_type_parts", parts.schema, "bucket")
+            location = warehouse.new_location("gold", "by_type_parts")
+            parts.write.partitionBy("bucket").parquet(location)
+            warehouse.point_partitions("gold", "by_type_parts", "bucket", touched, location)
+        if warehouse.exists("gold", "by_type_parts"):
+            summary = finish_by_type(add_type_parts(warehouse.table("gold", "by_type_parts")))
+            warehouse.replace_table(summary, "gold", "gold_artworks_by_type")
 
     return bronze_rows.writeStream.foreachBatch(apply)
 

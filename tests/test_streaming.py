@@ -93,3 +93,31 @@ def test_streams_survive_restarts_and_late_runs(spark, sf001):
     assert_matches_sql(continuous.run_line_counts(wh), sql.STREAM_RUN_LINE_COUNTS_SQL, sf001)
     loaded = continuous.load_staged(wh, f"{root}/staged")
     assert_same_rows(_cells(loaded), _cells(jobs.bronze_incremental_load(spark, sf001)))
+
+
+def test_upkeep_streams_survive_restarts(spark, sf001):
+    """Several micro-batches, runs out of order: silver upkeep and the by-type summary end as the batch jobs."""
+    root = tempfile.mkdtemp(prefix="tessera-upkeep-test-")
+    paths = _split_archive(spark, sf001, 3, root)
+    schema = read_table(spark, sf001, "raw_records").schema
+    source = f"{root}/source"
+    os.makedirs(source)
+    wh = Warehouse(spark, f"{root}/wh", prefix="upkeep_")
+    for i, path in enumerate(paths):
+        for name in [n for n in os.listdir(path) if n.endswith(".parquet")]:
+            shutil.copy(f"{path}/{name}", f"{source}/part{i}-{name}")
+        stream = stream_files(spark, source, schema, pattern="*.parquet")
+        run_available(continuous.start_silver_upkeep(stream, wh), f"{root}/cp/silver")
+    streamed = continuous.current_silver(wh)
+    empty = read_table(spark, sf001, "raw_artworks").limit(0)
+    expected = silver_artworks(archive.merge_candidates(empty, read_table(spark, sf001, "raw_records")))
+    assert_same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in expected.collect()])
+
+    bronze = read_table(spark, sf001, "raw_artworks")
+    bronze_source = f"{root}/bronze"
+    gold_wh = Warehouse(spark, f"{root}/gold_wh", prefix="upkeep_gold_")
+    for i, chunk in enumerate([bronze.where("_extracted_at < '2025-01-01'"), bronze.where("_extracted_at >= '2025-01-01'")]):
+        chunk.coalesce(1).write.parquet(f"{bronze_source}/part{i}")
+        stream = stream_files(spark, f"{bronze_source}/*", bronze.schema)
+        run_available(continuous.start_gold_by_type_upkeep(stream, gold_wh), f"{root}/cp/gold")
+    assert_matches_sql(continuous.published_gold_by_type(gold_wh), gold.GOLD_BY_TYPE_SQL, sf001)
