@@ -343,10 +343,9 @@ def approx_distinct_ids_by_run(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def silver_merge_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver over bronze plus every archived version; written as the silver table and read back."""
+    """Silver from bronze, then every archived version merged in by id: newer versions update, new ids insert."""
     wh = _warehouse(spark, "silver_merge_from_snapshots")
-    candidates = archive.merge_candidates(_bronze(spark, tables_dir), _archive(spark, tables_dir))
-    return wh.replace_table(silver.silver_artworks(candidates), "silver", transform.SILVER_TABLE)
+    return archive.merge_archive_into_silver(wh, _bronze(spark, tables_dir), _archive(spark, tables_dir))
 
 
 def artwork_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

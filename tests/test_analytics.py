@@ -151,3 +151,17 @@ def test_type_classifier(spark, sf001):
     model = classifier.train(silver_rows.where("artwork_type_title IS NOT NULL"))
     scored = classifier.predict(model, silver_rows.limit(50)).collect()
     assert all(r["predicted_type"] in labels and 0 < r["confidence"] <= 1 for r in scored)
+
+
+def test_silver_merge_equals_one_pass_over_all_versions(spark, tables_dir):
+    from tessera.plans.archive import merge_candidates
+    from tessera.plans.silver import silver_artworks
+    from tessera.sources.tables import read_table
+    from tests.helpers import assert_same_rows
+
+    merged = jobs.silver_merge_from_snapshots(spark, tables_dir)
+    one_pass = silver_artworks(
+        merge_candidates(read_table(spark, tables_dir, "raw_artworks"), read_table(spark, tables_dir, "raw_records"))
+    )
+    assert merged.columns == one_pass.columns
+    assert_same_rows([tuple(r) for r in merged.collect()], [tuple(r) for r in one_pass.collect()])
