@@ -416,3 +416,11 @@ def stream_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh, checkpoints = _stream_job(spark, "stream_fetch_health")
     run_available(continuous.start_fetch_health(stream_table(spark, tables_dir, FETCH_LOG), wh), f"{checkpoints}/health")
     return continuous.fetch_health(wh)
+
+
+def id_format_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.id_format_anomalies(_bronze(spark, tables_dir))
+
+
+def stored_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.stored_version_conflicts(_bronze(spark, tables_dir))

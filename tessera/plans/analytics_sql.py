@@ -213,3 +213,25 @@ SELECT coalesce(department_title, '{UNKNOWN_DEPARTMENT}') AS department, count(*
        CAST(count(DISTINCT artist_title) AS DOUBLE) AS artists_estimate
 FROM silver GROUP BY department_title
 """
+
+# Stored rows per id form.
+ID_FORMAT_ANOMALIES_SQL = """
+WITH f AS (
+    SELECT id, CASE WHEN id IS NULL THEN 'missing' WHEN id = '' THEN 'empty'
+                    WHEN id <> trim(id) THEN 'padded'
+                    WHEN regexp_full_match(id, '0[0-9]+') THEN 'leading_zero'
+                    WHEN regexp_full_match(id, '[0-9]+') THEN 'canonical' ELSE 'non_digit' END AS id_form
+    FROM raw_artworks
+)
+SELECT id_form, count(*) AS rows, count(DISTINCT id) AS distinct_ids, min(id) AS example_id FROM f GROUP BY id_form
+"""
+
+_PAYLOAD = [c for c in BRONZE_VIEW_COLUMNS if c not in ("id", "_extracted_at", "_source")]
+
+# Ids stored on several rows whose payload columns differ.
+STORED_VERSION_CONFLICTS_SQL = f"""
+SELECT id, count(*) AS rows, count(DISTINCT ({', '.join(_PAYLOAD)})) AS distinct_versions,
+       count(DISTINCT _extracted_at) AS loads, min(_extracted_at) AS first_loaded, max(_extracted_at) AS last_loaded
+FROM raw_artworks WHERE id IS NOT NULL GROUP BY id
+HAVING count(DISTINCT ({', '.join(_PAYLOAD)})) > 1
+"""

@@ -179,3 +179,53 @@ def sanitized_titles(bronze: DataFrame, max_len: int = 1000) -> DataFrame:
         "title",
         sanitize_text(F.col("title"), max_len).alias("clean_title"),
     )
+
+
+# Forms an artwork id takes in bronze, checked in this order; anything else is non_digit.
+ID_FORMS = ("missing", "empty", "padded", "leading_zero", "canonical")
+OTHER_ID_FORM = "non_digit"
+
+
+def id_form(id_column: F.Column) -> F.Column:
+    """The form of an id: missing, empty, padded, leading_zero, canonical or non_digit."""
+    padded = id_column != F.btrim(id_column)
+    return (
+        F.when(id_column.isNull(), F.lit("missing"))
+        .when(id_column == "", F.lit("empty"))
+        .when(padded, F.lit("padded"))
+        .when(id_column.rlike("^0[0-9]+$"), F.lit("leading_zero"))
+        .when(id_column.rlike("^[0-9]+$"), F.lit("canonical"))
+        .otherwise(F.lit(OTHER_ID_FORM))
+    )
+
+
+def id_format_anomalies(bronze: DataFrame) -> DataFrame:
+    """Stored rows per id form, with distinct ids and the smallest id of each form.
+
+    Only canonical digit strings match the integer ids the source sends; other
+    forms never match a later record of the same artwork and pile up as copies.
+    """
+    return bronze.groupBy(id_form(F.col("id")).alias("id_form")).agg(
+        count_rows("rows"), F.count_distinct("id").alias("distinct_ids"), F.min("id").alias("example_id")
+    )
+
+
+def stored_version_conflicts(bronze: DataFrame) -> DataFrame:
+    """Ids stored on several rows whose payloads differ: rows, distinct versions and loads, first and last load.
+
+    Versions compare the payload columns of the bronze view exactly.
+    """
+    payload = [c for c in BRONZE_VIEW_COLUMNS if c not in ("id", "_extracted_at", "_source")]
+    version = F.struct(*payload)
+    return (
+        bronze.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            count_rows("rows"),
+            F.count_distinct(version).alias("distinct_versions"),
+            F.count_distinct("_extracted_at").alias("loads"),
+            F.min("_extracted_at").cast("timestamp_ntz").alias("first_loaded"),
+            F.max("_extracted_at").cast("timestamp_ntz").alias("last_loaded"),
+        )
+        .where(F.col("distinct_versions") > 1)
+    )

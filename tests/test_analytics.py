@@ -30,6 +30,8 @@ CASES = [
     ("in_batch_duplicates", archive_sql.IN_BATCH_DUPLICATES_SQL, ()),
     ("run_snapshot_summary", archive_sql.RUN_SNAPSHOT_SUMMARY_SQL, ()),
     ("record_change_history", archive_sql.RECORD_CHANGE_HISTORY_SQL, ("old_value", "new_value")),
+    ("id_format_anomalies", analytics_sql.ID_FORMAT_ANOMALIES_SQL, ()),
+    ("stored_version_conflicts", analytics_sql.STORED_VERSION_CONFLICTS_SQL, ()),
 ]
 
 
@@ -165,3 +167,12 @@ def test_silver_merge_equals_one_pass_over_all_versions(spark, tables_dir):
     )
     assert merged.columns == one_pass.columns
     assert_same_rows([tuple(r) for r in merged.collect()], [tuple(r) for r in one_pass.collect()])
+
+
+def test_id_forms_on_odd_ids(spark):
+    from tessera.plans.profiling import id_form
+    from pyspark.sql import functions as F
+
+    ids = [("12",), ("012",), (" 12",), ("",), (None,), ("12a",), ("1.0",)]
+    got = [r[0] for r in spark.createDataFrame(ids, "id string").select(id_form(F.col("id"))).collect()]
+    assert got == ["canonical", "leading_zero", "padded", "empty", "missing", "non_digit", "non_digit"]
