@@ -63,3 +63,28 @@ def work_area(spark: SparkSession, job: str) -> str:
     base = ensure_checkpoint_dir(spark).rstrip("/")
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{base}/tessera/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+# Target bytes per task for scans and shuffles on a cluster.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Session settings for an input of the given size.
+
+    Shuffle partitions start from about one per target size of input, and
+    adaptive execution coalesces small ones and splits skewed ones at run time.
+    Streaming state uses the RocksDB store, which keeps large state off the heap.
+    """
+    partitions = max(200, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -134,3 +134,12 @@ def test_snapshot_round_trip_keeps_record_text(spark):
     empty = spark.createDataFrame([], "pos long, record string")
     write_snapshot(empty, root, "20240102T030406Z")
     assert read_snapshots(spark, root, "20240102T030406Z").count() == 0
+
+
+def test_scale_settings_grow_with_input():
+    from tessera.session import scale_settings
+
+    small, large = scale_settings(10 * 2**20), scale_settings(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
