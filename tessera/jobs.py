@@ -50,18 +50,22 @@ def silver_artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artworks per type: count, share of all artworks, public-domain count, mean colorfulness; largest first."""
     return gold.gold_by_type(_silver(spark, tables_dir))
 
 
 def gold_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artworks per historical period: count, share, year range, public-domain count, mean colorfulness."""
     return gold.gold_by_period(_silver(spark, tables_dir))
 
 
 def gold_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artworks per department: count, share, distinct artists, on view, public domain, mean colorfulness."""
     return gold.gold_by_department(_silver(spark, tables_dir))
 
 
 def gold_top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 artists with most artworks (the unknown artist competes), with departments, types and years."""
     return gold.gold_top_artists(_silver(spark, tables_dir))
 
 
@@ -83,14 +87,17 @@ def transform_and_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The declared checks on silver (id unique, id not null) as rows with failure counts; never raises."""
     return quality.quality_report(_silver(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze ids stored on more than one row, with their row counts."""
     return quality.duplicated_values(_bronze(spark, tables_dir), "id")
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rows whose id is NULL, with their load instant, source, title and artist."""
     rows = quality.null_rows(_bronze(spark, tables_dir), "id")
     return rows.select(rows["_extracted_at"].cast("timestamp_ntz").alias("_extracted_at"), "_source", "title", "artist_title")
 
@@ -121,18 +128,22 @@ def snapshot_replay_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received, inserted and running bronze total per archived batch, loading in run order."""
     return archive.load_counts(_archive(spark, tables_dir), _bronze(spark, tables_dir))
 
 
 def anti_join_new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived lines whose id text is not among the stored bronze ids (null ids always kept)."""
     return archive.anti_join_new_records(_archive(spark, tables_dir), _bronze(spark, tables_dir))
 
 
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest archived line of every id across all runs."""
     return archive.newest_versions(_archive(spark, tables_dir))
 
 
 def discover_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every top-level record key in the archive with how often it occurs and is null."""
     return archive.archive_keys(_archive(spark, tables_dir))
 
 
@@ -144,6 +155,7 @@ def evolve_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def align_records_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived object line as an all-string bronze row (stored columns plus new keys)."""
     return archive.align_archive(_archive(spark, tables_dir), _bronze(spark, tables_dir).columns)
 
 
@@ -178,26 +190,32 @@ def paged_source_fields(spark: SparkSession, tables_dir: str, fields: tuple[str,
 
 
 def paged_source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and page: attempts, latest status, any success and the latest successful body."""
     return fetch.page_outcomes(_fetch_log(spark, tables_dir))
 
 
 def envelope_unnest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of every successful response, repeated fetches and stopped runs included."""
     return fetch.all_envelope_records(_fetch_log(spark, tables_dir))
 
 
 def extract_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: progress, whether it finished, and the page a restarted run must fetch first."""
     return fetch.resume_points(_fetch_log(spark, tables_dir))
 
 
 def fetch_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, distinct pages and first and last request time per run and status."""
     return fetch.attempt_summary(_fetch_log(spark, tables_dir))
 
 
 def page_envelope_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paging rules broken by each run's latest successful envelopes, one row per broken rule."""
     return fetch.envelope_violations(_fetch_log(spark, tables_dir))
 
 
 def restart_page_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records added, removed or changed between the first and last successful fetch of a page."""
     return fetch.refetch_changes(_fetch_log(spark, tables_dir))
 
 
@@ -230,54 +248,67 @@ AS_OF = datetime(2025, 1, 1)
 
 
 def department_period_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artworks per department and period with the period's share within the department."""
     return analytics.department_period_matrix(_silver(spark, tables_dir))
 
 
 def top_artists_per_department(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Artists of each department ranked by artworks; every artist with rank <= k, ties kept."""
     return analytics.top_artists_per_department(_silver(spark, tables_dir), k)
 
 
 def type_share_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artwork types within each period: counts, share of the period, mean colorfulness."""
     return analytics.type_share_by_period(_silver(spark, tables_dir))
 
 
 def works_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artworks per decade of the start year with on-view, public-domain and mean colorfulness."""
     return analytics.works_per_decade(_silver(spark, tables_dir))
 
 
 def term_title_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject term: artworks carrying it and departments among them."""
     return analytics.term_title_counts(_silver(spark, tables_dir))
 
 
 def cross_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of artworks with equal title (any case), artist, years and medium under several ids."""
     return analytics.cross_id_duplicates(_silver(spark, tables_dir))
 
 
 def near_duplicate_artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artworks that look like another one catalogued under a different id, paired with its smallest id."""
     return analytics.near_duplicate_artworks(_silver(spark, tables_dir))
 
 
 def approx_distinct_artists_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct artists per department (HyperLogLog++), with exact artwork counts."""
     return analytics.approx_distinct_artists_by_department(_silver(spark, tables_dir))
 
 
 def approx_colorfulness_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of colorfulness per artwork type."""
     return analytics.approx_colorfulness_quantiles_by_type(_silver(spark, tables_dir))
 
 
 def approx_top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artists holding at least one percent of attributed artworks, with their share."""
     return analytics.frequent_artists(_silver(spark, tables_dir))
 
 
 def sampled_gold_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Period split from a ten percent per-row sample of silver, scaled up; a preview for large collections."""
     return analytics.sampled_gold_by_period(_silver(spark, tables_dir))
 
 
 def silver_as_of_run(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Silver as it stood after the last load at or before `as_of`."""
     return analytics.silver_as_of(_bronze(spark, tables_dir), as_of)
 
 
 def gold_department_delta(spark: SparkSession, tables_dir: str, before: datetime = AS_OF) -> DataFrame:
+    """Department split at `before` and at the newest load, with the change and on-view counts."""
     return analytics.department_delta(_bronze(spark, tables_dir), before)
 
 
@@ -285,30 +316,37 @@ def gold_department_delta(spark: SparkSession, tables_dir: str, before: datetime
 
 
 def gallery_on_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artworks on view per gallery from each id's newest bronze row, and how many lack an image."""
     return profiling.gallery_on_view_counts(_bronze(spark, tables_dir))
 
 
 def load_history_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load instant: rows, distinct and first-seen ids, empty and missing ids."""
     return profiling.load_history(_bronze(spark, tables_dir))
 
 
 def stage_loss_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bronze row accounted for on its way to silver, and values the cleaning nulled or defaulted."""
     return profiling.stage_loss(_bronze(spark, tables_dir))
 
 
 def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL, blank and filled rows of every bronze column, in one pass."""
     return profiling.field_fill_rates(_bronze(spark, tables_dir))
 
 
 def unparsable_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct trimmed values silver cannot read as a year, number or flag, with their frequency."""
     return profiling.unparsable_values(_bronze(spark, tables_dir))
 
 
 def artist_id_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist names stored under more than one artist id."""
     return profiling.artist_id_name_conflicts(_bronze(spark, tables_dir))
 
 
 def sanitize_text(spark: SparkSession, tables_dir: str, max_len: int = 1000) -> DataFrame:
+    """Titles stripped of surrounding white space and cut to max_len characters."""
     return profiling.sanitized_titles(_bronze(spark, tables_dir), max_len)
 
 
@@ -323,22 +361,27 @@ def bronze_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field-level changes between successive archived versions of each id."""
     return archive.record_change_history(_archive(spark, tables_dir))
 
 
 def schema_drift_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last run carrying each record key, and how many runs do."""
     return archive.schema_drift(_archive(spark, tables_dir))
 
 
 def in_batch_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids sent on more than one line of a run, and how many distinct versions those lines hold."""
     return archive.in_batch_duplicates(_archive(spark, tables_dir))
 
 
 def run_snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archived run: lines, invalid lines, id forms, distinct ids and ids not yet in bronze."""
     return archive.run_summary(_archive(spark, tables_dir), _bronze(spark, tables_dir))
 
 
 def approx_distinct_ids_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct ids per archived run (HyperLogLog++), with exact line counts."""
     return archive.approx_distinct_ids_by_run(_archive(spark, tables_dir))
 
 
@@ -419,8 +462,10 @@ def stream_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def id_format_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows per form of the bronze id, with distinct ids and an example of each form."""
     return profiling.id_format_anomalies(_bronze(spark, tables_dir))
 
 
 def stored_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids stored on several bronze rows whose payloads differ, with loads and first and last load."""
     return profiling.stored_version_conflicts(_bronze(spark, tables_dir))
