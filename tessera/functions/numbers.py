@@ -48,6 +48,12 @@ def year_in_range(year: Column, lo: int = MIN_YEAR, hi: int = MAX_YEAR) -> Colum
     return F.when(year.between(lo, hi), year)
 
 
+def parse_number(c: Column) -> Column:
+    """Trimmed text as a double when it is a plain numeral; NULL otherwise."""
+    t = blank_to_null(c)
+    return F.when(t.rlike(NUMERAL_PATTERN), t.try_cast("double"))
+
+
 def parse_measure(c: Column, places: int = 4) -> Column:
     """Non-negative decimal value of the trimmed text, rounded half away from zero.
 

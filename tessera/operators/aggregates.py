@@ -26,6 +26,11 @@ def count_true(flag: str, alias: str) -> Column:
     return F.count_if(F.col(flag)).cast("long").alias(alias)
 
 
+def min_max_span(start: str, end: str, first_alias: str, last_alias: str) -> list[Column]:
+    """Smallest start and largest end of a group, ignoring NULLs; NULL when the group has none."""
+    return [F.min(start).alias(first_alias), F.max(end).alias(last_alias)]
+
+
 def mean_parts(measure: str, prefix: str, scale: int = 4) -> list[Column]:
     """Exact partial sums for a rounded mean: integer units and non-null count."""
     return [

@@ -38,6 +38,11 @@ def bronze_value(obj: Column, key: str) -> Column:
     return value_text(obj[key])
 
 
+def stamp_lineage(extracted_at: Column, source_host: str) -> dict[str, Column]:
+    """The lineage columns of a loaded row: its batch's load instant and the source host."""
+    return {"_extracted_at": extracted_at.cast("timestamp_ntz"), "_source": F.lit(source_host)}
+
+
 def align_to_columns(
     objects: DataFrame,
     columns: Sequence[str],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.json import present_id_text
 
 from tessera.operators.dedup import latest_per_key
-from tessera.operators.schema import align_to_columns, discover_keys, key_occurrences, new_columns
+from tessera.operators.schema import align_to_columns, discover_keys, key_occurrences, new_columns, stamp_lineage
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST, BronzeLoad, apply_load, batch_counts, flag_inserted, plan_load
 from tessera.plans.merge import upsert_newest
 from tessera.plans.silver import BRONZE_VIEW_COLUMNS, SILVER_COLUMNS, clean
@@ -106,10 +106,7 @@ def align_archive(archive: DataFrame, stored_columns: list[str], source_host: st
     objects = archive_objects(archive)
     keys = [r["key"] for r in discover_keys(objects).select("key").collect()]
     columns = list(stored_columns) + new_columns(stored_columns, keys)
-    lineage = {
-        "_extracted_at": F.col("extracted_at").cast("timestamp_ntz"),
-        "_source": F.lit(source_host),
-    }
+    lineage = stamp_lineage(F.col("extracted_at"), source_host)
     return align_to_columns(objects, columns, lineage)
 
 
@@ -206,10 +203,7 @@ def approx_distinct_ids_by_run(archive: DataFrame, rsd: float = 0.005) -> DataFr
 def merge_candidates(bronze: DataFrame, archive: DataFrame, source_host: str = DEFAULT_SOURCE_HOST) -> DataFrame:
     """Bronze rows plus every archived object line laid out like bronze, in the bronze view columns."""
     objects = archive_objects(archive)
-    lineage = {
-        "_extracted_at": F.col("extracted_at").cast("timestamp_ntz"),
-        "_source": F.lit(source_host),
-    }
+    lineage = stamp_lineage(F.col("extracted_at"), source_host)
     archived = align_to_columns(objects, list(BRONZE_VIEW_COLUMNS), lineage)
     stored = bronze.select(*BRONZE_VIEW_COLUMNS).withColumn("_extracted_at", F.col("_extracted_at").cast("timestamp_ntz"))
     return stored.unionByName(archived)

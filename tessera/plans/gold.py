@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.plans.silver import SILVER_ARTWORKS_SQL
 from tessera.operators.aggregates import (
     count_rows,
     count_true,
@@ -13,9 +12,11 @@ from tessera.operators.aggregates import (
     label_null,
     largest_first,
     mean_parts,
+    min_max_span,
     top_k,
     with_share_of_total,
 )
+from tessera.plans.silver import SILVER_ARTWORKS_SQL
 
 # Display labels for NULL groups (output data, in the collection's language).
 UNCLASSIFIED_TYPE = "Não Classificado"
@@ -73,8 +74,7 @@ def gold_by_period(silver: DataFrame) -> DataFrame:
     key = "historical_period"
     grouped = silver.where(F.col(key).isNotNull()).groupBy(key).agg(
         count_rows("total_artworks"),
-        F.min("date_start").alias("earliest_year"),
-        F.max("date_end").alias("latest_year"),
+        *min_max_span("date_start", "date_end", "earliest_year", "latest_year"),
         count_true("is_public_domain", "total_public_domain"),
         *mean_parts("colorfulness", "c"),
     )
@@ -119,8 +119,7 @@ def gold_top_artists(silver: DataFrame, k: int = TOP_ARTISTS) -> DataFrame:
         count_rows("total_artworks"),
         F.count_distinct("department_title").alias("departments_count"),
         F.count_distinct("artwork_type_title").alias("types_count"),
-        F.min("date_start").alias("earliest_work"),
-        F.max("date_end").alias("latest_work"),
+        *min_max_span("date_start", "date_end", "earliest_work", "latest_work"),
         count_true("is_public_domain", "total_public_domain"),
         *mean_parts("colorfulness", "c"),
     )

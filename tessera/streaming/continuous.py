@@ -20,7 +20,7 @@ from tessera.plans.bronze import DEFAULT_SOURCE_HOST
 from tessera.plans.gold import add_type_parts, by_type_parts, finish_by_type
 from tessera.plans.silver import BRONZE_VIEW_COLUMNS, SILVER_COLUMNS, clean
 from tessera.plans.warehouse import Warehouse
-from tessera.operators.schema import align_to_columns
+from tessera.operators.schema import align_to_columns, stamp_lineage
 from tessera.sources.pages import OK, parse_envelope, unnest_records
 from tessera.sources.records import object_lines, parse_lines
 
@@ -95,7 +95,7 @@ def load_staged(warehouse: Warehouse, out: str, source_host: str = DEFAULT_SOURC
 
 def _candidates(lines: DataFrame, source_host: str) -> DataFrame:
     objects = object_lines(lines.select(*ARCHIVE_COLUMNS))
-    lineage = {"_extracted_at": F.col("extracted_at").cast("timestamp_ntz"), "_source": F.lit(source_host)}
+    lineage = stamp_lineage(F.col("extracted_at"), source_host)
     return align_to_columns(objects, list(BRONZE_VIEW_COLUMNS), lineage)
 
 

@@ -143,3 +143,11 @@ def test_scale_settings_grow_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_plain_numbers(spark):
+    from tessera.functions.numbers import parse_number
+
+    cases = {" 1.5 ": 1.5, "-2e3": -2000.0, "1_0": None, "1.5d": None, "NaN": None, "": None, None: None}
+    for text, want in cases.items():
+        assert _one(spark, parse_number, text) == want, text
