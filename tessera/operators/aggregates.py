@@ -2,15 +2,14 @@
 
 Measures are written so Spark can aggregate partially before each shuffle:
 counts, conditional counts, exact unit sums, min and max. Shares of a total
-use a scalar subquery over the grouped rows, which reuses their shuffle, so no
-step funnels all rows through one partition.
+are computed over the aggregated rows (one per group), never over the artworks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import measure_units, rounded_mean, share_pct
@@ -49,13 +48,21 @@ def drop_parts(df: DataFrame, prefix: str) -> DataFrame:
     return df.drop(f"{prefix}__units", f"{prefix}__n")
 
 
-def with_share_of_total(grouped: DataFrame, count_col: str, alias: str, places: int = 2) -> DataFrame:
+def with_share_of_total(
+    grouped: DataFrame, count_col: str, alias: str, places: int = 2, few_groups: bool = True
+) -> DataFrame:
     """Add count × 100 / (sum of all group counts), rounded half away from zero.
 
-    The total is a scalar subquery over the same grouped rows; Spark reuses the
-    grouping's shuffle for it instead of recomputing it.
+    With few_groups (categories such as types, periods or departments, whose
+    number does not grow with the artworks), the total is a window over the
+    aggregated rows: they meet in one task, one row per group, and a following
+    sort needs no further exchange. Otherwise the total is a scalar subquery,
+    which keeps the groups spread out but evaluates the grouping a second time.
     """
-    total = grouped.select(F.sum(count_col)).scalar()
+    if few_groups:
+        total = F.sum(count_col).over(Window.partitionBy())
+    else:
+        total = grouped.select(F.sum(count_col)).scalar()
     return grouped.withColumn(alias, share_pct(F.col(count_col), total, places))
 
 
