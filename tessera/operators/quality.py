@@ -28,28 +28,25 @@ def null_rows(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def _report_row(name: str, column: str, failures: DataFrame) -> DataFrame:
-    return failures.select(
-        F.lit(name).alias("check_name"),
-        F.lit(column).alias("column_name"),
-        F.col("failures").cast("long").alias("failures"),
-    )
-
-
 def quality_report(df: DataFrame, unique: tuple[str, ...] = ("id",), not_null: tuple[str, ...] = ("id",)) -> DataFrame:
     """One row per declared check: failures counted, passed when there are none.
 
     unique counts distinct non-null values on more than one row; not_null counts
-    NULL rows. All not-null checks share one pass over the table.
+    NULL rows. Both checks of a column come from one grouping by that column:
+    the NULL group holds the null rows, and non-null groups with more than one
+    row are the duplicated values.
     """
     parts = []
-    for column in unique:
-        dup = duplicated_values(df, column).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(_report_row("unique", column, dup))
-    if not_null:
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"nulls_{i}") for i, c in enumerate(not_null)])
-        for i, column in enumerate(not_null):
-            parts.append(_report_row("not_null", column, counts.select(F.col(f"nulls_{i}").alias("failures"))))
+    for column in dict.fromkeys(unique + not_null):
+        c = F.col(column)
+        groups = df.groupBy(c).agg(F.count(F.lit(1)).alias("n"))
+        counts = groups.agg(
+            F.count_if(c.isNotNull() & (F.col("n") > 1)).cast("long").alias("unique"),
+            F.coalesce(F.sum(F.when(c.isNull(), F.col("n"))), F.lit(0)).cast("long").alias("not_null"),
+        )
+        checks = [name for name, columns in (("unique", unique), ("not_null", not_null)) if column in columns]
+        rows = F.explode(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("failures")) for name in checks]))
+        parts.append(counts.select(rows.alias("r")).select("r.check_name", F.lit(column).alias("column_name"), "r.failures"))
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)
