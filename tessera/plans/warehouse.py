@@ -68,15 +68,21 @@ class Warehouse:
         """Write df completely to a new location, then point the table at it."""
         location = self._new_location(layer, table)
         df.write.mode("errorifexists").parquet(location)
-        self.point_table(layer, table, location)
+        self.point_table(layer, table, location, df.schema)
         return self.table(layer, table)
 
-    def point_table(self, layer: str, table: str, location: str) -> None:
-        """Register (or re-register) a table over complete Parquet files at location."""
+    def point_table(self, layer: str, table: str, location: str, schema: T.StructType | None = None) -> None:
+        """Register (or re-register) a table over complete Parquet files at location.
+
+        With a known schema the catalog does not need to read the files to infer it.
+        """
         name = self.name(layer, table)
         if self.exists(layer, table):
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_sql_string(location)}")
+        columns = ""
+        if schema is not None:
+            columns = " (" + ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
+        self.spark.sql(f"CREATE TABLE {name}{columns} USING parquet LOCATION {_sql_string(location)}")
 
     def create_partitioned(self, layer: str, table: str, schema: T.StructType, column: str) -> None:
         """Create an empty Parquet table partitioned by one column; partitions are added by point_partitions."""
