@@ -31,30 +31,43 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tessera-warehouse-"))
     )
     spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
+    context = _context(spark)
+    if context is not None:
+        context.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
     return spark
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by the session, if any."""
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    return context.getCheckpointDir() if context is not None else None
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; in local mode one is created when none is set."""
+    context = _context(spark)
     existing = checkpoint_dir(spark)
     if existing:
-        spark.sparkContext.setCheckpointDir(existing)
+        if context is not None:
+            context.setCheckpointDir(existing)
         return existing
-    if not spark.sparkContext.master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="tessera-checkpoints-")
     spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
 
 

@@ -27,8 +27,13 @@ def spread(df: DataFrame) -> DataFrame:
     a table stored in few row groups would otherwise be parsed by a handful
     of tasks while the other cores idle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without direct access to the cluster (Spark Connect) keep the scan's own split
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)
 
