@@ -164,3 +164,15 @@ FROM typed
 
 # Reference SQL (DuckDB) of silver over the stored bronze table raw_artworks.
 SILVER_ARTWORKS_SQL = silver_sql()
+
+# Reference SQL (DuckDB) of the fixed bronze view over the stored table.
+BRONZE_VIEW_SQL = f"SELECT {', '.join(BRONZE_VIEW_COLUMNS)} FROM raw_artworks"
+
+# Reference SQL (DuckDB) of the declared checks evaluated on silver.
+QUALITY_REPORT_SQL = f"""
+WITH silver AS ({SILVER_ARTWORKS_SQL}), groups AS (SELECT id, count(*) AS n FROM silver GROUP BY id)
+SELECT 'unique' AS check_name, 'id' AS column_name, CAST(count_if(id IS NOT NULL AND n > 1) AS BIGINT) AS failures,
+       count_if(id IS NOT NULL AND n > 1) = 0 AS passed FROM groups
+UNION ALL
+SELECT 'not_null', 'id', CAST(count_if(id IS NULL) AS BIGINT), count_if(id IS NULL) = 0 FROM silver
+"""
