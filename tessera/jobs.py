@@ -113,15 +113,13 @@ def bronze_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every archived batch in run order onto a copy of the stored bronze table; the appended rows."""
     wh = _warehouse(spark, "bronze_incremental_load")
     wh.adopt_bronze(_bronze(spark, tables_dir))
-    archive.write_quarantine(_archive(spark, tables_dir), f"{wh.root}/quarantine")
-    return archive.load_archive(wh, _archive(spark, tables_dir)).rows()
+    return archive.load_archive(wh, _archive(spark, tables_dir), quarantine_location=f"{wh.root}/quarantine").rows()
 
 
 def snapshot_replay_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild bronze from the archive alone, batch by batch in run order; the rebuilt table."""
     wh = _warehouse(spark, "snapshot_replay_rebuild")
-    archive.write_quarantine(_archive(spark, tables_dir), f"{wh.root}/quarantine")
-    archive.load_archive(wh, _archive(spark, tables_dir))
+    archive.load_archive(wh, _archive(spark, tables_dir), quarantine_location=f"{wh.root}/quarantine")
     if not wh.bronze_exists():
         return spark.createDataFrame([], "_extracted_at timestamp_ntz, _source string")
     return wh.bronze()

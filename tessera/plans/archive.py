@@ -35,15 +35,27 @@ def write_quarantine(archive: DataFrame, location: str) -> DataFrame:
     return archive.sparkSession.read.parquet(location)
 
 
-def load_archive(warehouse: Warehouse, archive: DataFrame, source_host: str = DEFAULT_SOURCE_HOST) -> BronzeLoad:
+def load_archive(
+    warehouse: Warehouse,
+    archive: DataFrame,
+    source_host: str = DEFAULT_SOURCE_HOST,
+    quarantine_location: str | None = None,
+) -> BronzeLoad:
     """Load every archived batch into the warehouse's bronze table in run order, insert-only.
 
-    The parsed lines feed both the per-id aggregation and the lines it is
-    joined back to, so they are kept while the load runs: each line is parsed once.
+    Lines are parsed once and kept while the load runs: the parse feeds the
+    quarantine (lines that are not JSON objects, written apart when a location
+    is given), the per-id aggregation and the lines it is joined back to.
     """
-    objects = archive_objects(archive).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_lines(archive.select(*ARCHIVE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        objects.count()
+        parsed.count()
+        if quarantine_location:
+            rejected = parsed.where(F.col("problem").isNotNull()).select(
+                "run_id", "pos", "record", F.col("problem").alias("reason")
+            )
+            rejected.write.mode("errorifexists").parquet(quarantine_location)
+        objects = parsed.where(F.col("problem").isNull()).drop("problem")
         stored = warehouse.bronze() if warehouse.bronze_exists() else None
         load = plan_load(
             objects,
@@ -53,7 +65,7 @@ def load_archive(warehouse: Warehouse, archive: DataFrame, source_host: str = DE
         )
         return apply_load(warehouse, load)
     finally:
-        objects.unpersist()
+        parsed.unpersist()
 
 
 def load_counts(archive: DataFrame, stored: DataFrame) -> DataFrame:
