@@ -280,6 +280,11 @@ def near_duplicate_artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.near_duplicate_artworks(_silver(spark, tables_dir))
 
 
+def catalogue_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per department and descriptive field, how many artworks lack the field and what share that is."""
+    return analytics.catalogue_completeness(_silver(spark, tables_dir))
+
+
 def approx_distinct_artists_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct artists per department (HyperLogLog++), with exact artwork counts."""
     return analytics.approx_distinct_artists_by_department(_silver(spark, tables_dir))

@@ -154,6 +154,33 @@ def near_duplicate_artworks(silver: DataFrame) -> DataFrame:
     )
 
 
+# Descriptive silver fields a complete catalogue entry carries.
+CATALOGUE_FIELDS = (
+    "title", "artist_title", "date_start", "date_end", "medium_display", "artwork_type_title",
+    "place_of_origin", "style_title", "classification_title", "dimensions", "credit_line", "colorfulness",
+)
+
+
+def catalogue_completeness(silver: DataFrame, fields: tuple[str, ...] = CATALOGUE_FIELDS) -> DataFrame:
+    """Per department and descriptive field: artworks, how many lack the field, and the missing share.
+
+    All fields are counted in one grouped pass (partial counts before the
+    shuffle); the per-department counts are then unpivoted to one row per
+    field, which touches only one row per department.
+    """
+    counts = silver.groupBy("department_title").agg(
+        count_rows("artworks"), *[F.count_if(F.col(f).isNull()).cast("long").alias(f) for f in fields]
+    )
+    per_field = counts.unpivot(["department_title", "artworks"], list(fields), "field", "missing")
+    return per_field.select(
+        "department_title",
+        "field",
+        "artworks",
+        "missing",
+        share_pct(F.col("missing"), F.col("artworks")).alias("pct_missing"),
+    )
+
+
 def approx_distinct_artists_by_department(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct artists per department (HyperLogLog++), with exact artwork counts."""
     return silver.groupBy("department_title").agg(

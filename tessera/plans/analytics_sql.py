@@ -2,6 +2,7 @@
 
 from tessera.functions.numbers import FALSE_FLAGS, NUMERAL_PATTERN, TRUE_FLAGS
 from tessera.functions.text import SPACE_SEPARATORS, WHITESPACE
+from tessera.plans.analytics import CATALOGUE_FIELDS
 from tessera.plans.gold import UNKNOWN_DEPARTMENT, _duck_mean, _duck_share
 from tessera.plans.silver import BRONZE_VIEW_COLUMNS, SILVER_ARTWORKS_SQL, silver_sql
 
@@ -235,3 +236,14 @@ SELECT id, count(*) AS rows, count(DISTINCT ({', '.join(_PAYLOAD)})) AS distinct
 FROM raw_artworks WHERE id IS NOT NULL GROUP BY id
 HAVING count(DISTINCT ({', '.join(_PAYLOAD)})) > 1
 """
+
+# Per department and descriptive field: artworks, artworks lacking the field, missing share.
+CATALOGUE_COMPLETENESS_SQL = f"""
+WITH {_SILVER}, counts AS (
+    SELECT department_title, count(*) AS artworks,
+           {', '.join(f"CAST(count_if({c} IS NULL) AS BIGINT) AS {c}" for c in CATALOGUE_FIELDS)}
+    FROM silver GROUP BY department_title
+)
+SELECT department_title, field, artworks, missing, {_duck_share('missing', 'artworks')} AS pct_missing
+FROM counts UNPIVOT (missing FOR field IN ({', '.join(CATALOGUE_FIELDS)}))
+"""

@@ -32,6 +32,7 @@ CASES = [
     ("record_change_history", archive_sql.RECORD_CHANGE_HISTORY_SQL, ("old_value", "new_value")),
     ("id_format_anomalies", analytics_sql.ID_FORMAT_ANOMALIES_SQL, ()),
     ("stored_version_conflicts", analytics_sql.STORED_VERSION_CONFLICTS_SQL, ()),
+    ("catalogue_completeness", analytics_sql.CATALOGUE_COMPLETENESS_SQL, ()),
 ]
 
 
