@@ -100,17 +100,21 @@ class Warehouse:
     def point_partitions(self, layer: str, table: str, column: str, values: Sequence[int], location: str) -> None:
         """Point the given integer partitions at their folders under a completely written version.
 
-        Each partition switches in one catalog operation; untouched partitions keep their files.
+        Each existing partition switches in one catalog operation; partitions the
+        table lacks are all added in a single one. Untouched partitions keep their files.
         """
         name = self.name(layer, table)
         existing = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        added = []
         for value in values:
             spec = f"{column}={int(value)}"
             folder = _sql_string(f"{location}/{spec}")
             if spec in existing:
                 self.spark.sql(f"ALTER TABLE {name} PARTITION ({quote(column)}={int(value)}) SET LOCATION {folder}")
             else:
-                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION ({quote(column)}={int(value)}) LOCATION {folder}")
+                added.append(f"PARTITION ({quote(column)}={int(value)}) LOCATION {folder}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(added))
         self.spark.sql(f"REFRESH TABLE {name}")
 
     def create_view(self, layer: str, view: str, query_sql: str) -> DataFrame:
