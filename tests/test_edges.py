@@ -90,3 +90,21 @@ def test_nested_values_and_lineage_in_bronze(spark):
     assert json.loads(row["color"]) == {"h": 1} and float(row["x"]) == 1e-05
     assert (row["_extracted_at"], row["_source"]) == (datetime(2024, 3, 4, 5, 6, 7), "collection.example.org")
     assert wh.bronze().select(F.col("_extracted_at")).schema.fields[0].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_repointing_switches_existing_partitions_and_adds_new_ones(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tessera-edge-"), prefix="edge_parts_")
+    schema = "id string, version int, bucket int"
+    first = spark.createDataFrame([("a", 1, 0), ("b", 1, 1)], schema)
+    wh.create_partitioned("silver", "newest", first.schema, "bucket")
+
+    def write(rows, buckets):
+        location = wh.new_location("silver", "newest")
+        spark.createDataFrame(rows, schema).write.partitionBy("bucket").parquet(location)
+        wh.point_partitions("silver", "newest", "bucket", buckets, location)
+
+    write([("a", 1, 0), ("b", 1, 1)], [0, 1])
+    # bucket 1 exists and is switched, bucket 2 is new, bucket 0 is untouched
+    write([("b", 2, 1), ("c", 2, 2)], [1, 2])
+    got = sorted(tuple(r) for r in wh.table("silver", "newest").select("id", "version", "bucket").collect())
+    assert got == [("a", 1, 0), ("b", 2, 1), ("c", 2, 2)]
