@@ -280,6 +280,11 @@ def near_duplicate_artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.near_duplicate_artworks(_silver(spark, tables_dir))
 
 
+def works_by_place_of_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artworks per place of origin: share, departments, year range, on view, public domain, mean colorfulness."""
+    return analytics.works_by_place_of_origin(_silver(spark, tables_dir))
+
+
 def catalogue_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department and descriptive field, how many artworks lack the field and what share that is."""
     return analytics.catalogue_completeness(_silver(spark, tables_dir))

@@ -63,7 +63,11 @@ def with_share_of_total(
         total = F.sum(count_col).over(Window.partitionBy())
     else:
         total = grouped.select(F.sum(count_col)).scalar()
-    return grouped.withColumn(alias, share_pct(F.col(count_col), total, places))
+    # bound to a column once: the exact rounding refers to the total several times,
+    # and each reference to a subquery expression would be planned separately
+    bound = "__total"
+    with_total = grouped.withColumn(bound, total)
+    return with_total.withColumn(alias, share_pct(F.col(count_col), F.col(bound), places)).drop(bound)
 
 
 def label_null(key: str, label: str, alias: str) -> Column:

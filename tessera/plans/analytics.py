@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import share_pct
 from tessera.functions.periods import decade
 from tessera.functions.runs import ntz_literal
-from tessera.operators.aggregates import count_rows, count_true, finish_mean, label_null, mean_parts
+from tessera.operators.aggregates import (
+    count_rows,
+    count_true,
+    finish_mean,
+    label_null,
+    largest_first,
+    mean_parts,
+    min_max_span,
+    with_share_of_total,
+)
 from tessera.plans.gold import UNKNOWN_DEPARTMENT
 from tessera.plans.silver import silver_artworks
 
@@ -78,6 +87,37 @@ def works_per_decade(silver: DataFrame) -> DataFrame:
     )
 
 
+def works_by_place_of_origin(silver: DataFrame) -> DataFrame:
+    """Per place of origin (NULL as its own group): artworks, share of all artworks, departments,
+    year range, on-view and public-domain counts and mean colorfulness, largest first.
+
+    Places are geographic names, at most thousands however large the collection,
+    so the total for the shares is a window over the aggregated rows (one per
+    place) and silver is evaluated once.
+    """
+    key = "place_of_origin"
+    grouped = silver.groupBy(key).agg(
+        count_rows("total_artworks"),
+        F.count_distinct("department_title").alias("departments_count"),
+        *min_max_span("date_start", "date_end", "earliest_year", "latest_year"),
+        count_true("is_on_view", "currently_on_view"),
+        count_true("is_public_domain", "total_public_domain"),
+        *mean_parts("colorfulness", "c"),
+    )
+    shared = with_share_of_total(grouped, "total_artworks", "pct_of_total")
+    return shared.orderBy(*largest_first("total_artworks", key)).select(
+        key,
+        "total_artworks",
+        "pct_of_total",
+        "departments_count",
+        "earliest_year",
+        "latest_year",
+        "currently_on_view",
+        "total_public_domain",
+        finish_mean("c", "avg_colorfulness"),
+    )
+
+
 def subject_terms(term_titles: Column) -> Column:
     """Distinct string elements of a JSON array text; empty for '', NULL or non-array text."""
     items = F.try_parse_json(term_titles).try_cast("array<variant>")

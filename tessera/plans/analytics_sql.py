@@ -247,3 +247,18 @@ WITH {_SILVER}, counts AS (
 SELECT department_title, field, artworks, missing, {_duck_share('missing', 'artworks')} AS pct_missing
 FROM counts UNPIVOT (missing FOR field IN ({', '.join(CATALOGUE_FIELDS)}))
 """
+
+# Artworks per place of origin with share, departments, year range, on-view, public-domain and mean colorfulness.
+WORKS_BY_PLACE_OF_ORIGIN_SQL = f"""
+WITH {_SILVER}
+SELECT place_of_origin,
+       count(*) AS total_artworks,
+       {_duck_share('count(*)', 'sum(count(*)) OVER ()')} AS pct_of_total,
+       count(DISTINCT department_title) AS departments_count,
+       min(date_start) AS earliest_year,
+       max(date_end) AS latest_year,
+       CAST(count_if(is_on_view) AS BIGINT) AS currently_on_view,
+       CAST(count_if(is_public_domain) AS BIGINT) AS total_public_domain,
+       {_duck_mean('colorfulness')} AS avg_colorfulness
+FROM silver GROUP BY place_of_origin
+"""

@@ -33,6 +33,7 @@ CASES = [
     ("id_format_anomalies", analytics_sql.ID_FORMAT_ANOMALIES_SQL, ()),
     ("stored_version_conflicts", analytics_sql.STORED_VERSION_CONFLICTS_SQL, ()),
     ("catalogue_completeness", analytics_sql.CATALOGUE_COMPLETENESS_SQL, ()),
+    ("works_by_place_of_origin", analytics_sql.WORKS_BY_PLACE_OF_ORIGIN_SQL, ()),
 ]
 
 

@@ -9,6 +9,7 @@ from tessera.functions.periods import bucket_period, decade
 from tessera.functions.runs import format_run_id, run_id_of
 from tessera.functions.text import blank_to_null, sanitize_text
 from tessera.functions.json import id_text, parse_object, value_text, line_problem
+from tessera.operators.aggregates import with_share_of_total
 from tessera.operators.schema import union_batches
 
 
@@ -151,3 +152,13 @@ def test_plain_numbers(spark):
     cases = {" 1.5 ": 1.5, "-2e3": -2000.0, "1_0": None, "1.5d": None, "NaN": None, "": None, None: None}
     for text, want in cases.items():
         assert _one(spark, parse_number, text) == want, text
+
+
+def test_share_of_total_is_the_same_from_a_window_or_a_subquery(spark):
+    # group counts, including a NULL group and a group of zero rows
+    groups = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 0)], "k string, n long")
+    want = {"a": 16.67, "b": 33.33, None: 50.0, "c": 0.0}
+    for few in (True, False):
+        shares = with_share_of_total(groups, "n", "pct", few_groups=few)
+        assert shares.columns == ["k", "n", "pct"]
+        assert {r["k"]: r["pct"] for r in shares.collect()} == want
