@@ -40,6 +40,9 @@ BITMAP_BITS = 1024
 COMMON_NGRAMS = 1 << 17
 COMMON_COUNT = 50
 
+#: Bits of the filter that spares most texts a shuffle (4 MB, sent to every task).
+FILTER_BITS = 1 << 25
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -86,11 +89,11 @@ def _describe(columns: list[pa.Array], words: int) -> dict[str, list]:
     return out
 
 
-def _prefixes(columns: list[pa.Array], rule: Similarity, common: np.ndarray, stretch: int = 1) -> dict[str, list]:
+def _prefixes(columns: list[pa.Array], rule: Similarity, common: np.ndarray, stretch: float = 1) -> dict[str, list]:
     """The first n-grams of every set: rare ones in hash order, then common ones in hash order."""
     out = {"node": [], "size": [], "prefix": []}
     for ngrams in ngram_sets(columns[0], rule.words):
-        length = min(len(ngrams), rule.prefix(len(ngrams)) * stretch) if len(ngrams) else 0
+        length = min(len(ngrams), int(rule.prefix(len(ngrams)) * stretch)) if len(ngrams) else 0
         if len(common) and len(ngrams):
             late = common[np.minimum(np.searchsorted(common, ngrams), len(common) - 1)] == ngrams
             ngrams = np.concatenate([ngrams[~late], ngrams[late]]) if late.any() else ngrams
@@ -106,7 +109,7 @@ def common_ngrams(docs: DataFrame, text: str, rule: Similarity) -> np.ndarray:
     """The hashes of the most common n-grams near the front of the sets; at most COMMON_NGRAMS."""
     none = np.zeros(0, np.uint64)
     heads = append_columns(
-        docs.select(text), [text], {"prefix": "array<long>"}, lambda c: _prefixes(c, rule, none, stretch=2), drop=[text]
+        docs.select(text), [text], {"prefix": "array<long>"}, lambda c: _prefixes(c, rule, none, stretch=1.5), drop=[text]
     )
     counted = heads.select(F.explode("prefix").alias("ngram")).groupBy("ngram").count()
     top = counted.where(F.col("count") >= COMMON_COUNT).orderBy(F.desc("count"), "ngram").limit(COMMON_NGRAMS)
@@ -194,29 +197,47 @@ def _search(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, rule: Similarity, described: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = described.join(wanted, "node", "left_semi").groupBy("node").agg(F.min(key).alias(key))
+def _packed_sets(docs: DataFrame, text: str, rule: Similarity, index: DataFrame) -> DataFrame:
+    """The whole sets (node, ngrams) of all indexed nodes, computed again from the texts.
+
+    A bitmap of fixed size tells every task which sets may be wanted, so texts aren't shuffled; the
+    few others that it lets through are dropped by the join.
+    """
+    wanted = index.select("node").distinct()
+    slot = F.col("node").bitwiseAND(FILTER_BITS - 1)
+    words = wanted.groupBy(F.shiftright(slot, 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(node & 63 AS int))")).alias("bits")
+    )
+    found = words.toArrow()
+    bitmap = np.zeros(FILTER_BITS >> 6, np.int64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, sets = [], []
+            for ngrams in ngram_sets(batch.column(0), rule.words):
+                node = node_of(ngrams) if len(ngrams) else None
+                if node is not None and int(bitmap[(node & (FILTER_BITS - 1)) >> 6]) >> (node & 63) & 1:
+                    nodes.append(node)
+                    sets.append(ngrams.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "ngrams"])
+
+    sets = docs.select(text).mapInArrow(pack, "node long, ngrams binary")
+    return sets.join(wanted, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
 
-    def pack(columns: list[pa.Array]) -> dict[str, list]:
-        sets = list(ngram_sets(columns[0], rule.words))
-        return {"node": [node_of(s) if len(s) else None for s in sets], "ngrams": [s.tobytes() for s in sets]}
 
-    texts = docs.select(key, text).join(chosen.select(F.col(key)).distinct(), key, "left_semi").select(text)
-    sets = append_columns(texts, [text], {"node": "long", "ngrams": "binary"}, pack, drop=[text])
-    sets = sets.join(wanted, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+def _verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough."""
 
     def similar(columns: list[pa.Array]) -> dict[str, list]:
         out = []
-        for x, y in zip(*(c.to_pylist() for c in columns), strict=True):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        for x, y in zip(*columns, strict=True):
+            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             shared = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * shared >= rule.percent * (len(x) + len(y) - shared))
         return {"similar": out}
 
-    joined = pairs.join(sets.toDF("a", "ngrams_a"), "a").join(sets.toDF("b", "ngrams_b"), "b")
+    joined = pairs.distinct().join(sets.toDF("a", "ngrams_a"), "a").join(sets.toDF("b", "ngrams_b"), "b")
     names = ["ngrams_a", "ngrams_b"]
     return append_columns(joined, names, {"similar": "boolean"}, similar, drop=names).where("similar").select("a", "b")
 
@@ -227,15 +248,16 @@ def similar_groups(docs: DataFrame, rule: Similarity, key: str = "doc_id", text:
     kinds = {"node": "long", "n_shingles": "long", "bitmap": "binary"}
     described = append_columns(docs, [text], kinds, lambda c: _describe(c, rule.words), drop=[text]).checkpoint()
     index = _index(docs, text, rule, described)
+    sets = _packed_sets(docs, text, rule, index)
 
     def search(entries: DataFrame) -> DataFrame:
         dealt = entries.repartition("ngram").sortWithinPartitions("ngram")
         return dealt.mapInArrow(lambda batches: _search(batches, rule), "a long, b long")
 
-    links = _verified(search(index), docs, key, text, rule, described).checkpoint()
+    links = _verified(search(index), sets, rule).checkpoint()
     groups = connected_components(links)
     grouped = index.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = _verified(search(grouped), docs, key, text, rule, described)
+    more = _verified(search(grouped), sets, rule)
     groups = connected_components(links.union(more))
 
     labelled = described.select(key, "n_shingles", "node").join(groups, "node", "left")
