@@ -197,13 +197,13 @@ def _search(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
-def _packed_sets(docs: DataFrame, text: str, rule: Similarity, index: DataFrame) -> DataFrame:
-    """The whole sets (node, ngrams) of all indexed nodes, computed again from the texts.
+def _packed_sets(docs: DataFrame, text: str, rule: Similarity, pairs: DataFrame) -> DataFrame:
+    """The whole sets (node, ngrams) of all nodes in ``pairs``, computed again from the texts.
 
     A bitmap of fixed size tells every task which sets may be wanted, so texts aren't shuffled; the
     few others that it lets through are dropped by the join.
     """
-    wanted = index.select("node").distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
     slot = F.col("node").bitwiseAND(FILTER_BITS - 1)
     words = wanted.groupBy(F.shiftright(slot, 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(node & 63 AS int))")).alias("bits")
@@ -226,8 +226,10 @@ def _packed_sets(docs: DataFrame, text: str, rule: Similarity, index: DataFrame)
     return sets.join(wanted, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, text: str, rule: Similarity) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
+    pairs = pairs.distinct().checkpoint()
+    sets = _packed_sets(docs, text, rule, pairs)
 
     def similar(columns: list[pa.Array]) -> dict[str, list]:
         out = []
@@ -237,7 +239,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
             out.append(100 * shared >= rule.percent * (len(x) + len(y) - shared))
         return {"similar": out}
 
-    joined = pairs.distinct().join(sets.toDF("a", "ngrams_a"), "a").join(sets.toDF("b", "ngrams_b"), "b")
+    joined = pairs.join(sets.toDF("a", "ngrams_a"), "a").join(sets.toDF("b", "ngrams_b"), "b")
     names = ["ngrams_a", "ngrams_b"]
     return append_columns(joined, names, {"similar": "boolean"}, similar, drop=names).where("similar").select("a", "b")
 
@@ -248,16 +250,15 @@ def similar_groups(docs: DataFrame, rule: Similarity, key: str = "doc_id", text:
     kinds = {"node": "long", "n_shingles": "long", "bitmap": "binary"}
     described = append_columns(docs, [text], kinds, lambda c: _describe(c, rule.words), drop=[text]).checkpoint()
     index = _index(docs, text, rule, described)
-    sets = _packed_sets(docs, text, rule, index)
 
     def search(entries: DataFrame) -> DataFrame:
         dealt = entries.repartition("ngram").sortWithinPartitions("ngram")
         return dealt.mapInArrow(lambda batches: _search(batches, rule), "a long, b long")
 
-    links = _verified(search(index), sets, rule).checkpoint()
+    links = _verified(search(index), docs, text, rule).checkpoint()
     groups = connected_components(links)
     grouped = index.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = _verified(search(grouped), sets, rule)
+    more = _verified(search(grouped), docs, text, rule)
     groups = connected_components(links.union(more))
 
     labelled = described.select(key, "n_shingles", "node").join(groups, "node", "left")
