@@ -75,14 +75,26 @@ def node_of(ngrams: np.ndarray) -> int:
     return int.from_bytes(blake2b(ngrams.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def parity_bitmap(ngrams: np.ndarray) -> bytes:
-    odd = np.bincount((ngrams >> np.uint64(40)).astype(np.int64) % BITMAP_BITS, minlength=BITMAP_BITS) & 1
+def parity_bitmap(ngrams: np.ndarray, bits: int = BITMAP_BITS) -> bytes:
+    """For every slot (the hash modulo ``bits``, a power of two), whether an odd number of elements fall in it."""
+    odd = np.bincount((ngrams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
+def bitmaps_apart(a: bytes, b: bytes) -> int:
+    """In how many slots two bitmaps differ, at the length of the shorter one."""
+    x, y = (np.frombuffer(bitmap, np.uint64) for bitmap in (a, b))
+    while len(x) != len(y):
+        x, y = sorted((x, y), key=len)
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _describe(columns: list[pa.Array], words: int) -> dict[str, list]:
-    out = {"node": [], "n_shingles": [], "bitmap": []}
+    out = {"node": [], "n_shingles": [], "bitmap": [], "wide": []}
     for ngrams in ngram_sets(columns[0], words):
+        size = len(ngrams)
+        out["wide"].append(parity_bitmap(ngrams, 1 << size.bit_length()) if size >= BITMAP_BITS // 2 else None)
         out["node"].append(node_of(ngrams) if len(ngrams) else None)
         out["n_shingles"].append(len(ngrams))
         out["bitmap"].append(parity_bitmap(ngrams) if len(ngrams) else None)
@@ -127,7 +139,7 @@ def _index(docs: DataFrame, text: str, rule: Similarity, described: DataFrame) -
         .select("node", "size", F.posexplode("prefix").alias("pos", "ngram"))
         .repartition("ngram")
         .sortWithinPartitions("ngram")
-        .mapInArrow(_shared_entries, "ngram long, node long, size long, pos int")
+        .mapInArrow(lambda batches: _shared_entries(batches, rule), "ngram long, node long, size long, pos int")
     )
     bitmaps = described.where("node IS NOT NULL").groupBy("node").agg(F.first("bitmap").alias("bitmap"))
     return entries.join(bitmaps, "node").select("ngram", "node", "size", "pos", "bitmap").checkpoint()
@@ -152,12 +164,27 @@ def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(kept)
 
 
-def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _may_link(rule: Similarity, size: np.ndarray, pos: np.ndarray, one, other) -> np.ndarray:
+    """Whether sets whose first common element is this list's have enough elements left to link."""
+    left = np.minimum(size[one] - pos[one], size[other] - pos[other])
+    return left >= rule.overlap(size[one] + size[other])
+
+
+def _shared_entries(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
+    """The entries that by size and position may link with another one of their list."""
     for table in _lists(batches):
-        ngrams = table.column("ngram").to_numpy()
-        same = ngrams[1:] == ngrams[:-1]
-        shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        yield from table.select(["ngram", "node", "size", "pos"]).filter(pa.array(shared)).to_batches()
+        ngrams, size, pos = (table.column(c).to_numpy() for c in ("ngram", "size", "pos"))
+        order = np.lexsort((size, ngrams))
+        ngrams, size, pos = ngrams[order], size[order], pos[order]
+        kept = np.zeros(len(order), bool)
+        at, step = np.arange(len(order)), 1
+        while len(at := at[at + step < len(order)]):
+            # sizes ascend within a list, so from the first one that is too large all others are skipped
+            at = at[(ngrams[at + step] == ngrams[at]) & (size[at + step] * rule.percent <= size[at] * 100)]
+            linked = at[_may_link(rule, size, pos, at, at + step)]
+            kept[linked] = kept[linked + step] = True
+            step += 1
+        yield from table.select(["ngram", "node", "size", "pos"]).take(pa.array(np.sort(order[kept]))).to_batches()
 
 
 def _search(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
@@ -183,8 +210,7 @@ def _search(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.
                 near = rest[: np.searchsorted(size[rest] * rule.percent, size[one] * 100, side="right")]
                 if group is not None:
                     near = near[group[near] != group[one]]
-                need = rule.overlap(size[one] + size[near])
-                near = near[np.minimum(size[one] - pos[one], size[near] - pos[near]) >= need]
+                near = near[_may_link(rule, size, pos, one, near)]
                 apart = np.bitwise_count(bits[near] ^ bits[one]).sum(axis=1, dtype=np.int64)
                 sizes = size[one] + size[near]
                 near = near[apart <= sizes - 2 * rule.overlap(sizes)]
@@ -226,9 +252,25 @@ def _packed_sets(docs: DataFrame, text: str, rule: Similarity, pairs: DataFrame)
     return sets.join(wanted, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, text: str, rule: Similarity) -> DataFrame:
+def _sieved(pairs: DataFrame, described: DataFrame, rule: Similarity) -> DataFrame:
+    """Drop pairs of large sets that bitmaps of their own size refute; the index's are too short for them."""
+    wide = described.where("wide IS NOT NULL").dropDuplicates(["node"]).select("node", "n_shingles", "wide")
+
+    def possible(columns: list[pa.Array]) -> dict[str, list]:
+        out = []
+        for x, y, sizes in zip(*(column.to_pylist() for column in columns), strict=True):
+            out.append(x is None or y is None or bitmaps_apart(x, y) <= sizes - 2 * rule.overlap(sizes))
+        return {"possible": out}
+
+    joined = pairs.join(wide.toDF("a", "size_a", "wide_a"), "a", "left").join(wide.toDF("b", "size_b", "wide_b"), "b", "left")
+    joined = joined.select("a", "b", "wide_a", "wide_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+    names = ["wide_a", "wide_b", "sizes"]
+    return append_columns(joined, names, {"possible": "boolean"}, possible, drop=names).where("possible").select("a", "b")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, text: str, rule: Similarity, described: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    pairs = pairs.distinct().checkpoint()
+    pairs = _sieved(pairs.distinct(), described, rule).checkpoint()
     sets = _packed_sets(docs, text, rule, pairs)
 
     def similar(columns: list[pa.Array]) -> dict[str, list]:
@@ -247,7 +289,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, rule: Similarity) ->
 def similar_groups(docs: DataFrame, rule: Similarity, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: key, n_shingles and component_id, the smallest key reachable by links."""
     docs = docs.select(key, text)
-    kinds = {"node": "long", "n_shingles": "long", "bitmap": "binary"}
+    kinds = {"node": "long", "n_shingles": "long", "bitmap": "binary", "wide": "binary"}
     described = append_columns(docs, [text], kinds, lambda c: _describe(c, rule.words), drop=[text]).checkpoint()
     index = _index(docs, text, rule, described)
 
@@ -255,10 +297,10 @@ def similar_groups(docs: DataFrame, rule: Similarity, key: str = "doc_id", text:
         dealt = entries.repartition("ngram").sortWithinPartitions("ngram")
         return dealt.mapInArrow(lambda batches: _search(batches, rule), "a long, b long")
 
-    links = _verified(search(index), docs, text, rule).checkpoint()
+    links = _verified(search(index), docs, text, rule, described).checkpoint()
     groups = connected_components(links)
     grouped = index.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = _verified(search(grouped), docs, text, rule)
+    more = _verified(search(grouped), docs, text, rule, described)
     groups = connected_components(links.union(more))
 
     labelled = described.select(key, "n_shingles", "node").join(groups, "node", "left")
