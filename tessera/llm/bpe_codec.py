@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with a given vocabulary file.
 
-Texts are split into words with array operations, and every word that a task hasn't met yet is merged
-once, all new words of a block together: an index maps each pair of neighbouring tokens to all its
+Texts are split into words with array operations, and every different word is merged once, all words of
+many texts together: an index maps each pair of neighbouring tokens to all its
 positions, the ranks that occur are applied in ascending order, and each merge updates the lists of
 the pairs it creates. A pair made by a merge always has a higher rank than the merge, so one pass
 over the ranks gives the same tokens as merging word by word.
@@ -17,9 +17,8 @@ import json
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.columns import append_columns
-from tessera.llm.textscan import TextBlock, text_blocks
+from tessera.llm.textscan import TextBlock, row_runs, text_blocks
 
-#: Words whose tokens a task keeps for later blocks; beyond that it forgets them all and goes on.
-KNOWN_WORDS = 400_000
-#: Longer words are merged like all others but not kept.
-KNOWN_WORD_BYTES = 64
-
-#: Texts are encoded in blocks of this size; larger ones share more of the work of a pass over the ranks.
-ENCODE_BYTES = 4 << 20
+#: So much text is encoded at a time; more of it shares a pass over the ranks and takes more memory.
+ENCODE_BYTES = 6 << 20
 
 _END, _GONE = -1, -2
 _LETTER, _NUMBER, _SPACE, _OTHER = 0, 1, 2, 3
@@ -66,17 +60,20 @@ class Vocabulary:
         model, symbols = data["model"], byte_symbols()
         ids = model["vocab"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.bytes = {i: bytes(symbols[c] for c in token) for token, i in ids.items()}
+        content = {i: bytes(symbols[c] for c in token) for token, i in ids.items()}
         self.of_byte = np.array([ids[c] for c, _ in sorted(symbols.items(), key=lambda x: x[1])], np.int64)
         keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
         self.merged = np.array([ids[a + b] for a, b in pairs], np.int64)
         self.rank_order = np.argsort(keys)
         self.keys = keys[self.rank_order]
-        self.double = np.array([a == b for a, b in pairs])
-        self.special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
-        self.bytes |= {i: content.encode() for content, i in self.special.items()}
+        self.pairs = [(ids[a], ids[b]) for a, b in pairs]
+        self.special = {t["content"].encode(): t["id"] for t in data.get("added_tokens", [])}
+        names = b"|".join(map(re.escape, self.special))
+        self.special_pattern = re.compile(b"(" + names + b")") if self.special else None
+        content |= {i: text for text, i in self.special.items()}
+        self.bytes = [content.get(i, b"") for i in range(max(content) + 1)]
+        self.names = [str(i) for i in range(len(self.bytes))]
         self.kinds = character_kinds()
-        self.known: dict[bytes, tuple[int, ...]] = {}
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of every pair of tokens, -1 for pairs that never merge."""
@@ -85,49 +82,49 @@ class Vocabulary:
         return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.rank_order[at], -1)
 
 
-def merge_words(words: list[bytes], vocabulary: Vocabulary) -> list[tuple[int, ...]]:
-    """The tokens of every word, found for all words together."""
+def merge_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all words in a row, and how many each word has."""
     if not words:
-        return []
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
     data = np.frombuffer(b"\0".join(words) + b"\0", np.uint8)
     token = vocabulary.of_byte[data]
-    ends = np.cumsum([len(word) + 1 for word in words]) - 1
-    token[ends] = _END
-    after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
+    token[np.cumsum([len(word) + 1 for word in words]) - 1] = _END
+    after, before = np.arange(1, len(token) + 1, dtype=np.int32), np.arange(-1, len(token) - 1, dtype=np.int32)
 
     ranks = vocabulary.ranks(token[:-1], token[1:])
-    order = np.argsort(ranks, kind="stable")
-    order = order[np.searchsorted(ranks[order], 0) :]
+    order = np.flatnonzero(ranks >= 0).astype(np.int32)
+    order = order[np.argsort(ranks[order], kind="stable")]
     cuts = np.searchsorted(ranks[order], np.arange(len(vocabulary.merged) + 1))
+    del ranks
     created: dict[int, list[int]] = defaultdict(list)
 
     for rank, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
         new = created.pop(rank, None)
         if a == b and not new:
             continue
-        at = np.unique(np.concatenate([order[a:b], new])) if new else order[a:b]
-        at = at[token[at] >= 0]
-        at = at[vocabulary.ranks(token[at], token[after[at]]) == rank]
-        if vocabulary.double[rank] and len(at) > 1:
+        at = np.unique(np.concatenate([order[a:b], np.array(new, np.int32)])) if new else order[a:b]
+        first, second = vocabulary.pairs[rank]
+        at = at[(token[at] == first) & (token[after[at]] == second)]
+        if first == second and len(at) > 1:
             # in a run of one token, every second position starts a pair
-            first = np.concatenate([[True], after[at[:-1]] != at[1:]])
+            starts = np.concatenate([[True], after[at[:-1]] != at[1:]])
             nth = np.arange(len(at))
-            at = at[(nth - np.maximum.accumulate(np.where(first, nth, 0))) % 2 == 0]
+            at = at[(nth - np.maximum.accumulate(np.where(starts, nth, 0))) % 2 == 0]
         if not len(at):
             continue
         gone = after[at]
         token[at], token[gone] = vocabulary.merged[rank], _GONE
         after[at] = after[gone]
         before[after[at]] = at
-        for left in (before[at][before[at] >= 0], at):
-            found = vocabulary.ranks(token[left], token[after[left]])
-            for r, position in zip(found[found >= 0].tolist(), left[found >= 0].tolist(), strict=True):
-                created[r].append(position)
+        left = np.concatenate([before[at][before[at] >= 0], at])
+        found = vocabulary.ranks(token[left], token[after[left]])
+        useful = np.flatnonzero(found >= 0)
+        for r, position in zip(found[useful].tolist(), left[useful].tolist(), strict=True):
+            created[r].append(position)
 
-    left = np.flatnonzero(token != _GONE)
-    ids = token[left].tolist()
-    stops = np.flatnonzero(token[left] == _END).tolist()
-    return [tuple(ids[a + 1 : b]) for a, b in zip([-1, *stops[:-1]], stops, strict=True)]
+    left = token[token != _GONE]
+    ends = np.flatnonzero(left == _END)
+    return left[left != _END].astype(np.int32), np.diff(ends, prepend=-1) - 1
 
 
 def word_starts(points: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -168,49 +165,61 @@ def word_starts(points: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> np
     return starts
 
 
-def encode_block(block: TextBlock, vocabulary: Vocabulary) -> list[list[tuple[int, ...]]]:
-    """Tokens of every text, word by word."""
+def split_words(block: TextBlock, kinds: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The words of all texts of a block, and how many each text has."""
     points, bounds = block.code_points()
-    starts = word_starts(points, bounds, vocabulary.kinds)
+    starts = np.flatnonzero(word_starts(points, bounds, kinds))
     first = np.flatnonzero((block.data & 0xC0) != 0x80)
-    cuts = first[np.flatnonzero(starts)]
-    data = block.data.tobytes()
-    words = [data[a:b] for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(data)], strict=True)]
-    known = vocabulary.known
-    new = [word for word in set(words) if word not in known]
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = list(set(words))
-    known.update(zip(new, merge_words(new, vocabulary), strict=True))
-    tokens = list(map(known.__getitem__, words))
-    for word in new:
-        if len(word) > KNOWN_WORD_BYTES:
-            del known[word]
-    rows = np.searchsorted(cuts, block.bounds).tolist()
-    return [tokens[a : b - 1] for a, b in zip(rows, rows[1:], strict=False)]  # without the line feed at the end
-
-
-def encode(column: pa.Array, vocabulary: Vocabulary) -> Iterator[list[int]]:
-    """The token ids of every text, in order."""
-    special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")") if vocabulary.special else None
-    marks = [content.encode() for content in vocabulary.special]
-    for block in text_blocks(column, ENCODE_BYTES):
-        data = block.data.tobytes()
-        if not any(mark in data for mark in marks):
-            for words in encode_block(block, vocabulary):
-                yield list(chain.from_iterable(words))
+    rows = np.searchsorted(starts, bounds)
+    cuts, data = first[starts].tolist(), block.data.tobytes()
+    words = [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)], strict=True)]
+    for end in reversed((rows[1:] - 1).tolist()):  # the line feed after each text
+        words[end] = b""
+    return words, np.diff(rows)
+
+
+def encode_texts(texts: list[bytes], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+    """The token ids of some texts, whose different words are merged together."""
+    special = vocabulary.special_pattern
+    parts = [special.split(text) if special else [text] for text in texts]
+    pieces = pa.array([piece for part in parts for piece in part[0::2]], pa.large_binary())
+
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    blocks = []
+    for block in text_blocks(pieces):
+        words, per_piece = split_words(block, vocabulary.kinds)
+        blocks.append((np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)), per_piece))
+    tokens, counts = merge_words(list(numbers), vocabulary)
+    starts = np.cumsum(counts) - counts
+
+    def encoded() -> Iterator[np.ndarray]:
+        for words, per_piece in blocks:
+            sizes = counts[words]
+            ends = np.cumsum(sizes)
+            ids = tokens[np.repeat(starts[words] - ends + sizes, sizes) + np.arange(ends[-1])]
+            cuts = [0, *ends[np.cumsum(per_piece) - 1].tolist()]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                yield ids[a:b]
+
+    following = encoded()
+    for part in parts:
+        if len(part) == 1:
+            yield next(following)
             continue
-        parts = [special.split(text or "") for text in column.slice(block.first, block.rows).to_pylist()]
-        pieces = iter(encode_block(TextBlock(0, [piece.encode() for part in parts for piece in part[0::2]]), vocabulary))
-        for part in parts:
-            ids = list(chain.from_iterable(next(pieces)))
-            for mark in part[1::2]:
-                ids.append(vocabulary.special[mark])
-                ids += chain.from_iterable(next(pieces))
-            yield ids
+        ids = [next(following)]
+        for mark in part[1::2]:
+            ids += [np.array([vocabulary.special[mark]], np.int32), next(following)]
+        yield np.concatenate(ids)
+
+
+def encode(column: pa.Array, vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+    """The token ids of every text, in order."""
+    for _, texts in row_runs(column, ENCODE_BYTES):
+        yield from encode_texts(texts, vocabulary)
 
 
-def decode(ids: list[int], vocabulary: Vocabulary) -> str:
+def decode(ids: Iterable[int], vocabulary: Vocabulary) -> str:
     """The text of some tokens, special ones included; bytes that are no UTF-8 become U+FFFD."""
     return b"".join(map(vocabulary.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
@@ -246,9 +255,9 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(columns: list[pa.Array]) -> dict[str, list]:
         vocabulary = load_vocabulary(shared.value)
         out: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
-        for ids in encode(columns[0], vocabulary):
+        for ids in map(np.ndarray.tolist, encode(columns[0], vocabulary)):
             out["n_tokens"].append(len(ids))
-            out["ids_sha256"].append(sha256(",".join(map(str, ids)).encode()).hexdigest())
+            out["ids_sha256"].append(sha256(",".join(map(vocabulary.names.__getitem__, ids)).encode()).hexdigest())
             out["decoded_sha256"].append(sha256(decode(ids, vocabulary).encode()).hexdigest())
         return out
 

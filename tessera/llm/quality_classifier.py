@@ -94,7 +94,7 @@ def fit(texts: pa.Array, labels: np.ndarray, prior: float) -> QualityModel:
 
 def score(column: pa.Array, model: QualityModel | None) -> dict[str, np.ndarray]:
     scores = np.full(len(column), model.prior if model else 0.5)
-    step = 1024
+    step = 256
     for first in range(0, len(column) if model else 0, step):
         latent = _project(term_vectors(column.slice(first, step)), model.centre, model.axes)
         cosines = latent @ model.vectors.T

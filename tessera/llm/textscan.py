@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 #: The characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_SPACE = np.zeros(256, bool)
@@ -102,17 +102,26 @@ class TextBlock:
         return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data))[starts])
 
 
-def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Cut a text column into blocks of at most ``limit`` bytes, or one longer text. Null reads as empty."""
+def row_runs(column: pa.Array, limit: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut a text column into runs of at most ``limit`` bytes, or one longer text: first row and texts.
+
+    Null reads as empty.
+    """
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
     ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False)) if len(column) else np.zeros(0, np.int64)
     first, before = 0, 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(ends, before + limit, side="right")))
-        yield TextBlock(first, column.slice(first, last - first).to_pylist())
+        yield first, column.slice(first, last - first).to_pylist()
         first, before = last, int(ends[last - 1])
 
 
+def text_blocks(column: pa.Array) -> Iterator[TextBlock]:
+    """The blocks of a text column."""
+    for first, texts in row_runs(column, BLOCK_BYTES):
+        yield TextBlock(first, texts)
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` neighbouring hashes, in order."""
     total = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
