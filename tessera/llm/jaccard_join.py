@@ -5,8 +5,9 @@ few n-grams that any partner must share with it (its prefix in one global order,
 last). The index lists are then searched with two kinds of skipping:
 
 * entries whose size or position in the list's sets rules out enough overlap are skipped in blocks;
-* a set that is found similar to another one takes over that set's answers: the second search only
-  compares members of different components, so a large group of near copies costs links in
+* a set that is found similar to another one takes over that set's answers: a first search links
+  every list's members by their closest pairs only, and a second one compares nothing but members
+  that are still in different components. A large group of near copies thus costs links in
   proportion to its size.
 
 Every index entry that is compared carries a parity bitmap of its set. The bits in which two bitmaps
@@ -187,11 +188,55 @@ def _shared_entries(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iter
         yield from table.select(["ngram", "node", "size", "pos"]).take(pa.array(np.sort(order[kept]))).to_batches()
 
 
+@dataclass
+class _List:
+    """The sets of one index list, smallest first."""
+
+    rule: Similarity
+    node: np.ndarray
+    size: np.ndarray
+    pos: np.ndarray
+    bits: np.ndarray
+    group: np.ndarray | None
+
+    def apart(self, one: int, others: np.ndarray) -> np.ndarray:
+        """A lower bound of the difference between one set and each other; infinite if they can't link."""
+        sizes = self.size[one] + self.size[others]
+        apart = np.bitwise_count(self.bits[others] ^ self.bits[one]).sum(axis=1, dtype=np.int64).astype(float)
+        linked = _may_link(self.rule, self.size, self.pos, one, others)
+        apart[~linked | (apart > sizes - 2 * self.rule.overlap(sizes))] = np.inf
+        return apart
+
+    def tree(self) -> Iterator[tuple[int, int]]:
+        """The fewest and closest pairs that connect all sets which may be connected (Prim's algorithm)."""
+        rest = np.arange(1, len(self.node))
+        near, source, one = np.full(len(rest), np.inf), np.zeros(len(rest), int), 0
+        while len(rest):
+            apart = self.apart(one, rest)
+            closer = apart < near
+            near[closer], source[closer] = apart[closer], one
+            k = int(near.argmin())
+            if near[k] < np.inf:
+                yield int(source[k]), int(rest[k])
+            one = int(rest[k])
+            rest, near, source = (np.delete(x, k) for x in (rest, near, source))
+
+    def between_groups(self) -> Iterator[tuple[int, int]]:
+        """All pairs of different groups that may link."""
+        for one in range(len(self.node) - 1):
+            # from the first set that is too large, all others are skipped
+            last = np.searchsorted(self.size * self.rule.percent, self.size[one] * 100, side="right")
+            others = np.arange(one + 1, last)
+            others = others[self.group[others] != self.group[one]]
+            for other in others[self.apart(one, others) < np.inf].tolist():
+                yield one, other
+
+
 def _search(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
     """Pairs of list members that may be similar.
 
-    Without components, every member is compared with a few centres and joins the first that fits.
-    With them, members are compared with all later ones of other components.
+    Without components, only the pairs that connect each list's members; with them, all pairs of
+    members of different components.
     """
     for table in _lists(batches):
         table = table.combine_chunks()
@@ -199,28 +244,18 @@ def _search(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.
         group = table.column("component").to_numpy() if "component" in table.column_names else None
         bits = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(node), -1)
         cuts = np.concatenate([[0], np.flatnonzero(ngrams[1:] != ngrams[:-1]) + 1, [len(ngrams)]])
-        found: list[tuple[np.ndarray, np.ndarray]] = []
+        found = set()
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
             if group is not None and (group[a:b] == group[a]).all():
                 continue
-            rest = a + np.lexsort((node[a:b], pos[a:b], size[a:b]))
-            while len(rest) > 1:
-                one, rest = rest[0], rest[1:]
-                # sizes ascend: members from the first one too large are skipped as a block
-                near = rest[: np.searchsorted(size[rest] * rule.percent, size[one] * 100, side="right")]
-                if group is not None:
-                    near = near[group[near] != group[one]]
-                near = near[_may_link(rule, size, pos, one, near)]
-                apart = np.bitwise_count(bits[near] ^ bits[one]).sum(axis=1, dtype=np.int64)
-                sizes = size[one] + size[near]
-                near = near[apart <= sizes - 2 * rule.overlap(sizes)]
-                if len(near):
-                    found.append((np.minimum(node[near], node[one]), np.maximum(node[near], node[one])))
-                    if group is None:
-                        rest = rest[~np.isin(rest, near)]
+            at = a + np.lexsort((node[a:b], size[a:b]))
+            members = _List(rule, node[at], size[at], pos[at], bits[at], None if group is None else group[at])
+            for one, other in members.tree() if group is None else members.between_groups():
+                pair = int(members.node[one]), int(members.node[other])
+                found.add((min(pair), max(pair)))
         if found:
-            pairs = np.unique(np.stack([np.concatenate(x) for x in zip(*found, strict=True)]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            pairs = np.array(sorted(found), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
 def _packed_sets(docs: DataFrame, text: str, rule: Similarity, pairs: DataFrame) -> DataFrame:
