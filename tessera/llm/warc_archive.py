@@ -91,7 +91,7 @@ class _Archive:
         files.create_dir(path, recursive=True)
         name = f"{uuid4().hex}.warc.zst"
         self.path = f"{folder.rstrip('/')}/{name}"
-        self.out = files.open_output_stream(f"{path.rstrip('/')}/{name}")
+        self.out = files.open_output_stream(f"{path.rstrip('/')}/{name}", compression=None)
         self.held: list[bytes] | None = []
         self.records = self.bytes = 0
 
@@ -152,7 +152,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 def archive_records(path: str) -> Iterator[bytes]:
     """The decompressed records of one archive, one at a time."""
     files, inner = FileSystem.from_uri(path)
-    with files.open_input_stream(inner) as source:
+    with files.open_input_stream(inner, compression=None) as source:
         ahead = source.read(8)
         dictionary = None
         if len(ahead) == 8 and struct.unpack("<II", ahead)[0] == DICTIONARY_FRAME:
