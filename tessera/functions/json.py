@@ -17,9 +17,10 @@ OBJECT_TYPE = "map<string,variant>"
 def parse_json_text(text: Column) -> Column:
     """Variant of the text, or NULL when it is not exactly one JSON value.
 
-    Trailing text after a complete value (``{"a": 1} x``) counts as invalid.
+    Trailing text after a complete value (``{"a": 1} x`` or ``{"a": 1}]``) counts as invalid: the
+    element put after the text is only counted if nothing closed the array before it.
     """
-    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     return F.when(whole, F.try_parse_json(text))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import blank_to_null, strip_spaces
 
 # A decimal integer, decimal fraction or exponent numeral, optionally signed.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Flag spellings read as true, in any letter case; any other text reads as false.
 TRUE_FLAGS = ("true", "t", "yes", "y", "1")
@@ -67,7 +67,8 @@ def parse_measure(c: Column, places: int = 4) -> Column:
     return F.when(
         t.rlike(NUMERAL_PATTERN),
         F.coalesce(
-            F.when(exact >= 0, F.round(exact, places).cast("double")),
+            # the double keeps the sign of values too small for the decimal
+            F.when((exact >= 0) & (approx >= 0), F.round(exact, places).cast("double")),
             F.when(exact.isNull() & (approx >= 0), F.round(approx, places)),
         ),
     )

@@ -140,10 +140,15 @@ def extract_and_load(
 ) -> DataFrame:
     """Extract a run (default: the newest), archive it, load unseen records into bronze.
 
-    Returns one row: run_id, received, inserted, total_rows, columns.
+    Returns one row: run_id, received, inserted, total_rows, columns. Without any run, nothing is
+    written and no table created.
     """
     spark = warehouse.spark
     run = run_id or newest_run_id(fetch_log)
+    counts = "run_id string, received bigint, inserted bigint, total_rows bigint, columns int"
+    if run is None:
+        total = warehouse.bronze().count() if warehouse.bronze_exists() else 0
+        return spark.createDataFrame([(None, 0, 0, total, len(warehouse.bronze_columns()))], counts)
     snapshot = archive_run(fetch_log, f"{warehouse.root}/snapshots", run, max_pages)
     instant = parse_run_id(run)
     batch = snapshot.withColumn("extracted_at", ntz_literal(instant))
@@ -166,7 +171,7 @@ def extract_and_load(
     columns = len(warehouse.bronze_columns())
     return spark.createDataFrame(
         [(run, received, inserted, before + inserted, columns)],
-        "run_id string, received bigint, inserted bigint, total_rows bigint, columns int",
+        counts,
     )
 
 

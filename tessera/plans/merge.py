@@ -39,7 +39,7 @@ def upsert_newest(
         warehouse.create_partitioned(layer, table, rows.schema, "bucket")
     touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
     if not touched:
-        return warehouse.table(layer, table)
+        return warehouse.table(layer, table), []
     current = warehouse.table(layer, table).where(F.col("bucket").isin(touched))
     merged = latest_per_key(current.unionByName(rows), "id", [F.col("_extracted_at").desc()])
     location = warehouse.new_location(layer, table)

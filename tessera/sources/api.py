@@ -115,32 +115,45 @@ def _wait(settings: Settings, attempt: int) -> float:
 
 
 def fetch_page(settings: Settings, page: int) -> list[tuple]:
-    """All attempts for one page as fetch-log rows; raises when the last attempt fails."""
+    """All attempts for one page as fetch-log rows; raises when the last attempt fails.
+
+    A 200 whose body isn't a JSON object (a maintenance page, say) is a failed attempt too: taken
+    for an answer, it would end the read as if it were the last page.
+    """
     rows = []
     for attempt in range(settings.attempts):
         requested_at = datetime.now(timezone.utc).replace(tzinfo=None)
         status, body = _request(settings, page, attempt)
         rows.append((settings.run_id, page, requested_at, status, body))
-        if status == 200:
+        if status == 200 and _envelope(body) is not None:
             return rows
         if attempt + 1 < settings.attempts:
             time.sleep(_wait(settings, attempt))
     raise FetchError(f"page {page} failed {settings.attempts} times; last status {rows[-1][3]}: {rows[-1][4][:200]}")
 
 
-def _envelope(body: str) -> dict:
+def _envelope(body: str) -> dict | None:
+    """The response's JSON object, or None when it isn't one."""
     try:
         value = json.loads(body)
     except ValueError:
-        return {}
-    return value if isinstance(value, dict) else {}
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def _pagination(rows: list[tuple]) -> dict:
+    """What the answer to a page says about the other pages."""
+    return (_envelope(rows[-1][4]) or {}).get("pagination") or {}
 
 
 @dataclass
 class PageRange(InputPartition):
+    """Pages ``first`` to ``last``. With ``follow`` the read goes on while pages name a next one, up to ``cap``."""
+
     first: int
     last: int
     follow: bool = False
+    cap: int = 0
     prefetched: tuple = ()
 
 
@@ -150,15 +163,16 @@ class PagedApiReader(DataSourceReader):
 
     def partitions(self):
         first_page = fetch_page(self.settings, 1)
-        pagination = _envelope(first_page[-1][4]).get("pagination") or {}
-        total = pagination.get("total_pages")
-        cap = self.settings.max_pages if self.settings.max_pages > 0 else None
+        total = _pagination(first_page).get("total_pages")
+        cap = max(0, self.settings.max_pages)
         if not isinstance(total, int) or total < 1:
-            return [PageRange(1, cap or 0, follow=True, prefetched=tuple(first_page))]
+            total = 1
         last = min(total, cap) if cap else total
         size = max(self.settings.pages_per_partition, -(-last // self.settings.max_partitions))
         ranges = [PageRange(start, min(start + size - 1, last)) for start in range(1, last + 1, size)]
         ranges[0].prefetched = tuple(first_page)
+        # the collection may grow while it is read, so the total only plans the ranges
+        ranges[-1].follow, ranges[-1].cap = True, cap
         return ranges
 
     def _page(self, partition: PageRange, page: int) -> list[tuple]:
@@ -167,16 +181,12 @@ class PagedApiReader(DataSourceReader):
         return fetch_page(self.settings, page)
 
     def read(self, partition: PageRange):
-        if not partition.follow:
-            for page in range(partition.first, partition.last + 1):
-                yield from self._page(partition, page)
-            return
-        page = 1
+        page = partition.first
         while True:
             rows = self._page(partition, page)
             yield from rows
-            pagination = _envelope(rows[-1][4]).get("pagination") or {}
-            if not pagination.get("next_url") or (partition.last and page >= partition.last):
+            goes_on = partition.follow and page != partition.cap and _pagination(rows).get("next_url")
+            if page >= partition.last and not goes_on:
                 return
             page += 1
 

@@ -46,11 +46,11 @@ def walk_pages(pages: DataFrame, max_pages: int = 0) -> DataFrame:
     page without a next page, or after `max_pages` pages when it is positive.
 
     `pages` holds one answered page per (run_id, page) with an `envelope` column.
-    The stop and cap points are per-run aggregates joined back, so no run's pages
-    are funnelled through a single task.
+    The stop and cap points are per-run aggregates. They have one row per run and are sent to
+    every task, so page bodies aren't shuffled on a run id that all of them may share.
     """
     stops = pages.where(~has_next(F.col("envelope"))).groupBy("run_id").agg(F.min("page").alias("stop_page"))
-    walked = pages.join(stops, "run_id", "left")
+    walked = pages.join(F.broadcast(stops), "run_id", "left")
     limit = F.col("stop_page")
     if max_pages and max_pages > 0:
         # a rank filter plans as a partial top-k before the shuffle
@@ -62,7 +62,7 @@ def walk_pages(pages: DataFrame, max_pages: int = 0) -> DataFrame:
             .groupBy("run_id")
             .agg(F.max("page").alias("cap_page"))
         )
-        walked = walked.join(caps, "run_id", "left")
+        walked = walked.join(F.broadcast(caps), "run_id", "left")
         limit = F.least(F.col("stop_page"), F.col("cap_page"))
     return walked.where(limit.isNull() | (F.col("page") <= limit)).drop("stop_page", "cap_page")
 

@@ -101,3 +101,30 @@ def test_failed_try_starts_again_with_a_new_attempt():
     assert seen == [1, 2]
     with pytest.raises(FetchError):
         with_retries(lambda attempt: (_ for _ in ()).throw(FetchError("made-up failure for the test")), attempts=2, wait_seconds=0)
+
+
+def _write_pages(folder, bodies):
+    for page, body in bodies.items():
+        (folder / f"page-{page}.json").write_text(body, encoding="utf-8")
+
+
+def _made_up_page(page, total, more):
+    return json.dumps({"pagination": {"total_pages": total, "next_url": "more" if more else None}, "data": [{"id": page}]})
+
+
+def test_pages_added_during_the_read_are_followed(spark, tmp_path):
+    _write_pages(tmp_path, {page: _made_up_page(page, 2, page < 5) for page in range(1, 6)})
+    options = {"min_wait": 0, "max_wait": 0, "pages_per_partition": 1}
+    assert {r.page for r in read_pages(spark, f"file://{tmp_path}", **options).collect()} == {1, 2, 3, 4, 5}
+    assert {r.page for r in read_pages(spark, f"file://{tmp_path}", max_pages=4, **options).collect()} == {1, 2, 3, 4}
+
+
+@pytest.mark.parametrize("page", [1, 2])
+def test_an_answer_that_is_no_json_is_a_failed_attempt(tmp_path, page, monkeypatch):
+    _write_pages(tmp_path, {page: "<html>maintenance</html>"})
+    settings = Settings.from_options({"url": f"file://{tmp_path}", "min_wait": "0", "max_wait": "0"})
+    with pytest.raises(FetchError):
+        fetch_page(settings, page)
+    answers = iter([(200, "<html>maintenance</html>"), (200, '["no object"]'), (200, _made_up_page(page, 3, True))])
+    monkeypatch.setattr("tessera.sources.api._request", lambda *_: next(answers))
+    assert len(fetch_page(settings, page)) == 3

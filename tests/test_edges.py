@@ -108,3 +108,22 @@ def test_repointing_switches_existing_partitions_and_adds_new_ones(spark):
     write([("b", 2, 1), ("c", 2, 2)], [1, 2])
     got = sorted(tuple(r) for r in wh.table("silver", "newest").select("id", "version", "bucket").collect())
     assert got == [("a", 1, 0), ("b", 2, 1), ("c", 2, 2)]
+
+
+def test_empty_fetch_log_loads_nothing(spark, sf001):
+    from tessera import jobs
+    from tessera.plans import extract
+
+    warehouse = jobs._warehouse(spark, "empty_fetch_log")
+    row = extract.extract_and_load(warehouse, jobs._fetch_log(spark, sf001).limit(0)).first()
+    assert (row.run_id, row.received, row.inserted, row.total_rows) == (None, 0, 0, 0)
+    assert not warehouse.bronze_exists()
+
+
+def test_merging_rows_without_ids_changes_nothing(spark, sf001):
+    from tessera import jobs
+    from tessera.plans.merge import upsert_newest
+
+    warehouse = jobs._warehouse(spark, "merge_without_ids")
+    table, touched = upsert_newest(warehouse, "silver", "newest", jobs._bronze(spark, sf001).where("id IS NULL"))
+    assert touched == [] and table.count() == 0

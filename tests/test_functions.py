@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import parse_flag, parse_measure, parse_year, share_pct, rounded_mean, measure_units
@@ -162,3 +163,26 @@ def test_share_of_total_is_the_same_from_a_window_or_a_subquery(spark):
         shares = with_share_of_total(groups, "n", "pct", few_groups=few)
         assert shares.columns == ["k", "n", "pct"]
         assert {r["k"]: r["pct"] for r in shares.collect()} == want
+
+
+@pytest.mark.parametrize(
+    ("text", "year", "measure"),
+    [("1900\n", None, None), ("20", 20, 20.0), ("-1e-20", 0, None), ("1e-20", 0, 0.0), ("-0", 0, 0.0)],
+)
+def test_numerals_end_with_the_text_and_keep_their_sign(spark, text, year, measure):
+    from tessera.functions.numbers import parse_measure, parse_year
+
+    frame = spark.createDataFrame([(text,)], "t string")
+    row = frame.select(parse_year(frame.t).alias("y"), parse_measure(frame.t).alias("m")).first()
+    assert (row.y, row.m) == (year, measure)
+
+
+@pytest.mark.parametrize(
+    ("text", "valid"),
+    [('{"id": 1}', True), ('{"id": 1}]', False), ('{"id": 1},{"id": 2}', False), ('{"id": 1} x', False), ("", False)],
+)
+def test_only_one_whole_object_is_a_record(spark, text, valid):
+    from tessera.functions.json import parse_object
+
+    frame = spark.createDataFrame([(text,)], "t string")
+    assert frame.select(parse_object(frame.t).isNotNull()).first()[0] is valid
