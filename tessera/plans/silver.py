@@ -131,34 +131,23 @@ def _duck_period(year: str) -> str:
     return f"CASE WHEN {year} IS NULL THEN '{UNKNOWN_PERIOD}' {arms} ELSE '{LATEST_PERIOD}' END"
 
 
-_TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in BRONZE_VIEW_COLUMNS if c not in ("id", "_extracted_at"))
-
 def silver_sql(source: str = "raw_artworks") -> str:
     """Reference SQL (DuckDB) of silver over a bronze-shaped relation."""
+    ties = ", ".join(f"{c} NULLS FIRST" for c in BRONZE_VIEW_COLUMNS if c not in ("id", "_extracted_at"))
+    cleaned = {c: f"nullif({_duck_trim(c)}, '')" for c in TEXT_COLUMNS}
+    cleaned |= {c: f"CASE WHEN {c}_read BETWEEN {MIN_YEAR} AND {MAX_YEAR} THEN {c}_read END" for c in ("date_start", "date_end")}
+    cleaned |= {c: _duck_flag(c) for c in ("is_public_domain", "is_on_view")}
+    cleaned |= {
+        "colorfulness": _duck_measure("colorfulness"),
+        "historical_period": _duck_period("date_start_read"),
+        "_extracted_at": "CAST(_extracted_at AS TIMESTAMP)",
+    }
     return f"""
-WITH deduped AS (
-    SELECT {', '.join(BRONZE_VIEW_COLUMNS)},
-           row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, {_TIES}) AS rn
-    FROM {source}
-    WHERE id IS NOT NULL
-), typed AS (
-    SELECT *, {_duck_year('date_start')} AS y_start, {_duck_year('date_end')} AS y_end
-    FROM deduped WHERE rn = 1
+SELECT {", ".join(f"{cleaned.get(c, c)} AS {c}" for c in SILVER_COLUMNS)}
+FROM (
+    SELECT DISTINCT ON (id) *, {_duck_year("date_start")} AS date_start_read, {_duck_year("date_end")} AS date_end_read
+    FROM {source} WHERE id IS NOT NULL ORDER BY id, _extracted_at DESC, {ties}
 )
-SELECT
-    id,
-    {', '.join(f"nullif({_duck_trim(c)}, '') AS {c}" for c in ('title', 'artist_title', 'artist_display'))},
-    CASE WHEN y_start BETWEEN {MIN_YEAR} AND {MAX_YEAR} THEN y_start END AS date_start,
-    CASE WHEN y_end BETWEEN {MIN_YEAR} AND {MAX_YEAR} THEN y_end END AS date_end,
-    {', '.join(f"nullif({_duck_trim(c)}, '') AS {c}" for c in TEXT_COLUMNS[3:])},
-    {_duck_flag('is_public_domain')} AS is_public_domain,
-    {_duck_flag('is_on_view')} AS is_on_view,
-    {_duck_measure('colorfulness')} AS colorfulness,
-    term_titles,
-    {_duck_period('y_start')} AS historical_period,
-    CAST(_extracted_at AS TIMESTAMP) AS _extracted_at,
-    _source
-FROM typed
 """
 
 

@@ -31,13 +31,18 @@ def _sql_string(value: str) -> str:
 
 
 class Warehouse:
-    """Layered namespaces and tables rooted at one folder."""
+    """Layered namespaces and tables rooted at one folder.
+
+    Record keys are exact names, so ``Title`` and ``title`` are two columns: the session is switched to
+    case-sensitive names.
+    """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._made: set[str] = set()
+        spark.conf.set("spark.sql.caseSensitive", "true")
 
     # namespaces and names
 
@@ -74,10 +79,16 @@ class Warehouse:
     def point_table(self, layer: str, table: str, location: str, schema: T.StructType | None = None) -> None:
         """Register (or re-register) a table over complete Parquet files at location.
 
-        With a known schema the catalog does not need to read the files to infer it.
+        With a known schema the catalog does not need to read the files to infer it. A table that has
+        that schema already only changes its location, so readers find it at any time.
         """
         name = self.name(layer, table)
         if self.exists(layer, table):
+            stored = [(f.name, f.dataType) for f in self.table(layer, table).schema.fields]
+            if schema is not None and stored == [(f.name, f.dataType) for f in schema.fields]:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(location)}")
+                self.spark.sql(f"REFRESH TABLE {name}")
+                return
             self.spark.sql(f"DROP TABLE {name}")
         columns = ""
         if schema is not None:

@@ -127,3 +127,17 @@ def test_merging_rows_without_ids_changes_nothing(spark, sf001):
     warehouse = jobs._warehouse(spark, "merge_without_ids")
     table, touched = upsert_newest(warehouse, "silver", "newest", jobs._bronze(spark, sf001).where("id IS NULL"))
     assert touched == [] and table.count() == 0
+
+
+def test_keys_that_differ_by_case_are_two_columns(spark):
+    from tessera import jobs
+    from tessera.plans import archive
+
+    warehouse = jobs._warehouse(spark, "case_sensitive_keys")
+    rows = [("20240101T000000Z", 0, '{"id": 1, "title": "a"}'), ("20240102T000000Z", 0, '{"id": 2, "title": "b", "Title": "B"}')]
+    lines = spark.createDataFrame(rows, "run_id string, pos long, record string").selectExpr(
+        "run_id", "to_timestamp_ntz(substr(run_id, 1, 8), 'yyyyMMdd') AS extracted_at", "pos", "record"
+    )
+    archive.load_archive(warehouse, lines, quarantine_location=f"{warehouse.root}/quarantine")
+    found = {row["id"]: (row["title"], row["Title"]) for row in warehouse.bronze().collect()}
+    assert found == {"1": ("a", None), "2": ("b", "B")}
