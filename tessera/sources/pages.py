@@ -67,15 +67,20 @@ def walk_pages(pages: DataFrame, max_pages: int = 0) -> DataFrame:
     return walked.where(limit.isNull() | (F.col("page") <= limit)).drop("stop_page", "cap_page")
 
 
-def unnest_records(pages: DataFrame, keep: tuple[str, ...] = ("run_id", "page")) -> DataFrame:
+def unnest_records(
+    pages: DataFrame, keep: tuple[str, ...] = ("run_id", "page"), keep_empty: bool = False
+) -> DataFrame:
     """One row per element of each envelope's data: pos (0-based) and record as JSON text.
 
     Objects and arrays keep their text (compact, keys in original order); a
     JSON null element gives 'null'. A bare string element comes back without
-    its quotes, as the JSON reader hands out string values.
+    its quotes, as the JSON reader hands out string values. With `keep_empty`, an
+    envelope without elements gives one row whose pos and record are NULL.
     """
-    return pages.select(*keep, F.posexplode(F.col("envelope")["data"]).alias("pos", "element")).select(
-        *keep, "pos", F.coalesce(F.col("element"), F.lit("null")).alias("record")
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    record = F.when(F.col("pos").isNotNull(), F.coalesce(F.col("element"), F.lit("null")))
+    return pages.select(*keep, explode(F.col("envelope")["data"]).alias("pos", "element")).select(
+        *keep, "pos", record.alias("record")
     )
 
 

@@ -39,5 +39,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON texts (the fetch log or the record archive) spread for parsing."""
+    """Read a table of JSON texts (the fetch log or the record archive) spread for parsing.
+
+    The session is set to read objects with a repeated key, whose last value counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spread(read_table(spark, tables_dir, name))

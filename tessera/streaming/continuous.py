@@ -28,9 +28,14 @@ from tessera.sources.records import object_lines, parse_lines
 
 
 def start_page_records(fetch_log: DataFrame, out: str) -> DataStreamWriter:
-    """Records of every successful response as it arrives, tagged with its request time."""
+    """Records of every successful response as it arrives, tagged with its request time.
+
+    An envelope without records leaves a row too, so that it can replace the page's earlier records.
+    """
     ok = with_column_once(fetch_log.where(F.col("status") == OK), "envelope", parse_envelope(F.col("body")))
-    records = unnest_records(ok, keep=("run_id", "page", "requested_at"))
+    envelope = F.col("envelope")
+    ok = ok.where(envelope["data"].isNotNull() | envelope["pagination"].isNotNull())
+    records = unnest_records(ok, keep=("run_id", "page", "requested_at"), keep_empty=True)
     return records.writeStream.format("parquet").option("path", out)
 
 
@@ -38,7 +43,8 @@ def page_records(spark: SparkSession, out: str) -> DataFrame:
     """Each page's records from its latest successful fetch seen so far; later fetches replace earlier ones."""
     rows = spark.read.parquet(out)
     latest = rows.groupBy("run_id", "page").agg(F.max("requested_at").alias("requested_at"))
-    return rows.join(latest, ["run_id", "page", "requested_at"]).select("run_id", "page", "pos", "record")
+    current = rows.join(latest, ["run_id", "page", "requested_at"]).where(F.col("pos").isNotNull())
+    return current.select("run_id", "page", "pos", "record")
 
 
 # record archive

@@ -121,3 +121,34 @@ def test_upkeep_streams_survive_restarts(spark, sf001):
         stream = stream_files(spark, f"{bronze_source}/*", bronze.schema)
         run_available(continuous.start_gold_by_type_upkeep(stream, gold_wh), f"{root}/cp/gold")
     assert_matches_sql(continuous.published_gold_by_type(gold_wh), gold.GOLD_BY_TYPE_SQL, sf001)
+
+
+def test_an_emptied_page_loses_its_records(spark, tmp_path):
+    from datetime import datetime
+
+    import pyarrow.parquet as pq
+
+    from tessera import jobs
+
+    full, empty = '{"pagination": {"total": 1}, "data": [{"id": 1}]}', '{"pagination": {"total": 0}, "data": []}'
+    rows = [
+        ("r1", 1, datetime(2024, 1, 1, 1), 200, full),
+        ("r1", 1, datetime(2024, 1, 1, 2), 200, empty),
+        ("r1", 2, datetime(2024, 1, 1, 1), 200, empty),
+        ("r1", 2, datetime(2024, 1, 1, 2), 200, full),
+        ("r1", 3, datetime(2024, 1, 1, 1), 200, full),
+        ("r1", 3, datetime(2024, 1, 1, 2), 200, "<html>maintenance</html>"),
+    ]
+    schema = "run_id string, page long, requested_at timestamp_ntz, status int, body string"
+    pq.write_table(spark.createDataFrame(rows, schema).toArrow(), f"{tmp_path}/api_pages.parquet")
+    found = jobs.stream_page_extract(spark, str(tmp_path)).collect()
+    assert sorted((row.page, row.pos, row.record) for row in found) == [(2, 0, '{"id":1}'), (3, 0, '{"id":1}')]
+
+
+def test_a_repeated_key_keeps_its_last_value(spark, tmp_path):
+    from tessera.functions.json import parse_object
+    from tessera.sources.tables import read_for_parsing
+
+    spark.createDataFrame([('{"id": 1, "id": 2}',)], "record string").write.parquet(f"{tmp_path}/lines.parquet")
+    lines = read_for_parsing(spark, str(tmp_path), "lines")
+    assert lines.select(parse_object(lines.record)["id"].cast("string")).first()[0] == "2"
