@@ -244,7 +244,10 @@ def read_description(path: str) -> str:
 def with_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """Append ``token_ids`` to the documents. The file is read once, by the session's own process."""
     shared = docs.sparkSession.sparkContext.broadcast(read_description(tokenizer_path))
-    run = lambda columns: {"token_ids": list(encode(columns[0], load_vocabulary(shared.value)))}
+
+    def run(columns: list[pa.Array]) -> dict[str, list]:
+        return {"token_ids": list(encode(columns[0], load_vocabulary(shared.value)))}
+
     return append_columns(docs, [text], {"token_ids": "array<int>"}, run)
 
 
