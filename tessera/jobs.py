@@ -13,9 +13,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import quality
-from tessera.plans import analytics, archive, classifier, extract, fetch, gold, profiling, silver, transform
+from tessera.plans import analytics, archive, classifier, extract, fetch, gold, listing, profiling, silver, transform
 from tessera.plans.warehouse import BRONZE_TABLE, Warehouse
-from tessera.session import work_area
+from tessera.session import ensure_checkpoint_dir, work_area
 from tessera.streaming import continuous
 from tessera.streaming.sources import run_available, stream_table
 from tessera.sources.pages import extract_records
@@ -172,6 +172,13 @@ def _fetch_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_for_parsing(spark, tables_dir, FETCH_LOG)
 
 
+def withdrawn_artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artworks the source has stopped listing, with the last run that listed them."""
+    ensure_checkpoint_dir(spark)
+    responses = read_for_parsing(spark, tables_dir, "source_responses")
+    return listing.withdrawn_artworks(responses, _bronze(spark, tables_dir))
+
+
 def paged_extract(spark: SparkSession, tables_dir: str, run_id: str | None = None, max_pages: int = 0) -> DataFrame:
     """Records of one run (default the newest) read page by page until the last page."""
     log = _fetch_log(spark, tables_dir)
