@@ -29,6 +29,20 @@ from tessera.plans.gold import UNKNOWN_DEPARTMENT
 from tessera.plans.silver import silver_artworks
 
 
+# The silver columns each analysis reads.
+MATRIX_INPUTS = ("department_title", "historical_period", "is_public_domain")
+RANKING_INPUTS = ("department_title", "artist_title")
+TYPE_PERIOD_INPUTS = ("historical_period", "artwork_type_title", "colorfulness")
+DECADE_INPUTS = ("date_start", "is_on_view", "is_public_domain", "colorfulness")
+TERM_INPUTS = ("id", "department_title", "term_titles")
+TWIN_INPUTS = ("id", "title", "artist_title", "date_start", "date_end", "medium_display")
+PLACE_INPUTS = (
+    "place_of_origin", "department_title", "date_start", "date_end", "is_on_view", "is_public_domain", "colorfulness",
+)
+COLOR_INPUTS = ("artwork_type_title", "colorfulness")
+DELTA_INPUTS = ("department_title", "is_on_view")
+
+
 def department_period_matrix(silver: DataFrame) -> DataFrame:
     """Artworks per (department, period) with the period's share within the department."""
     pairs = silver.groupBy("department_title", "historical_period").agg(
@@ -269,7 +283,7 @@ def department_delta(bronze: DataFrame, before: datetime, after: datetime | None
     """Per department: silver rows and on-view rows at two load instants, and the change."""
 
     def split(at, suffix: str) -> DataFrame:
-        rows = silver_artworks(bronze.where(F.col("_extracted_at") <= at))
+        rows = silver_artworks(bronze.where(F.col("_extracted_at") <= at), DELTA_INPUTS)
         return rows.groupBy("department_title").agg(
             count_rows(f"artworks_{suffix}"), count_true("is_on_view", f"on_view_{suffix}")
         )

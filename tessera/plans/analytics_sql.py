@@ -2,22 +2,36 @@
 
 from tessera.functions.numbers import FALSE_FLAGS, NUMERAL_PATTERN, TRUE_FLAGS
 from tessera.functions.text import SPACE_SEPARATORS, WHITESPACE
-from tessera.plans.analytics import CATALOGUE_FIELDS
+from tessera.plans.analytics import (
+    CATALOGUE_FIELDS,
+    DECADE_INPUTS,
+    DELTA_INPUTS,
+    MATRIX_INPUTS,
+    PLACE_INPUTS,
+    RANKING_INPUTS,
+    TERM_INPUTS,
+    TWIN_INPUTS,
+    TYPE_PERIOD_INPUTS,
+)
 from tessera.plans.gold import UNKNOWN_DEPARTMENT, _duck_mean, _duck_share
-from tessera.plans.silver import BRONZE_VIEW_COLUMNS, SILVER_ARTWORKS_SQL, silver_sql
+from tessera.plans.profiling import CLEANED_COLUMNS, GALLERY_COLUMNS
+from tessera.plans.silver import BRONZE_VIEW_COLUMNS, silver_sql, tie_order_sql
 
-_SILVER = f"silver AS ({SILVER_ARTWORKS_SQL})"
 _ALL_FLAGS = ", ".join(f"'{s}'" for s in TRUE_FLAGS + FALSE_FLAGS)
 _TRUE = ", ".join(f"'{s}'" for s in TRUE_FLAGS)
 
 
+def _silver(*columns: str) -> str:
+    return f"silver AS ({silver_sql(columns=columns)})"
+
+
 def _trim(column: str) -> str:
     return f"trim({column}, '{SPACE_SEPARATORS}')"
 
 
 # Artworks per department and period, with the period's share of the department.
 DEPARTMENT_PERIOD_MATRIX_SQL = f"""
-WITH {_SILVER}, pairs AS (
+WITH {_silver(*MATRIX_INPUTS)}, pairs AS (
     SELECT department_title, historical_period, count(*) AS artworks,
            CAST(count_if(is_public_domain) AS BIGINT) AS public_domain
     FROM silver GROUP BY department_title, historical_period
@@ -30,7 +44,7 @@ FROM pairs
 
 # Artists of each department with rank at most 5 (rank = 1 + artists with strictly more rows).
 TOP_ARTISTS_PER_DEPARTMENT_SQL = f"""
-WITH {_SILVER}, counts AS (
+WITH {_silver(*RANKING_INPUTS)}, counts AS (
     SELECT department_title, artist_title, count(*) AS artworks FROM silver
     WHERE department_title IS NOT NULL AND artist_title IS NOT NULL
     GROUP BY department_title, artist_title
@@ -42,7 +56,7 @@ SELECT department_title, artist_title, rank, artworks FROM ranked WHERE rank <=
 
 # Artwork types within each period: counts, share of the period, mean colorfulness.
 TYPE_SHARE_BY_PERIOD_SQL = f"""
-WITH {_SILVER}, pairs AS (
+WITH {_silver(*TYPE_PERIOD_INPUTS)}, pairs AS (
     SELECT historical_period, artwork_type_title, count(*) AS artworks, {_duck_mean('colorfulness')} AS avg_colorfulness
     FROM silver GROUP BY historical_period, artwork_type_title
 )
@@ -54,7 +68,7 @@ FROM pairs
 
 # Artworks per decade of the start year.
 WORKS_PER_DECADE_SQL = f"""
-WITH {_SILVER}
+WITH {_silver(*DECADE_INPUTS)}
 SELECT CAST(floor(date_start / 10) * 10 AS INTEGER) AS decade, count(*) AS artworks,
        CAST(count_if(is_on_view) AS BIGINT) AS on_view, CAST(count_if(is_public_domain) AS BIGINT) AS public_domain,
        {_duck_mean('colorfulness')} AS avg_colorfulness
@@ -63,7 +77,7 @@ FROM silver WHERE date_start IS NOT NULL GROUP BY 1
 
 # Artworks and departments per subject term (string elements of the term_titles JSON array).
 TERM_TITLE_COUNTS_SQL = f"""
-WITH {_SILVER}, arrays AS (
+WITH {_silver(*TERM_INPUTS)}, arrays AS (
     SELECT id, department_title,
            CASE WHEN json_valid(term_titles) AND json_type(CAST(term_titles AS JSON)) = 'ARRAY'
                 THEN CAST(CAST(term_titles AS JSON) AS JSON[]) END AS arr
@@ -75,7 +89,7 @@ SELECT term, count(*) AS artworks, count(DISTINCT department_title) AS departmen
 
 # Groups of silver rows with equal lower-cased title, artist, years and medium under several ids.
 CROSS_ID_DUPLICATES_SQL = f"""
-WITH {_SILVER}, groups AS (
+WITH {_silver(*TWIN_INPUTS)}, groups AS (
     SELECT lower(title) AS title_key, artist_title, date_start, list_sort(list(DISTINCT id)) AS ids
     FROM silver
     WHERE title IS NOT NULL AND artist_title IS NOT NULL AND date_start IS NOT NULL
@@ -85,13 +99,10 @@ WITH {_SILVER}, groups AS (
 SELECT title_key, artist_title, date_start, ids, CAST(len(ids) AS BIGINT) AS n FROM groups WHERE len(ids) >= 2
 """
 
-_NEWEST_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in BRONZE_VIEW_COLUMNS if c not in ("id", "_extracted_at"))
-
 # Artworks on view per gallery, from each id's newest bronze row.
 GALLERY_ON_VIEW_COUNTS_SQL = f"""
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, {_NEWEST_ORDER},
-                                 artist_id, color, gallery_title, image_id, thumbnail, provenance_text) AS rn
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC{tie_order_sql(GALLERY_COLUMNS)}) AS rn
     FROM raw_artworks WHERE id IS NOT NULL
 )
 SELECT nullif({_trim('gallery_title')}, '') AS gallery_title, count(*) AS on_view,
@@ -121,11 +132,11 @@ def _odd_flag(raw: str) -> str:
 
 # Every bronze row accounted for on its way to silver, and values the cleaning nulled or defaulted.
 STAGE_LOSS_RECONCILIATION_SQL = f"""
-WITH {_SILVER}, kept AS (
+WITH {_silver("id", *CLEANED_COLUMNS)}, kept AS (
     SELECT s.id, s.date_start, s.date_end, s.colorfulness, r.date_start AS raw_start, r.date_end AS raw_end,
            r.colorfulness AS raw_colorfulness, r.is_public_domain AS raw_pd, r.is_on_view AS raw_view
     FROM silver s JOIN (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, {_NEWEST_ORDER}) AS rn
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC{tie_order_sql(CLEANED_COLUMNS)}) AS rn
         FROM raw_artworks WHERE id IS NOT NULL
     ) r ON r.id = s.id AND r.rn = 1
 )
@@ -196,8 +207,8 @@ SILVER_AS_OF_RUN_SQL = (
 # Department split at 2025-01-01 and at the newest load.
 GOLD_DEPARTMENT_DELTA_SQL = f"""
 WITH b AS (SELECT * FROM raw_artworks WHERE _extracted_at <= TIMESTAMP '2025-01-01 00:00:00'),
-sb AS ({silver_sql('b')}),
-sa AS ({SILVER_ARTWORKS_SQL}),
+sb AS ({silver_sql('b', DELTA_INPUTS)}),
+sa AS ({silver_sql(columns=DELTA_INPUTS)}),
 gb AS (SELECT department_title, count(*) AS n, CAST(count_if(is_on_view) AS BIGINT) AS v FROM sb GROUP BY 1),
 ga AS (SELECT department_title, count(*) AS n, CAST(count_if(is_on_view) AS BIGINT) AS v FROM sa GROUP BY 1)
 SELECT coalesce(gb.department_title, ga.department_title) AS department_title,
@@ -209,7 +220,7 @@ FROM gb FULL OUTER JOIN ga ON gb.department_title IS NOT DISTINCT FROM ga.depart
 
 # Distinct artists per department (exact; the estimate must lie within 5%).
 EXACT_ARTISTS_BY_DEPARTMENT_SQL = f"""
-WITH {_SILVER}
+WITH {_silver(*RANKING_INPUTS)}
 SELECT coalesce(department_title, '{UNKNOWN_DEPARTMENT}') AS department, count(*) AS artworks,
        CAST(count(DISTINCT artist_title) AS DOUBLE) AS artists_estimate
 FROM silver GROUP BY department_title
@@ -239,7 +250,7 @@ HAVING count(DISTINCT ({', '.join(_PAYLOAD)})) > 1
 
 # Per department and descriptive field: artworks, artworks lacking the field, missing share.
 CATALOGUE_COMPLETENESS_SQL = f"""
-WITH {_SILVER}, counts AS (
+WITH {_silver("department_title", *CATALOGUE_FIELDS)}, counts AS (
     SELECT department_title, count(*) AS artworks,
            {', '.join(f"CAST(count_if({c} IS NULL) AS BIGINT) AS {c}" for c in CATALOGUE_FIELDS)}
     FROM silver GROUP BY department_title
@@ -250,7 +261,7 @@ FROM counts UNPIVOT (missing FOR field IN ({', '.join(CATALOGUE_FIELDS)}))
 
 # Artworks per place of origin with share, departments, year range, on-view, public-domain and mean colorfulness.
 WORKS_BY_PLACE_OF_ORIGIN_SQL = f"""
-WITH {_SILVER}
+WITH {_silver(*PLACE_INPUTS)}
 SELECT place_of_origin,
        count(*) AS total_artworks,
        {_duck_share('count(*)', 'sum(count(*)) OVER ()')} AS pct_of_total,

@@ -16,7 +16,7 @@ from tessera.operators.aggregates import (
     top_k,
     with_share_of_total,
 )
-from tessera.plans.silver import SILVER_ARTWORKS_SQL
+from tessera.plans.silver import silver_sql
 
 # Display labels for NULL groups (output data, in the collection's language).
 UNCLASSIFIED_TYPE = "Não Classificado"
@@ -25,6 +25,14 @@ UNKNOWN_ARTIST = "Desconhecido / Anônimo"
 
 TOP_ARTISTS = 100
 
+# The silver columns each summary reads.
+TYPE_INPUTS = ("artwork_type_title", "is_public_domain", "colorfulness")
+PERIOD_INPUTS = ("historical_period", "date_start", "date_end", "is_public_domain", "colorfulness")
+DEPARTMENT_INPUTS = ("department_title", "artist_title", "is_on_view", "is_public_domain", "colorfulness")
+ARTIST_INPUTS = (
+    "artist_title", "department_title", "artwork_type_title", "date_start", "date_end", "is_public_domain", "colorfulness",
+)
+
 
 def by_type_parts(silver: DataFrame, *keys: str) -> DataFrame:
     """Additive per-type measures (rows, public-domain rows, colorfulness units and count).
@@ -149,7 +157,7 @@ _TOTAL = "sum(count(*)) OVER ()"
 
 # Reference SQL (DuckDB) of the by-type split over raw_artworks.
 GOLD_BY_TYPE_SQL = f"""
-WITH silver AS ({SILVER_ARTWORKS_SQL})
+WITH silver AS ({silver_sql(columns=TYPE_INPUTS)})
 SELECT coalesce(artwork_type_title, '{UNCLASSIFIED_TYPE}') AS artwork_type,
        count(*) AS total_artworks,
        {_duck_share('count(*)', _TOTAL)} AS pct_of_total,
@@ -160,7 +168,7 @@ FROM silver GROUP BY artwork_type_title
 
 # Reference SQL (DuckDB) of the by-period split over raw_artworks.
 GOLD_BY_PERIOD_SQL = f"""
-WITH silver AS ({SILVER_ARTWORKS_SQL})
+WITH silver AS ({silver_sql(columns=PERIOD_INPUTS)})
 SELECT historical_period,
        count(*) AS total_artworks,
        {_duck_share('count(*)', _TOTAL)} AS pct_of_total,
@@ -173,7 +181,7 @@ FROM silver WHERE historical_period IS NOT NULL GROUP BY historical_period
 
 # Reference SQL (DuckDB) of the by-department split over raw_artworks.
 GOLD_BY_DEPARTMENT_SQL = f"""
-WITH silver AS ({SILVER_ARTWORKS_SQL})
+WITH silver AS ({silver_sql(columns=DEPARTMENT_INPUTS)})
 SELECT coalesce(department_title, '{UNKNOWN_DEPARTMENT}') AS department,
        count(*) AS total_artworks,
        {_duck_share('count(*)', _TOTAL)} AS pct_of_total,
@@ -186,7 +194,7 @@ FROM silver GROUP BY department_title
 
 # Reference SQL (DuckDB) of the top artists over raw_artworks; ties at the cut go by name, NULL last.
 GOLD_TOP_ARTISTS_SQL = f"""
-WITH silver AS ({SILVER_ARTWORKS_SQL})
+WITH silver AS ({silver_sql(columns=ARTIST_INPUTS)})
 SELECT coalesce(artist_title, '{UNKNOWN_ARTIST}') AS artist,
        count(*) AS total_artworks,
        count(DISTINCT department_title) AS departments_count,

@@ -17,26 +17,21 @@ from tessera.functions.numbers import (
 from tessera.functions.runs import format_run_id
 from tessera.functions.text import blank_to_null, is_blank, sanitize_text, strip_spaces
 from tessera.operators.aggregates import count_rows
-from tessera.operators.dedup import distinct_with_copies, latest_per_key
+from tessera.operators.dedup import distinct_with_copies
 from tessera.plans.silver import BRONZE_VIEW_COLUMNS, newest_per_id
 
 YEAR_COLUMNS = ("date_start", "date_end")
 MEASURE_COLUMNS = ("colorfulness",)
 FLAG_COLUMNS = ("is_public_domain", "is_on_view")
 
-
-def newest_bronze_rows(bronze: DataFrame) -> DataFrame:
-    """Whole bronze rows, newest per non-null id, with the tie order silver uses."""
-    view = [c for c in BRONZE_VIEW_COLUMNS if c != "id"]
-    rest = [c for c in bronze.columns if c not in BRONZE_VIEW_COLUMNS]
-    return latest_per_key(
-        bronze.where(F.col("id").isNotNull()), "id", [F.col("_extracted_at").desc()], tie_breakers=view + rest
-    )
+# Columns whose values the silver rules may null or default, and those of the gallery counts, in tie order.
+CLEANED_COLUMNS = (*YEAR_COLUMNS, *FLAG_COLUMNS, *MEASURE_COLUMNS)
+GALLERY_COLUMNS = ("is_on_view", "gallery_title", "image_id")
 
 
 def gallery_on_view_counts(bronze: DataFrame) -> DataFrame:
     """Artworks on view per gallery ('' and NULL together as NULL), and how many lack an image."""
-    on_view = newest_bronze_rows(bronze).where(parse_flag(F.col("is_on_view")))
+    on_view = newest_per_id(bronze.select("id", "_extracted_at", *GALLERY_COLUMNS)).where(parse_flag(F.col("is_on_view")))
     return on_view.groupBy(blank_to_null(F.col("gallery_title")).alias("gallery_title")).agg(
         count_rows("on_view"), F.count_if(blank_to_null(F.col("image_id")).isNull()).cast("long").alias("without_image")
     )
@@ -70,7 +65,7 @@ def load_history(bronze: DataFrame) -> DataFrame:
 
 def stage_loss(bronze: DataFrame) -> DataFrame:
     """One row accounting for every bronze row on its way to silver and for nulled or defaulted values."""
-    kept = newest_per_id(bronze.select(*BRONZE_VIEW_COLUMNS))
+    kept = newest_per_id(bronze.select("id", "_extracted_at", *CLEANED_COLUMNS))
 
     def nulled(raw: str, parsed) -> F.Column:
         return F.count_if(blank_to_null(F.col(raw)).isNotNull() & parsed.isNull()).cast("long")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,51 +53,45 @@ SILVER_SCHEMA = (
 )
 
 
-def bronze_projection(bronze: DataFrame) -> DataFrame:
-    """The fixed 21-column view of bronze; a missing column is an analysis error."""
-    return bronze.select(*BRONZE_VIEW_COLUMNS)
+def bronze_inputs(columns: Sequence[str] = SILVER_COLUMNS) -> list[str]:
+    """The bronze columns that the given silver columns are made from, with those that decide which row is newest."""
+    needed = {"date_start" if c == "historical_period" else c for c in columns} | {"id", "_extracted_at"}
+    return [c for c in BRONZE_VIEW_COLUMNS if c in needed]
 
 
 def newest_per_id(bronze: DataFrame) -> DataFrame:
     """Drop NULL ids ('' is an id) and keep the row with the newest _extracted_at per id.
 
-    Ties at the newest instant are broken by the remaining columns, ascending.
+    Ties at the newest instant are broken by the other columns of `bronze`, ascending, so select the
+    columns in need first: any of the tied rows may stand for the artwork.
     """
     rows = bronze.where(F.col("id").isNotNull())
     return latest_per_key(rows, "id", [F.col("_extracted_at").desc()])
 
 
-def clean(rows: DataFrame) -> DataFrame:
-    """Type and clean deduplicated bronze-view rows into the silver columns."""
+def clean(rows: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """Type and clean deduplicated bronze rows into the given silver columns."""
     c = F.col
-    start = parse_year(c("date_start"))
-    end = parse_year(c("date_end"))
-    text = {name: blank_to_null(c(name)).alias(name) for name in TEXT_COLUMNS}
-    return rows.select(
-        c("id"),
-        text["title"], text["artist_title"], text["artist_display"],
-        year_in_range(start).alias("date_start"),
-        year_in_range(end).alias("date_end"),
-        text["date_display"], text["medium_display"], text["artwork_type_title"],
-        text["department_title"], text["place_of_origin"], text["style_title"],
-        text["classification_title"], text["dimensions"], text["credit_line"],
-        parse_flag(c("is_public_domain")).alias("is_public_domain"),
-        parse_flag(c("is_on_view")).alias("is_on_view"),
-        parse_measure(c("colorfulness"), 4).alias("colorfulness"),
-        c("term_titles"),
-        bucket_period(start).alias("historical_period"),
-        c("_extracted_at").cast("timestamp_ntz").alias("_extracted_at"),
-        c("_source"),
-    )
+    cleaned = {name: blank_to_null(c(name)) for name in TEXT_COLUMNS}
+    cleaned |= {
+        "date_start": year_in_range(parse_year(c("date_start"))),
+        "date_end": year_in_range(parse_year(c("date_end"))),
+        "is_public_domain": parse_flag(c("is_public_domain")),
+        "is_on_view": parse_flag(c("is_on_view")),
+        "colorfulness": parse_measure(c("colorfulness"), 4),
+        "historical_period": bucket_period(parse_year(c("date_start"))),
+        "_extracted_at": c("_extracted_at").cast("timestamp_ntz"),
+    }
+    return rows.select(*[cleaned.get(name, c(name)).alias(name) for name in columns])
 
 
-def silver_artworks(bronze: DataFrame) -> DataFrame:
-    """Deduplicate, type and clean bronze into one row per artwork id.
+def silver_artworks(bronze: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """Deduplicate, type and clean bronze into one row per artwork id, with the given silver columns.
 
-    Deduplication runs on the 21 view columns before any parsing, so casts
-    run once per kept row.
+    Only the bronze columns behind them are read and shuffled, and parsing runs
+    after deduplication, once per kept row.
     """
-    return clean(newest_per_id(bronze_projection(bronze)))
+    return clean(newest_per_id(bronze.select(*bronze_inputs(columns))), columns)
 
 
 def _duck_trim(column: str) -> str:
@@ -131,9 +127,13 @@ def _duck_period(year: str) -> str:
     return f"CASE WHEN {year} IS NULL THEN '{UNKNOWN_PERIOD}' {arms} ELSE '{LATEST_PERIOD}' END"
 
 
-def silver_sql(source: str = "raw_artworks") -> str:
-    """Reference SQL (DuckDB) of silver over a bronze-shaped relation."""
-    ties = ", ".join(f"{c} NULLS FIRST" for c in BRONZE_VIEW_COLUMNS if c not in ("id", "_extracted_at"))
+def tie_order_sql(columns: Sequence[str]) -> str:
+    """Order (DuckDB) among an artwork's rows of the newest instant, by the bronze columns read."""
+    return "".join(f", {c} NULLS FIRST" for c in columns if c not in ("id", "_extracted_at"))
+
+
+def silver_sql(source: str = "raw_artworks", columns: Sequence[str] = SILVER_COLUMNS) -> str:
+    """Reference SQL (DuckDB) of some silver columns over a bronze-shaped relation."""
     cleaned = {c: f"nullif({_duck_trim(c)}, '')" for c in TEXT_COLUMNS}
     cleaned |= {c: f"CASE WHEN {c}_read BETWEEN {MIN_YEAR} AND {MAX_YEAR} THEN {c}_read END" for c in ("date_start", "date_end")}
     cleaned |= {c: _duck_flag(c) for c in ("is_public_domain", "is_on_view")}
@@ -143,10 +143,10 @@ def silver_sql(source: str = "raw_artworks") -> str:
         "_extracted_at": "CAST(_extracted_at AS TIMESTAMP)",
     }
     return f"""
-SELECT {", ".join(f"{cleaned.get(c, c)} AS {c}" for c in SILVER_COLUMNS)}
+SELECT {", ".join(f"{cleaned.get(c, c)} AS {c}" for c in columns)}
 FROM (
     SELECT DISTINCT ON (id) *, {_duck_year("date_start")} AS date_start_read, {_duck_year("date_end")} AS date_end_read
-    FROM {source} WHERE id IS NOT NULL ORDER BY id, _extracted_at DESC, {ties}
+    FROM {source} WHERE id IS NOT NULL ORDER BY id, _extracted_at DESC{tie_order_sql(bronze_inputs(columns))}
 )
 """
 

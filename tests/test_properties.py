@@ -42,8 +42,15 @@ def test_silver_and_gold_stay_on_the_jvm(spark, sf001):
 
 
 def test_top_artists_use_a_bounded_top_k(spark, sf001):
-    df = jobs.gold_top_artists(spark, sf001)
-    assert "TakeOrderedAndProject" in _plan(df)
+    silver = silver_artworks(read_table(spark, sf001, "raw_artworks"), gold.ARTIST_INPUTS)
+    assert "TakeOrderedAndProject" in _plan(gold.gold_top_artists(silver))
+
+
+def test_a_summary_reads_only_its_own_columns(spark, sf001):
+    silver = silver_artworks(read_table(spark, sf001, "raw_artworks"), gold.TYPE_INPUTS)
+    # the plan's text cuts the list off within its last name
+    columns = "artwork_type_title:string,colorfulness:string,id:string,is_public_domain:string,_extracted"
+    assert f"ReadSchema: struct<{columns}" in _plan(gold.gold_by_type(silver))
 
 
 def test_dedup_limits_each_key_before_the_shuffle(spark, sf001):
