@@ -8,11 +8,14 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import quality
+from tessera.operators.aggregates import largest_first
 from tessera.plans import analytics, archive, classifier, extract, fetch, gold, listing, profiling, silver, transform
 from tessera.plans.warehouse import BRONZE_TABLE, Warehouse
 from tessera.session import ensure_checkpoint_dir, work_area
@@ -29,8 +32,8 @@ def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, BRONZE)
 
 
-def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.silver_artworks(_bronze(spark, tables_dir))
+def _silver(spark: SparkSession, tables_dir: str, columns: Sequence[str]) -> DataFrame:
+    return silver.silver_artworks(_bronze(spark, tables_dir), columns)
 
 
 def _warehouse(spark: SparkSession, job: str) -> Warehouse:
@@ -39,7 +42,7 @@ def _warehouse(spark: SparkSession, job: str) -> Warehouse:
     return Warehouse(spark, root, prefix=f"{job}_{root.rsplit('-', 1)[-1]}_")
 
 
-# silver and gold
+# silver and gold: each job writes its table, replaced in full, and reads it back in order
 
 
 def silver_artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,22 +54,26 @@ def silver_artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artworks per type: count, share of all artworks, public-domain count, mean colorfulness; largest first."""
-    return gold.gold_by_type(_silver(spark, tables_dir))
+    summary = gold.gold_by_type(_silver(spark, tables_dir, gold.TYPE_INPUTS))
+    return _warehouse(spark, "gold_by_type").replace_table(summary, "gold", "gold_artworks_by_type").orderBy(*largest_first("total_artworks", "artwork_type"))
 
 
 def gold_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artworks per historical period: count, share, year range, public-domain count, mean colorfulness."""
-    return gold.gold_by_period(_silver(spark, tables_dir))
+    summary = gold.gold_by_period(_silver(spark, tables_dir, gold.PERIOD_INPUTS))
+    return _warehouse(spark, "gold_by_period").replace_table(summary, "gold", "gold_artworks_by_period").orderBy(F.col("earliest_year").asc_nulls_last(), "historical_period")
 
 
 def gold_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artworks per department: count, share, distinct artists, on view, public domain, mean colorfulness."""
-    return gold.gold_by_department(_silver(spark, tables_dir))
+    summary = gold.gold_by_department(_silver(spark, tables_dir, gold.DEPARTMENT_INPUTS))
+    return _warehouse(spark, "gold_by_department").replace_table(summary, "gold", "gold_artworks_by_department").orderBy(*largest_first("total_artworks", "department"))
 
 
 def gold_top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 artists with most artworks (the unknown artist competes), with departments, types and years."""
-    return gold.gold_top_artists(_silver(spark, tables_dir))
+    summary = gold.gold_top_artists(_silver(spark, tables_dir, gold.ARTIST_INPUTS))
+    return _warehouse(spark, "gold_top_artists").replace_table(summary, "gold", "gold_top_artists").orderBy(*largest_first("total_artworks", "artist"))
 
 
 def bronze_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,9 +119,9 @@ def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every archived batch in run order onto a copy of the stored bronze table; the appended rows."""
+    """Load every archived batch in run order onto the stored bronze table; the appended rows."""
     wh = _warehouse(spark, "bronze_incremental_load")
-    wh.adopt_bronze(_bronze(spark, tables_dir))
+    wh.adopt_bronze(table_path(tables_dir, BRONZE))
     return archive.load_archive(wh, _archive(spark, tables_dir), quarantine_location=f"{wh.root}/quarantine").rows()
 
 
@@ -235,16 +242,16 @@ def raw_snapshot_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extract the newest run, archive it and append unseen records to a copy of the stored bronze table."""
+    """Extract the newest run, archive it and append unseen records to the stored bronze table."""
     wh = _warehouse(spark, "extract_and_load")
-    wh.adopt_bronze(_bronze(spark, tables_dir))
+    wh.adopt_bronze(table_path(tables_dir, BRONZE))
     return extract.extract_and_load(wh, _fetch_log(spark, tables_dir))
 
 
 def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole refresh on a copy of the stored bronze table; row counts of every output."""
+    """The whole refresh on top of the stored bronze table; row counts of every output."""
     wh = _warehouse(spark, "medallion_refresh")
-    wh.adopt_bronze(_bronze(spark, tables_dir))
+    wh.adopt_bronze(table_path(tables_dir, BRONZE))
     return extract.medallion_refresh(wh, _fetch_log(spark, tables_dir))
 
 
@@ -256,67 +263,67 @@ AS_OF = datetime(2025, 1, 1)
 
 def department_period_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artworks per department and period with the period's share within the department."""
-    return analytics.department_period_matrix(_silver(spark, tables_dir))
+    return analytics.department_period_matrix(_silver(spark, tables_dir, analytics.MATRIX_INPUTS))
 
 
 def top_artists_per_department(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Artists of each department ranked by artworks; every artist with rank <= k, ties kept."""
-    return analytics.top_artists_per_department(_silver(spark, tables_dir), k)
+    return analytics.top_artists_per_department(_silver(spark, tables_dir, analytics.RANKING_INPUTS), k)
 
 
 def type_share_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artwork types within each period: counts, share of the period, mean colorfulness."""
-    return analytics.type_share_by_period(_silver(spark, tables_dir))
+    return analytics.type_share_by_period(_silver(spark, tables_dir, analytics.TYPE_PERIOD_INPUTS))
 
 
 def works_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artworks per decade of the start year with on-view, public-domain and mean colorfulness."""
-    return analytics.works_per_decade(_silver(spark, tables_dir))
+    return analytics.works_per_decade(_silver(spark, tables_dir, analytics.DECADE_INPUTS))
 
 
 def term_title_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject term: artworks carrying it and departments among them."""
-    return analytics.term_title_counts(_silver(spark, tables_dir))
+    return analytics.term_title_counts(_silver(spark, tables_dir, analytics.TERM_INPUTS))
 
 
 def cross_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of artworks with equal title (any case), artist, years and medium under several ids."""
-    return analytics.cross_id_duplicates(_silver(spark, tables_dir))
+    return analytics.cross_id_duplicates(_silver(spark, tables_dir, analytics.TWIN_INPUTS))
 
 
 def near_duplicate_artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artworks that look like another one catalogued under a different id, paired with its smallest id."""
-    return analytics.near_duplicate_artworks(_silver(spark, tables_dir))
+    return analytics.near_duplicate_artworks(_silver(spark, tables_dir, analytics.TWIN_INPUTS))
 
 
 def works_by_place_of_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artworks per place of origin: share, departments, year range, on view, public domain, mean colorfulness."""
-    return analytics.works_by_place_of_origin(_silver(spark, tables_dir))
+    return analytics.works_by_place_of_origin(_silver(spark, tables_dir, analytics.PLACE_INPUTS))
 
 
 def catalogue_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department and descriptive field, how many artworks lack the field and what share that is."""
-    return analytics.catalogue_completeness(_silver(spark, tables_dir))
+    return analytics.catalogue_completeness(_silver(spark, tables_dir, ("department_title", *analytics.CATALOGUE_FIELDS)))
 
 
 def approx_distinct_artists_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct artists per department (HyperLogLog++), with exact artwork counts."""
-    return analytics.approx_distinct_artists_by_department(_silver(spark, tables_dir))
+    return analytics.approx_distinct_artists_by_department(_silver(spark, tables_dir, analytics.RANKING_INPUTS))
 
 
 def approx_colorfulness_quantiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of colorfulness per artwork type."""
-    return analytics.approx_colorfulness_quantiles_by_type(_silver(spark, tables_dir))
+    return analytics.approx_colorfulness_quantiles_by_type(_silver(spark, tables_dir, analytics.COLOR_INPUTS))
 
 
 def approx_top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artists holding at least one percent of attributed artworks, with their share."""
-    return analytics.frequent_artists(_silver(spark, tables_dir))
+    return analytics.frequent_artists(_silver(spark, tables_dir, ("artist_title",)))
 
 
 def sampled_gold_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Period split from a ten percent per-row sample of silver, scaled up; a preview for large collections."""
-    return analytics.sampled_gold_by_period(_silver(spark, tables_dir))
+    return analytics.sampled_gold_by_period(_silver(spark, tables_dir, ("historical_period",)))
 
 
 def silver_as_of_run(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -410,7 +417,7 @@ def silver_merge_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFra
 
 def artwork_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted artwork type, with its probability, for silver artworks that have none."""
-    return classifier.predict_missing_types(_silver(spark, tables_dir))
+    return classifier.predict_missing_types(_silver(spark, tables_dir, ("id", classifier.LABEL, *classifier.FEATURE_FIELDS)))
 
 
 # streams over the stored tables, run over everything available
@@ -438,9 +445,9 @@ def stream_snapshot_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive lines staged by a stream, then loaded into (a copy of) bronze in run order."""
+    """Archive lines staged by a stream, then loaded into bronze in run order."""
     wh, checkpoints = _stream_job(spark, "stream_bronze_load")
-    wh.adopt_bronze(_bronze(spark, tables_dir))
+    wh.adopt_bronze(table_path(tables_dir, BRONZE))
     out = f"{wh.root}/staged"
     run_available(continuous.start_staging(stream_table(spark, tables_dir, RECORD_ARCHIVE), out), f"{checkpoints}/staging")
     return continuous.load_staged(wh, out)

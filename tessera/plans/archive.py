@@ -11,8 +11,8 @@ from tessera.functions.json import present_id_text
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.schema import align_to_columns, discover_keys, key_occurrences, new_columns, stamp_lineage
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST, BronzeLoad, apply_load, batch_counts, flag_inserted, plan_load
-from tessera.plans.merge import upsert_newest
-from tessera.plans.silver import BRONZE_VIEW_COLUMNS, SILVER_COLUMNS, clean
+from tessera.plans.merge import add_versions, newest_versions
+from tessera.plans.silver import BRONZE_VIEW_COLUMNS, clean
 from tessera.plans.warehouse import Warehouse
 from tessera.sources.records import object_lines, parse_lines, quarantined_lines, with_lookup_id, with_present_id
 
@@ -212,26 +212,19 @@ def approx_distinct_ids_by_run(archive: DataFrame, rsd: float = 0.005) -> DataFr
     )
 
 
-def merge_candidates(bronze: DataFrame, archive: DataFrame, source_host: str = DEFAULT_SOURCE_HOST) -> DataFrame:
-    """Bronze rows plus every archived object line laid out like bronze, in the bronze view columns."""
+def archived_rows(archive: DataFrame, source_host: str = DEFAULT_SOURCE_HOST) -> DataFrame:
+    """Every archived object line laid out like bronze, in the bronze view columns."""
     objects = archive_objects(archive)
-    lineage = stamp_lineage(F.col("extracted_at"), source_host)
-    archived = align_to_columns(objects, list(BRONZE_VIEW_COLUMNS), lineage)
-    stored = bronze.select(*BRONZE_VIEW_COLUMNS).withColumn("_extracted_at", F.col("_extracted_at").cast("timestamp_ntz"))
-    return stored.unionByName(archived)
+    return align_to_columns(objects, list(BRONZE_VIEW_COLUMNS), stamp_lineage(F.col("extracted_at"), source_host))
 
 
 NEWEST_TABLE = "artworks_newest"
 
 
 def merge_archive_into_silver(warehouse: Warehouse, bronze: DataFrame, archive: DataFrame) -> DataFrame:
-    """Keep silver's newest row per id from bronze, merge the archived versions, and return silver.
-
-    Bronze seeds the newest-row table when it does not exist yet; the archived
-    lines, laid out like bronze, are then merged by id bucket.
-    """
+    """Keep the versions of bronze, add the archived ones, and return silver over the newest of each artwork."""
     if not warehouse.exists("silver", NEWEST_TABLE):
-        upsert_newest(warehouse, "silver", NEWEST_TABLE, bronze.select(*BRONZE_VIEW_COLUMNS))
-    empty = bronze.select(*BRONZE_VIEW_COLUMNS).limit(0)
-    upsert_newest(warehouse, "silver", NEWEST_TABLE, merge_candidates(empty, archive))
-    return clean(warehouse.table("silver", NEWEST_TABLE)).select(*SILVER_COLUMNS)
+        stored = bronze.select(*BRONZE_VIEW_COLUMNS)
+        add_versions(warehouse, "silver", NEWEST_TABLE, stored.withColumn("_extracted_at", F.col("_extracted_at").cast("timestamp_ntz")))
+    add_versions(warehouse, "silver", NEWEST_TABLE, archived_rows(archive))
+    return clean(newest_versions(warehouse, "silver", NEWEST_TABLE, BRONZE_VIEW_COLUMNS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import (
@@ -38,7 +38,7 @@ def by_type_parts(silver: DataFrame, *keys: str) -> DataFrame:
     """Additive per-type measures (rows, public-domain rows, colorfulness units and count).
 
     Parts of disjoint sets of artworks add up, so a summary can be kept from
-    parts computed separately, for example per id bucket.
+    parts computed separately, for example per batch.
     """
     return silver.groupBy(*keys, "artwork_type_title").agg(
         count_rows("total_artworks"),
@@ -47,13 +47,11 @@ def by_type_parts(silver: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def add_type_parts(parts: DataFrame) -> DataFrame:
-    """Sum parts per type, dropping types left without rows."""
-    return (
-        parts.groupBy("artwork_type_title")
-        .agg(*[F.sum(c).alias(c) for c in ("total_artworks", "total_public_domain", "c__units", "c__n")])
-        .where(F.col("total_artworks") > 0)
-    )
+def add_type_parts(parts: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """Sum parts per type, each multiplied by its sign."""
+    sign = F.lit(sign) if isinstance(sign, int) else sign
+    measures = ("total_artworks", "total_public_domain", "c__units", "c__n")
+    return parts.groupBy("artwork_type_title").agg(*[F.sum(F.col(c) * sign).alias(c) for c in measures])
 
 
 def finish_by_type(parts: DataFrame) -> DataFrame:

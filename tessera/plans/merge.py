@@ -1,48 +1,49 @@
-"""Merge newer versions into a table that keeps the newest row per artwork id.
+"""Keep the newest version of every artwork in a table that only grows.
 
-The table is partitioned by a hash bucket of the id. A merge reads only the
-buckets its rows fall in, keeps the newest row per id among the stored and
-incoming rows (an older version never replaces a newer one), writes those
-buckets as a new version and repoints their partitions. Its cost follows the
-incoming rows, not the table, and merging the same rows twice changes nothing.
+Arriving versions are appended, tagged with the batch they came in, and the
+newest one per artwork is picked when the table is read. So a merge writes in
+proportion to its own rows, and rows written again by a repeated batch change
+nothing. `compact` drops the versions that newer ones have replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_per_key
-from tessera.plans.silver import BRONZE_VIEW_COLUMNS
+from tessera.plans.silver import newest_per_id
 from tessera.plans.warehouse import Warehouse
 
-# Hash buckets of the newest-row table: a micro-batch rewrites only the buckets of its ids.
-ID_BUCKETS = 64
-
-
-def id_bucket(id_column: Column, buckets: int = ID_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(id_column), F.lit(buckets)).cast("int")
-
-
-def upsert_newest(
-    warehouse: Warehouse, layer: str, table: str, rows: DataFrame, buckets: int = ID_BUCKETS
-) -> tuple[DataFrame, list[int]]:
-    """Merge bronze-view rows into a table holding the newest row per id; older rows never win.
-
-    The table is partitioned by a hash bucket of the id. Only the buckets the
-    rows touch are read, merged and written as a new version; those partitions
-    are then repointed, so the cost follows the batch, not the table. Replaying
-    the same rows gives the same table, so a repeated batch is harmless.
-    """
-    rows = rows.where(F.col("id").isNotNull()).select(*BRONZE_VIEW_COLUMNS).withColumn("bucket", id_bucket(F.col("id"), buckets))
-    if not warehouse.exists(layer, table):
-        warehouse.create_partitioned(layer, table, rows.schema, "bucket")
-    touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
-    if not touched:
-        return warehouse.table(layer, table), []
-    current = warehouse.table(layer, table).where(F.col("bucket").isin(touched))
-    merged = latest_per_key(current.unionByName(rows), "id", [F.col("_extracted_at").desc()])
-    location = warehouse.new_location(layer, table)
-    merged.write.partitionBy("bucket").parquet(location)
-    warehouse.point_partitions(layer, table, "bucket", touched, location)
-    return warehouse.table(layer, table), touched
+BATCH = "batch"
+BEFORE_ALL_BATCHES = -1
+
+
+def add_versions(warehouse: Warehouse, layer: str, table: str, rows: DataFrame, batch: int = BEFORE_ALL_BATCHES) -> None:
+    """Append the newest of the given bronze rows per id; rows without an id are left out."""
+    tagged = newest_per_id(rows).withColumn(BATCH, F.lit(batch).cast("long"))
+    warehouse.append_table(tagged, layer, table)
+
+
+def newest_versions(warehouse: Warehouse, layer: str, table: str, columns: Sequence[str]) -> DataFrame:
+    """The newest version per id, with the given bronze columns; an older one that came later doesn't count."""
+    return newest_per_id(warehouse.table(layer, table).select(*columns))
+
+
+def versions_around(warehouse: Warehouse, layer: str, table: str, batch: int) -> DataFrame:
+    """The artworks of one batch as they stood before it (`side` -1) and after it (`side` 1)."""
+    versions = warehouse.table(layer, table).where(F.col(BATCH) <= batch)
+    touched = versions.where(F.col(BATCH) == batch).select("id").distinct()
+    known = versions.join(touched, "id", "left_semi")
+    sides = F.when(F.col(BATCH) < batch, F.array(F.lit(-1), F.lit(1))).otherwise(F.array(F.lit(1)))
+    placed = known.withColumn("side", F.explode(sides)).drop(BATCH)
+    return latest_per_key(placed, ["id", "side"], [F.col("_extracted_at").desc()])
+
+
+def compact(warehouse: Warehouse, layer: str, table: str) -> DataFrame:
+    """Replace the table by one that holds only the newest version per id. Run it while no stream writes."""
+    stored = warehouse.table(layer, table)
+    kept = newest_per_id(stored.drop(BATCH)).withColumn(BATCH, F.lit(BEFORE_ALL_BATCHES).cast("long"))
+    return warehouse.replace_table(kept, layer, table)

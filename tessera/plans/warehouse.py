@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 
 BRONZE_TABLE = "raw_artworks"
 BRONZE_VIEW = "bronze_artworks"
+# Bronze over files kept elsewhere: those files, and the rows appended since.
+STORED_ROWS = "raw_artworks_stored"
+NEW_ROWS = "raw_artworks_new"
 LINEAGE_COLUMNS = ("_extracted_at", "_source")
 
 
@@ -95,38 +98,16 @@ class Warehouse:
             columns = " (" + ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
         self.spark.sql(f"CREATE TABLE {name}{columns} USING parquet LOCATION {_sql_string(location)}")
 
-    def create_partitioned(self, layer: str, table: str, schema: T.StructType, column: str) -> None:
-        """Create an empty Parquet table partitioned by one column; partitions are added by point_partitions."""
-        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-        location = f"{self.root}/{layer}/{table}/base"
-        self.spark.sql(
-            f"CREATE TABLE {self.name(layer, table)} ({columns}) USING parquet "
-            f"PARTITIONED BY ({quote(column)}) LOCATION {_sql_string(location)}"
-        )
-
-    def new_location(self, layer: str, table: str) -> str:
-        """A fresh folder for a new version of (part of) a table."""
-        return self._new_location(layer, table)
-
-    def point_partitions(self, layer: str, table: str, column: str, values: Sequence[int], location: str) -> None:
-        """Point the given integer partitions at their folders under a completely written version.
+    def append_table(self, df: DataFrame, layer: str, table: str) -> None:
+        """Append rows to a table, which is created by the first ones.
 
-        Each existing partition switches in one catalog operation; partitions the
-        table lacks are all added in a single one. Untouched partitions keep their files.
+        The rows may come from another session, as those of a stream do, so the files known here are refreshed.
         """
-        name = self.name(layer, table)
-        existing = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        added = []
-        for value in values:
-            spec = f"{column}={int(value)}"
-            folder = _sql_string(f"{location}/{spec}")
-            if spec in existing:
-                self.spark.sql(f"ALTER TABLE {name} PARTITION ({quote(column)}={int(value)}) SET LOCATION {folder}")
-            else:
-                added.append(f"PARTITION ({quote(column)}={int(value)}) LOCATION {folder}")
-        if added:
-            self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(added))
-        self.spark.sql(f"REFRESH TABLE {name}")
+        if not self.exists(layer, table):
+            empty = df.sparkSession.createDataFrame([], df.schema)
+            self.replace_table(empty, layer, table)
+        df.write.insertInto(self.name(layer, table))
+        self.spark.catalog.refreshTable(self.name(layer, table))
 
     def create_view(self, layer: str, view: str, query_sql: str) -> DataFrame:
         """A named view: a stored query, evaluated on every read."""
@@ -147,43 +128,58 @@ class Warehouse:
     def bronze_columns(self) -> list[str]:
         return self.bronze().columns if self.bronze_exists() else []
 
-    def create_bronze(self, payload_keys: Sequence[str]) -> None:
-        """Create bronze: the payload keys as strings, then the two lineage columns."""
-        fields = [T.StructField(k, T.StringType()) for k in payload_keys]
-        fields += [
-            T.StructField("_extracted_at", T.TimestampNTZType()),
-            T.StructField("_source", T.StringType()),
-        ]
-        columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in fields)
-        location = f"{self.root}/bronze/{BRONZE_TABLE}"
+    def _appended_to(self) -> str:
+        """The table that takes new rows: bronze itself, or the one beside rows taken over from elsewhere."""
+        return NEW_ROWS if self.exists("bronze", NEW_ROWS) else BRONZE_TABLE
+
+    def _create_strings(self, table: str, fields: Sequence[tuple[str, str]]) -> None:
+        columns = ", ".join(f"{quote(name)} {kind}" for name, kind in fields)
+        location = f"{self.root}/bronze/{table}"
         self.spark.sql(
-            f"CREATE TABLE {self.bronze_name()} ({columns}) USING parquet LOCATION {_sql_string(location)}"
+            f"CREATE TABLE {self.name('bronze', table)} ({columns}) USING parquet LOCATION {_sql_string(location)}"
         )
 
+    def create_bronze(self, payload_keys: Sequence[str]) -> None:
+        """Create bronze: the payload keys as strings, then the two lineage columns."""
+        lineage = [("_extracted_at", "timestamp_ntz"), ("_source", "string")]
+        self._create_strings(BRONZE_TABLE, [*((key, "string") for key in payload_keys), *lineage])
+
     def add_bronze_columns(self, keys: Sequence[str]) -> None:
         """Append string columns to bronze; stored rows read NULL there. Nothing is rewritten."""
         if keys:
             columns = ", ".join(f"{quote(k)} string" for k in keys)
-            self.spark.sql(f"ALTER TABLE {self.bronze_name()} ADD COLUMNS ({columns})")
+            table = self._appended_to()
+            self.spark.sql(f"ALTER TABLE {self.name('bronze', table)} ADD COLUMNS ({columns})")
+            if table == NEW_ROWS:
+                self._show_both()
 
     def append_bronze(self, rows: DataFrame) -> None:
         """Append rows laid out in bronze's column order."""
-        rows.select(*[quote(c) for c in self.bronze_columns()]).write.insertInto(self.bronze_name())
+        rows.select(*[quote(c) for c in self.bronze_columns()]).write.insertInto(self.name("bronze", self._appended_to()))
 
-    def adopt_bronze(self, stored: DataFrame) -> DataFrame:
-        """Start bronze from existing rows, keeping their column order and types.
+    def adopt_bronze(self, location: str) -> DataFrame:
+        """Start bronze from the Parquet files of a table kept elsewhere, without copying or changing them.
 
-        Used to take over a bronze table kept elsewhere; the rows are copied once.
+        New rows go to a table beside them; bronze is a view over both, in the column order of the files.
         """
-        if self.bronze_exists():
-            self.spark.sql(f"DROP TABLE {self.bronze_name()}")
-        payload = [c for c in stored.columns if c not in LINEAGE_COLUMNS]
-        lineage_at = stored.columns.index("_extracted_at") if "_extracted_at" in stored.columns else len(stored.columns)
-        first, later = payload[:lineage_at], payload[lineage_at:]
-        self.create_bronze(first)
-        self.add_bronze_columns(later)
-        self.append_bronze(stored.withColumn("_extracted_at", stored["_extracted_at"].cast("timestamp_ntz")))
-        return self.bronze()
+        self.point_table("bronze", STORED_ROWS, location)
+        stored = self.table("bronze", STORED_ROWS)
+        self._create_strings(
+            NEW_ROWS, [(c, "timestamp_ntz" if c == "_extracted_at" else "string") for c in stored.columns]
+        )
+        return self._show_both()
+
+    def _show_both(self) -> DataFrame:
+        stored = set(self.table("bronze", STORED_ROWS).columns)
+        columns = self.table("bronze", NEW_ROWS).columns
+        old = [quote(c) if c in stored else f"CAST(NULL AS STRING) AS {quote(c)}" for c in columns]
+        old = ["CAST(_extracted_at AS TIMESTAMP_NTZ) AS _extracted_at" if c == "`_extracted_at`" else c for c in old]
+        return self.create_view(
+            "bronze",
+            BRONZE_TABLE,
+            f"SELECT {', '.join(old)} FROM {self.name('bronze', STORED_ROWS)} "
+            f"UNION ALL SELECT {', '.join(map(quote, columns))} FROM {self.name('bronze', NEW_ROWS)}",
+        )
 
     def attach_bronze(self, location: str) -> DataFrame:
         """Use existing Parquet files as the stored bronze table, without copying."""

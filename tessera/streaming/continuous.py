@@ -8,19 +8,18 @@ collected to the driver except, per micro-batch, the batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tessera.functions.json import present_id_text
-from tessera.operators.dedup import latest_per_key, with_column_once
-from tessera.plans.archive import ARCHIVE_COLUMNS, load_archive
-from tessera.plans.merge import ID_BUCKETS, id_bucket, upsert_newest
+from tessera.operators.dedup import with_column_once
+from tessera.plans.archive import ARCHIVE_COLUMNS, archived_rows, load_archive
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST
-from tessera.plans.gold import add_type_parts, by_type_parts, finish_by_type
-from tessera.plans.silver import BRONZE_VIEW_COLUMNS, SILVER_COLUMNS, clean
+from tessera.plans.gold import TYPE_INPUTS, add_type_parts, by_type_parts, finish_by_type
+from tessera.plans.merge import add_versions, newest_versions, versions_around
+from tessera.plans.silver import BRONZE_VIEW_COLUMNS, bronze_inputs, clean
 from tessera.plans.warehouse import Warehouse
-from tessera.operators.schema import align_to_columns, stamp_lineage
 from tessera.sources.pages import OK, parse_envelope, unnest_records
 from tessera.sources.records import object_lines, parse_lines
 
@@ -98,51 +97,40 @@ def load_staged(warehouse: Warehouse, out: str, source_host: str = DEFAULT_SOURC
 
 # newest version per id (silver upkeep and the by-type summary)
 
+VERSIONS = "artwork_versions"
+TYPE_CHANGES = "by_type_changes"
 
-def _candidates(lines: DataFrame, source_host: str) -> DataFrame:
-    objects = object_lines(lines.select(*ARCHIVE_COLUMNS))
-    lineage = stamp_lineage(F.col("extracted_at"), source_host)
-    return align_to_columns(objects, list(BRONZE_VIEW_COLUMNS), lineage)
 
-
-def start_silver_upkeep(
-    lines: DataFrame, warehouse: Warehouse, table: str = "artworks_newest", source_host: str = DEFAULT_SOURCE_HOST
-) -> DataStreamWriter:
-    """Keep the newest archived version per id as lines arrive."""
+def start_silver_upkeep(lines: DataFrame, warehouse: Warehouse, source_host: str = DEFAULT_SOURCE_HOST) -> DataStreamWriter:
+    """Add the archived versions of each artwork as their lines arrive."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_newest(warehouse, "silver", table, _candidates(batch, source_host))
+        add_versions(warehouse, "silver", VERSIONS, archived_rows(batch, source_host), batch_id)
 
     return lines.writeStream.foreachBatch(apply)
 
 
-def current_silver(warehouse: Warehouse, table: str = "artworks_newest") -> DataFrame:
+def current_silver(warehouse: Warehouse) -> DataFrame:
     """Silver rules applied to the newest version of each id."""
-    return clean(warehouse.table("silver", table)).select(*SILVER_COLUMNS)
+    return clean(newest_versions(warehouse, "silver", VERSIONS, BRONZE_VIEW_COLUMNS))
 
 
-def start_gold_by_type_upkeep(bronze_rows: DataFrame, warehouse: Warehouse, buckets: int = ID_BUCKETS) -> DataStreamWriter:
-    """Keep the newest bronze row per id and republish the by-type summary after each batch.
+def start_gold_by_type_upkeep(bronze_rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Add arriving bronze rows and republish the by-type summary after each batch.
 
-    Per-type parts are kept per id bucket. A batch recomputes the parts of the
-    buckets it touched from their newest rows (so a replayed batch changes
-    nothing), and the summary is finished from the parts, which hold one row
-    per (bucket, type) rather than one per artwork.
+    A batch adds what it changes in the measures of each type: its artworks as they stand after it,
+    less the same artworks before it. The summary is the sum of these changes, a few rows per batch.
+    A repeated batch writes the same changes again, and equal ones of a batch count once.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        newest, touched = upsert_newest(warehouse, "silver", "artworks_newest", batch.select(*BRONZE_VIEW_COLUMNS), buckets)
-        if touched:
-            cleaned = clean(newest.where(F.col("bucket").isin(touched)))
-            parts = by_type_parts(cleaned.withColumn("bucket", id_bucket(F.col("id"), buckets)), "bucket")
-            if not warehouse.exists("gold", "by_type_parts"):
-                warehouse.create_partitioned("gold", "by_type_parts", parts.schema, "bucket")
-            location = warehouse.new_location("gold", "by_type_parts")
-            parts.write.partitionBy("bucket").parquet(location)
-            warehouse.point_partitions("gold", "by_type_parts", "bucket", touched, location)
-        if warehouse.exists("gold", "by_type_parts"):
-            summary = finish_by_type(add_type_parts(warehouse.table("gold", "by_type_parts")))
-            warehouse.replace_table(summary, "gold", "gold_artworks_by_type")
+        add_versions(warehouse, "silver", VERSIONS, batch.select(*bronze_inputs(TYPE_INPUTS)), batch_id)
+        around = versions_around(warehouse, "silver", VERSIONS, batch_id)
+        parts = by_type_parts(clean(around, ("side", *TYPE_INPUTS)), "side")
+        changes = add_type_parts(parts, F.col("side")).withColumn("batch", F.lit(batch_id).cast("long"))
+        warehouse.append_table(changes, "gold", TYPE_CHANGES)
+        total = add_type_parts(warehouse.table("gold", TYPE_CHANGES).distinct())
+        warehouse.replace_table(finish_by_type(total.where(F.col("total_artworks") > 0)), "gold", "gold_artworks_by_type")
 
     return bronze_rows.writeStream.foreachBatch(apply)
 

@@ -158,15 +158,14 @@ def test_type_classifier(spark, sf001):
 
 
 def test_silver_merge_equals_one_pass_over_all_versions(spark, tables_dir):
-    from tessera.plans.archive import merge_candidates
-    from tessera.plans.silver import silver_artworks
+    from tessera.plans.archive import archived_rows
+    from tessera.plans.silver import BRONZE_VIEW_COLUMNS, silver_artworks
     from tessera.sources.tables import read_table
     from tests.helpers import assert_same_rows
 
     merged = jobs.silver_merge_from_snapshots(spark, tables_dir)
-    one_pass = silver_artworks(
-        merge_candidates(read_table(spark, tables_dir, "raw_artworks"), read_table(spark, tables_dir, "raw_records"))
-    )
+    stored = read_table(spark, tables_dir, "raw_artworks").select(*BRONZE_VIEW_COLUMNS)
+    one_pass = silver_artworks(stored.unionByName(archived_rows(read_table(spark, tables_dir, "raw_records"))))
     assert merged.columns == one_pass.columns
     assert_same_rows([tuple(r) for r in merged.collect()], [tuple(r) for r in one_pass.collect()])
 

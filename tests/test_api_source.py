@@ -80,7 +80,7 @@ def test_live_refresh_counts_match_logged_refresh(spark, sf001):
 
     folder = _page_folder(spark, sf001, failures={3: "500,200"})
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="tessera-live-"), prefix="live_")
-    wh.adopt_bronze(read_table(spark, sf001, "raw_artworks"))
+    wh.adopt_bronze(f"{sf001}/raw_artworks.parquet")
     live = dict(refresh_from_api(wh, f"file://{folder}", attempts=2, wait_seconds=0, min_wait=0, max_wait=0).collect())
     logged = dict(jobs.medallion_refresh(spark, sf001).collect())
     assert live == logged

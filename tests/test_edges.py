@@ -92,24 +92,6 @@ def test_nested_values_and_lineage_in_bronze(spark):
     assert wh.bronze().select(F.col("_extracted_at")).schema.fields[0].dataType.simpleString() == "timestamp_ntz"
 
 
-def test_repointing_switches_existing_partitions_and_adds_new_ones(spark):
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tessera-edge-"), prefix="edge_parts_")
-    schema = "id string, version int, bucket int"
-    first = spark.createDataFrame([("a", 1, 0), ("b", 1, 1)], schema)
-    wh.create_partitioned("silver", "newest", first.schema, "bucket")
-
-    def write(rows, buckets):
-        location = wh.new_location("silver", "newest")
-        spark.createDataFrame(rows, schema).write.partitionBy("bucket").parquet(location)
-        wh.point_partitions("silver", "newest", "bucket", buckets, location)
-
-    write([("a", 1, 0), ("b", 1, 1)], [0, 1])
-    # bucket 1 exists and is switched, bucket 2 is new, bucket 0 is untouched
-    write([("b", 2, 1), ("c", 2, 2)], [1, 2])
-    got = sorted(tuple(r) for r in wh.table("silver", "newest").select("id", "version", "bucket").collect())
-    assert got == [("a", 1, 0), ("b", 2, 1), ("c", 2, 2)]
-
-
 def test_empty_fetch_log_loads_nothing(spark, sf001):
     from tessera import jobs
     from tessera.plans import extract
@@ -120,13 +102,50 @@ def test_empty_fetch_log_loads_nothing(spark, sf001):
     assert not warehouse.bronze_exists()
 
 
-def test_merging_rows_without_ids_changes_nothing(spark, sf001):
+def test_versions_without_ids_are_left_out_and_repeats_change_nothing(spark, sf001):
+    from tessera import jobs
+    from tessera.plans import merge
+    from tessera.plans.silver import BRONZE_VIEW_COLUMNS
+
+    warehouse = jobs._warehouse(spark, "artwork_versions")
+    rows = jobs._bronze(spark, sf001).select(*BRONZE_VIEW_COLUMNS)
+    merge.add_versions(warehouse, "silver", "versions", rows.where("id IS NULL"))
+    assert warehouse.table("silver", "versions").count() == 0
+    for _ in range(2):
+        merge.add_versions(warehouse, "silver", "versions", rows)
+    artworks = rows.where("id IS NOT NULL").select("id").distinct().count()
+    assert merge.newest_versions(warehouse, "silver", "versions", BRONZE_VIEW_COLUMNS).count() == artworks
+    assert merge.compact(warehouse, "silver", "versions").count() == artworks
+
+
+def test_the_type_summary_follows_changes_late_versions_and_repeated_batches(spark):
     from tessera import jobs
-    from tessera.plans.merge import upsert_newest
+    from tessera.streaming import continuous
+
+    class Stream:
+        """Hands the batch function to the test."""
 
-    warehouse = jobs._warehouse(spark, "merge_without_ids")
-    table, touched = upsert_newest(warehouse, "silver", "newest", jobs._bronze(spark, sf001).where("id IS NULL"))
-    assert touched == [] and table.count() == 0
+        writeStream = property(lambda self: self)
+
+        def foreachBatch(self, apply):
+            return apply
+
+    warehouse = jobs._warehouse(spark, "type_summary")
+    apply = continuous.start_gold_by_type_upkeep(Stream(), warehouse)
+    schema = "id string, artwork_type_title string, is_public_domain string, colorfulness string, _extracted_at timestamp_ntz"
+    day = [datetime(2024, 1, d) for d in range(1, 5)]
+    batches = [
+        [("1", "Print", "True", "2", day[1]), ("2", "Print", "", "4", day[1]), (None, "Print", "", "", day[1])],
+        [(None, "Vase", "", "", day[1])],
+        [("1", "Vase", "True", "3", day[2]), ("2", "Vase", "", "", day[0])],
+    ]
+    seen = []
+    for number, rows in enumerate(batches):
+        for _ in range(2):
+            apply(spark.createDataFrame(rows, schema), number)
+        table = continuous.published_gold_by_type(warehouse)
+        seen.append(sorted((r.artwork_type, r.total_artworks, r.total_public_domain, r.avg_colorfulness) for r in table.collect()))
+    assert seen == [[("Print", 2, 1, 3.0)], [("Print", 2, 1, 3.0)], [("Print", 1, 0, 4.0), ("Vase", 1, 1, 3.0)]]
 
 
 def test_keys_that_differ_by_case_are_two_columns(spark):

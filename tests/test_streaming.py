@@ -45,8 +45,7 @@ def test_stream_bronze_load_equals_ordered_batch_load(spark, tables_dir):
 
 def test_stream_silver_equals_silver_over_all_versions(spark, tables_dir):
     streamed = jobs.stream_silver_latest(spark, tables_dir)
-    empty = read_table(spark, tables_dir, "raw_artworks").limit(0)
-    expected = silver_artworks(archive.merge_candidates(empty, read_table(spark, tables_dir, "raw_records")))
+    expected = silver_artworks(archive.archived_rows(read_table(spark, tables_dir, "raw_records")))
     assert streamed.columns == expected.columns
     assert_same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in expected.collect()])
 
@@ -76,7 +75,7 @@ def test_streams_survive_restarts_and_late_runs(spark, sf001):
     schema = read_table(spark, sf001, "raw_records").schema
     source = f"{root}/source"
     wh = Warehouse(spark, f"{root}/wh", prefix="restart_")
-    wh.adopt_bronze(read_table(spark, sf001, "raw_artworks"))
+    wh.adopt_bronze(f"{sf001}/raw_artworks.parquet")
     os.makedirs(source)
     for i, path in enumerate(paths):
         # a new file lands in the source folder, then the queries run and stop again
@@ -109,8 +108,7 @@ def test_upkeep_streams_survive_restarts(spark, sf001):
         stream = stream_files(spark, source, schema, pattern="*.parquet")
         run_available(continuous.start_silver_upkeep(stream, wh), f"{root}/cp/silver")
     streamed = continuous.current_silver(wh)
-    empty = read_table(spark, sf001, "raw_artworks").limit(0)
-    expected = silver_artworks(archive.merge_candidates(empty, read_table(spark, sf001, "raw_records")))
+    expected = silver_artworks(archive.archived_rows(read_table(spark, sf001, "raw_records")))
     assert_same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in expected.collect()])
 
     bronze = read_table(spark, sf001, "raw_artworks")
