@@ -34,20 +34,6 @@ def parse_object(text: Column) -> Column:
     return as_object(parse_json_text(text))
 
 
-def line_problem(text: Column) -> Column:
-    """'not_json', 'not_object', or NULL for a valid JSON object line."""
-    v = parse_json_text(text)
-    return (
-        F.when(v.isNull(), F.lit("not_json"))
-        .when(as_object(v).isNull(), F.lit("not_object"))
-    )
-
-
-def is_json_null(v: Column) -> Column:
-    """True for a present JSON null value."""
-    return F.is_variant_null(v)
-
-
 def value_text(v: Column) -> Column:
     """Bronze text of one JSON value (a variant, NULL when the key is absent).
 
@@ -80,11 +66,15 @@ def present_id_text(obj: Column, key: str = "id") -> Column:
     return F.when(v.isNotNull() & ~F.is_variant_null(v), value_text(v))
 
 
-def json_text(v: Column) -> Column:
-    """Compact JSON text of a variant; NULL stays NULL, a JSON null gives 'null'."""
-    return F.to_json(v)
+# Finds the next number that is written without an exponent, past strings, other numbers and long integers.
+_PLAIN_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?:\.\d++)?[eE][+-]?\d++|-?\d{16,}+)*+)(-?\d++(?:\.\d++)?)'
+)
 
 
-def variant_type(v: Column) -> Column:
-    """JSON type name of a variant value: STRING, BOOLEAN, OBJECT<...>, ARRAY<...>, VOID, numbers."""
-    return F.schema_of_variant(v)
+def same_value_text(text: Column) -> Column:
+    """One text for all JSON texts of equal value: keys sorted, numbers by value; NULL when it isn't JSON.
+
+    Numbers are compared as doubles, but integers of 16 and more digits by all their digits.
+    """
+    return F.to_json(parse_json_text(F.regexp_replace(text, _PLAIN_NUMBER, "$1$2e0")))

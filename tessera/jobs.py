@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.runs import ntz_literal, parse_run_id
 from tessera.operators import quality
 from tessera.operators.aggregates import largest_first
 from tessera.plans import analytics, archive, classifier, extract, fetch, gold, listing, profiling, silver, transform
@@ -186,6 +187,13 @@ def withdrawn_artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing.withdrawn_artworks(responses, _bronze(spark, tables_dir))
 
 
+def fetch_archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the records received from the source beside the archived lines: lost pages, missing and surplus ones."""
+    ensure_checkpoint_dir(spark)
+    responses = read_for_parsing(spark, tables_dir, "source_responses")
+    return listing.archive_audit(responses, read_table(spark, tables_dir, "source_archive"))
+
+
 def paged_extract(spark: SparkSession, tables_dir: str, run_id: str | None = None, max_pages: int = 0) -> DataFrame:
     """Records of one run (default the newest) read page by page until the last page."""
     log = _fetch_log(spark, tables_dir)
@@ -389,6 +397,25 @@ def record_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.record_change_history(_archive(spark, tables_dir))
 
 
+def artwork_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every archived state of each artwork with the period in which it held."""
+    return archive.version_history(_archive(spark, tables_dir))
+
+
+def archive_replay_after_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What loading the whole archive a second time inserts, per batch; the newest run's pages are part of it."""
+    wh = _warehouse(spark, "archive_replay")
+    wh.adopt_bronze(table_path(tables_dir, BRONZE))
+    lines = _archive(spark, tables_dir).select(*archive.ARCHIVE_COLUMNS)
+    log = _fetch_log(spark, tables_dir)
+    run = extract.newest_run_id(log)
+    if run is not None:
+        snapshot = extract.archive_run(log, f"{wh.root}/snapshots", run)
+        instant = ntz_literal(parse_run_id(run)).alias("extracted_at")
+        lines = lines.unionByName(snapshot.select("run_id", instant, "pos", "record"))
+    return archive.replay_counts(wh, lines)
+
+
 def schema_drift_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last run carrying each record key, and how many runs do."""
     return archive.schema_drift(_archive(spark, tables_dir))

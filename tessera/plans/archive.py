@@ -6,12 +6,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.json import present_id_text
+from tessera.functions.json import present_id_text, same_value_text
 
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.schema import align_to_columns, discover_keys, key_occurrences, new_columns, stamp_lineage
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST, BronzeLoad, apply_load, batch_counts, flag_inserted, plan_load
-from tessera.plans.merge import add_versions, newest_versions
+from tessera.plans.merge import add_versions, newest_stored
 from tessera.plans.silver import BRONZE_VIEW_COLUMNS, clean
 from tessera.plans.warehouse import Warehouse
 from tessera.sources.records import object_lines, parse_lines, quarantined_lines, with_lookup_id, with_present_id
@@ -122,11 +122,11 @@ def align_archive(archive: DataFrame, stored_columns: list[str], source_host: st
     return align_to_columns(objects, columns, lineage)
 
 
-def versions_per_run(archive: DataFrame) -> DataFrame:
-    """Each id's version in each run: its line there with the largest position."""
+def versions_per_run(archive: DataFrame, *columns: str) -> DataFrame:
+    """Each id's version in each run, its line there with the largest position, and further columns of it."""
     lines = with_present_id(archive_objects(archive)).where(F.col("id").isNotNull())
     return latest_per_key(
-        lines.select("id", "run_id", "extracted_at", "pos", "obj"), ["id", "run_id"], [F.col("pos").desc()], tie_breakers=[]
+        lines.select("id", "run_id", "extracted_at", "pos", "obj", *columns), ["id", "run_id"], [F.col("pos").desc()], tie_breakers=[]
     )
 
 
@@ -143,10 +143,37 @@ def record_change_history(archive: DataFrame) -> DataFrame:
     per_key = paired.select("id", "run_id", "old", "obj", F.explode(keys).alias("key"))
     old_value = F.to_json(F.col("old")[F.col("key")])
     new_value = F.to_json(F.col("obj")[F.col("key")])
-    changed = ~old_value.eqNullSafe(new_value)
+    changed = ~same_value_text(old_value).eqNullSafe(same_value_text(new_value))
     return per_key.where(changed).select("id", "run_id", "key", old_value.alias("old_value"), new_value.alias("new_value"))
 
 
+def version_history(archive: DataFrame) -> DataFrame:
+    """Every state of each artwork with the period in which it held: id, valid_from, valid_to, runs, record.
+
+    Successive versions that are equal but for the id form one state. States are compared by digest,
+    so that records aren't carried along; a window partition holds at most one row per run.
+    """
+    versions = versions_per_run(archive, "record")
+    payload = F.to_json(F.map_filter("obj", lambda key, _: key != "id"))
+    versions = versions.select("id", "extracted_at", "record", F.md5(same_value_text(payload)).alias("state"))
+    in_time = Window.partitionBy("id").orderBy("extracted_at")
+    numbered = versions.select(
+        "*",
+        F.row_number().over(in_time).alias("nth"),
+        F.count(F.lit(1)).over(Window.partitionBy("id")).alias("versions"),
+        F.lag("state").over(in_time).alias("before"),
+    )
+    starts = numbered.where(F.col("before").isNull() | (F.col("before") != F.col("state")))
+    next_start = F.coalesce(F.lead("nth").over(in_time), F.col("versions") + 1)
+    return starts.select(
+        "id",
+        F.col("extracted_at").cast("timestamp_ntz").alias("valid_from"),
+        F.lead(F.col("extracted_at").cast("timestamp_ntz")).over(in_time).alias("valid_to"),
+        (next_start - F.col("nth")).cast("long").alias("runs"),
+        "record",
+    )
+
+
 def schema_drift(archive: DataFrame) -> DataFrame:
     """Per top-level key: the first and last run carrying it and how many runs do."""
     present = (
@@ -166,10 +193,10 @@ def schema_drift(archive: DataFrame) -> DataFrame:
 def in_batch_duplicates(archive: DataFrame) -> DataFrame:
     """Ids sent on more than one line of a run, with how many distinct versions those lines hold."""
     lines = with_present_id(archive_objects(archive)).where(F.col("id").isNotNull())
-    canonical = F.to_json(F.try_parse_json(F.col("record")))
+    version = F.md5(same_value_text(F.col("record")))
     return (
         lines.groupBy("run_id", "id")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(canonical).alias("distinct_versions"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct(version).alias("distinct_versions"))
         .where(F.col("lines") > 1)
     )
 
@@ -227,4 +254,25 @@ def merge_archive_into_silver(warehouse: Warehouse, bronze: DataFrame, archive:
         stored = bronze.select(*BRONZE_VIEW_COLUMNS)
         add_versions(warehouse, "silver", NEWEST_TABLE, stored.withColumn("_extracted_at", F.col("_extracted_at").cast("timestamp_ntz")))
     add_versions(warehouse, "silver", NEWEST_TABLE, archived_rows(archive))
-    return clean(newest_versions(warehouse, "silver", NEWEST_TABLE, BRONZE_VIEW_COLUMNS))
+    return clean(newest_stored(warehouse, "silver", NEWEST_TABLE, BRONZE_VIEW_COLUMNS))
+
+
+def replay_counts(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
+    """Load every batch of the archive, then load all of it again: what the second load inserts, per batch.
+
+    Only records whose id is null are expected to go in again.
+    """
+    load_archive(warehouse, archive)
+    before = warehouse.bronze().count() if warehouse.bronze_exists() else 0
+    lines = load_archive(warehouse, archive).lines
+    with_id = lines.where(F.col("inserted") & (~F.is_variant_null(F.col("obj")["id"]) | F.col("obj")["id"].isNull()))
+    reloaded = with_id.groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted_with_id"))
+    # a batch without objects has lines but no loaded ones
+    batches = archive.groupBy("run_id").agg(F.min("extracted_at").alias("extracted_at"))
+    counts = lines.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("received"), F.count_if("inserted").cast("long").alias("inserted")
+    )
+    filled = batches.join(counts, "run_id", "left").join(reloaded, "run_id", "left").na.fill(0)
+    running = Window.orderBy("extracted_at", "run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = (F.lit(before) + F.sum("inserted").over(running)).cast("long").alias("total_rows")
+    return filled.select("run_id", "received", "inserted", "inserted_with_id", total)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.json import parse_json_text
 from tessera.functions.runs import ntz_literal, parse_run_id
+from tessera.operators.dedup import with_column_once
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST, apply_load, plan_load
 from tessera.plans.transform import build_gold, build_silver, evaluate_checks
 from tessera.plans.warehouse import Warehouse
@@ -74,11 +75,10 @@ def snapshot_folder(root: str, run_id: str) -> str:
 def write_snapshot(positioned: DataFrame, root: str, run_id: str) -> str:
     """Write one run's batch as UTF-8 JSON lines {"pos": n, "record": {...}}; fails if the run exists.
 
-    The record is embedded as it is (a text that is not JSON becomes a JSON
-    string). An empty batch still creates the run's folder.
+    A text that is not JSON is kept as a JSON string. An empty batch still creates the run's folder.
     """
     folder = snapshot_folder(root, run_id)
-    listed = F.to_json(F.array(F.col("record")))
+    listed = F.to_json(F.array("record"))
     as_string = F.substring(listed, F.lit(2), F.length(listed) - 2)
     embedded = F.when(parse_json_text(F.col("record")).isNotNull(), F.col("record")).otherwise(as_string)
     lines = positioned.select(
@@ -92,11 +92,12 @@ def read_snapshots(spark: SparkSession, root: str, run_id: str | None = None) ->
     """Archived lines read back: run_id (from the folder name), pos and record text."""
     path = snapshot_folder(root, run_id) if run_id else f"{root.rstrip('/')}/*"
     raw = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
-    parsed = raw.select(
+    parsed = with_column_once(raw, "line", F.parse_json("value"))
+    return parsed.select(
         F.regexp_extract("file", r"/([^/]+)/[^/]+$", 1).alias("run_id"),
-        F.json_tuple("value", "pos", "record").alias("pos", "record"),
+        F.variant_get("line", "$.pos", "long").alias("pos"),
+        F.to_json(F.variant_get("line", "$.record", "variant")).alias("record"),
     )
-    return parsed.select("run_id", F.col("pos").cast("long").alias("pos"), "record")
 
 
 def archive_batch(records: DataFrame, root: str, run_id: str) -> DataFrame:

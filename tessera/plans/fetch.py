@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.json import as_object, parse_json_text, parse_object, present_id_text
+from tessera.functions.json import as_object, parse_json_text, present_id_text, same_value_text
 from tessera.operators.dedup import latest_per_key, with_column_once
 from tessera.sources.pages import (
     OK,
@@ -171,10 +171,10 @@ def refetch_changes(fetch_log: DataFrame) -> DataFrame:
     elements = sides.select(
         "run_id", "page", "side", F.posexplode(F.col("envelope")["data"]).alias("pos", "element")
     )
-    elements = with_column_once(elements, "obj", parse_object(F.col("element")))
+    elements = with_column_once(elements, "obj", as_object(F.col("element")))
     elements = elements.withColumn("id", present_id_text(F.col("obj"))).where(F.col("id").isNotNull())
     elements = latest_per_key(elements, ["run_id", "page", "side", "id"], [F.col("pos").desc()], tie_breakers=[])
-    elements = elements.select("run_id", "page", "side", "id", F.to_json(F.try_parse_json("element")).alias("json"))
+    elements = elements.select("run_id", "page", "side", "id", same_value_text(F.to_json("element")).alias("json"))
     first = elements.where(F.col("side") == "first").select("run_id", "page", "id", F.col("json").alias("old"))
     last = elements.where(F.col("side") == "last").select("run_id", "page", "id", F.col("json").alias("new"))
     both = first.join(last, ["run_id", "page", "id"], "full_outer")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.json import parse_object
+from tessera.functions.json import parse_object, same_value_text
 from tessera.operators.dedup import latest_per_key, with_column_once
 from tessera.sources.pages import OK, has_next, parse_envelope, unnest_records
 from tessera.sources.records import object_lines, with_present_id
@@ -50,3 +50,34 @@ def withdrawn_artworks(responses: DataFrame, bronze: DataFrame) -> DataFrame:
     known = bronze.select("id").where(F.col("id").isNotNull()).distinct().withColumn("stored", F.lit(True))
     gone = last.where(F.col("last_run_id") < F.lit(newest))
     return gone.join(known, "id", "left").select("id", "last_run_id", F.coalesce("stored", F.lit(False)).alias("stored"))
+
+
+def archive_audit(responses: DataFrame, archive: DataFrame) -> DataFrame:
+    """What each completed run received beside what its archive holds: run_id, received, archived, matched,
+    missing, surplus and lost_pages (pages none of whose records were archived).
+
+    Records and lines of equal value pair up one to one. Both sides are counted per digest of their
+    value before they meet, so a record repeated many times is one row.
+    """
+    digest = F.md5(same_value_text(F.col("record"))).alias("digest")
+    received = (
+        unnest_records(completed_run_pages(responses)).groupBy("run_id", "page", digest).agg(F.count(F.lit(1)).alias("n"))
+    ).checkpoint()
+    archived = archive.groupBy("run_id", digest).agg(F.count(F.lit(1)).alias("lines")).checkpoint()
+    records = received.groupBy("run_id", "digest").agg(F.sum("n").alias("records"))
+    # unreadable lines have no digest and pair with nothing
+    pairs = records.join(archived, ["run_id", "digest"], "full").na.fill(0, ["records", "lines"])
+    runs = pairs.groupBy("run_id").agg(
+        F.sum("records").alias("received"), F.sum("lines").alias("archived"), F.sum(F.least("records", "lines")).alias("matched")
+    )
+    found = received.join(archived, ["run_id", "digest"], "left").groupBy("run_id", "page").agg(F.count("lines").alias("found"))
+    lost = found.groupBy("run_id").agg(F.count_if(F.col("found") == 0).cast("long").alias("lost_pages"))
+    return runs.join(lost, "run_id", "left").select(
+        "run_id",
+        "received",
+        "archived",
+        "matched",
+        (F.col("received") - F.col("matched")).alias("missing"),
+        (F.col("archived") - F.col("matched")).alias("surplus"),
+        F.coalesce("lost_pages", F.lit(0).cast("long")).alias("lost_pages"),
+    )

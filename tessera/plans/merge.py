@@ -27,7 +27,7 @@ def add_versions(warehouse: Warehouse, layer: str, table: str, rows: DataFrame,
     warehouse.append_table(tagged, layer, table)
 
 
-def newest_versions(warehouse: Warehouse, layer: str, table: str, columns: Sequence[str]) -> DataFrame:
+def newest_stored(warehouse: Warehouse, layer: str, table: str, columns: Sequence[str]) -> DataFrame:
     """The newest version per id, with the given bronze columns; an older one that came later doesn't count."""
     return newest_per_id(warehouse.table(layer, table).select(*columns))
 

@@ -2,7 +2,7 @@
 
 A 200 response's body is a JSON envelope: the record list in `data` and paging
 details in `pagination` (total_pages, limit, current_page, next_url). Each
-element of `data` is read as its JSON text, keys in their original order.
+element of `data` is read as its JSON text.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from tessera.operators.dedup import latest_per_key, with_column_once
 
 # Fixed schema the envelopes are read with.
 ENVELOPE_SCHEMA = (
-    "struct<data: array<string>, pagination: struct<total: bigint, limit: bigint, offset: bigint, "
+    "struct<data: array<variant>, pagination: struct<total: bigint, limit: bigint, offset: bigint, "
     "total_pages: bigint, current_page: bigint, next_url: string>>"
 )
 FETCH_LOG_COLUMNS = ("run_id", "page", "requested_at", "status", "body")
@@ -72,13 +72,12 @@ def unnest_records(
 ) -> DataFrame:
     """One row per element of each envelope's data: pos (0-based) and record as JSON text.
 
-    Objects and arrays keep their text (compact, keys in original order); a
-    JSON null element gives 'null'. A bare string element comes back without
-    its quotes, as the JSON reader hands out string values. With `keep_empty`, an
-    envelope without elements gives one row whose pos and record are NULL.
+    The text is compact, with sorted keys; a bare string keeps its quotes and a
+    JSON null gives 'null'. With `keep_empty`, an envelope without elements gives
+    one row whose pos and record are NULL.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    record = F.when(F.col("pos").isNotNull(), F.coalesce(F.col("element"), F.lit("null")))
+    record = F.when(F.col("pos").isNotNull(), F.coalesce(F.to_json("element"), F.lit("null")))
     return pages.select(*keep, explode(F.col("envelope")["data"]).alias("pos", "element")).select(
         *keep, "pos", record.alias("record")
     )

@@ -20,28 +20,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the session's default parallelism before CPU-heavy work.
-
-    A large table already splits into many scan tasks and is returned as is;
-    a table stored in few row groups would otherwise be parsed by a handful
-    of tasks while the other cores idle.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without direct access to the cluster (Spark Connect) keep the scan's own split
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_for_parsing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON texts (the fetch log or the record archive) spread for parsing.
+    """Read a table of JSON texts (the fetch log or the record archive).
 
     The session is set to read objects with a repeated key, whose last value counts.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return spread(read_table(spark, tables_dir, name))
+    return read_table(spark, tables_dir, name)

@@ -17,7 +17,7 @@ from tessera.operators.dedup import with_column_once
 from tessera.plans.archive import ARCHIVE_COLUMNS, archived_rows, load_archive
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST
 from tessera.plans.gold import TYPE_INPUTS, add_type_parts, by_type_parts, finish_by_type
-from tessera.plans.merge import add_versions, newest_versions, versions_around
+from tessera.plans.merge import add_versions, newest_stored, versions_around
 from tessera.plans.silver import BRONZE_VIEW_COLUMNS, bronze_inputs, clean
 from tessera.plans.warehouse import Warehouse
 from tessera.sources.pages import OK, parse_envelope, unnest_records
@@ -112,7 +112,7 @@ def start_silver_upkeep(lines: DataFrame, warehouse: Warehouse, source_host: str
 
 def current_silver(warehouse: Warehouse) -> DataFrame:
     """Silver rules applied to the newest version of each id."""
-    return clean(newest_versions(warehouse, "silver", VERSIONS, BRONZE_VIEW_COLUMNS))
+    return clean(newest_stored(warehouse, "silver", VERSIONS, BRONZE_VIEW_COLUMNS))
 
 
 def start_gold_by_type_upkeep(bronze_rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

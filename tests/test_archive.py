@@ -4,8 +4,9 @@ from collections import Counter
 
 from tessera import jobs
 from tessera.plans import archive_sql
+from tessera.sources.tables import read_table
 
-from tests.brute import norm_cell, read_rows, sequential_load
+from tests.brute import norm_cell, parse_object, read_rows, sequential_load
 from tests.helpers import assert_matches_sql, assert_same_rows
 
 
@@ -92,3 +93,63 @@ def test_align_records(spark, sf001):
             row["_extracted_at"], row["_source"] = ts, "collection.example.org"
             expected.append(row)
     assert _rows_as(df, df.columns) == _expected_as(expected, df.columns)
+
+
+def test_version_history_matches_a_plain_walk(spark, tables_dir):
+    import json
+
+    from tests.helpers import canonical_json
+
+    newest = {}
+    for row in read_table(spark, tables_dir, "raw_records").collect():
+        obj = parse_object(row.record)
+        if obj is not None and obj.get("id") is not None:
+            key = (str(obj["id"]), row.extracted_at)
+            if key not in newest or newest[key][0] < row.pos:
+                newest[key] = (row.pos, obj)
+    want = {}
+    for (id_, at), (_, obj) in sorted(newest.items()):
+        # as text, since True equals 1 in Python but not in JSON
+        state = repr(canonical_json(json.dumps({k: v for k, v in obj.items() if k != "id"})))
+        states = want.setdefault(id_, [])
+        if states and states[-1][1] == state:
+            states[-1][2] += 1
+        else:
+            states.append([at, state, 1])
+    found = {}
+    for row in jobs.artwork_version_history(spark, tables_dir).orderBy("id", "valid_from").collect():
+        record = {k: v for k, v in parse_object(row.record).items() if k != "id"}
+        found.setdefault(row.id, []).append([row.valid_from, repr(canonical_json(json.dumps(record))), row.runs, row.valid_to])
+    ends = {id_: [s[0] for s in states[1:]] + [None] for id_, states in want.items()}
+    assert found == {id_: [[*s, end] for s, end in zip(states, ends[id_])] for id_, states in want.items()}
+
+
+def test_a_state_that_returns_is_a_new_state(spark):
+    from datetime import datetime
+
+    from tessera.plans.archive import version_history
+
+    records = ['{"id": 1, "a": 1}', '{"id": "1", "a": 1.0}', '{"id": 1, "a": null}', '{"id": 1}', '{"id": 1, "a": 1}']
+    rows = [(str(i), datetime(2024, 1, i + 1), 0, record) for i, record in enumerate(records)]
+    lines = spark.createDataFrame(rows, "run_id string, extracted_at timestamp_ntz, pos long, record string")
+    found = sorted((r.valid_from.day, r.valid_to and r.valid_to.day, r.runs) for r in version_history(lines).collect())
+    assert found == [(1, 3, 2), (3, 4, 1), (4, 5, 1), (5, None, 1)]
+
+
+def test_a_second_load_inserts_only_records_with_a_null_id(spark, tables_dir):
+    nulls, received = {}, {}
+    for row in read_table(spark, tables_dir, "raw_records").select("run_id", "record").collect():
+        obj = parse_object(row.record)
+        received[row.run_id] = received.get(row.run_id, 0) + (obj is not None)
+        nulls[row.run_id] = nulls.get(row.run_id, 0) + (obj is not None and "id" in obj and obj["id"] is None)
+    pages = jobs.paged_extract(spark, tables_dir).collect()
+    for row in pages:
+        obj = parse_object(row.record)
+        received[row.run_id] = received.get(row.run_id, 0) + (obj is not None)
+        nulls[row.run_id] = nulls.get(row.run_id, 0) + (obj is not None and "id" in obj and obj["id"] is None)
+    found = jobs.archive_replay_after_refresh(spark, tables_dir).orderBy("run_id").collect()
+    assert {r.run_id: (r.received, r.inserted, r.inserted_with_id) for r in found} == {
+        run: (received[run], nulls[run], 0) for run in received
+    }
+    totals = [r.total_rows for r in found]
+    assert totals[-1] - totals[0] == sum(r.inserted for r in found[1:])

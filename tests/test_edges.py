@@ -38,6 +38,13 @@ def test_walk_continues_past_a_page_without_data_and_stops_after_the_last(spark)
     assert capped == [1, 1]
 
 
+def test_bare_strings_keep_their_quotes(spark):
+    body = '{"data": ["id", "12", 12, null, {"b": 1}]}'
+    log = spark.createDataFrame([("r", 1, datetime(2024, 1, 1), 200, body)], LOG_SCHEMA)
+    got = [r.record for r in extract_records(log, "r").orderBy("pos").collect()]
+    assert got == ['"id"', '"12"', "12", "null", '{"b":1}']
+
+
 def _lines(spark, run_id, at, records):
     return spark.createDataFrame(
         [(run_id, at, i, r) for i, r in enumerate(records)], "run_id string, extracted_at timestamp_ntz, pos long, record string"
@@ -114,7 +121,7 @@ def test_versions_without_ids_are_left_out_and_repeats_change_nothing(spark, sf0
     for _ in range(2):
         merge.add_versions(warehouse, "silver", "versions", rows)
     artworks = rows.where("id IS NOT NULL").select("id").distinct().count()
-    assert merge.newest_versions(warehouse, "silver", "versions", BRONZE_VIEW_COLUMNS).count() == artworks
+    assert merge.newest_stored(warehouse, "silver", "versions", BRONZE_VIEW_COLUMNS).count() == artworks
     assert merge.compact(warehouse, "silver", "versions").count() == artworks
 
 

@@ -9,7 +9,8 @@ from tessera.functions.numbers import parse_flag, parse_measure, parse_year, sha
 from tessera.functions.periods import bucket_period, decade
 from tessera.functions.runs import format_run_id, run_id_of
 from tessera.functions.text import blank_to_null, sanitize_text
-from tessera.functions.json import id_text, parse_object, value_text, line_problem
+from tessera.functions.json import id_text, parse_object, same_value_text, value_text
+from tessera.sources.records import parse_lines
 from tessera.operators.aggregates import with_share_of_total
 from tessera.operators.schema import union_batches
 
@@ -86,10 +87,27 @@ def test_json_values_keep_their_types(spark):
 def test_line_problems(spark):
     # made-up broken lines for the test
     lines = ['{"id": 1}', "{}", "[]", "null", '"id"', '{"id": 1, "ti', '{"a": 1} x', "", "12"]
-    got = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "r string").select(line_problem(F.col("r"))).collect()]
+    rows = parse_lines(spark.createDataFrame([(x,) for x in lines], "r string"), "r").collect()
+    got = [row.problem for row in rows]
     assert got == [None, None, "not_object", "not_object", "not_object", "not_json", "not_json", "not_json", "not_object"]
 
 
+def test_texts_of_equal_value_agree(spark):
+    from pyspark.sql import functions as F
+
+    equal = [
+        ('{"b": 20, "a": [1, "2 \\" 3"]}', '{"a":[1.0,"2 \\" 3"],"b":2e1}'),
+        ("1e-05", "0.00001"),
+        ('{"x": {"y": 100}}', '{"x": {"y": 1E2}}'),
+        ("12345678901234567", " 12345678901234567"),
+    ]
+    different = [('{"a": null}', "{}"), ('"7"', "7"), ("12345678901234567", "12345678901234568"), ('"1"', '"1.0"')]
+    rows = spark.createDataFrame(equal + different, "a string, b string")
+    same = rows.select(same_value_text(F.col("a")) == same_value_text(F.col("b"))).collect()
+    assert [r[0] for r in same] == [True] * len(equal) + [False] * len(different)
+    assert rows.limit(1).select(same_value_text(F.lit("{oops"))).first()[0] is None
+
+
 def test_run_ids(spark):
     assert run_id_of(datetime(2024, 1, 2, 3, 4, 5)) == "20240102T030405Z"
     df = spark.createDataFrame([(datetime(2024, 1, 2, 3, 4, 5),)], "t timestamp_ntz")
@@ -128,8 +146,8 @@ def test_snapshot_round_trip_keeps_record_text(spark):
     write_snapshot(df, root, "20240102T030405Z")
     back = sorted((r.run_id, r.pos, r.record) for r in read_snapshots(spark, root).collect())
     assert [b[0] for b in back] == ["20240102T030405Z"] * 4
-    assert back[1][2] == "not json"
-    assert back[2][2] == '{"z":1,"a":2}'
+    assert back[1][2] == '"not json"'
+    assert back[2][2] == '{"a":2,"z":1}' and back[3][2] == "null"
     import json
 
     assert json.loads(back[0][2]) == json.loads(records[0])
