@@ -28,11 +28,6 @@ _EXACT = "decimal(38,18)"
 _WHOLE = "decimal(38,0)"
 
 
-def is_numeral(c: Column) -> Column:
-    """True when the trimmed text is a plain numeral (no hex, underscores, NaN or Infinity)."""
-    return blank_to_null(c).rlike(NUMERAL_PATTERN)
-
-
 def parse_year(c: Column) -> Column:
     """Trimmed text as an integer year; fractions and exponents round half away from zero.
 

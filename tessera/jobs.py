@@ -472,12 +472,12 @@ def stream_snapshot_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive lines staged by a stream, then loaded into bronze in run order."""
+    """Rows that arriving archive lines add to the stored bronze table, as if loaded in run order."""
     wh, checkpoints = _stream_job(spark, "stream_bronze_load")
-    wh.adopt_bronze(table_path(tables_dir, BRONZE))
+    wh.attach_bronze(table_path(tables_dir, BRONZE))
     out = f"{wh.root}/staged"
     run_available(continuous.start_staging(stream_table(spark, tables_dir, RECORD_ARCHIVE), out), f"{checkpoints}/staging")
-    return continuous.load_staged(wh, out)
+    return continuous.arrived_rows(wh, out)
 
 
 def stream_silver_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,11 +43,6 @@ def finish_mean(prefix: str, alias: str, scale: int = 4, places: int = 2) -> Col
     return rounded_mean(F.col(f"{prefix}__units"), F.col(f"{prefix}__n"), scale, places).alias(alias)
 
 
-def drop_parts(df: DataFrame, prefix: str) -> DataFrame:
-    """Remove the helper columns of mean_parts."""
-    return df.drop(f"{prefix}__units", f"{prefix}__n")
-
-
 def with_share_of_total(
     grouped: DataFrame, count_col: str, alias: str, places: int = 2, few_groups: bool = True
 ) -> DataFrame:

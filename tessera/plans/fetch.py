@@ -13,7 +13,6 @@ from tessera.sources.pages import (
     OK,
     FETCH_LOG_COLUMNS,
     latest_successes,
-    extract_records,
     has_next,
     parse_envelope,
     successes,

@@ -8,14 +8,16 @@ collected to the driver except, per micro-batch, the batch id.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tessera.functions.json import present_id_text
 from tessera.operators.dedup import with_column_once
-from tessera.plans.archive import ARCHIVE_COLUMNS, archived_rows, load_archive
-from tessera.plans.bronze import DEFAULT_SOURCE_HOST
+from tessera.plans.archive import ARCHIVE_COLUMNS, archived_rows
+from tessera.plans.bronze import DEFAULT_SOURCE_HOST, plan_load, with_layout
 from tessera.plans.gold import TYPE_INPUTS, add_type_parts, by_type_parts, finish_by_type
 from tessera.plans.merge import add_versions, newest_stored, versions_around
 from tessera.plans.silver import BRONZE_VIEW_COLUMNS, bronze_inputs, clean
@@ -85,14 +87,16 @@ def staged_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).where(F.col("kind") == "quarantine").select("run_id", "pos", "record", "reason")
 
 
-def load_staged(warehouse: Warehouse, out: str, source_host: str = DEFAULT_SOURCE_HOST) -> DataFrame:
-    """Load all staged lines into bronze in run order, as the ordered batch load does; the appended rows.
+def arrived_rows(warehouse: Warehouse, out: str, source_host: str = DEFAULT_SOURCE_HOST) -> DataFrame:
+    """The rows that the lines arrived so far add to the stored bronze table, with the columns of their new keys.
 
-    Lines of an older run may arrive after newer runs, so which copy of an id is
-    inserted is only settled against all lines seen; the load is therefore
-    planned over everything staged.
+    Lines of an older run may arrive after those of newer runs and then take precedence, so which line
+    of an id counts is decided when reading. Each micro-batch only appends its lines, bronze is current
+    after every one of them, and reading again adds nothing.
     """
-    return load_archive(warehouse, staged_objects(warehouse.spark, out), source_host).rows()
+    stored = warehouse.bronze()
+    load = plan_load(object_lines(staged_objects(warehouse.spark, out)), stored.columns, stored.select("id"), source_host)
+    return with_layout(replace(load, lines=load.lines.checkpoint()), stored.columns).rows()
 
 
 # newest version per id (silver upkeep and the by-type summary)

@@ -76,7 +76,6 @@ def test_page_failing_twice_is_read_once(sf001):
 def test_live_refresh_counts_match_logged_refresh(spark, sf001):
     from tessera.plans.extract import refresh_from_api
     from tessera.plans.warehouse import Warehouse
-    from tessera.sources.tables import read_table
 
     folder = _page_folder(spark, sf001, failures={3: "500,200"})
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="tessera-live-"), prefix="live_")

@@ -86,12 +86,15 @@ def test_streams_survive_restarts_and_late_runs(spark, sf001):
         run_available(continuous.start_staging(stream, f"{root}/staged"), f"{root}/cp/staged")
         run_available(continuous.start_line_counts(stream, wh), f"{root}/cp/lines")
         run_available(continuous.start_distinct_ids(stream, wh), f"{root}/cp/ids")
+        arrived = archive.load_counts(continuous.staged_objects(spark, f"{root}/staged"), wh.bronze())
+        assert continuous.arrived_rows(wh, f"{root}/staged").count() == sum(r.inserted for r in arrived.collect()) > 0
 
     archived = continuous.archived_lines(spark, f"{root}/archive")
     assert_matches_sql(archived, sql.STREAM_SNAPSHOT_ARCHIVE_SQL, sf001)
     assert_matches_sql(continuous.run_line_counts(wh), sql.STREAM_RUN_LINE_COUNTS_SQL, sf001)
-    loaded = continuous.load_staged(wh, f"{root}/staged")
-    assert_same_rows(_cells(loaded), _cells(jobs.bronze_incremental_load(spark, sf001)))
+    expected = _cells(jobs.bronze_incremental_load(spark, sf001))
+    for _ in range(2):
+        assert_same_rows(_cells(continuous.arrived_rows(wh, f"{root}/staged")), expected)
 
 
 def test_upkeep_streams_survive_restarts(spark, sf001):
