@@ -52,7 +52,8 @@ def _labels(model: PipelineModel) -> list[str]:
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with predicted_type and confidence (the predicted class probability)."""
-    scored = model.transform(with_tokens(rows))
+    # without the label's indexer, which drops rows that have no type
+    scored = PipelineModel(model.stages[1:]).transform(with_tokens(rows))
     named = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=_labels(model)).transform(scored)
     return named.withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
 

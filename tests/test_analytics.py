@@ -177,3 +177,22 @@ def test_id_forms_on_odd_ids(spark):
     ids = [("12",), ("012",), (" 12",), ("",), (None,), ("12a",), ("1.0",)]
     got = [r[0] for r in spark.createDataFrame(ids, "id string").select(id_form(F.col("id"))).collect()]
     assert got == ["canonical", "leading_zero", "padded", "empty", "missing", "non_digit", "non_digit"]
+
+
+def test_classifier_learns_types_that_go_with_the_other_fields(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.text import blank_to_null
+    from tessera.plans import classifier
+
+    cards = spark.read.parquet(f"{sf001}/type_cards.parquet").withColumnRenamed("card_id", "id")
+    known = cards.withColumn(classifier.LABEL, blank_to_null(F.col(classifier.LABEL)))
+    accuracy, commonest = classifier.held_out_accuracy(known)
+    assert accuracy > 0.7 and accuracy > 2 * commonest
+
+
+def test_every_artwork_without_a_type_gets_one(spark, sf001):
+    silver_rows = jobs.silver_artworks(spark, sf001)
+    missing = {r.id for r in silver_rows.where("artwork_type_title IS NULL").select("id").collect()}
+    predicted = jobs.artwork_type_classifier(spark, sf001).collect()
+    assert len(predicted) == len(missing) and all(r.predicted_type and 0 < r.confidence <= 1 for r in predicted)
