@@ -40,7 +40,7 @@ DEFAULT_RULES = (
 DAMPING = 0.85
 #: A blocked host alone scores 1 - DAMPING. A third of that is enough to block.
 DISTRUST_THRESHOLD = (1 - DAMPING) / 3
-MAX_ROUNDS = 50
+#: How much any host's score may still lack when the propagation ends.
 TOLERANCE = 1e-4
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -97,15 +97,15 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     fan_out = flows.groupBy("kind", "giver").agg((F.lit(DAMPING) / F.count("*")).alias("share"))
     flows = flows.join(fan_out, ["kind", "giver"]).checkpoint()
     base = seeds.select("kind", "host", F.lit(1 - DAMPING).alias("score")).distinct().checkpoint()
-    scores, total = base, 0.0
-    for _ in range(MAX_ROUNDS):
+    scores, total = base, base.agg(F.sum("score")).first()[0] or 0.0
+    missing = total
+    while missing > TOLERANCE:
         passed = flows.join(scores, (flows["kind"] == scores["kind"]) & (flows["giver"] == scores["host"]))
         passed = passed.select(flows["kind"], F.col("taker").alias("host"), (F.col("score") * F.col("share")).alias("score"))
         scores = base.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")).checkpoint()
-        # scores only grow towards their limits, so the growth of their sum bounds every change
-        before, total = total, scores.agg(F.sum("score")).first()[0] or 0.0
-        if total - before <= TOLERANCE * total:
-            break
+        before, total = total, scores.agg(F.sum("score")).first()[0]
+        # each round adds at most DAMPING times what the last one did; all of it may yet reach a single host
+        missing = (total - before) * DAMPING / (1 - DAMPING)
     return scores
 
 

@@ -133,3 +133,11 @@ def test_scores_match_a_plain_power_iteration(spark):
     found = url_filters.propagate(spark.createDataFrame(links, "giver string, taker string"), seeds)
     found = {row.host: row.score for row in found.collect()}
     assert found == pytest.approx({x: s for x, s in scores.items() if s}, rel=0.01)
+
+
+def test_distrust_travels_as_far_beside_many_other_seeds(spark):
+    links = spark.createDataFrame([("c3", "c2"), ("c2", "c1"), ("c1", "bad.net")], "giver string, taker string")
+    others = spark.range(20_000).selectExpr("'distrust' AS kind", "concat(id, '.net') AS host")
+    seeds = others.union(spark.createDataFrame([("distrust", "bad.net")], others.schema))
+    found = {row.host: row.score for row in url_filters.propagate(links, seeds).where("host LIKE 'c%'").collect()}
+    assert found == pytest.approx({"c1": 0.15 * 0.85, "c2": 0.15 * 0.85**2, "c3": 0.15 * 0.85**3})
