@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from tessera.llm.columns import append_columns, set_aside
 from tessera.llm.components import connected_components
 from tessera.llm.textscan import text_blocks, windows
+from tessera.session import work_area
 
 BITMAP_BITS = 1024
 
@@ -347,8 +348,18 @@ def similar_groups(docs: DataFrame, rule: Similarity, key: str = "doc_id", text:
 
 
 def keep_one_per_group(docs: DataFrame, rule: Similarity, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Drop all but the document with the smallest key of every group; of repeated keys one row stays."""
-    groups = similar_groups(docs, rule, key, text)
-    kept = groups.where((F.col("component_id") == F.col(key)) | F.col(key).isNull()).select(key).distinct()
+    """Keep one row of every group, one with the smallest key; null keys come last.
+
+    Word-less texts are in no group; of those that share a key one row stays. Rows are written with a
+    number each, since neither keys nor texts tell repeated rows apart.
+    """
     docs, restored = set_aside(docs, (key, text))
-    return docs.join(kept, docs[key].eqNullSafe(kept[key]), "left_semi").select(*restored)
+    path = work_area(docs.sparkSession, "numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    member = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("name"), F.col("row_number").alias("row"))
+    groups = similar_groups(rows.select(member.alias("member"), text), rule, "member", text)
+    first = groups.where("component_id.row = member.row").select("member.*", (F.col("n_shingles") == 0).alias("wordless"))
+    apart = F.when(~F.col("wordless") | F.col("unnamed"), F.col("row"))
+    kept = first.groupBy(apart, F.when(apart.isNull(), F.col("name"))).agg(F.min("row").alias("row_number"))
+    return rows.join(kept.select("row_number"), "row_number", "left_semi").select(*restored)

@@ -179,6 +179,15 @@ def test_one_document_of_a_group_stays(docs):
     assert kept.schema == docs.schema
     ids = [row.doc_id for row in kept.collect()]
     assert 30 in ids and {0, 1, 2, 3} <= set(ids)
+    assert len(ids) == len(set(ids)) and None not in ids
+
+
+def test_of_repeated_rows_and_copies_without_id_one_stays(spark):
+    rng = random.Random(11)
+    one, two, three = (sentence(rng, 60) for _ in range(3))
+    rows = [(4, one), (4, one), (None, one), (9, one), (None, two), (None, two), (4, three), (7, ""), (7, ""), (8, None)]
+    kept = jaccard_join.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"), jaccard_join.Similarity())
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(4, one), (None, two), (4, three), (7, ""), (8, None)]))
 
 
 def test_bitmaps_never_overstate_a_difference():
