@@ -1,20 +1,20 @@
 """Quality rules whose cutoffs limit, with stated confidence, how many good documents they reject.
 
 Fixed rules drop texts that are very short or mostly repetition. All further measures get their
-cutoffs from labelled documents: for every stratum (a language, say), measure and candidate
-cutoff, an exact binomial test asks whether good documents exceed the cutoff at a rate of
-``max_false_rejection`` or more. A cutoff is used only when that is refuted, with the allowed
-error divided by the number of tests made (Bonferroni). The lowest such cutoff rejects most, so it
-is the one taken; a measure without any stays unused in that stratum.
-
-Defined results: a null text reads as empty; a null stratum is a stratum of its own; a stratum with
-too few labelled documents for any test takes the cutoffs found over all strata together, and
-without labels only the fixed rules reject; an empty table gives an empty result; repeated rows
-are each judged.
+cutoffs from labelled documents: for every stratum (a language, say) and combination of candidate
+cutoffs, an exact binomial test asks whether good documents exceed any of them at a rate of
+``max_false_rejection`` or more. A combination is used only when that is refuted, with the allowed
+error divided by the number of tests made (Bonferroni). So the limit holds for all measures together.
+The strictest such combination is taken; a measure outside it stays unused in that stratum.
+
+Defined results: a null text reads as empty; a null stratum is a stratum of its own; in a stratum
+with too few labelled documents for any test, and without labels, only the fixed rules reject; an
+empty table gives an empty result; repeated rows are each judged.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +36,14 @@ CUTOFFS = {
     "dup_lines_per_word": (0.01, 0.05),
     "repeat_share": (0.1, 0.2, 0.4),
 }
+#: All combinations of cutoffs, null where a measure is unused; those of more and lower cutoffs come last.
+COMBINATIONS = sorted(
+    itertools.product(*[(None, *cutoffs) for cutoffs in CUTOFFS.values()]),
+    key=lambda chosen: (
+        sum(cutoff is not None for cutoff in chosen),
+        -sum(cutoffs.index(cutoff) / len(cutoffs) for cutoff, cutoffs in zip(chosen, CUTOFFS.values(), strict=True) if cutoff is not None),
+    ),
+)[1:]
 MAX_FALSE_REJECTION = 0.03
 ERROR = 0.05
 
@@ -123,68 +131,50 @@ def fit_cutoffs(
     max_false_rejection: float = MAX_FALSE_REJECTION,
     error: float = ERROR,
 ) -> DataFrame:
-    """One row per stratum with a cutoff (or null) for each measure, and one for the whole (``overall``).
+    """One row per stratum with labelled good documents: a cutoff (or null) for each measure.
 
     ``measured`` comes from :func:`with_measures`. Only labelled good documents that pass the fixed
-    rules take part, since the cutoffs decide about such documents alone. ``testable`` tells whether
-    a stratum has enough of them for a test to succeed at all.
+    rules take part, since the cutoffs decide about such documents alone.
     """
     good = labels.where(F.col(label) == 1).select(F.col(key)).where(F.col(key).isNotNull()).distinct()
-    exceeding = {
-        f"{name}_{k}": F.sum((F.col(name) > cutoff).cast("long"))
-        for name, cutoffs in CUTOFFS.items()
-        for k, cutoff in enumerate(cutoffs)
-    }
+    exceeding = [
+        F.sum(F.greatest(*[F.col(name) > cutoff for name, cutoff in zip(CUTOFFS, chosen, strict=True) if cutoff is not None], F.lit(False)).cast("long"))
+        for chosen in COMBINATIONS
+    ]
     held = (
         measured.where(~F.col("base_failed"))
         .select(key, F.col(stratum).alias("stratum"), *CUTOFFS)
         .join(good, key)
         .groupBy("stratum")
-        .agg(F.count("*").alias("trials"), *[total.alias(name) for name, total in exceeding.items()])
-        .withColumn("overall", F.lit(False))
+        .agg(F.count("*").alias("trials"), F.array(*exceeding).alias("hits"))
         .checkpoint()
     )
-    whole = held.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("trials", *exceeding)])
-    tests = (held.count() + 1) * len(exceeding)
-    level = error / tests
+    level = error / max(1, held.count() * len(COMBINATIONS))
 
     def choose(frames: Iterator) -> Iterator:
         for frame in frames:
-            frame["testable"] = (1 - max_false_rejection) ** frame["trials"] <= level
-            for name, cutoffs in CUTOFFS.items():
-                chosen = np.full(len(frame), np.nan)
-                for k, cutoff in reversed(list(enumerate(cutoffs))):
-                    counts = zip(frame[f"{name}_{k}"], frame["trials"], strict=True)
-                    safe = [binomial_cdf(hits, trials, max_false_rejection) <= level for hits, trials in counts]
-                    chosen[safe] = cutoff
-                frame[name] = chosen
-            yield frame[["overall", "stratum", "trials", "testable", *CUTOFFS]]
+            found = np.full((len(frame), len(CUTOFFS)), np.nan)
+            for row, (trials, hits) in enumerate(zip(frame["trials"], frame["hits"], strict=True)):
+                for chosen, count in zip(COMBINATIONS, hits, strict=True):
+                    if binomial_cdf(int(count), int(trials), max_false_rejection) <= level:
+                        found[row] = [np.nan if cutoff is None else cutoff for cutoff in chosen]
+            frame[list(CUTOFFS)] = found
+            yield frame[["stratum", "trials", *CUTOFFS]]
 
     kind = measured.schema[stratum].dataType.simpleString()
-    schema = f"overall boolean, stratum {kind}, trials long, testable boolean, "
-    both = held.unionByName(whole.withColumns({"overall": F.lit(True), "stratum": F.lit(None).cast(kind)}))
-    return both.mapInPandas(choose, schema + ", ".join(f"{name} double" for name in CUTOFFS)).select(
-        "overall", "stratum", "trials", "testable", *[F.nanvl(name, F.lit(None)).alias(name) for name in CUTOFFS]
-    )
+    schema = f"stratum {kind}, trials long, " + ", ".join(f"{name} double" for name in CUTOFFS)
+    found = held.mapInPandas(choose, schema)
+    return found.select("stratum", "trials", *[F.nanvl(name, F.lit(None)).alias(name) for name in CUTOFFS])
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Append ``kept``: whether a document passes the fixed rules and its stratum's cutoffs.
-
-    Strata without enough labelled documents take the cutoffs found over all of them.
-    """
-    overall = cutoffs.where("overall").first()
-    chosen = cutoffs.where("NOT overall AND testable").select(
-        F.col("stratum"), F.lit(True).alias("own_cutoffs"), *[F.col(name).alias(f"{name}_cutoff") for name in CUTOFFS]
-    )
+    """Append ``kept``: whether a document passes the fixed rules and its stratum's cutoffs."""
+    chosen = cutoffs.select("stratum", *[F.col(name).alias(f"{name}_cutoff") for name in CUTOFFS])
     joined = measured.join(F.broadcast(chosen), measured[stratum].eqNullSafe(chosen["stratum"]), "left")
     exceeds = F.lit(False)
     for name in CUTOFFS:
-        cutoff = F.when(F.col("own_cutoffs"), F.col(f"{name}_cutoff")).otherwise(F.lit(overall[name]).cast("double"))
-        exceeds = exceeds | F.coalesce(F.col(name) > cutoff, F.lit(False))
-    return joined.withColumn("kept", ~F.col("base_failed") & ~exceeds).drop(
-        "stratum", "own_cutoffs", *[f"{name}_cutoff" for name in CUTOFFS]
-    )
+        exceeds = exceeds | F.coalesce(F.col(name) > F.col(f"{name}_cutoff"), F.lit(False))
+    return joined.withColumn("kept", ~F.col("base_failed") & ~exceeds).drop("stratum", *[f"{name}_cutoff" for name in CUTOFFS])
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -86,6 +86,22 @@ def test_cutoffs_reject_marked_texts_and_few_good_ones(spark):
     assert all(kept[k] for k in range(1200) if k % 4)
 
 
+def test_good_texts_of_a_rarely_labelled_language_stay(spark):
+    rng = random.Random(12)
+    texts = [(sentence(rng, 60), "xx") for _ in range(800)] + [(sentence(rng, 60).replace(" ", " & "), "code") for _ in range(40)]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    assert quality_rules.judge_documents(docs, labels).where("NOT kept").count() == 0
+
+
+def test_all_measures_together_keep_the_limit(spark):
+    rows = [(k, "xx", False, *[float(k % 50 == m) for m in range(3)]) for k in range(5000)]  # each measure rejects 2 %
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, base_failed boolean, " + ", ".join(f"{m} double" for m in quality_rules.CUTOFFS))
+    cutoffs = quality_rules.fit_cutoffs(measured, measured.selectExpr("doc_id", "1 AS quality"))
+    kept = quality_rules.apply_cutoffs(measured, cutoffs).where("kept").count()
+    assert 0.97 * len(rows) <= kept < len(rows)
+
+
 def test_quality_rules_keep_columns_and_rows(docs, labels):
     judged = quality_rules.judge_documents(docs, labels)
     assert judged.count() == docs.count()
