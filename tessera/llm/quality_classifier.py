@@ -1,8 +1,9 @@
 """Quality scores by a vote of the nearest labelled documents.
 
-Texts are described by how often short runs of character kinds occur in them (lower case, upper case,
-digits, white space and every punctuation mark apart) and how much of them repeats the word before. A singular value decomposition of a labelled
-sample turns these counts into short latent vectors. The labelled vectors go to every task, which
+Texts are described by their words, hashed and weighted by how few of all documents have them, and beside
+these by how often short runs of character kinds occur (lower case, upper case, digits, white space and
+every punctuation mark apart) and how much repeats the word before. A singular value decomposition of a
+labelled sample turns both into short latent vectors. The labelled vectors go to every task, which
 multiplies them block by block with the vectors of its documents: exact cosines, no index. The
 nearest labelled documents vote, weighted by similarity.
 
@@ -13,6 +14,7 @@ label counts; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +27,12 @@ from tessera.llm.textscan import text_blocks
 
 #: The classifier learns from at most so many labelled documents of each label, and sends as many short vectors to each task.
 SAMPLE_PER_LABEL = 1500
-TERMS = 2048
-REPEATS = 0  #: this term counts letters in repeated words
-DIMENSIONS = 48
+WORD_TERMS = 1 << 13
+KIND_TERMS = 1 << 11
+REPEATS = 0  #: this one of the kind terms counts letters in repeated words
+DIMENSIONS = 64
+#: So many texts at a time are turned into term vectors.
+STEP = 256
 NEIGHBOURS = 15
 SHARPNESS = 8
 
@@ -42,16 +47,49 @@ _KINDS[_MARKS] = np.arange(6, 6 + len(_MARKS))
 
 @dataclass
 class QualityModel:
+    rarity: np.ndarray  # of every word term
     centre: np.ndarray
-    axes: np.ndarray  # TERMS x dimensions
+    axes: np.ndarray  # terms x dimensions
     vectors: np.ndarray  # of the labelled documents
     labels: np.ndarray
     prior: float
 
 
-def term_vectors(column: pa.Array) -> np.ndarray:
-    """One row of damped, normalised term counts for every text."""
-    out = np.zeros((len(column), TERMS), np.float32)
+def _word_terms(block) -> tuple[np.ndarray, np.ndarray]:
+    """Row and term of every run of letters and digits; A-Z read as a-z."""
+    inside = np.concatenate([[False], _KINDS[block.data] <= 3])  # a line feed ends every text
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[0::2], edges[1::2]
+    hashes = block.span_hashes(starts, ends, fold_case=True)
+    return block.row_of(starts), (hashes % np.uint64(WORD_TERMS)).astype(np.int64)
+
+
+def word_rarity(docs: DataFrame) -> np.ndarray:
+    """The inverse document frequency of every word term over all documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(WORD_TERMS + 1, np.int64)  # the last one counts documents
+        for batch in batches:
+            found[-1] += batch.num_rows
+            for block in text_blocks(batch.column(0)):
+                row, term = _word_terms(block)
+                found[:-1] += np.bincount(np.unique(row * WORD_TERMS + term) % WORD_TERMS, minlength=WORD_TERMS)
+        terms = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(found[terms])], ["term", "documents"])
+
+    counted = docs.select("text").mapInArrow(count, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
+    table, found = counted.toArrow(), np.zeros(WORD_TERMS + 1)
+    found[table["term"].to_numpy()] = table["documents"].to_numpy()
+    return np.log((1 + found[-1]) / (1 + found[:-1])).astype(np.float32)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+
+def term_vectors(column: pa.Array, rarity: np.ndarray) -> np.ndarray:
+    """One row for every text: damped term counts of its words and of its character kinds, each normalised."""
+    out = np.zeros((len(column), WORD_TERMS + KIND_TERMS), np.float32)
     for block in text_blocks(column):
         whole = np.flatnonzero((block.data & 0xC0) != 0x80)
         kinds, bounds = _KINDS[block.data[whole]], np.searchsorted(whole, block.bounds)
@@ -62,10 +100,13 @@ def term_vectors(column: pa.Array) -> np.ndarray:
         last = np.concatenate([bounds[1:] - 1, bounds[1:] - 2])  # runs that reach into the next text
         inside = np.ones(len(terms), bool)
         inside[last[(last >= 0) & (last < len(terms))]] = False
-        counts = np.bincount((row * TERMS + terms)[inside], minlength=block.rows * TERMS).reshape(-1, TERMS)
+        counts = np.bincount((row * KIND_TERMS + terms)[inside], minlength=block.rows * KIND_TERMS).reshape(-1, KIND_TERMS)
         counts[:, REPEATS] = _repeats(block)
-        damped = np.sqrt(counts.astype(np.float32))
-        out[block.first : block.first + block.rows] = damped / np.maximum(np.linalg.norm(damped, axis=1, keepdims=True), 1e-9)
+        row, term = _word_terms(block)
+        words = np.bincount(row * WORD_TERMS + term, minlength=block.rows * WORD_TERMS).reshape(-1, WORD_TERMS)
+        rows = slice(block.first, block.first + block.rows)
+        out[rows, :WORD_TERMS] = _unit(np.sqrt(words.astype(np.float32)) * rarity)
+        out[rows, WORD_TERMS:] = _unit(np.sqrt(counts.astype(np.float32)))
     return out
 
 
@@ -78,25 +119,28 @@ def _repeats(block) -> np.ndarray:
 
 
 def _project(terms: np.ndarray, centre: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    latent = (terms - centre) @ axes
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    latent = _unit((terms - centre) @ axes)
     latent[~terms.any(axis=1)] = 0
     return latent
 
 
-def fit(texts: pa.Array, labels: np.ndarray, prior: float) -> QualityModel:
-    terms = term_vectors(texts)
+def fit(texts: pa.Array, labels: np.ndarray, prior: float, rarity: np.ndarray) -> QualityModel:
+    terms = np.concatenate([term_vectors(texts.slice(k, STEP), rarity) for k in range(0, len(texts), STEP)])
+    filled = terms.any(axis=1)
     centre = terms.mean(axis=0)
-    values, axes = np.linalg.eigh((terms - centre).T @ (terms - centre))
-    axes = np.ascontiguousarray(axes[:, np.argsort(-values)[:DIMENSIONS]])
-    return QualityModel(centre, axes, _project(terms, centre, axes), labels.astype(np.float32), prior)
+    terms -= centre
+    values, sides = np.linalg.eigh(terms @ terms.T)  # fewer texts than terms: their products have the same axes
+    best = np.argsort(-values)[:DIMENSIONS]
+    best = best[values[best] > 1e-5 * max(values.max(), 1e-9)]
+    axes = terms.T @ (sides[:, best] / np.sqrt(values[best]))
+    vectors = _unit(terms @ axes) * filled[:, None]
+    return QualityModel(rarity, centre, np.ascontiguousarray(axes), vectors, labels.astype(np.float32), prior)
 
 
 def score(column: pa.Array, model: QualityModel | None) -> dict[str, np.ndarray]:
     scores = np.full(len(column), model.prior if model else 0.5)
-    step = 256
-    for first in range(0, len(column) if model else 0, step):
-        latent = _project(term_vectors(column.slice(first, step)), model.centre, model.axes)
+    for first in range(0, len(column) if model else 0, STEP):
+        latent = _project(term_vectors(column.slice(first, STEP), model.rarity), model.centre, model.axes)
         cosines = latent @ model.vectors.T
         near = np.argpartition(-cosines, min(NEIGHBOURS, cosines.shape[1]) - 1, axis=1)[:, :NEIGHBOURS]
         weights = np.maximum(np.take_along_axis(cosines, near, axis=1), 0) ** SHARPNESS
@@ -117,7 +161,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, learnable: Column) -> Qual
     if not len(rows):
         return None
     prior = usable.agg(F.avg("quality")).first()[0]
-    return fit(rows["text"].combine_chunks(), rows["quality"].to_numpy(), prior)
+    return fit(rows["text"].combine_chunks(), rows["quality"].to_numpy(), prior, word_rarity(docs))
 
 
 def _with_score(docs: DataFrame, model: QualityModel | None, keep_text: bool) -> DataFrame:

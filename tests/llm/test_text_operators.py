@@ -149,6 +149,17 @@ def test_quality_votes(spark):
     assert found[5000].score == found[5001].score == pytest.approx(2 / 3, abs=0.05)
 
 
+def test_quality_by_vocabulary_alone(spark):
+    rng = random.Random(13)
+    words = [sentence(rng, 1, "abcdefghijklmnop") + rng.choice("qrstuv") * 2 for _ in range(600)]
+    common, rare = words[:200], (words[200:400], words[400:])
+    rows = [(k, " ".join(rng.choices(common, k=40) + rng.choices(rare[k % 2], k=20))) for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = quality_classifier.score_quality(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 AS int) AS quality"))
+    held = found.where("held_out").collect()
+    assert sum(row.predicted == row.doc_id % 2 for row in held) > 0.97 * len(held)
+
+
 def test_quality_without_labels(docs, labels):
     scored = quality_classifier.score_quality(docs, labels.limit(0))
     assert {row.score for row in scored.collect()} == {0.5}
