@@ -6,7 +6,9 @@ densities is the heart of the article; the lowest density on its path to the bod
 for what else is content, and the selection grows upwards while the text added by that passes it.
 
 Parts that by element or name can't be article text (menus, page headers and footers, sidebars,
-notices, adverts, forms, scripts, reader comments) are cut before densities are taken.
+notices, adverts, forms, scripts, reader comments) are cut before densities are taken. A name never
+cuts what holds the page's main element, its largest article or most of their text (of the page's text
+where it has neither), and names that articles use as well only cut parts that are mostly links.
 
 Defined results: null, empty and text-less pages give an empty text; unclosed and misplaced tags are
 closed as browsers do it for paragraphs, list items and table parts; text without any tags is one
@@ -43,10 +45,13 @@ BLOCKS = set(
 CUT = RAW | set("head nav aside footer form button select option datalist template svg canvas object audio video dialog menu".split())
 CUT_NAMES = set(
     "ad ads adsense advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
-    "gdpr notice notices popup modal overlay sidebar sidebars comment comments disqus respond replies menu menus nav navbar "
-    "navigation breadcrumb breadcrumbs pagination pager footer masthead share sharing social related recommended newsletter "
-    "subscribe subscription signup login search widget toolbar skip complementary contentinfo alert".split()
+    "gdpr popup modal overlay sidebar sidebars comment comments disqus respond replies menu menus nav navbar "
+    "navigation breadcrumb breadcrumbs pagination pager footer masthead share sharing newsletter "
+    "subscribe subscription signup login widget toolbar skip complementary contentinfo".split()
 )
+#: Name parts of both menus and content.
+VAGUE_NAMES = set("notice notices social related recommended search alert".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: An opening tag closes these open elements first.
 CLOSES = {
     "li": {"li"},
@@ -60,15 +65,27 @@ SCOPES = {"ul", "ol", "dl", "table", "body"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "cut", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = (
+        "tag", "parent", "parts", "cut", "named", "kept", "best", "chars", "tags", "link_chars", "link_tags", "density", "total"
+    )
 
-    def __init__(self, tag: str, parent: Node | None, cut: bool = False):
-        self.tag, self.parent, self.cut = tag, parent, cut
+    def __init__(self, tag: str, parent: Node | None, attributes: str = ""):
+        self.tag, self.parent = tag, parent
+        self.cut = bool(parent) and (parent.cut or _is_cut(tag, attributes, parent))
+        self.named = _names(tag, attributes)
         self.parts: list[Node | str] = []
+        self.kept, self.best = False, self
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
         self.density = self.total = 0.0
 
+    @property
+    def inline(self) -> bool:
+        return self.tag not in BLOCKS and self.tag not in CUT
+
+    def nodes(self) -> list[Node]:
+        return [part for part in self.parts if isinstance(part, Node)]
+
 
 def _is_cut(tag: str, attributes: str, inside: Node) -> bool:
     if tag in CUT:
@@ -78,10 +95,29 @@ def _is_cut(tag: str, attributes: str, inside: Node) -> bool:
         while at and at.tag not in ("article", "main"):
             at = at.parent
         return at is None
+    return tag not in ("html", "body", "article", "main") and bool(HIDDEN.search(attributes))
+
+
+def _names(tag: str, attributes: str) -> set[str]:
+    """The parts of an element's names that may cut it."""
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    named = (part.lower() for m in NAMES.finditer(attributes) for part in PART.findall(m[1] or m[2] or m[3] or ""))
-    return not CUT_NAMES.isdisjoint(named) or bool(HIDDEN.search(attributes))
+        return set()
+    named = {part.lower() for m in NAMES.finditer(attributes) for part in PART.findall(m[1] or m[2] or m[3] or "")}
+    return named & (CUT_NAMES | VAGUE_NAMES)
+
+
+def _block_of(node: Node) -> Node:
+    while node.inline and node.parent:
+        node = node.parent
+    return node
+
+
+def _open_inline(at: Node, tag: str) -> Node | None:
+    """The innermost open inline node of this tag within the current block."""
+    over: Node | None = at
+    while over and over.inline and over.tag != tag:
+        over = over.parent
+    return over if over and over.inline else None
 
 
 def parse(html: str) -> Node:
@@ -112,6 +148,8 @@ def parse(html: str) -> Node:
                     over = over.parent
                 if over and over.parent:
                     at = over.parent
+            elif over := _open_inline(at, name):
+                at = over.parent or root
             continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.IGNORECASE).search(html, position)
@@ -120,56 +158,101 @@ def parse(html: str) -> Node:
         if name in ("html", "body"):
             continue
         if name not in BLOCKS and name not in CUT:
-            cut = name not in VOID and name not in ("a", "td", "th") and _is_cut(name, tag[3] or tag[6] or "", at)
-            if not cut:
-                at.tags += 1
-                if name == "a":
-                    links += 1
-                    at.link_tags += 1
-                elif name in ("br", "td", "th") and not at.cut:
-                    at.parts.append(" ")
+            attributes = tag[3] or tag[6] or ""
+            may_cut = name not in VOID and name not in ("a", "td", "th")
+            if may_cut and (_open_inline(at, name) or _names(name, attributes) or _is_cut(name, attributes, at)):
+                child = Node(name, at, attributes)
+                at.parts.append(child)
+                at = child
                 continue
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, position)
-            position = end.end() if end else position
+            at.tags += 1
+            if name == "a":
+                links += 1
+                at.link_tags += 1
+            elif name in ("br", "td", "th") and not at.cut:
+                at.parts.append(" ")
             continue
         links = 0
-        if at.tag == "p" or at.tag in ("h1", "h2", "h3", "h4", "h5", "h6") and name[0] == "h" and name[1:].isdigit():
-            at = at.parent or root
+        block = _block_of(at)
+        if block.tag == "p" or block.tag in HEADINGS and name in HEADINGS:
+            at = block.parent or root
         over = at
         while over and over.tag not in SCOPES and over.tag not in CLOSES.get(name, ()):
             over = over.parent
         if over and over.parent and over.tag in CLOSES.get(name, ()):
             at = over.parent
-        child = Node(name, at, at.cut or _is_cut(name, tag[3] or tag[6] or "", at))
+        child = Node(name, at, tag[3] or tag[6] or "")
         at.parts.append(child)
         if name != "hr":
             at = child
     return root
 
 
-def _measure(root: Node) -> list[Node]:
-    """Fill in densities bottom-up; returns all nodes that aren't cut, parents first."""
+def _listed(root: Node) -> list[Node]:
+    """All nodes that aren't cut, parents first."""
     nodes = [root]
     for node in nodes:
         node.parts = [part for part in node.parts if isinstance(part, str) or not part.cut]
-        nodes += [part for part in node.parts if isinstance(part, Node)]
+        nodes += node.nodes()
+    return nodes
+
+
+def _cut_named(root: Node) -> None:
+    """Cut the nodes whose names tell that they aren't article text."""
+    nodes = _listed(root)
+    if not any(node.named for node in nodes):
+        return
+    chars = {node: node.chars for node in nodes}
+    linked = {node: node.link_chars for node in nodes}
+    for node in reversed(nodes[1:]):
+        chars[node.parent] += chars[node]
+        linked[node.parent] += linked[node]
+    articles = [node for node in nodes if node.tag == "article"]
+    frames = [node for node in nodes if node.tag == "main"] + ([max(articles, key=chars.__getitem__)] if articles else [])
+    holding, framed = set(), set(frames or [root])
+    for at in frames:
+        while at and at not in holding:
+            holding.add(at)
+            at = at.parent
+    for node in nodes:
+        if not node.named or node in holding or CUT_NAMES.isdisjoint(node.named) and linked[node] * 2 <= chars[node]:
+            continue
+        at = node.parent
+        while at and at not in framed:
+            at = at.parent
+        node.cut = not at or chars[node] * 2 <= chars[at]
+
+
+def _density(node: Node, linked: float) -> float:
+    if not node.chars:
+        return 0.0
+    free = max(1, node.chars - node.link_chars)
+    base = math.log(node.chars / free * node.link_chars + linked * node.chars + math.e)
+    ratio = node.chars / max(1, node.link_chars) * node.tags / max(1, node.link_tags)
+    return node.chars / node.tags * math.log(max(ratio, 1)) / math.log(max(base, 1) + 1)
+
+
+def _measure(root: Node) -> list[Node]:
+    """Fill in densities, their sums and each subtree's largest sum; returns all nodes that aren't cut, parents first."""
+    nodes = _listed(root)
+    linked = sum(node.link_chars for node in nodes) / max(1, sum(node.chars for node in nodes))
+    for node in nodes:
+        node.total = _density(node, linked)  # of the text outside its children
     for node in reversed(nodes):
+        node.density = _density(node, linked)
+        if node.total >= node.best.total:
+            node.best = node
         if node.parent:
             for name in ("chars", "tags", "link_chars", "link_tags"):
                 setattr(node.parent, name, getattr(node.parent, name) + getattr(node, name))
-    linked = root.link_chars / max(1, root.chars)
-    for node in nodes:
-        free = max(1, node.chars - node.link_chars)
-        base = math.log(node.chars / free * node.link_chars + linked * node.chars + math.e)
-        ratio = node.chars / max(1, node.link_chars) * node.tags / max(1, node.link_tags)
-        node.density = node.chars / node.tags * math.log(max(ratio, 1)) / math.log(max(base, 1) + 1) if node.chars else 0.0
-    for node in nodes:
-        if node.parent:
             node.parent.total += node.density
+            if node.parent.best is node.parent or node.best.total >= node.parent.best.total:
+                node.parent.best = node.best
     return nodes
 
 
 def _select(root: Node) -> Node:
+    _cut_named(root)
     heart = max(_measure(root), key=lambda node: node.total)
     path = [heart]
     while path[-1].parent:
@@ -186,26 +269,33 @@ def _select(root: Node) -> Node:
     return root
 
 
-def _blocks(node: Node) -> list[str]:
+def _blocks(root: Node) -> list[str]:
+    """The text of the kept nodes, block by block."""
     blocks, line = [], []
-    waiting: list[Node | str | None] = [node]
+    waiting: list[tuple[Node | str | None, bool]] = [(None, False), (root, False)]
     while waiting:
-        part = waiting.pop()
+        part, kept = waiting.pop()
         if isinstance(part, str):
-            line.append(part)
+            line += [part] if kept else []
             continue
-        if words := " ".join("".join(line).split()):
-            blocks.append(words)
-        line = []
-        if part and not (part is not node and part.link_chars * 2 > part.chars and part.link_tags > 2):
-            waiting.append(None)
-            waiting.extend(reversed(part.parts))
+        if part is None or not part.inline:
+            if words := " ".join("".join(line).split()):
+                blocks.append(words)
+            line = []
+        if part:
+            kept = kept or part.kept
+            waiting += [] if part.inline else [(None, False)]
+            waiting += [(inner, kept) for inner in reversed(part.parts)]
     return blocks
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, a blank line between them."""
-    return "\n\n".join(_blocks(_select(parse(html)))) if html else ""
+    if not html:
+        return ""
+    root = parse(html)
+    _select(root).kept = True
+    return "\n\n".join(_blocks(root))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

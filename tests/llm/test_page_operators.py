@@ -1,6 +1,7 @@
 """Operators on web pages; all pages here are made up for the tests."""
 
 import hashlib
+import re
 from base64 import b32encode
 
 import pytest
@@ -82,6 +83,31 @@ def test_broken_pages(html, text):
     assert html_extract.main_text(html) == text
 
 
+LONG = "A paragraph that is long enough to be read by somebody who likes to read long paragraphs. " * 3
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<ul class="sources">' + "".join(f'<li><a href="/{k}">Source number {k}</a></li>' for k in range(5)) + "</ul>",
+        '<section class="related-work"><p>Others did this before.</p></section>',
+        '<section id="social-history"><p>People lived here.</p></section>',
+        '<p><span class="search-term">What</span> was looked for</p>',
+    ],
+)
+def test_all_of_an_article_stays(part):
+    text = html_extract.main_text(f"<body><article><p>{LONG}</p>{part}<p>{LONG}</p></article></body>")
+    words = re.sub("<[^>]*>", " ", part).split()
+    assert text.split() == LONG.split() + words + LONG.split()
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_names_of_wrappers_do_not_empty_the_page(tag):
+    page = f'<div class="layout has-sidebar"><{tag}><p>{LONG}</p></{tag}><div class="sidebar">Other news</div></div>'
+    assert html_extract.main_text(page) == LONG.strip()
+    assert html_extract.main_text(page.replace('<div class="layout', '<x-page class="layout').removesuffix("</div>") + "</x-page>") == LONG.strip()
+
+
 def test_extracted_pages_keep_rows(spark):
     rows = html_extract.extract_pages(frame(spark, [(1, "u", PAGE), (1, "u", PAGE), (2, None, None)])).collect()
     assert [(row.page_id, row.n_chars) for row in rows] == [(1, len(rows[0].text))] * 2 + [(2, 0)]
