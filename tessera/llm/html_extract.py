@@ -2,8 +2,9 @@
 
 A page becomes a tree of block elements. Every node's density is its characters per tag, raised or
 lowered by how few or many of them are links. The node whose children have the largest sum of
-densities is the heart of the article; the lowest density on its path to the body is the threshold
-for what else is content, and the selection grows upwards while the text added by that passes it.
+densities is the heart of the text; the lowest density on its path to the body is the threshold for
+what else is content. In every other part that reaches it, the node with the largest sum is taken too.
+An ``article`` that is mostly taken is taken whole, and so are headings right before taken parts.
 
 Parts that by element or name can't be article text (menus, page headers and footers, sidebars,
 notices, adverts, forms, scripts, reader comments) are cut before densities are taken. A name never
@@ -251,22 +252,32 @@ def _measure(root: Node) -> list[Node]:
     return nodes
 
 
-def _select(root: Node) -> Node:
+def _select(root: Node) -> None:
+    """Mark the nodes whose whole text is content as ``kept``."""
     _cut_named(root)
-    heart = max(_measure(root), key=lambda node: node.total)
-    path = [heart]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    threshold = min(node.density for node in path)
-    frame = next((node for node in reversed(path) if node.tag in ("article", "main")), None)
-    if frame:
-        return frame
-    for inner, outer in zip(path, path[1:], strict=False):
-        others = [part for part in outer.parts if isinstance(part, Node) and part is not inner]
-        dense = sum(node.chars for node in others if node.density >= threshold)
-        if dense * 2 < outer.chars - inner.chars:
-            return inner
-    return root
+    nodes = _measure(root)
+    at: Node | None = root.best
+    threshold = root.best.density
+    while at:
+        threshold = min(threshold, at.density)
+        at = at.parent
+    waiting = [root]
+    while waiting:
+        node = waiting.pop()
+        if node.density >= threshold:
+            node.best.kept = True
+            waiting += [] if node.kept else node.nodes()
+    taken = dict.fromkeys(nodes, 0)
+    for node in reversed(nodes):
+        taken[node] = node.chars if node.kept else taken[node]
+        if node.tag == "article" and taken[node] * 2 > node.chars:
+            node.kept, taken[node] = True, node.chars
+        if node.parent:
+            taken[node.parent] += taken[node]
+    for node in nodes:
+        inner = node.nodes()
+        for before, after in reversed(list(zip(inner, inner[1:], strict=False))):
+            before.kept |= taken[after] > 0 and (before.tag in HEADINGS or before.tag in ("header", "hgroup"))
 
 
 def _blocks(root: Node) -> list[str]:
@@ -294,7 +305,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     root = parse(html)
-    _select(root).kept = True
+    _select(root)
     return "\n\n".join(_blocks(root))
 
 

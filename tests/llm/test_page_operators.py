@@ -108,6 +108,18 @@ def test_names_of_wrappers_do_not_empty_the_page(tag):
     assert html_extract.main_text(page.replace('<div class="layout', '<x-page class="layout').removesuffix("</div>") + "</x-page>") == LONG.strip()
 
 
+def test_both_halves_of_an_article_stay():
+    halves = [f"<article><p>{word} {LONG}</p><p>{LONG}</p></article>" for word in ("First", "Second")]
+    for page in (f"<main>{''.join(halves)}</main>", f"<div>{'<hr>'.join(halves)}</div>"):
+        assert html_extract.main_text(page) == "\n\n".join([f"First {LONG.strip()}", LONG.strip(), f"Second {LONG.strip()}", LONG.strip()])
+
+
+def test_teasers_beside_the_text_go():
+    teasers = "".join(f'<div><h3><a href="/{k}">Another story {k}</a></h3><p>Read it</p></div>' for k in range(4))
+    page = f"<main><h1>The title</h1><div><p>{LONG}</p><p>{LONG}</p><p>Short.</p></div><div>{teasers}</div></main>"
+    assert html_extract.main_text(page) == "\n\n".join(["The title", LONG.strip(), LONG.strip(), "Short."])
+
+
 def test_extracted_pages_keep_rows(spark):
     rows = html_extract.extract_pages(frame(spark, [(1, "u", PAGE), (1, "u", PAGE), (2, None, None)])).collect()
     assert [(row.page_id, row.n_chars) for row in rows] == [(1, len(rows[0].text))] * 2 + [(2, 0)]
