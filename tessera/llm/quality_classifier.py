@@ -31,6 +31,9 @@ WORD_TERMS = 1 << 13
 KIND_TERMS = 1 << 11
 REPEATS = 0  #: this one of the kind terms counts letters in repeated words
 DIMENSIONS = 64
+#: The decomposition refines so many more axes than it returns, so many times.
+SPARE_AXES = 16
+REFINEMENTS = 10
 #: So many texts at a time are turned into term vectors.
 STEP = 256
 NEIGHBOURS = 15
@@ -124,17 +127,43 @@ def _project(terms: np.ndarray, centre: np.ndarray, axes: np.ndarray) -> np.ndar
     return latent
 
 
+class _Terms:
+    """The term vectors of many texts, kept without their zeros and filled in for some texts at a time."""
+
+    def __init__(self, texts: pa.Array, rarity: np.ndarray):
+        self.parts = []
+        for first in range(0, len(texts), STEP):
+            dense = term_vectors(texts.slice(first, STEP), rarity)
+            at = np.flatnonzero(dense).astype(np.int32)
+            self.parts.append((dense.shape, at, dense.ravel()[at]))
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        for shape, at, values in self.parts:
+            dense = np.zeros(shape, np.float32)
+            dense.ravel()[at] = values
+            yield dense
+
+
+def main_axes(terms: _Terms, centre: np.ndarray) -> np.ndarray:
+    """The first right singular vectors of the centred term vectors, by subspace iteration."""
+    axes = np.random.default_rng(0).standard_normal((len(centre), DIMENSIONS + SPARE_AXES)).astype(np.float32)
+    for _ in range(REFINEMENTS):
+        axes = np.linalg.qr(axes)[0]
+        spread = np.zeros_like(axes)
+        for part in terms:
+            part -= centre
+            spread += part.T @ (part @ axes)
+        values, turn = np.linalg.eigh(axes.T @ spread)
+        axes, found = spread, axes @ turn[:, ::-1]
+    return np.ascontiguousarray(found[:, :DIMENSIONS][:, values[::-1][:DIMENSIONS] > 1e-5 * max(values[-1], 1e-9)])
+
+
 def fit(texts: pa.Array, labels: np.ndarray, prior: float, rarity: np.ndarray) -> QualityModel:
-    terms = np.concatenate([term_vectors(texts.slice(k, STEP), rarity) for k in range(0, len(texts), STEP)])
-    filled = terms.any(axis=1)
-    centre = terms.mean(axis=0)
-    terms -= centre
-    values, sides = np.linalg.eigh(terms @ terms.T)  # fewer texts than terms: their products have the same axes
-    best = np.argsort(-values)[:DIMENSIONS]
-    best = best[values[best] > 1e-5 * max(values.max(), 1e-9)]
-    axes = terms.T @ (sides[:, best] / np.sqrt(values[best]))
-    vectors = _unit(terms @ axes) * filled[:, None]
-    return QualityModel(rarity, centre, np.ascontiguousarray(axes), vectors, labels.astype(np.float32), prior)
+    terms = _Terms(texts, rarity)
+    centre = (sum(part.sum(axis=0) for part in terms) / len(texts)).astype(np.float32)
+    axes = main_axes(terms, centre)
+    vectors = np.concatenate([_project(part, centre, axes) for part in terms])
+    return QualityModel(rarity, centre, axes, vectors, labels.astype(np.float32), prior)
 
 
 def score(column: pa.Array, model: QualityModel | None) -> dict[str, np.ndarray]:
