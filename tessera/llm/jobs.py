@@ -18,6 +18,7 @@ from tessera.llm import (
     phrase_fingerprint,
     quality_classifier,
     quality_rules,
+    signature_join,
     source_mix,
     url_filters,
     warc_archive,
@@ -87,3 +88,8 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
     """The verdict on every page's url by rules and host links."""
     return url_filters.judge_urls(_table(spark, tables, "pages"))
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word sequences, and the one that stays of each."""
+    return signature_join.near_copies(_table(spark, tables, "documents"), jaccard_join.Similarity(words=5, percent=85))
