@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import small_side
 from tessera.operators.dedup import with_column_once
 
 FAN_OUT = 3
@@ -127,7 +128,9 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns the nodes with their proofs so far and the rank of the node above them, and the nodes above.
     """
-    slots = nodes.groupBy("group", "size", F.floor(F.col("rank") / SLOTS).alias("above")).agg(
+    # dealt by slot array, since a group may hold most rows
+    nodes = nodes.withColumn("above", F.floor(F.col("rank") / SLOTS)).repartition("group", "above")
+    slots = nodes.groupBy("group", "size", "above").agg(
         F.array_sort(F.collect_list(F.struct((F.col("rank") % SLOTS).cast("int").alias("slot"), "leaf", "row"))).alias("slots")
     )
     levels = reduce(lambda n, k: n + (F.col("size") > FAN_OUT**k).cast("int"), range(HEIGHT), F.lit(0))
@@ -151,7 +154,7 @@ def _proven(nodes: DataFrame) -> DataFrame:
     proven, above = _climb(nodes)
     if largest <= SLOTS:
         roots = above.select("group", F.col("leaf").alias("root"))
-        return proven.drop("above").join(roots, "group")
+        return proven.drop("above").join(small_side(roots), "group")
     # groups that are done stay as they are: a single node takes no further level
     higher = _proven(above).select("group", F.col("row.above").alias("above"), F.col("proof").alias("rest"), "root")
     return proven.join(higher, ["group", "above"]).select(
@@ -168,13 +171,13 @@ def with_proofs(rows: DataFrame, key: str, group: str, leaf: str) -> DataFrame:
     packed = rows.select(F.struct("*").alias("row"), F.struct(F.col(group).alias("name")).alias("group"), F.col(key).cast("long").alias("key"), F.col(leaf).alias("leaf"))
     ranked = _with_ranks(packed).checkpoint()
     sizes = ranked.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    leaves = _proven(ranked.join(sizes, "group")).checkpoint()
+    leaves = _proven(ranked.join(small_side(sizes), "group")).checkpoint()
 
     subroots = leaves.groupBy("group").agg(F.first("root").alias("leaf"))
     subroots = numbered(subroots, ["group"], "rank")
     tops = subroots.select(F.struct("group").alias("row"), F.lit(0).alias("group"), "leaf", "rank", F.lit(subroots.count()).cast("long").alias("size"))
     tops = _proven(tops).select(F.col("row.group").alias("group"), F.col("proof").alias("rest"), F.col("root").alias("top"))
-    return leaves.join(tops, "group").select(
+    return leaves.join(small_side(tops), "group").select(
         "row.*", F.col("root").alias("subroot"), F.col("top").alias("root"), F.concat("proof", "rest").alias("proof")
     )
 

@@ -6,10 +6,11 @@ that similar sets exceed it with a chance of at most ``MISS``. All pairs within
 signatures are split into chunks, so many that one chunk of such a pair differs in one symbol at most
 (pigeonhole). Leaving out every symbol in turn gives the keys under which chunks with one error meet.
 
-The sets that share a key are not compared pair by pair. Each one is first compared with the smallest of
-them, which joins large groups of near copies at the cost of one pair per member. Then only members of
-groups that are still apart are compared, in blocks of ``BLOCK`` that are dealt to tasks of their own. What
-parity bitmaps can't refute is confirmed on the whole sets.
+The sets that share a key are not compared pair by pair. Each one is first compared with one of them, the
+key's hub, which joins most of a large group of near copies at the cost of one pair per member. Those that
+are still apart from their hub then look for partners in other groups, in blocks of ``BLOCK`` that are dealt to
+tasks of their own: first each for its closest one, and once these have joined, for all. What parity
+bitmaps can't refute is confirmed on the whole sets.
 
 Defined results: null and word-less texts have an empty set and link with nothing; texts with fewer words
 than an n-gram count as one n-gram; repeated rows are copies of each other; a null id takes part but never
@@ -110,15 +111,17 @@ def _keyed(sets: DataFrame, distance: int) -> DataFrame:
     return sets.select("node", "symbols").mapInArrow(run, "chunk long, node long")
 
 
-def _may_link(rule: Similarity, distance: int, size_a, size_b, symbols_a, symbols_b, bitmap_a, bitmap_b) -> np.ndarray:
-    """Whether signatures are near enough and neither sizes nor bitmaps rule the similarity out.
+def _apart(rule: Similarity, distance: int, size_a, size_b, symbols_a, symbols_b, bitmap_a, bitmap_b) -> np.ndarray:
+    """A lower bound of the elements in which sets differ; infinite if they can't link.
 
-    Two bitmaps differ in no more places than their sets do.
+    They can't if their signatures are too far apart, or if sizes or bitmaps rule the similarity out: two
+    bitmaps differ in no more places than their sets do.
     """
     sizes = size_a + size_b
-    most_apart = sizes - 2 * rule.overlap(sizes)
-    near = (np.abs(size_a - size_b) <= most_apart) & ((symbols_a != symbols_b).sum(axis=-1) <= distance)
-    return near & (np.bitwise_count(bitmap_a ^ bitmap_b).sum(axis=-1, dtype=np.int64) <= most_apart)
+    most = sizes - 2 * rule.overlap(sizes)
+    apart = np.bitwise_count(bitmap_a ^ bitmap_b).sum(axis=-1, dtype=np.int64)
+    near = (np.abs(size_a - size_b) <= most) & ((symbols_a != symbols_b).sum(axis=-1) <= distance)
+    return np.where(near & (apart <= most), apart, np.inf)
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, rule: Similarity, distance: int) -> DataFrame:
@@ -131,8 +134,8 @@ def _possible(pairs: DataFrame, sets: DataFrame, rule: Similarity, distance: int
             sizes = [batch.column(f"n_shingles_{side}").to_numpy() for side in "ab"]
             symbols = [_matrix(batch.column(f"symbols_{side}"), np.uint16) for side in "ab"]
             bitmaps = [_matrix(batch.column(f"bitmap_{side}"), np.uint64) for side in "ab"]
-            kept = _may_link(rule, distance, *sizes, *symbols, *bitmaps)
-            yield batch.select(["a", "b"]).filter(pa.array(kept))
+            apart = _apart(rule, distance, *sizes, *symbols, *bitmaps)
+            yield batch.select(["a", "b"]).filter(pa.array(apart < np.inf))
 
     facts = ("n_shingles", "symbols", "bitmap")
     for side in "ab":
@@ -174,6 +177,8 @@ def _whole_sets(docs: DataFrame, text: str, rule: Similarity, pairs: DataFrame,
 def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, rule: Similarity, sets: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     pairs = pairs.checkpoint()
+    if pairs.isEmpty():
+        return pairs
     whole = _whole_sets(docs, text, rule, pairs, sets)
 
     def similar(columns: list[pa.Array]) -> dict[str, list]:
@@ -189,46 +194,61 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, rule: Similarity, s
     return append_columns(joined, names, {"similar": "boolean"}, similar, drop=names).where("similar").select("a", "b").checkpoint()
 
 
-def _between_groups(keyed: DataFrame, groups: DataFrame, sets: DataFrame, rule: Similarity, distance: int) -> DataFrame:
-    """Pairs that share a key, stand in different groups so far, and may link.
+def _meetings(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Deal the members of keys with several groups into meetings: rows (meeting, seeker, node, component).
 
-    The members of a key are dealt into blocks, and every two blocks meet in a task of their own.
+    Who isn't in the group of the key's hub seeks partners among all members. Both are dealt into blocks, and
+    every block of seekers meets every block of members.
     """
-    grouped = keyed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_keys = grouped.groupBy("chunk").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("members")
+    grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    hubs = grouped.where("node = hub").select("chunk", F.col("component").alias("main"))
+    placed = grouped.join(hubs, "chunk").withColumn("seeker", F.col("component") != F.col("main"))
+    blocks = placed.groupBy("chunk").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
+        F.ceil(F.count_if("seeker") / BLOCK).cast("int").alias("seeker_blocks"),
     )
-    open_keys = open_keys.where("least < most").select("chunk", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    dealt = grouped.join(open_keys, "chunk").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select(
-        F.xxhash64("chunk", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"),
-        (F.col("own") > F.col("other")).alias("second"), (F.col("own") == F.col("other")).alias("same"), "node", "component",
-    )
-    facts = dealt.join(sets.select("node", "n_shingles", "symbols", "bitmap"), "node")
+    placed = placed.join(blocks.where("seeker_blocks > 0"), "chunk").withColumn("deal", F.xxhash64("node"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod("deal", own).cast("int"))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    seekers = dealt(placed.where("seeker"), "seeker_blocks", "blocks")
+    members = dealt(placed.withColumn("seeker", F.lit(False)), "blocks", "seeker_blocks")
+    meeting = F.xxhash64("chunk", "seeker_blocks", "blocks").alias("meeting")
+    return seekers.unionByName(members).select(meeting, "seeker", "node", "component")
+
+
+def _between_groups(
+    shared: DataFrame, groups: DataFrame, sets: DataFrame, rule: Similarity, distance: int, closest: bool
+) -> DataFrame:
+    """Pairs that share a key, stand in different groups so far, and may link; or each seeker's closest one only."""
+    facts = ("n_shingles", "symbols", "bitmap")
+    rows = _meetings(shared, groups).join(sets.select("node", *facts), "node")
 
     def compare(meeting: pa.Table) -> Iterator[tuple[int, int]]:
         node, group, size = (meeting.column(c).to_numpy() for c in ("node", "component", "n_shingles"))
-        symbols = _matrix(meeting.column("symbols"), np.uint16)
-        bitmaps = _matrix(meeting.column("bitmap"), np.uint64)
-        second, same = (meeting.column(c).to_numpy() for c in ("second", "same"))
-        for one in range(len(node)):
-            others = np.flatnonzero((group != group[one]) & (node > node[one]) & (same | (second != second[one])))
-            if len(others):
-                near = _may_link(rule, distance, size[one], size[others], symbols[one], symbols[others], bitmaps[one], bitmaps[others])
-                for other in others[near].tolist():
-                    yield int(node[one]), int(node[other])
+        symbols, bitmaps = _matrix(meeting.column("symbols"), np.uint16), _matrix(meeting.column("bitmap"), np.uint64)
+        seeker = meeting.column("seeker").to_numpy()
+        members = np.flatnonzero(~seeker)
+        for one in np.flatnonzero(seeker).tolist():
+            others = members[group[members] != group[one]]
+            apart = _apart(rule, distance, size[one], size[others], symbols[one], symbols[others], bitmaps[one], bitmaps[others])
+            if closest and len(others):
+                others, apart = others[[apart.argmin()]], apart[[apart.argmin()]]
+            for other in node[others[apart < np.inf]].tolist():
+                yield min(int(node[one]), other), max(int(node[one]), other)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_meetings(batches):
-            cuts = np.flatnonzero(np.diff(table.column("meeting").to_numpy())) + 1
+            cuts = (np.flatnonzero(np.diff(table.column("meeting").to_numpy())) + 1).tolist()
             found = set()
-            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), table.num_rows], strict=True):
+            for a, b in zip([0, *cuts], [*cuts, table.num_rows], strict=True):
                 found.update(compare(table.slice(a, b - a)))
             pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return facts.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "a long, b long").distinct()
+    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "a long, b long").distinct()
 
 
 def whole_meetings(batches: Iterator[pa.RecordBatch], key: str = "meeting") -> Iterator[pa.Table]:
@@ -263,13 +283,18 @@ def near_copies(docs: DataFrame, rule: Similarity, key: str = "doc_id", text: st
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
-    keyed = _keyed(sets, distance).checkpoint()
+    keyed = _keyed(sets, distance)
+    hubs = keyed.groupBy("chunk").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    shared = keyed.join(hubs.select("chunk", "hub"), "chunk").checkpoint()
 
-    hubs = keyed.groupBy("chunk").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("chunk", "a")
-    stars = keyed.withColumnRenamed("node", "b").join(hubs, "chunk").where("a < b").select("a", "b").distinct()
+    stars = shared.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = _confirmed(_possible(stars, sets, rule, distance), docs, text, rule, sets)
-    rest = _between_groups(keyed, connected_components(links), sets, rule, distance)
-    groups = connected_components(links.union(_confirmed(rest, docs, text, rule, sets)))
+    groups = connected_components(links)
+    for closest in (True, False):
+        more = _confirmed(_between_groups(shared, groups, sets, rule, distance, closest), docs, text, rule, sets)
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_components(links)
 
     named = sets.join(groups, "node", "left").select("name", "first_key", F.coalesce("component", "node").alias("component"))
     first = named.groupBy("component").agg(F.min("first_key").alias("component_id"))
