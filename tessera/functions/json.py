@@ -17,11 +17,13 @@ OBJECT_TYPE = "map<string,variant>"
 def parse_json_text(text: Column) -> Column:
     """Variant of the text, or NULL when it is not exactly one JSON value.
 
-    Trailing text after a complete value (``{"a": 1} x`` or ``{"a": 1}]``) counts as invalid: the
-    element put after the text is only counted if nothing closed the array before it.
+    Trailing text after a complete value (``{"a": 1} x`` or ``{"a": 1}, 5]``) counts as invalid. In an array of
+    its own, the text must be the only element, and an element put after it must be counted, which it
+    isn't if the text closes the array.
     """
-    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.when(whole, F.try_parse_json(text))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(alone & followed, F.try_parse_json(text))
 
 
 def as_object(v: Column) -> Column:

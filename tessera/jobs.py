@@ -95,10 +95,10 @@ def transform_and_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The declared checks on the written silver table; failures are reported and logged, never raised."""
+    """The declared checks once silver and gold are built; failures are reported and logged, never raised."""
     wh = _warehouse(spark, "quality_report")
     wh.attach_bronze(table_path(tables_dir, BRONZE))
-    return transform.evaluate_checks(wh, transform.build_silver(wh))
+    return transform.transform_and_check(wh)
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tessera.session import record_session
+
 BRONZE_TABLE = "raw_artworks"
 BRONZE_VIEW = "bronze_artworks"
 # Bronze over files kept elsewhere: those files, and the rows appended since.
@@ -36,16 +38,15 @@ def _sql_string(value: str) -> str:
 class Warehouse:
     """Layered namespaces and tables rooted at one folder.
 
-    Record keys are exact names, so ``Title`` and ``title`` are two columns: the session is switched to
-    case-sensitive names.
+    Record keys are exact names, so ``Title`` and ``title`` are two columns. The warehouse therefore works in a
+    session of its own; read its inputs with ``warehouse.spark`` if their keys may differ by letter case only.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
-        self.spark = spark
+        self.spark = record_session(spark)
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._made: set[str] = set()
-        spark.conf.set("spark.sql.caseSensitive", "true")
 
     # namespaces and names
 
@@ -155,7 +156,9 @@ class Warehouse:
 
     def append_bronze(self, rows: DataFrame) -> None:
         """Append rows laid out in bronze's column order."""
-        rows.select(*[quote(c) for c in self.bronze_columns()]).write.insertInto(self.name("bronze", self._appended_to()))
+        table = self.name("bronze", self._appended_to())
+        rows.select(*[quote(c) for c in self.bronze_columns()]).write.insertInto(table)
+        self.spark.catalog.refreshTable(table)
 
     def adopt_bronze(self, location: str) -> DataFrame:
         """Start bronze from the Parquet files of a table kept elsewhere, without copying or changing them.

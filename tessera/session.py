@@ -78,6 +78,24 @@ def work_area(spark: SparkSession, job: str) -> str:
     return f"{base}/tessera/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+# How records are read: their keys are exact names, and of a repeated key the last value counts.
+RECORD_SETTINGS = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def record_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for records and their tables, with the settings of ``spark`` and RECORD_SETTINGS.
+
+    It shares the catalog, while the caller's session keeps its settings.
+    """
+    if all(spark.conf.get(key, None) == value for key, value in RECORD_SETTINGS.items()):
+        return spark
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **RECORD_SETTINGS}.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
+
+
 # Target bytes per task for scans and shuffles on a cluster.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 

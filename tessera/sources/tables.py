@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import record_session
+
 # The pipeline's own stored inputs: the page fetch log, the record archive, the bronze table.
 FETCH_LOG = "api_pages"
 RECORD_ARCHIVE = "raw_records"
@@ -21,9 +23,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON texts (the fetch log or the record archive).
-
-    The session is set to read objects with a repeated key, whose last value counts.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return read_table(spark, tables_dir, name)
+    """Read a table of JSON texts (the fetch log or the record archive) in a session that reads any record."""
+    return read_table(record_session(spark), tables_dir, name)

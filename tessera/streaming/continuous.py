@@ -22,27 +22,29 @@ from tessera.plans.gold import TYPE_INPUTS, add_type_parts, by_type_parts, finis
 from tessera.plans.merge import add_versions, newest_stored, versions_around
 from tessera.plans.silver import BRONZE_VIEW_COLUMNS, bronze_inputs, clean
 from tessera.plans.warehouse import Warehouse
+from tessera.session import record_session
 from tessera.sources.pages import OK, parse_envelope, unnest_records
 from tessera.sources.records import object_lines, parse_lines
 
 # page records
 
+PAGE_RECORDS = "run_id string, page bigint, requested_at timestamp_ntz, pos int, record string"
+STAGED_LINES = "run_id string, extracted_at timestamp_ntz, pos bigint, record string, reason string, kind string"
+
 
 def start_page_records(fetch_log: DataFrame, out: str) -> DataStreamWriter:
     """Records of every successful response as it arrives, tagged with its request time.
 
-    An envelope without records leaves a row too, so that it can replace the page's earlier records.
+    A response without records leaves a row too, so that it replaces the page's earlier records.
     """
     ok = with_column_once(fetch_log.where(F.col("status") == OK), "envelope", parse_envelope(F.col("body")))
-    envelope = F.col("envelope")
-    ok = ok.where(envelope["data"].isNotNull() | envelope["pagination"].isNotNull())
     records = unnest_records(ok, keep=("run_id", "page", "requested_at"), keep_empty=True)
     return records.writeStream.format("parquet").option("path", out)
 
 
 def page_records(spark: SparkSession, out: str) -> DataFrame:
     """Each page's records from its latest successful fetch seen so far; later fetches replace earlier ones."""
-    rows = spark.read.parquet(out)
+    rows = spark.read.schema(PAGE_RECORDS).parquet(out)
     latest = rows.groupBy("run_id", "page").agg(F.max("requested_at").alias("requested_at"))
     current = rows.join(latest, ["run_id", "page", "requested_at"]).where(F.col("pos").isNotNull())
     return current.select("run_id", "page", "pos", "record")
@@ -79,12 +81,12 @@ def start_staging(lines: DataFrame, out: str) -> DataStreamWriter:
 
 def staged_objects(spark: SparkSession, out: str) -> DataFrame:
     """Committed object lines of the staging folder."""
-    return spark.read.parquet(out).where(F.col("kind") == "objects").select(*ARCHIVE_COLUMNS)
+    return record_session(spark).read.schema(STAGED_LINES).parquet(out).where(F.col("kind") == "objects").select(*ARCHIVE_COLUMNS)
 
 
 def staged_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Committed quarantined lines with their reason."""
-    return spark.read.parquet(out).where(F.col("kind") == "quarantine").select("run_id", "pos", "record", "reason")
+    return spark.read.schema(STAGED_LINES).parquet(out).where(F.col("kind") == "quarantine").select("run_id", "pos", "record", "reason")
 
 
 def arrived_rows(warehouse: Warehouse, out: str, source_host: str = DEFAULT_SOURCE_HOST) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tessera.session import record_session
+from tessera.sources.tables import table_path
+
 
 def stream_files(
     spark: SparkSession,
@@ -23,10 +28,18 @@ def stream_files(
     return reader.parquet(folder)
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored table of a tables folder, read as a stream of its files."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return stream_files(spark, tables_dir, schema, pattern=f"{name}.parquet")
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table of a tables folder, read as a stream of its files.
+
+    A table is a folder of part files, which may still grow, or a single file.
+    """
+    session = record_session(spark)
+    path = table_path(tables_dir, name)
+    stored = session.read.parquet(path)
+    single = any(urlsplit(file).path.rstrip("/").endswith(f"/{name}.parquet") for file in stored.inputFiles())
+    if single:
+        return stream_files(session, tables_dir, stored.schema, f"{name}.parquet", max_files_per_trigger)
+    return stream_files(session, path, stored.schema, None, max_files_per_trigger)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:

@@ -167,3 +167,11 @@ def test_keys_that_differ_by_case_are_two_columns(spark):
     archive.load_archive(warehouse, lines, quarantine_location=f"{warehouse.root}/quarantine")
     found = {row["id"]: (row["title"], row["Title"]) for row in warehouse.bronze().collect()}
     assert found == {"1": ("a", None), "2": ("b", "B")}
+
+
+def test_lines_that_go_on_after_their_object_are_damaged(spark):
+    from tessera.sources.records import parse_lines
+
+    lines = ['{"id": 1},{"id": 2}]', '{"id": 1}, 5]', '{"id": 1}]', '{"id": 1} x', '{"id": 1}', '[1, 2]', ' {"id": 1}\n']
+    parsed = parse_lines(spark.createDataFrame([(line,) for line in lines], "record string"))
+    assert [row.problem for row in parsed.collect()] == ["not_json"] * 4 + [None, "not_object", None]

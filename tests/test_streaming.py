@@ -143,7 +143,7 @@ def test_an_emptied_page_loses_its_records(spark, tmp_path):
     schema = "run_id string, page long, requested_at timestamp_ntz, status int, body string"
     pq.write_table(spark.createDataFrame(rows, schema).toArrow(), f"{tmp_path}/api_pages.parquet")
     found = jobs.stream_page_extract(spark, str(tmp_path)).collect()
-    assert sorted((row.page, row.pos, row.record) for row in found) == [(2, 0, '{"id":1}'), (3, 0, '{"id":1}')]
+    assert sorted((row.page, row.pos, row.record) for row in found) == [(2, 0, '{"id":1}')]
 
 
 def test_a_repeated_key_keeps_its_last_value(spark, tmp_path):
@@ -153,3 +153,32 @@ def test_a_repeated_key_keeps_its_last_value(spark, tmp_path):
     spark.createDataFrame([('{"id": 1, "id": 2}',)], "record string").write.parquet(f"{tmp_path}/lines.parquet")
     lines = read_for_parsing(spark, str(tmp_path), "lines")
     assert lines.select(parse_object(lines.record)["id"].cast("string")).first()[0] == "2"
+
+
+STREAMS = [
+    "stream_page_extract", "stream_snapshot_archive", "stream_bronze_load", "stream_silver_latest",
+    "stream_gold_by_type", "stream_run_line_counts", "stream_fetch_health",
+]
+
+
+@pytest.fixture(scope="module")
+def split_tables(spark, data_root, tmp_path_factory):
+    """The smallest tables, each stored as a folder of several part files."""
+    folder = str(tmp_path_factory.mktemp("split"))
+    for name in ("api_pages", "raw_records", "raw_artworks"):
+        read_table(spark, f"{data_root}/sf0.001", name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_table_in_several_files_streams_like_a_single_file(spark, data_root, split_tables, name):
+    single = _cells(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert single
+    assert_same_rows(_cells(getattr(jobs, name)(spark, split_tables)), single)
+
+
+def test_the_callers_session_keeps_its_settings(spark, data_root):
+    before = spark.conf.getAll
+    jobs.quality_report(spark, f"{data_root}/sf0.001").collect()
+    jobs.record_quarantine(spark, f"{data_root}/sf0.001").collect()
+    assert spark.conf.getAll == before
