@@ -47,7 +47,7 @@ def load_archive(
     quarantine (lines that are not JSON objects, written apart when a location
     is given), the per-id aggregation and the lines it is joined back to.
     """
-    parsed = parse_lines(archive.select(*ARCHIVE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_lines(warehouse.take(archive).select(*ARCHIVE_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed.count()
         if quarantine_location:

@@ -144,7 +144,7 @@ def extract_and_load(
     Returns one row: run_id, received, inserted, total_rows, columns. Without any run, nothing is
     written and no table created.
     """
-    spark = warehouse.spark
+    spark, fetch_log = warehouse.spark, warehouse.take(fetch_log)
     run = run_id or newest_run_id(fetch_log)
     counts = "run_id string, received bigint, inserted bigint, total_rows bigint, columns int"
     if run is None:

@@ -39,7 +39,7 @@ class Warehouse:
     """Layered namespaces and tables rooted at one folder.
 
     Record keys are exact names, so ``Title`` and ``title`` are two columns. The warehouse therefore works in a
-    session of its own; read its inputs with ``warehouse.spark`` if their keys may differ by letter case only.
+    session of its own, and `take` brings rows of other sessions into it.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -48,6 +48,17 @@ class Warehouse:
         self.prefix = prefix
         self._made: set[str] = set()
 
+    def take(self, rows: DataFrame) -> DataFrame:
+        """The same rows, evaluated in the warehouse's session."""
+        if rows.sparkSession is self.spark:
+            return rows
+        name = f"rows_{uuid.uuid4().hex}"
+        rows.createGlobalTempView(name)
+        try:
+            return self.spark.table(f"global_temp.{name}")
+        finally:
+            self.spark.catalog.dropGlobalTempView(name)
+
     # namespaces and names
 
     def namespace(self, layer: str) -> str:
