@@ -20,7 +20,7 @@ from tessera.operators.aggregates import largest_first
 from tessera.plans import analytics, archive, classifier, extract, fetch, gold, listing, profiling, silver, transform
 from tessera.plans.warehouse import BRONZE_TABLE, Warehouse
 from tessera.session import ensure_checkpoint_dir, work_area
-from tessera.streaming import continuous
+from tessera.streaming import continuous, medallion
 from tessera.streaming.sources import run_available, stream_table
 from tessera.sources.pages import extract_records
 from tessera.sources.tables import BRONZE, FETCH_LOG, RECORD_ARCHIVE, read_for_parsing, read_table, table_path
@@ -512,6 +512,14 @@ def stream_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return continuous.fetch_health(wh)
 
 
+def stream_medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze, silver and all gold tables kept current while archive lines arrive; rows and artworks of each."""
+    wh, checkpoints = _stream_job(spark, "stream_medallion_refresh")
+    medallion.start_tables(wh, table_path(tables_dir, BRONZE))
+    run_available(medallion.start_refresh(stream_table(spark, tables_dir, RECORD_ARCHIVE), wh), f"{checkpoints}/refresh")
+    return medallion.table_counts(wh)
+
+
 def id_format_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows per form of the bronze id, with distinct ids and an example of each form."""
     return profiling.id_format_anomalies(_bronze(spark, tables_dir))

@@ -84,6 +84,12 @@ def gold_by_period(silver: DataFrame) -> DataFrame:
         count_true("is_public_domain", "total_public_domain"),
         *mean_parts("colorfulness", "c"),
     )
+    return finish_by_period(grouped)
+
+
+def finish_by_period(grouped: DataFrame) -> DataFrame:
+    """The by-period summary from the measures of each period."""
+    key = "historical_period"
     shared = with_share_of_total(grouped, "total_artworks", "pct_of_total")
     return shared.orderBy(F.col("earliest_year").asc_nulls_last(), F.col(key).asc()).select(
         key,
@@ -106,6 +112,12 @@ def gold_by_department(silver: DataFrame) -> DataFrame:
         count_true("is_public_domain", "total_public_domain"),
         *mean_parts("colorfulness", "c"),
     )
+    return finish_by_department(grouped)
+
+
+def finish_by_department(grouped: DataFrame) -> DataFrame:
+    """The by-department summary from the measures of each department."""
+    key = "department_title"
     shared = with_share_of_total(grouped, "total_artworks", "pct_of_total")
     return shared.orderBy(*largest_first("total_artworks", key)).select(
         label_null(key, UNKNOWN_DEPARTMENT, "department"),
@@ -129,6 +141,12 @@ def gold_top_artists(silver: DataFrame, k: int = TOP_ARTISTS) -> DataFrame:
         count_true("is_public_domain", "total_public_domain"),
         *mean_parts("colorfulness", "c"),
     )
+    return finish_top_artists(grouped, k)
+
+
+def finish_top_artists(grouped: DataFrame, k: int = TOP_ARTISTS) -> DataFrame:
+    """The largest k artist groups from the measures of each artist."""
+    key = "artist_title"
     return top_k(grouped, k, largest_first("total_artworks", key)).select(
         label_null(key, UNKNOWN_ARTIST, "artist"),
         "total_artworks",

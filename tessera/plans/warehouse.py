@@ -121,6 +121,34 @@ class Warehouse:
         df.write.insertInto(self.name(layer, table))
         self.spark.catalog.refreshTable(self.name(layer, table))
 
+    # tables that grow by one part per batch
+
+    def has_part(self, layer: str, table: str, batch: int) -> bool:
+        """Whether a batch has written its part already."""
+        found = self.exists(layer, table)
+        return found and not self.spark.sql(f"SHOW PARTITIONS {self.name(layer, table)} PARTITION (batch = {batch})").isEmpty()
+
+    def add_part(self, rows: DataFrame, layer: str, table: str, batch: int) -> None:
+        """Add a batch's rows as a partition of their own, which shows once it is complete.
+
+        A batch that is repeated after a stop finds its part and leaves it as it is. New columns are added.
+        """
+        name = self.name(layer, table)
+        if not self.exists(layer, table):
+            columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in rows.schema.fields)
+            location = _sql_string(f"{self.root}/{layer}/{table}")
+            self.spark.sql(f"CREATE TABLE {name} ({columns}, batch BIGINT) USING parquet PARTITIONED BY (batch) LOCATION {location}")
+        if self.has_part(layer, table, batch):
+            return
+        known = self.table(layer, table).columns
+        added = [f"{quote(f.name)} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name not in known]
+        if added:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+        location = self._new_location(layer, table)
+        rows.write.parquet(location)
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (batch = {batch}) LOCATION {_sql_string(location)}")
+        self.spark.catalog.refreshTable(name)
+
     def create_view(self, layer: str, view: str, query_sql: str) -> DataFrame:
         """A named view: a stored query, evaluated on every read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {query_sql}")
