@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark import StorageLevel
@@ -24,8 +24,11 @@ from tessera.operators.dedup import with_column_once
 from tessera.plans.bronze import DEFAULT_SOURCE_HOST, apply_load, plan_load
 from tessera.plans.transform import build_gold, build_silver, evaluate_checks
 from tessera.plans.warehouse import Warehouse
-from tessera.sources.pages import answered_pages, unnest_records, walk_pages
-from tessera.sources.records import object_lines
+from tessera.plans.listing import completed_run_pages
+from tessera.session import record_session
+from tessera.sources.api import FetchError, read_pages
+from tessera.sources.pages import OK, answered_pages, unnest_records, walk_pages
+from tessera.sources.records import parse_lines
 
 log = logging.getLogger(__name__)
 
@@ -151,13 +154,23 @@ def extract_and_load(
         total = warehouse.bronze().count() if warehouse.bronze_exists() else 0
         return spark.createDataFrame([(None, 0, 0, total, len(warehouse.bronze_columns()))], counts)
     snapshot = archive_run(fetch_log, f"{warehouse.root}/snapshots", run, max_pages)
+    before = warehouse.bronze().count() if warehouse.bronze_exists() else 0
+    received, inserted = load_snapshot(warehouse, snapshot, run, source_host)
+    columns = len(warehouse.bronze_columns())
+    return spark.createDataFrame([(run, received, inserted, before + inserted, columns)], counts)
+
+
+def load_snapshot(
+    warehouse: Warehouse, snapshot: DataFrame, run: str, source_host: str = DEFAULT_SOURCE_HOST
+) -> tuple[int, int]:
+    """Append an archived run's unseen records to bronze; the lines received and the rows inserted."""
     instant = parse_run_id(run)
     batch = snapshot.withColumn("extracted_at", ntz_literal(instant))
     stored = warehouse.bronze() if warehouse.bronze_exists() else None
-    before = stored.count() if stored is not None else 0
-    objects = object_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        objects.count()
+        received = parsed.count()
+        objects = parsed.where("problem IS NULL").drop("problem")
         load = plan_load(
             objects,
             warehouse.bronze_columns(),
@@ -166,14 +179,8 @@ def extract_and_load(
         )
         done = apply_load(warehouse, load)
     finally:
-        objects.unpersist()
-    received = snapshot.count()
-    inserted = done.lines.where("inserted").count()
-    columns = len(warehouse.bronze_columns())
-    return spark.createDataFrame(
-        [(run, received, inserted, before + inserted, columns)],
-        counts,
-    )
+        parsed.unpersist()
+    return received, done.lines.where("inserted").count()
 
 
 def with_retries(step: Callable[[int], T], attempts: int = 3, wait_seconds: float = 10.0) -> T:
@@ -217,17 +224,23 @@ def medallion_refresh(warehouse: Warehouse, fetch_log: DataFrame, max_pages: int
     return warehouse.spark.createDataFrame(counts, "output string, row_count bigint")
 
 
-def fetch_run(warehouse: Warehouse, url: str, run_id: str, **options) -> DataFrame:
-    """Read the live API once and keep the fetch log of this run; later steps read the kept log.
+def fetch_runs(spark: SparkSession, url: str, run_ids: Sequence[str], location: str, **options) -> DataFrame:
+    """Read one or more runs from the live API once and keep their fetch log; later steps read the kept log.
 
     Each action on a live source would fetch again and might see other data,
     so the log is written first and everything downstream reads it.
     """
-    from tessera.sources.api import read_pages
+    read_pages(spark, url, run_id=",".join(run_ids), **options).write.mode("errorifexists").parquet(location)
+    return record_session(spark).read.parquet(location)
 
-    location = f"{warehouse.root}/fetch_log/{run_id}"
-    read_pages(warehouse.spark, url, run_id=run_id, **options).write.mode("errorifexists").parquet(location)
-    return warehouse.spark.read.parquet(location)
+
+def fetch_run(warehouse: Warehouse, url: str, run_id: str, **options) -> DataFrame:
+    """The fetch log of one live run; raises when one of its pages had no answer."""
+    log = fetch_runs(warehouse.given_session, url, [run_id], f"{warehouse.root}/fetch_log/{run_id}", **options)
+    if completed_run_pages(log).isEmpty():
+        last = log.where(f"status != {OK}").orderBy(F.col("requested_at").desc()).first()
+        raise FetchError(f"run {run_id} has a page without an answer" + (f"; last status {last.status}" if last else ""))
+    return log
 
 
 def refresh_from_api(warehouse: Warehouse, url: str, attempts: int = 3, wait_seconds: float = 10.0, **options) -> DataFrame:

@@ -14,17 +14,21 @@ from tessera.sources.pages import OK, has_next, parse_envelope, unnest_records
 from tessera.sources.records import object_lines, with_present_id
 
 
+NOT_FOUND = 404
+
+
 def completed_run_pages(responses: DataFrame) -> DataFrame:
     """The pages (run_id, page, envelope) of every run whose pages all had a usable answer.
 
     Usable is a 200 with a JSON object. A run's pages end with the first one that names no next page,
-    or with its last; a page without a usable answer before that makes the run a failed one.
+    or with its last; a page without a usable answer before that makes the run a failed one. A page that was
+    not found each time it was asked for doesn't exist.
     """
     usable = responses.where((F.col("status") == OK) & parse_object(F.col("body")).isNotNull())
     answers = latest_per_key(usable.select("run_id", "page", "attempt", "body"), ["run_id", "page"], [F.col("attempt").asc()])
     answers = with_column_once(answers, "envelope", parse_envelope(F.col("body"))).drop("body", "attempt")
     ends = answers.where(~has_next(F.col("envelope"))).groupBy("run_id").agg(F.min("page").alias("end_page"))
-    asked = responses.select("run_id", "page").distinct()
+    asked = responses.where(F.col("status") != NOT_FOUND).select("run_id", "page").distinct()
     answered = answers.select("run_id", "page", F.lit(True).alias("answered"))
     # one row per run: small enough for every task, whatever the number of records
     runs = (
@@ -38,6 +42,11 @@ def completed_run_pages(responses: DataFrame) -> DataFrame:
     return answers.join(F.broadcast(runs), "run_id").where(F.col("page") <= F.col("last_page"))
 
 
+def completed_run_records(responses: DataFrame) -> DataFrame:
+    """The records of completed runs: run_id, page, pos (from 0 within the page) and record."""
+    return unnest_records(completed_run_pages(responses))
+
+
 def withdrawn_artworks(responses: DataFrame, bronze: DataFrame) -> DataFrame:
     """Ids that an earlier completed run lists and the newest one doesn't: id, last_run_id, stored.
 

@@ -44,6 +44,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = record_session(spark)
+        self.given_session = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._made: set[str] = set()

@@ -1,37 +1,42 @@
 """Live reads of the paged collection API as a Spark data source.
 
 `spark.read.format("collection_pages")` returns one row per HTTP request, in the
-shape of the fetch log (run_id, page, requested_at, status, body), so the paged
-walk, snapshot and load steps apply unchanged. Page 1 is fetched on the driver
-to learn `total_pages`; the remaining pages are split into ranges that
-executors fetch in parallel. Without a page count the reader falls back to one
-partition that follows `next_url` page by page.
-
-Each page gets `attempts` requests with exponential waits bounded to
-[min_wait, max_wait] seconds; failed attempts are returned as rows, and when
-the last attempt fails the read raises, failing the run as a whole.
-
-Transports by URL scheme: http(s) with the standard library, and file:// for a
-folder of page files (page-<n>.json, optionally page-<n>.status listing the
-status of each attempt, such as "503,200"), used to run without a server.
+shape of the fetch log (run_id, page, requested_at, status, body, attempt), so the paged
+walk, snapshot and load steps apply unchanged. One read may take several runs: their ids stand
+in the option `run_id`, separated by commas, and `{run_id}` in the url is replaced by each.
+
+The first page of every run is fetched on the driver to learn `total_pages`, which only plans
+the ranges of pages that executors fetch in parallel. The collection may grow or shrink while it
+is read, so the last range goes on while pages name a next one, and ranges beyond the real end
+just find no pages.
+
+Each page gets `attempts` requests with exponential waits bounded to [min_wait, max_wait] seconds.
+Every answer is returned as a row, also those of a page that failed each time; no task fails over
+them, since Spark would run it again and ask for its pages anew. `tessera.plans.listing` tells from
+the rows which runs completed.
+
+Transports by URL scheme: http(s) with the standard library; any other is a folder of page files,
+used to run without a server: page-<n>.json, or page-<n>.<k>.json for the answer to the k-th request, and
+optionally page-<n>.status listing the status of each, such as "503,200".
 """
 
 from __future__ import annotations
 
 import json
-import os
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FORMAT = "collection_pages"
-FETCH_LOG_SCHEMA = "run_id string, page bigint, requested_at timestamp_ntz, status int, body string"
+FETCH_LOG_SCHEMA = "run_id string, page bigint, requested_at timestamp_ntz, status int, body string, attempt int"
 
 # Defaults of a live read: page size, request timeout, attempts per page, retry waits.
 DEFAULT_PAGE_SIZE = 100
@@ -79,23 +84,30 @@ class Settings:
         )
 
 
+def _file_text(folder: str, name: str) -> str | None:
+    store, path = fs.FileSystem.from_uri(folder)
+    if store.get_file_info(f"{path}/{name}").type != fs.FileType.File:
+        return None
+    with store.open_input_stream(f"{path}/{name}") as file:
+        return file.read().decode("utf-8")
+
+
+def _file_answer(folder: str, page: int, attempt: int) -> tuple[int, str]:
+    """The answer to a request that page files hold."""
+    body = _file_text(folder, f"page-{page}.{attempt + 1}.json")
+    body = _file_text(folder, f"page-{page}.json") if body is None else body
+    statuses = [int(s) for s in (_file_text(folder, f"page-{page}.status") or "").split(",") if s.strip()]
+    status = statuses[min(attempt, len(statuses) - 1)] if statuses else 200
+    if status != 200:
+        return status, body or json.dumps({"status": status, "error": "unavailable"})
+    return (404, json.dumps({"status": 404, "error": "not found"})) if body is None else (200, body)
+
+
 def _request(settings: Settings, page: int, attempt: int) -> tuple[int, str]:
     """One request for a page: (status, body). Network errors count as status 0."""
     parsed = urllib.parse.urlparse(settings.url)
-    if parsed.scheme == "file":
-        folder = urllib.request.url2pathname(parsed.path)
-        status_file = os.path.join(folder, f"page-{page}.status")
-        if os.path.exists(status_file):
-            with open(status_file, encoding="utf-8") as f:
-                statuses = [int(s) for s in f.read().split(",") if s.strip()]
-            status = statuses[min(attempt, len(statuses) - 1)]
-            if status != 200:
-                return status, json.dumps({"status": status, "error": "unavailable"})
-        path = os.path.join(folder, f"page-{page}.json")
-        if not os.path.exists(path):
-            return 404, json.dumps({"status": 404, "error": "not found"})
-        with open(path, encoding="utf-8") as f:
-            return 200, f.read()
+    if parsed.scheme not in ("http", "https"):
+        return _file_answer(settings.url, page, attempt)
     params = {"page": page, "limit": settings.page_size}
     if settings.fields:
         params["fields"] = settings.fields
@@ -114,8 +126,8 @@ def _wait(settings: Settings, attempt: int) -> float:
     return min(settings.max_wait, max(settings.min_wait, float(2**attempt)))
 
 
-def fetch_page(settings: Settings, page: int) -> list[tuple]:
-    """All attempts for one page as fetch-log rows; raises when the last attempt fails.
+def ask_for_page(settings: Settings, page: int) -> list[tuple]:
+    """All attempts for one page as fetch-log rows; the last one has the answer, if there is any.
 
     A 200 whose body isn't a JSON object (a maintenance page, say) is a failed attempt too: taken
     for an answer, it would end the read as if it were the last page.
@@ -124,12 +136,24 @@ def fetch_page(settings: Settings, page: int) -> list[tuple]:
     for attempt in range(settings.attempts):
         requested_at = datetime.now(timezone.utc).replace(tzinfo=None)
         status, body = _request(settings, page, attempt)
-        rows.append((settings.run_id, page, requested_at, status, body))
-        if status == 200 and _envelope(body) is not None:
-            return rows
+        rows.append((settings.run_id, page, requested_at, status, body, attempt + 1))
+        if _answered(rows):
+            break
         if attempt + 1 < settings.attempts:
             time.sleep(_wait(settings, attempt))
-    raise FetchError(f"page {page} failed {settings.attempts} times; last status {rows[-1][3]}: {rows[-1][4][:200]}")
+    return rows
+
+
+def fetch_page(settings: Settings, page: int) -> list[tuple]:
+    """All attempts for one page; raises when the last attempt fails."""
+    rows = ask_for_page(settings, page)
+    if not _answered(rows):
+        raise FetchError(f"page {page} failed {settings.attempts} times; last status {rows[-1][3]}: {rows[-1][4][:200]}")
+    return rows
+
+
+def _answered(rows: list[tuple]) -> bool:
+    return rows[-1][3] == 200 and _envelope(rows[-1][4]) is not None
 
 
 def _envelope(body: str) -> dict | None:
@@ -148,8 +172,9 @@ def _pagination(rows: list[tuple]) -> dict:
 
 @dataclass
 class PageRange(InputPartition):
-    """Pages ``first`` to ``last``. With ``follow`` the read goes on while pages name a next one, up to ``cap``."""
+    """Pages ``first`` to ``last`` of a run. With ``follow`` the read goes on while pages name a next one, up to ``cap``."""
 
+    settings: Settings
     first: int
     last: int
     follow: bool = False
@@ -162,31 +187,33 @@ class PagedApiReader(DataSourceReader):
         self.settings = settings
 
     def partitions(self):
-        first_page = fetch_page(self.settings, 1)
+        ids = [run_id.strip() for run_id in self.settings.run_id.split(",")]
+        runs = [replace(self.settings, run_id=run_id, url=self.settings.url.replace("{run_id}", run_id)) for run_id in ids]
+        with ThreadPoolExecutor(max_workers=min(16, len(runs))) as pool:
+            return [pages for ranges in pool.map(self._ranges, runs) for pages in ranges]
+
+    def _ranges(self, run: Settings) -> list[PageRange]:
+        first_page = ask_for_page(run, 1)
         total = _pagination(first_page).get("total_pages")
-        cap = max(0, self.settings.max_pages)
+        cap = max(0, run.max_pages)
         if not isinstance(total, int) or total < 1:
             total = 1
         last = min(total, cap) if cap else total
-        size = max(self.settings.pages_per_partition, -(-last // self.settings.max_partitions))
-        ranges = [PageRange(start, min(start + size - 1, last)) for start in range(1, last + 1, size)]
+        size = max(run.pages_per_partition, -(-last // run.max_partitions))
+        ranges = [PageRange(run, start, min(start + size - 1, last)) for start in range(1, last + 1, size)]
         ranges[0].prefetched = tuple(first_page)
-        # the collection may grow while it is read, so the total only plans the ranges
         ranges[-1].follow, ranges[-1].cap = True, cap
-        return ranges
-
-    def _page(self, partition: PageRange, page: int) -> list[tuple]:
-        if page == 1 and partition.prefetched:
-            return list(partition.prefetched)
-        return fetch_page(self.settings, page)
+        # without an answer to the first page there is nothing to go on with
+        return ranges if _answered(first_page) else ranges[:1]
 
     def read(self, partition: PageRange):
         page = partition.first
         while True:
-            rows = self._page(partition, page)
+            known = page == 1 and partition.prefetched
+            rows = list(partition.prefetched) if known else ask_for_page(partition.settings, page)
             yield from rows
-            goes_on = partition.follow and page != partition.cap and _pagination(rows).get("next_url")
-            if page >= partition.last and not goes_on:
+            ends = not _answered(rows) or not _pagination(rows).get("next_url") or page == partition.cap
+            if ends or (page >= partition.last and not partition.follow):
                 return
             page += 1
 
