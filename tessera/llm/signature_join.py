@@ -9,8 +9,7 @@ signatures are split into chunks, so many that one chunk of such a pair differs
 The sets that share a key are not compared pair by pair. Each one is first compared with one of them, the
 key's hub, which joins most of a large group of near copies at the cost of one pair per member. Those that
 are still apart from their hub then look for partners in other groups, in blocks of ``BLOCK`` that are dealt to
-tasks of their own: first each for its closest one, and once these have joined, for all. What parity
-bitmaps can't refute is confirmed on the whole sets.
+tasks of their own. What parity bitmaps can't refute is confirmed on the whole sets.
 
 Defined results: null and word-less texts have an empty set and link with nothing; texts with fewer words
 than an n-gram count as one n-gram; repeated rows are copies of each other; a null id takes part but never
@@ -111,6 +110,18 @@ def _keyed(sets: DataFrame, distance: int) -> DataFrame:
     return sets.select("node", "symbols").mapInArrow(run, "chunk long, node long")
 
 
+def _with_hubs(keyed: DataFrame) -> DataFrame:
+    """The keys that several sets share (chunk, node) with each one's ``hub``, the set that shares most keys with others.
+
+    Among near copies that is one near their common origin, which most of them are similar to.
+    """
+    members = keyed.groupBy("chunk").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = keyed.join(members, "chunk").checkpoint()
+    popular = shared.groupBy("node").agg(F.sum("members").alias("met"))
+    hubs = shared.join(popular, "node").groupBy("chunk").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
+    return shared.join(hubs, "chunk").select("chunk", "node", "hub").checkpoint()
+
+
 def _apart(rule: Similarity, distance: int, size_a, size_b, symbols_a, symbols_b, bitmap_a, bitmap_b) -> np.ndarray:
     """A lower bound of the elements in which sets differ; infinite if they can't link.
 
@@ -219,10 +230,8 @@ def _meetings(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return seekers.unionByName(members).select(meeting, "seeker", "node", "component")
 
 
-def _between_groups(
-    shared: DataFrame, groups: DataFrame, sets: DataFrame, rule: Similarity, distance: int, closest: bool
-) -> DataFrame:
-    """Pairs that share a key, stand in different groups so far, and may link; or each seeker's closest one only."""
+def _between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, rule: Similarity, distance: int) -> DataFrame:
+    """Pairs that share a key, stand in different groups so far, and may link."""
     facts = ("n_shingles", "symbols", "bitmap")
     rows = _meetings(shared, groups).join(sets.select("node", *facts), "node")
 
@@ -234,8 +243,6 @@ def _between_groups(
         for one in np.flatnonzero(seeker).tolist():
             others = members[group[members] != group[one]]
             apart = _apart(rule, distance, size[one], size[others], symbols[one], symbols[others], bitmaps[one], bitmaps[others])
-            if closest and len(others):
-                others, apart = others[[apart.argmin()]], apart[[apart.argmin()]]
             for other in node[others[apart < np.inf]].tolist():
                 yield min(int(node[one]), other), max(int(node[one]), other)
 
@@ -283,18 +290,13 @@ def near_copies(docs: DataFrame, rule: Similarity, key: str = "doc_id", text: st
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
-    keyed = _keyed(sets, distance)
-    hubs = keyed.groupBy("chunk").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    shared = keyed.join(hubs.select("chunk", "hub"), "chunk").checkpoint()
-
-    stars = shared.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = _confirmed(_possible(stars, sets, rule, distance), docs, text, rule, sets)
+    shared = _with_hubs(_keyed(sets, distance))
+    stars = shared.where("hub != node").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
+    links = _confirmed(_possible(stars.distinct(), sets, rule, distance), docs, text, rule, sets)
     groups = connected_components(links)
-    for closest in (True, False):
-        more = _confirmed(_between_groups(shared, groups, sets, rule, distance, closest), docs, text, rule, sets)
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = connected_components(links)
+    more = _confirmed(_between_groups(shared, groups, sets, rule, distance), docs, text, rule, sets)
+    if not more.isEmpty():
+        groups = connected_components(links.union(more))
 
     named = sets.join(groups, "node", "left").select("name", "first_key", F.coalesce("component", "node").alias("component"))
     first = named.groupBy("component").agg(F.min("first_key").alias("component_id"))
