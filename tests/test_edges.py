@@ -175,3 +175,16 @@ def test_lines_that_go_on_after_their_object_are_damaged(spark):
     lines = ['{"id": 1},{"id": 2}]', '{"id": 1}, 5]', '{"id": 1}]', '{"id": 1} x', '{"id": 1}', '[1, 2]', ' {"id": 1}\n']
     parsed = parse_lines(spark.createDataFrame([(line,) for line in lines], "record string"))
     assert [row.problem for row in parsed.collect()] == ["not_json"] * 4 + [None, "not_object", None]
+
+
+def test_absent_ids_are_dealt_to_many_keys_and_decided_alike(spark):
+    from tessera.plans.bronze import flag_inserted
+    from tessera.sources.records import object_lines
+
+    first = _lines(spark, "a", datetime(2024, 1, 1), ['{"title": "x"}'] * 300)
+    later = _lines(spark, "b", datetime(2024, 1, 2), ['{"title": "y"}'] * 300 + ['{"id": null}'] * 2)
+    objects = object_lines(first.union(later))
+    counts = {(row.run_id, row.inserted): row["count"] for row in flag_inserted(objects, None).groupBy("run_id", "inserted").count().collect()}
+    assert counts == {("a", True): 300, ("b", False): 300, ("b", True): 2}
+    stored = spark.createDataFrame([("",), ("7",)], "id string")
+    assert flag_inserted(objects, stored).where("inserted").count() == 2
