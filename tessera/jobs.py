@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.runs import ntz_literal, parse_run_id
 from tessera.operators import quality
 from tessera.operators.aggregates import largest_first
-from tessera.plans import analytics, archive, classifier, extract, fetch, gold, listing, profiling, silver, transform
+from tessera.plans import analytics, archive, classifier, extract, fetch, gold, listing, profiling, silver, trailing, transform
 from tessera.plans.warehouse import BRONZE_TABLE, Warehouse
 from tessera.session import ensure_checkpoint_dir, work_area
 from tessera.streaming import continuous, medallion
@@ -436,6 +436,13 @@ def approx_distinct_ids_by_run(spark: SparkSession, tables_dir: str) -> DataFram
     return archive.approx_distinct_ids_by_run(_archive(spark, tables_dir))
 
 
+def approx_distinct_artworks_trailing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every run, the estimated distinct artworks per department over it and the eleven runs before it."""
+    wh = _warehouse(spark, "trailing_runs")
+    summaries = wh.replace_table(trailing.run_summaries(_archive(spark, tables_dir)), "gold", "run_summaries")
+    return trailing.trailing_artworks(summaries)
+
+
 def silver_merge_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver from bronze, then every archived version merged in by id: newer versions update, new ids insert."""
     wh = _warehouse(spark, "silver_merge_from_snapshots")
