@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.runs import ntz_literal, parse_run_id
 from tessera.operators import quality
 from tessera.operators.aggregates import largest_first
-from tessera.plans import analytics, archive, classifier, extract, fetch, gold, listing, profiling, silver, trailing, transform
+from tessera.plans import analytics, archive, classifier, extract, fetch, free_records, gold, listing, profiling, silver, trailing, transform
 from tessera.plans.warehouse import BRONZE_TABLE, Warehouse
 from tessera.session import ensure_checkpoint_dir, work_area
 from tessera.streaming import continuous, medallion
@@ -443,6 +443,12 @@ def approx_distinct_artworks_trailing_runs(spark: SparkSession, tables_dir: str)
     return trailing.trailing_artworks(summaries)
 
 
+def record_path_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived records kept whole in one column, and every nested path in them with its types."""
+    wh = _warehouse(spark, "record_path_profile")
+    return free_records.path_profile(free_records.keep_records(wh, _archive(spark, tables_dir)))
+
+
 def silver_merge_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver from bronze, then every archived version merged in by id: newer versions update, new ids insert."""
     wh = _warehouse(spark, "silver_merge_from_snapshots")
