@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.runs import ntz_literal, parse_run_id
 from tessera.operators import quality
 from tessera.operators.aggregates import largest_first
-from tessera.plans import analytics, archive, classifier, extract, fetch, free_records, gold, listing, profiling, silver, trailing, transform
+from tessera.plans import analytics, archive, classifier, drift, extract, fetch, free_records, gold, listing, profiling, silver, trailing, transform
 from tessera.plans.warehouse import BRONZE_TABLE, Warehouse
 from tessera.session import ensure_checkpoint_dir, work_area
 from tessera.streaming import continuous, medallion
@@ -443,6 +443,15 @@ def approx_distinct_artworks_trailing_runs(spark: SparkSession, tables_dir: str)
     return trailing.trailing_artworks(summaries)
 
 
+def load_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the years and colorfulness of each load differ from the load before; drift is logged, never raised."""
+    wh = _warehouse(spark, "load_drift_report")
+    summaries = wh.replace_table(drift.load_summaries(_bronze(spark, tables_dir)), "gold", "load_summaries")
+    report = wh.replace_table(drift.drift_report(summaries), "gold", "load_drift")
+    drift.warn_of_drift(report)
+    return report
+
+
 def record_path_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived records kept whole in one column, and every nested path in them with its types."""
     wh = _warehouse(spark, "record_path_profile")
