@@ -7,9 +7,12 @@ what else is content. In every other part that reaches it, the node with the lar
 An ``article`` that is mostly taken is taken whole, and so are headings right before taken parts.
 
 Parts that by element or name can't be article text (menus, page headers and footers, sidebars,
-notices, adverts, forms, scripts, reader comments) are cut before densities are taken. A name never
-cuts what holds the page's main element, its largest article or most of their text (of the page's text
-where it has neither), and names that articles use as well only cut parts that are mostly links.
+notices, adverts, forms, scripts, reader comments) are cut before densities are taken. A name cuts by
+itself only if all its words tell the same (``ad-box``, not ``ad-hoc``); otherwise, and for words that
+articles use as well, it cuts parts that are mostly links. It never cuts what holds the page's main
+element, its largest article or most of their text (of the page's text where it has neither).
+
+Paragraphs without links that directly follow taken text stay with it, however short they are.
 
 Defined results: null, empty and text-less pages give an empty text; unclosed and misplaced tags are
 closed as browsers do it for paragraphs, list items and table parts; text without any tags is one
@@ -20,6 +23,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 
 import pyarrow as pa
@@ -27,10 +32,14 @@ from pyspark.sql import DataFrame
 
 from tessera.llm.columns import append_columns
 
+# No part of a tag goes past the next "<" outside quotes, so tags that are never closed cost no second search.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""",
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>"""
+    r"""|<(/?)([a-zA-Z][^\s/<>]*+)([^<>]*+)>?|<[!?/][^<>]*+>?""",
     re.DOTALL,
 )
+#: A character's number, of which eight digits tell that there is no such character.
+NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -52,6 +61,12 @@ CUT_NAMES = set(
 )
 #: Name parts of both menus and content.
 VAGUE_NAMES = set("notice notices social related recommended search alert".split())
+#: Name parts that say where or how something stands, not what it is.
+PLACE_NAMES = set(
+    "area bar block body bottom box button buttons col column container content footer form global group header holder inner "
+    "item items js left link links list main outer page panel primary right row secondary section site slot top unit wrap wrapper".split()
+)
+COPYRIGHT = re.compile(r"\s*(?:©|\(c\)|copyright\b)", re.IGNORECASE)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: An opening tag closes these open elements first.
 CLOSES = {
@@ -67,13 +82,16 @@ SCOPES = {"ul", "ol", "dl", "table", "body"}
 
 class Node:
     __slots__ = (
-        "tag", "parent", "parts", "cut", "named", "kept", "best", "chars", "tags", "link_chars", "link_tags", "density", "total"
+        "tag", "parent", "block", "depth", "parts", "cut", "named", "sure", "kept", "best",
+        "chars", "tags", "link_chars", "link_tags", "density", "total",
     )
 
-    def __init__(self, tag: str, parent: Node | None, attributes: str = ""):
+    def __init__(self, tag: str, parent: Node | None, attributes: str = "", cut: bool = False):
         self.tag, self.parent = tag, parent
-        self.cut = bool(parent) and (parent.cut or _is_cut(tag, attributes, parent))
-        self.named = _names(tag, attributes)
+        self.block: Node = parent.block if parent and self.inline else self
+        self.depth = parent.depth + 1 if parent else 0
+        self.cut = cut or bool(parent) and parent.cut
+        self.named, self.sure = _names(tag, attributes)
         self.parts: list[Node | str] = []
         self.kept, self.best = False, self
         self.chars = self.link_chars = self.link_tags = 0
@@ -88,48 +106,80 @@ class Node:
         return [part for part in self.parts if isinstance(part, Node)]
 
 
-def _is_cut(tag: str, attributes: str, inside: Node) -> bool:
-    if tag in CUT:
-        return True
-    if tag == "header":  # a page's header, unless it holds an article's title
-        at: Node | None = inside
-        while at and at.tag not in ("article", "main"):
-            at = at.parent
-        return at is None
-    return tag not in ("html", "body", "article", "main") and bool(HIDDEN.search(attributes))
+def _names(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element's names speak against it, and whether one of them does so by all its words."""
+    named = sure = False
+    if attributes and tag not in ("html", "body", "article", "main"):
+        for found in NAMES.finditer(attributes):
+            for name in (found[1] or found[2] or found[3] or "").split():
+                words = {part.lower() for part in PART.findall(name)}
+                named |= not words.isdisjoint(CUT_NAMES | VAGUE_NAMES)
+                sure |= not words.isdisjoint(CUT_NAMES) and words <= CUT_NAMES | VAGUE_NAMES | PLACE_NAMES
+    return named, sure
+
+
+class Tree:
+    """A page's nodes while it is read. ``at`` is the innermost open one.
 
+    The open nodes are listed by tag, so that a tag's partner is found without a climb through all
+    nodes that it stands in; every node is left once.
+    """
 
-def _names(tag: str, attributes: str) -> set[str]:
-    """The parts of an element's names that may cut it."""
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return set()
-    named = {part.lower() for m in NAMES.finditer(attributes) for part in PART.findall(m[1] or m[2] or m[3] or "")}
-    return named & (CUT_NAMES | VAGUE_NAMES)
+    def __init__(self) -> None:
+        self.root = self.at = Node("body", None)
+        self.opened: defaultdict[str, list[Node]] = defaultdict(list)
 
+    def enter(self, tag: str, attributes: str) -> None:
+        self.at = self.add(tag, attributes)
+        self.opened[tag].append(self.at)
 
-def _block_of(node: Node) -> Node:
-    while node.inline and node.parent:
-        node = node.parent
-    return node
+    def add(self, tag: str, attributes: str) -> Node:
+        node = Node(tag, self.at, attributes, self.is_cut(tag, attributes))
+        self.at.parts.append(node)
+        return node
 
+    def leave(self, node: Node) -> None:
+        """Close an open node and all in it."""
+        while self.at.depth >= node.depth and self.at.parent:
+            self.opened[self.at.tag].pop()
+            self.at = self.at.parent
 
-def _open_inline(at: Node, tag: str) -> Node | None:
-    """The innermost open inline node of this tag within the current block."""
-    over: Node | None = at
-    while over and over.inline and over.tag != tag:
-        over = over.parent
-    return over if over and over.inline else None
+    def innermost(self, tags: Iterable[str], below: int = 0) -> list[Node]:
+        """The innermost open node of each tag, if it is deeper than ``below``."""
+        return [self.opened[tag][-1] for tag in tags if self.opened.get(tag) and self.opened[tag][-1].depth > below]
+
+    def is_cut(self, tag: str, attributes: str) -> bool:
+        if tag in CUT:
+            return True
+        if tag == "header":  # a page's header, unless it holds an article's title
+            return not self.innermost(("article", "main"))
+        return tag not in ("html", "body", "article", "main") and bool(HIDDEN.search(attributes))
+
+    def make_room(self, tag: str) -> None:
+        """Close what ends where a block with this tag begins."""
+        block = self.at.block
+        if block.parent and (block.tag == "p" or block.tag in HEADINGS and tag in HEADINGS):
+            self.leave(block)
+        if tag in CLOSES:
+            scope = max((node.depth for node in self.innermost(SCOPES)), default=0)
+            if ended := self.innermost(CLOSES[tag], scope):
+                self.leave(min(ended, key=lambda node: node.depth))
+
+
+def _unescaped(text: str) -> str:
+    return unescape(NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 def parse(html: str) -> Node:
     """The page's block elements as a tree, with its text and links counted."""
-    root = at = Node("body", None)
+    tree = Tree()
     links, position, size = 0, 0, len(html)
     while position < size:
         tag = TOKEN.search(html, position)
         start = tag.start() if tag else size
+        at = tree.at
         if start > position and not at.cut:
-            text = unescape(html[position:start])
+            text = _unescaped(html[position:start])
             at.parts.append(text)
             count = len(text) - text.count(" ")
             at.chars += count
@@ -137,56 +187,39 @@ def parse(html: str) -> Node:
         if not tag:
             break
         position = tag.end()
-        name = (tag[2] or tag[5] or "").lower()
+        name, attributes = (tag[2] or tag[5] or "").lower(), tag[3] or tag[6] or ""
         if not name:
             continue
+        is_block = name in BLOCKS or name in CUT
         if tag[1] or tag[4]:
             if name == "a":
                 links = max(0, links - 1)
-            elif name in BLOCKS or name in CUT:
-                over: Node | None = at
-                while over and over.tag != name:
-                    over = over.parent
-                if over and over.parent:
-                    at = over.parent
-            elif over := _open_inline(at, name):
-                at = over.parent or root
-            continue
-        if name in RAW:
+            elif ended := tree.innermost([name], 0 if is_block else at.block.depth):
+                tree.leave(ended[0])
+        elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.IGNORECASE).search(html, position)
             position = end.start() if end else size
+        elif name in ("html", "body"):
             continue
-        if name in ("html", "body"):
-            continue
-        if name not in BLOCKS and name not in CUT:
-            attributes = tag[3] or tag[6] or ""
-            may_cut = name not in VOID and name not in ("a", "td", "th")
-            if may_cut and (_open_inline(at, name) or _names(name, attributes) or _is_cut(name, attributes, at)):
-                child = Node(name, at, attributes)
-                at.parts.append(child)
-                at = child
-                continue
+        elif is_block:
+            links = 0
+            tree.make_room(name)
+            if name == "hr":
+                tree.add(name, attributes)
+            else:
+                tree.enter(name, attributes)
+        elif name not in VOID and name not in ("a", "td", "th") and (
+            tree.innermost([name], at.block.depth) or _names(name, attributes)[0] or tree.is_cut(name, attributes)
+        ):
+            tree.enter(name, attributes)
+        else:
             at.tags += 1
             if name == "a":
                 links += 1
                 at.link_tags += 1
             elif name in ("br", "td", "th") and not at.cut:
                 at.parts.append(" ")
-            continue
-        links = 0
-        block = _block_of(at)
-        if block.tag == "p" or block.tag in HEADINGS and name in HEADINGS:
-            at = block.parent or root
-        over = at
-        while over and over.tag not in SCOPES and over.tag not in CLOSES.get(name, ()):
-            over = over.parent
-        if over and over.parent and over.tag in CLOSES.get(name, ()):
-            at = over.parent
-        child = Node(name, at, tag[3] or tag[6] or "")
-        at.parts.append(child)
-        if name != "hr":
-            at = child
-    return root
+    return tree.root
 
 
 def _listed(root: Node) -> list[Node]:
@@ -215,13 +248,13 @@ def _cut_named(root: Node) -> None:
         while at and at not in holding:
             holding.add(at)
             at = at.parent
+    around: dict[Node, Node | None] = {root: None}  # the frame that a node stands in
     for node in nodes:
-        if not node.named or node in holding or CUT_NAMES.isdisjoint(node.named) and linked[node] * 2 <= chars[node]:
-            continue
-        at = node.parent
-        while at and at not in framed:
-            at = at.parent
-        node.cut = not at or chars[node] * 2 <= chars[at]
+        if node.parent:
+            around[node] = node.parent if node.parent in framed else around[node.parent]
+        if node.named and node not in holding and (node.sure or linked[node] * 2 > chars[node]):
+            frame = around[node]
+            node.cut = not frame or chars[node] * 2 <= chars[frame]
 
 
 def _density(node: Node, linked: float) -> float:
@@ -278,6 +311,27 @@ def _select(root: Node) -> None:
         inner = node.nodes()
         for before, after in reversed(list(zip(inner, inner[1:], strict=False))):
             before.kept |= taken[after] > 0 and (before.tag in HEADINGS or before.tag in ("header", "hgroup"))
+        for before, after in zip(inner, inner[1:], strict=False):
+            if taken[before] and not taken[after] and _goes_on(after):
+                after.kept, taken[after] = True, after.chars
+
+
+def _goes_on(node: Node) -> bool:
+    """Whether a part after taken text is more of it: paragraphs without links, headings or a copyright line."""
+    if node.link_tags or not node.chars:
+        return False
+    waiting, paragraphs = [node], False
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part, str):
+            if COPYRIGHT.match(part):
+                return False
+            continue
+        if part.tag in HEADINGS:
+            return False
+        paragraphs |= part.tag in ("p", "blockquote", "pre", "li", "dd")
+        waiting += part.parts
+    return paragraphs
 
 
 def _blocks(root: Node) -> list[str]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from base64 import b32encode
 
 import pytest
@@ -93,6 +94,10 @@ LONG = "A paragraph that is long enough to be read by somebody who likes to read
         '<section class="related-work"><p>Others did this before.</p></section>',
         '<section id="social-history"><p>People lived here.</p></section>',
         '<p><span class="search-term">What</span> was looked for</p>',
+        *(
+            f'<section class="{name}"><p>A part with a <a href="/x">link</a> in it.</p></section>'
+            for name in ("share-prices", "modal-verbs", "widget-text", "footer-note", "ad-hoc", "banner-history")
+        ),
     ],
 )
 def test_all_of_an_article_stays(part):
@@ -120,6 +125,37 @@ def test_teasers_beside_the_text_go():
     assert html_extract.main_text(page) == "\n\n".join(["The title", LONG.strip(), LONG.strip(), "Short."])
 
 
+def test_short_ends_of_a_text_stay():
+    page = f"<div><p>{LONG}</p><p>{LONG}</p></div><div><p>The end.</p></div><div><p>&copy; A publisher</p></div>"
+    assert html_extract.main_text(page) == "\n\n".join([LONG.strip(), LONG.strip(), "The end."])
+
+
+@pytest.mark.parametrize("name", ["ad", "ad-box", "newsletter-signup", "share-buttons", "cookieNotice"])
+def test_parts_named_as_no_text_go(name):
+    page = f'<article><p>{LONG}</p><div class="x1 {name}"><p>Not of the text.</p></div><p>{LONG}</p></article>'
+    assert html_extract.main_text(page) == "\n\n".join([LONG.strip()] * 2)
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<a " * 300_000,
+        '<a ">"' * 150_000,
+        "<div>" * 200_000,
+        "<div>" * 80_000 + "</section>" * 80_000,
+        "<div>" * 40_000 + "<li><dt><tr>" * 40_000,
+        '<div class="ad">' * 60_000,
+        "<!" * 500_000,
+        "&#" + "9" * 500_000,
+    ],
+    ids=["unclosed", "quotes", "nested", "unopened", "items", "named", "declarations", "number"],
+)
+def test_broken_pages_take_linear_time(html):
+    start = time.process_time()
+    html_extract.main_text(html)
+    assert time.process_time() - start < 20
+
+
 def test_extracted_pages_keep_rows(spark):
     rows = html_extract.extract_pages(frame(spark, [(1, "u", PAGE), (1, "u", PAGE), (2, None, None)])).collect()
     assert [(row.page_id, row.n_chars) for row in rows] == [(1, len(rows[0].text))] * 2 + [(2, 0)]
