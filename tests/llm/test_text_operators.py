@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import (
@@ -128,15 +129,71 @@ def test_language_by_cross_parsing(spark):
 def test_automaton_accepts_exactly_the_substrings():
     rng = random.Random(4)
     text = np.array(rng.choices(range(3), k=60))
-    table = language_id.suffix_automaton(text, 3)
+    following = language_id.suffix_automaton(text)
+    places, owners, targets = language_id.pack(following, 3)
     inside = {tuple(text[a:b].tolist()) for a in range(60) for b in range(a + 1, 61)}
     for _ in range(2000):
         word, state = tuple(rng.choices(range(3), k=rng.randint(1, 7))), 0
         for symbol in word:
-            state = table[state, symbol] if state >= 0 else -1
+            after = following[state].get(symbol, -1) if state >= 0 else -1
+            if state > 0:
+                slot = places[state] + symbol
+                assert (targets[slot] if owners[slot] == state else -1) == after
+            state = after
         assert (state >= 0) == (word in inside)
 
 
+def plain_phrases(text: str, sample: str) -> int:
+    """Greedy longest phrases of a text that stand in the sample; a letter that it lacks counts twice."""
+    count = at = 0
+    while at < len(text):
+        size = 1
+        while at + size < len(text) and text[at : at + size + 1] in sample:
+            size += 1
+        count += 1 if text[at] in sample else 0 if text[at] == " " else language_id.MISSING_COST
+        at += size if text[at] in sample else 1
+    return count
+
+
+def test_votes_match_a_plain_parse():
+    rng = random.Random(21)
+    samples = {name: sentence(rng, 300, letters) for name, letters in (("aa", "abcdefgh"), ("bb", "cdefghij"), ("cc", "abcdefgh"))}
+    samples["dd"] = samples["aa"]  # ties go to the first
+    model = language_id.fit(samples)
+    texts = [sentence(rng, rng.randint(1, 30), "abcdefghijk") for _ in range(300)]
+    texts = [text for text in texts if len(text) < language_id.PIECE]  # a text ends with a space
+    found = language_id.predict(pa.array(texts), model)
+    for text, name, score in zip(texts, found["lang_pred"], found["score"], strict=True):
+        bits = {lang: plain_phrases(text + " ", sample) * np.log2(len(sample) + 2) for lang, sample in samples.items()}
+        assert name == min(sorted(bits), key=bits.get)
+        assert score == pytest.approx(1 / sum(2 ** (bits[name] - b) for b in bits.values()))
+
+
+def test_languages_with_thousands_of_letters():
+    rng = random.Random(22)
+    letters = [chr(code) for code in range(0x4E00, 0x4E00 + 6000)]
+    alphabets = letters[:3000], letters[3000:]
+    model = language_id.fit({name: "".join(rng.choices(a, k=30_000)) for name, a in zip("ab", alphabets, strict=True)})
+    texts = ["".join(rng.choices(alphabets[k % 2], k=20)) for k in range(400)]
+    assert language_id.predict(pa.array(texts), model)["lang_pred"] == ["a", "b"] * 200
+
+
+def test_many_languages_learn_from_the_full_sample():
+    rng = random.Random(23)
+    samples = {f"l{k:03}": sentence(rng, 1000, "".join(rng.sample("abcdefghijklmnopqrstuvwxyz", 12))) for k in range(100)}
+    model = language_id.fit(samples)
+    assert model.bits == pytest.approx([np.log2(len(samples[name]) + 2) for name in model.languages])
+    assert language_id.predict(pa.array([text[500:700] for text in samples.values()]), model)["lang_pred"] == model.languages
+
+
+def test_samples_come_from_all_parts_of_a_text(spark):
+    rows = [(1, "a" * 100_000 + "b" * 100_000 + "c" * 100_000, "xx")] * 3 + [(2, "", "xx"), (3, None, "xx"), (4, "d", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.learn_languages(docs, F.lit(True))
+    assert {letter for letter in "abcd" if model.symbols[ord(letter)] > 1} == set("abc")
+    assert 2 ** model.bits[0] < language_id.TEXT_PARTS * (language_id.PART_CHARS + 1) + 2  # repeated rows count once
+
+
 def test_quality_votes(spark):
     rng = random.Random(6)
     rows = [(k, sentence(rng, 50) if k % 3 else sentence(rng, 50).upper().replace(" ", "!! ")) for k in range(900)]
