@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,9 @@ def set_aside(frame: DataFrame, used: Sequence[str]) -> tuple[DataFrame, list[Co
 
     Returns the renamed frame and the expressions that restore the original columns.
     """
-    names = {name: f"extra_column_{k}" for k, name in enumerate(frame.columns) if name not in used}
+    taken = {name.lower() for name in [*frame.columns, *used]}
+    free = (name for k in count() if (name := f"extra_column_{k}") not in taken)
+    names = {name: next(free) for name in frame.columns if name not in used}
     return frame.withColumnsRenamed(names), [F.col(names.get(name, name)).alias(name) for name in frame.columns]
 
 

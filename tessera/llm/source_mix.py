@@ -65,7 +65,9 @@ def mix_plan(sized: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per source: source, source_size, target, rate and the seed of its draws.
 
     Few long documents can carry a draw far from the target. So the draws of SEEDS seeds are summed in
-    one pass, and every source takes the seed that comes nearest.
+    one pass, and every source takes the seed that comes nearest. In a source of very few documents the
+    chance of an extra copy therefore isn't exactly the fraction: a single document gets one if that brings
+    the source nearer its target.
     """
     targets = source_targets(sized)
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))

@@ -28,6 +28,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import small_side
+
 #: Magic number of the skippable frame that carries a dictionary in .warc.zst files.
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
@@ -41,13 +43,19 @@ RECORDS = "record_id string, target_uri string, record_type string, payload_dige
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Append ``digest`` (SHA-1, hex) and ``refers_to``: the page that keeps the payload, null for itself."""
+    """Append ``digest`` (SHA-1, hex) and ``refers_to``: the page that keeps the payload, null for itself.
+
+    Only payloads of several pages are looked up. They are sent to every task if they are few; otherwise
+    the join reads them from a checkpoint, so that a payload most pages share can be split over tasks.
+    """
     pages = pages.withColumn("html", F.coalesce("html", F.lit(""))).withColumn("digest", F.sha1("html"))
-    kept = (
+    shared = (
         pages.where(F.octet_length("html") >= least_bytes)
         .groupBy("digest")
-        .agg(F.max("page_id").alias("keeper"))
+        .agg(F.max("page_id").alias("keeper"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
     )
+    kept = small_side(shared.select("digest", "keeper"))
     refers = F.when(F.col("keeper") != F.col("page_id"), F.col("keeper"))
     large = F.octet_length("html") >= least_bytes
     return pages.join(kept, "digest", "left").withColumn("refers_to", F.when(large, refers)).drop("keeper")

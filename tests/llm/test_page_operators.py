@@ -8,6 +8,7 @@ from base64 import b32encode
 import pytest
 
 from tessera.llm import html_extract, url_filters, warc_archive
+from tessera.llm.columns import small_side
 
 
 def frame(spark, rows):
@@ -34,6 +35,16 @@ def test_archives_round_trip(spark, tmp_path):
             assert (row.record_type, row.refers_to) == ("revisit", f"urn:page:{keeper[html or '']}")
 
 
+@pytest.mark.parametrize("few", [0, 100_000])
+def test_a_common_payload_stays_split(spark, monkeypatch, few):
+    monkeypatch.setattr(warc_archive, "small_side", lambda kept: small_side(kept, few))
+    rows = [(k, "u", "<p>same") for k in range(300)] + [(300, "u", "<p>other"), (None, "u", None), (301, "u", None), (301, "v", "")]
+    found = warc_archive.with_revisits(frame(spark, rows)).collect()
+    want = [(k, 299 if k < 299 else None) for k in range(301)] + [(301, None)] * 2
+    assert sorted((row.page_id, row.refers_to) for row in found if row.page_id is not None) == sorted(want, key=lambda r: r[0])
+    assert [row.refers_to for row in found if row.page_id is None] == [None]
+
+
 def test_archive_starts_with_its_dictionary(spark, tmp_path):
     pages = frame(spark, [(k, "u", f"<html><body><p>number {k}</p> some common text</body></html>") for k in range(500)])
     path = warc_archive.write_archives(pages.coalesce(1), str(tmp_path)).first().path

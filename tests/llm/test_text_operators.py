@@ -7,10 +7,12 @@ import hashlib
 import os
 import random
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -206,6 +208,22 @@ def test_quality_votes(spark):
     assert found[5000].score == found[5001].score == pytest.approx(2 / 3, abs=0.05)
 
 
+def test_votes_of_the_nearest_texts_match_a_plain_search():
+    rng = random.Random(16)
+    texts = [sentence(rng, 40, "abcdef" if k % 2 else "defghi") for k in range(120)]
+    labels, rarity = np.arange(120) % 2, np.ones(quality_classifier.WORD_TERMS, np.float32)
+    model = quality_classifier.fit(pa.array(texts), labels, 0.5, rarity)
+    asked = [sentence(rng, 30, "cdefg") for _ in range(25)]
+    found = quality_classifier.score(pa.array(asked), model)["score"]
+    for text, score in zip(asked, found, strict=True):
+        terms = quality_classifier.term_vectors(pa.array([text]), rarity)[0]
+        latent = (terms - model.centre) @ model.axes
+        cosines = [float(latent @ v / np.linalg.norm(latent) / np.linalg.norm(v)) for v in model.vectors]
+        near = sorted(zip(cosines, labels, strict=True), reverse=True)[: quality_classifier.NEIGHBOURS]
+        weights = [max(cosine, 0) ** quality_classifier.SHARPNESS for cosine, _ in near]
+        assert score == pytest.approx(sum(w * label for w, (_, label) in zip(weights, near, strict=True)) / sum(weights), abs=1e-3)
+
+
 def test_quality_by_vocabulary_alone(spark):
     rng = random.Random(13)
     words = [sentence(rng, 1, "abcdefghijklmnop") + rng.choice("qrstuv") * 2 for _ in range(600)]
@@ -305,6 +323,42 @@ def test_targets_share_what_caps_cut_off(spark):
     assert sum(found.values()) == pytest.approx(2100)
 
 
+def test_copies_match_a_plain_draw(spark):
+    rng = random.Random(15)
+    rows = [(k, " ".join("w" * rng.randint(1, 60)), rng.choice(["a", "a", "a", "b", "c", None])) for k in range(500)]
+    sizes = {key: len(text.split()) for key, text, _ in rows}
+    members = {name: [key for key, _, source in rows if source == name] for name in ("a", "b", "c", None)}
+    held = {name: sum(sizes[key] for key in keys) for name, keys in members.items()}
+    weights, targets, left = dict(zip(members, (5, 2, 1, 5), strict=True)), {}, sum(held.values())
+    while over := [n for n in weights if left * weights[n] / sum(weights.values()) > 3 * held[n]]:
+        for name in over:
+            targets[name] = 3 * held[name]
+            del weights[name]
+        left = sum(held.values()) - sum(targets.values())
+    targets |= {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+
+    def drawn(key, seed, fraction):
+        first = xxhash.xxh64_intdigest(struct.pack("<q", key), 42)
+        return (xxhash.xxh64_intdigest(struct.pack("<i", seed), first) >> 11) / 2**53 < fraction
+
+    taken = {}
+    for name, keys in members.items():
+        whole, fraction = divmod(targets[name] / held[name], 1)
+        draws = [{key: sizes[key] * int(whole + drawn(key, seed, fraction)) for key in keys} for seed in range(source_mix.SEEDS)]
+        taken |= min(draws, key=lambda draw: abs(sum(draw.values()) - targets[name]))
+    found = source_mix.mixed_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {row.doc_id: row.taken for row in found} == taken
+    assert {row.source_size for row in found} == set(held.values())
+
+
+def test_columns_named_like_set_aside_ones(spark):
+    rows = [(k, "some words here", "s", k, -k) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, extra_column_3 long, Extra_Column_0 long")
+    mixed = source_mix.mix(docs)
+    assert mixed.schema == docs.schema
+    assert sorted(map(tuple, mixed.collect())) == rows
+
+
 def test_mix_repeats_whole_rows(docs):
     mixed = source_mix.mix(docs)
     assert mixed.schema == docs.schema
@@ -347,6 +401,20 @@ def test_phrases_are_the_shortest_new_strings():
         assert phrase_fingerprint.parse_phrases(text, half) == cuts
 
 
+def test_likeness_is_near_the_share_of_common_phrases():
+    rng = random.Random(14)
+    for changed in (0, 5, 50, 400):
+        words = sentence(rng, 900).split()
+        other = list(words)
+        for k in rng.sample(range(900), changed):
+            other[k] = sentence(rng, 1, "xyz")
+        texts = " ".join(words), " ".join(other)
+        cuts = [phrase_fingerprint.parse_phrases(text) for text in texts]
+        a, b = ({text[i:j] for i, j in zip(c, c[1:], strict=False)} for text, c in zip(texts, cuts, strict=True))
+        prints = [phrase_fingerprint.fingerprint(text, c) for text, c in zip(texts, cuts, strict=True)]
+        assert phrase_fingerprint.likeness(*prints) == pytest.approx(len(a & b) / len(a | b), abs=0.17)
+
+
 def test_fingerprints_beside_the_next_document(docs):
     clean = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     rows = sorted((row.doc_id, row.text or "") for row in clean.collect())
