@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from tessera.functions.runs import ntz_literal, parse_run_id
 from tessera.operators import quality
 from tessera.operators.aggregates import largest_first
-from tessera.plans import analytics, archive, classifier, drift, extract, fetch, free_records, gold, listing, profiling, silver, trailing, transform
+from tessera.plans import analytics, archive, catalogue, classifier, drift, extract, fetch, free_records, gold, listing, profiling, silver, trailing, transform
 from tessera.plans.warehouse import BRONZE_TABLE, Warehouse
 from tessera.session import ensure_checkpoint_dir, work_area
 from tessera.streaming import continuous, medallion
 from tessera.streaming.sources import run_available, stream_table
 from tessera.sources.pages import extract_records
-from tessera.sources.tables import BRONZE, FETCH_LOG, RECORD_ARCHIVE, read_for_parsing, read_table, table_path
+from tessera.sources.tables import BRONZE, FETCH_LOG, RECORD_ARCHIVE, TRANSCRIBED, read_for_parsing, read_table, table_path
 
 # Fields a field-limited source request asks for.
 FIELD_SELECTION = ("id", "title", "artist_title", "date_start")
@@ -37,6 +37,11 @@ def _silver(spark: SparkSession, tables_dir: str, columns: Sequence[str]) -> Dat
     return silver.silver_artworks(_bronze(spark, tables_dir), columns)
 
 
+def _all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze together with the artworks typed from inventory cards."""
+    return _bronze(spark, tables_dir).unionByName(read_table(spark, tables_dir, TRANSCRIBED), allowMissingColumns=True)
+
+
 def _warehouse(spark: SparkSession, job: str) -> Warehouse:
     """A warehouse of its own for one job run: a fresh folder and run-specific namespace names."""
     root = work_area(spark, job)
@@ -300,8 +305,17 @@ def cross_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_artworks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Artworks that look like another one catalogued under a different id, paired with its smallest id."""
-    return analytics.near_duplicate_artworks(_silver(spark, tables_dir, analytics.TWIN_INPUTS))
+    """Artworks and inventory cards that describe the same object as another one, paired with its smallest id."""
+    ensure_checkpoint_dir(spark)
+    rows = silver.silver_artworks(_all_records(spark, tables_dir), catalogue.MATCH_INPUTS)
+    return catalogue.near_duplicate_artworks(rows.checkpoint())
+
+
+def merged_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per object from bronze and the inventory cards, written as a table of its own."""
+    wh = _warehouse(spark, "merged_catalogue")
+    rows = silver.silver_artworks(_all_records(spark, tables_dir), ("id", *catalogue.MERGED_COLUMNS))
+    return wh.replace_table(catalogue.merged_catalogue(rows), "gold", "merged_catalogue")
 
 
 def works_by_place_of_origin(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -170,44 +170,6 @@ def cross_id_duplicates(silver: DataFrame) -> DataFrame:
     )
 
 
-def title_fingerprint(title: Column) -> Column:
-    """Lower-cased title words (letters and digits) in sorted order, ignoring punctuation and spacing."""
-    words = F.filter(F.split(F.lower(title), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
-    return F.array_join(F.array_sort(words), " ")
-
-
-def near_duplicate_artworks(silver: DataFrame) -> DataFrame:
-    """Artworks that look like another artwork catalogued under a different id.
-
-    Records match on a title fingerprint (word set, case and punctuation
-    ignored), the artist, both years and the medium, case-insensitively. Each
-    artwork in a matching group is paired with the group's smallest id, so the
-    output grows linearly with the group, never with its square.
-    """
-    fingerprint = [
-        title_fingerprint(F.col("title")).alias("title_key"),
-        F.lower("artist_title").alias("artist_key"),
-        F.col("date_start"),
-        F.col("date_end"),
-        F.lower("medium_display").alias("medium_key"),
-    ]
-    rows = silver.where(
-        F.col("title").isNotNull()
-        & F.col("artist_title").isNotNull()
-        & F.col("date_start").isNotNull()
-        & F.col("date_end").isNotNull()
-        & F.col("medium_display").isNotNull()
-    ).select("id", "title", "artist_title", *fingerprint)
-    rows = rows.where(F.length("title_key") > 0)
-    keys = ["title_key", "artist_key", "date_start", "date_end", "medium_key"]
-    firsts = rows.groupBy(*keys).agg(F.min("id").alias("duplicate_of"), F.count_distinct("id").alias("group_size"))
-    return (
-        rows.join(firsts.where(F.col("group_size") >= 2), keys)
-        .where(F.col("id") != F.col("duplicate_of"))
-        .select("id", "duplicate_of", "title", "artist_title", "date_start", "date_end", "group_size")
-    )
-
-
 # Descriptive silver fields a complete catalogue entry carries.
 CATALOGUE_FIELDS = (
     "title", "artist_title", "date_start", "date_end", "medium_display", "artwork_type_title",

@@ -10,6 +10,8 @@ from tessera.session import record_session
 FETCH_LOG = "api_pages"
 RECORD_ARCHIVE = "raw_records"
 BRONZE = "raw_artworks"
+# Artworks typed from inventory cards, laid out as bronze.
+TRANSCRIBED = "transcribed_artworks"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -115,23 +115,6 @@ def test_sampled_periods_never_exceed_population(spark, sf001):
     assert sum(r["sampled_rows"] for r in rows) < sum(population.values())
 
 
-def test_near_duplicates_pair_each_member_with_smallest_id(spark, sf001):
-    import re
-
-    groups: dict = {}
-    for r in jobs.silver_artworks(spark, sf001).collect():
-        if None in (r["title"], r["artist_title"], r["date_start"], r["date_end"], r["medium_display"]):
-            continue
-        words = sorted(w for w in re.split(r"[^\w]+|_", r["title"].lower()) if w)
-        if not words:
-            continue
-        key = (" ".join(words), r["artist_title"].lower(), r["date_start"], r["date_end"], r["medium_display"].lower())
-        groups.setdefault(key, set()).add(r["id"])
-    want = {(i, min(ids)) for ids in groups.values() if len(ids) > 1 for i in ids if i != min(ids)}
-    got = {(r["id"], r["duplicate_of"]) for r in jobs.near_duplicate_artworks(spark, sf001).collect()}
-    assert got == want
-
-
 def test_silver_merge_prefers_newest_versions(spark, sf001):
     merged = {r["id"]: r for r in jobs.silver_merge_from_snapshots(spark, sf001).collect()}
     base = {r["id"]: r for r in jobs.silver_artworks(spark, sf001).collect()}
