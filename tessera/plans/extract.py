@@ -25,8 +25,8 @@ from tessera.plans.bronze import DEFAULT_SOURCE_HOST, apply_load, plan_load
 from tessera.plans.transform import build_gold, build_silver, evaluate_checks
 from tessera.plans.warehouse import Warehouse
 from tessera.plans.listing import completed_run_pages
-from tessera.session import record_session
-from tessera.sources.api import FetchError, read_pages
+from tessera.session import record_session, task_slots
+from tessera.sources.api import DEFAULT_MAX_PARTITIONS, FetchError, read_pages
 from tessera.sources.pages import OK, answered_pages, unnest_records, walk_pages
 from tessera.sources.records import parse_lines
 
@@ -228,8 +228,10 @@ def fetch_runs(spark: SparkSession, url: str, run_ids: Sequence[str], location:
     """Read one or more runs from the live API once and keep their fetch log; later steps read the kept log.
 
     Each action on a live source would fetch again and might see other data,
-    so the log is written first and everything downstream reads it.
+    so the log is written first and everything downstream reads it. A run is read by as many tasks as
+    run at once, so that none waits for a slot while others wait for the source.
     """
+    options.setdefault("max_partitions", task_slots(spark, DEFAULT_MAX_PARTITIONS))
     read_pages(spark, url, run_id=",".join(run_ids), **options).write.mode("errorifexists").parquet(location)
     return record_session(spark).read.parquet(location)
 

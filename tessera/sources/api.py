@@ -6,11 +6,13 @@ walk, snapshot and load steps apply unchanged. One read may take several runs: t
 in the option `run_id`, separated by commas, and `{run_id}` in the url is replaced by each.
 
 The first page of every run is fetched on the driver to learn `total_pages`, which only plans
-the ranges of pages that executors fetch in parallel. The collection may grow or shrink while it
-is read, so the last range goes on while pages name a next one, and ranges beyond the real end
-just find no pages.
+what executors fetch in parallel. The pages are dealt to the tasks in turn, so that each has its share
+of those that exist, whatever number was announced. The collection may grow or shrink while it is read,
+so the task with the last page goes on while pages name a next one, and tasks beyond the real end just
+find no pages.
 
 Each page gets `attempts` requests with exponential waits bounded to [min_wait, max_wait] seconds.
+A task doesn't sit out these waits: it asks for its next pages meanwhile, one request at a time.
 Every answer is returned as a row, also those of a page that failed each time; no task fails over
 them, since Spark would run it again and ask for its pages anew. `tessera.plans.listing` tells from
 the rows which runs completed.
@@ -22,6 +24,7 @@ optionally page-<n>.status listing the status of each, such as "503,200".
 
 from __future__ import annotations
 
+import heapq
 import json
 import time
 import urllib.error
@@ -44,6 +47,11 @@ DEFAULT_TIMEOUT = 30.0
 DEFAULT_ATTEMPTS = 3
 DEFAULT_MIN_WAIT = 2.0
 DEFAULT_MAX_WAIT = 10.0
+DEFAULT_MAX_PARTITIONS = 64
+
+# With so many pages of a task waiting, the source is likely down, and no new page is asked for.
+MOST_WAITING = 16
+NOT_FOUND = 404
 
 
 class FetchError(RuntimeError):
@@ -62,7 +70,7 @@ class Settings:
     max_wait: float = DEFAULT_MAX_WAIT
     run_id: str = ""
     pages_per_partition: int = 10
-    max_partitions: int = 64
+    max_partitions: int = DEFAULT_MAX_PARTITIONS
 
     @classmethod
     def from_options(cls, options: dict) -> "Settings":
@@ -80,7 +88,7 @@ class Settings:
             max_wait=num("max_wait", float, DEFAULT_MAX_WAIT),
             run_id=options.get("run_id") or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ"),
             pages_per_partition=max(1, num("pages_per_partition", int, 10)),
-            max_partitions=max(1, num("max_partitions", int, 64)),
+            max_partitions=max(1, num("max_partitions", int, DEFAULT_MAX_PARTITIONS)),
         )
 
 
@@ -126,6 +134,13 @@ def _wait(settings: Settings, attempt: int) -> float:
     return min(settings.max_wait, max(settings.min_wait, float(2**attempt)))
 
 
+def _ask(settings: Settings, page: int, attempt: int) -> tuple:
+    """The fetch-log row of one request; attempts count from 0."""
+    requested_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    status, body = _request(settings, page, attempt)
+    return settings.run_id, page, requested_at, status, body, attempt + 1
+
+
 def ask_for_page(settings: Settings, page: int) -> list[tuple]:
     """All attempts for one page as fetch-log rows; the last one has the answer, if there is any.
 
@@ -134,9 +149,7 @@ def ask_for_page(settings: Settings, page: int) -> list[tuple]:
     """
     rows = []
     for attempt in range(settings.attempts):
-        requested_at = datetime.now(timezone.utc).replace(tzinfo=None)
-        status, body = _request(settings, page, attempt)
-        rows.append((settings.run_id, page, requested_at, status, body, attempt + 1))
+        rows.append(_ask(settings, page, attempt))
         if _answered(rows):
             break
         if attempt + 1 < settings.attempts:
@@ -172,11 +185,15 @@ def _pagination(rows: list[tuple]) -> dict:
 
 @dataclass
 class PageRange(InputPartition):
-    """Pages ``first`` to ``last`` of a run. With ``follow`` the read goes on while pages name a next one, up to ``cap``."""
+    """Every ``step``-th page of a run from ``first`` to ``last``.
+
+    With ``follow`` the read goes on after the last one, page by page, while they name a next one, up to ``cap``.
+    """
 
     settings: Settings
     first: int
     last: int
+    step: int = 1
     follow: bool = False
     cap: int = 0
     prefetched: tuple = ()
@@ -199,23 +216,48 @@ class PagedApiReader(DataSourceReader):
         if not isinstance(total, int) or total < 1:
             total = 1
         last = min(total, cap) if cap else total
-        size = max(run.pages_per_partition, -(-last // run.max_partitions))
-        ranges = [PageRange(run, start, min(start + size - 1, last)) for start in range(1, last + 1, size)]
+        parts = min(run.max_partitions, -(-last // run.pages_per_partition))
+        ranges = [PageRange(run, first, last - (last - first) % parts, parts) for first in range(1, parts + 1)]
         ranges[0].prefetched = tuple(first_page)
-        ranges[-1].follow, ranges[-1].cap = True, cap
+        newest = ranges[(last - 1) % parts]
+        newest.follow, newest.cap = True, cap
         # without an answer to the first page there is nothing to go on with
         return ranges if _answered(first_page) else ranges[:1]
 
     def read(self, partition: PageRange):
-        page = partition.first
+        """Every answer to the partition's pages, up to the first page that names no next one or never answers.
+
+        Pages that the source has announced are asked for while earlier ones wait for their next request.
+        """
+        settings, prefetched = partition.settings, list(partition.prefetched)
+        page, known, ended = partition.first, partition.last, False
+        waiting: list[tuple[float, int, int, int]] = []  # when to ask again, page, requests made, last status
         while True:
-            known = page == 1 and partition.prefetched
-            rows = list(partition.prefetched) if known else ask_for_page(partition.settings, page)
-            yield from rows
-            ends = not _answered(rows) or not _pagination(rows).get("next_url") or page == partition.cap
-            if ends or (page >= partition.last and not partition.follow):
+            now = time.monotonic()
+            held = len(waiting) >= MOST_WAITING or any(status == NOT_FOUND for *_, status in waiting)
+            new = not ended and not held and page <= known
+            if waiting and (waiting[0][0] <= now or not new):
+                due, asked, attempt, _ = heapq.heappop(waiting)
+                time.sleep(max(0.0, due - now))
+            elif new:
+                asked, attempt = page, 0
+                page += partition.step if page < partition.last else 1
+            else:
                 return
-            page += 1
+            rows = prefetched if asked == 1 and prefetched else [_ask(settings, asked, attempt)]
+            yield from rows
+            made = rows[-1][5]
+            if _answered(rows):
+                pagination = _pagination(rows)
+                ended = ended or not pagination.get("next_url")
+                if partition.follow:
+                    total = pagination.get("total_pages")
+                    known = max(known, asked + 1, total if isinstance(total, int) else 0)
+                    known = min(known, partition.cap) if partition.cap else known
+            elif made < settings.attempts:
+                heapq.heappush(waiting, (time.monotonic() + _wait(settings, made - 1), asked, made, rows[-1][3]))
+            else:
+                ended = True
 
 
 class PagedApiDataSource(DataSource):

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from tessera import jobs
-from tessera.sources.api import FetchError, Settings, fetch_page, read_pages
+from tessera.sources.api import FetchError, PagedApiReader, Settings, fetch_page, read_pages
 from tessera.sources.pages import extract_records
 
 from tests.helpers import assert_same_rows
@@ -127,3 +127,31 @@ def test_an_answer_that_is_no_json_is_a_failed_attempt(tmp_path, page, monkeypat
     answers = iter([(200, "<html>maintenance</html>"), (200, '["no object"]'), (200, _made_up_page(page, 3, True))])
     monkeypatch.setattr("tessera.sources.api._request", lambda *_: next(answers))
     assert len(fetch_page(settings, page)) == 3
+
+
+def _clock(monkeypatch):
+    """A clock of the test's own, which only waits move on."""
+    now = [0.0]
+    monkeypatch.setattr("tessera.sources.api.time.monotonic", lambda: now[0])
+    monkeypatch.setattr("tessera.sources.api.time.sleep", lambda seconds: now.__setitem__(0, now[0] + seconds))
+    return now
+
+
+def test_pages_that_wait_do_not_hold_up_the_others(tmp_path, monkeypatch):
+    _write_pages(tmp_path, {page: _made_up_page(page, 40, page < 40) for page in range(1, 41)})
+    for page in range(2, 41, 4):
+        (tmp_path / f"page-{page}.status").write_text("503,200", encoding="utf-8")
+    now = _clock(monkeypatch)
+    settings = Settings(url=f"file://{tmp_path}", run_id="r", pages_per_partition=40)
+    reader = PagedApiReader(settings)
+    rows = [row for part in reader.partitions() for row in reader.read(part)]
+    assert sorted((row[1], row[5]) for row in rows if row[3] == 200) == [(p, 2 if p % 4 == 2 else 1) for p in range(1, 41)]
+    assert 2 <= now[0] <= 4
+
+
+def test_tasks_share_the_pages_that_exist_when_too_many_are_announced(tmp_path, monkeypatch):
+    _write_pages(tmp_path, {page: _made_up_page(page, 1000, page < 20) for page in range(1, 21)})
+    _clock(monkeypatch)
+    reader = PagedApiReader(Settings(url=f"file://{tmp_path}", run_id="r", max_partitions=4))
+    found = [sorted(row[1] for row in reader.read(part) if row[3] == 200) for part in reader.partitions()]
+    assert found == [list(range(first, 21, 4)) for first in range(1, 5)]
